@@ -1,0 +1,52 @@
+"""Joins that stay balanced when one key holds much of the data, and size checks for what leaves the executors."""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from hashmark.sources.scratch import checkpoint
+
+MAX_BROADCAST_ROWS = 100_000
+MAX_SUMMARY_ROWS = 100_000
+
+
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join in which null keys match each other and hot keys can be split.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and no later
+    step counts on the join's partitioning. Neither holds next to an aggregate on the same keys. Joining on the
+    keys packed into a struct makes both hold, and structs compare equal when their nulls agree.
+    """
+    packed = F.struct(*keys)
+    joined = left.withColumn("_key", packed).join(right.withColumn("_key", packed).drop(*keys), "_key", how)
+    return joined.drop("_key")
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute a lookup table now and broadcast it if it proves small; a larger one is left to a shuffle join.
+
+    Spark cannot foresee that an aggregate of a huge table is tiny, and would shuffle the other side of the
+    join before finding out.
+    """
+    head = lookup.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return checkpoint(lookup)
+    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+
+
+def collect_summary(summary: DataFrame, what: str, max_rows: int = MAX_SUMMARY_ROWS) -> list[Row]:
+    """Fetch a table with a row per season, week or model. Fail, rather than cut it short, if it is not small."""
+    head = summary.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        raise ValueError(f"Expected at most {max_rows} {what}, but there are more.")
+    return [Row(**row) for row in head.to_pylist()]
+
+
+def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
+    """Send a few rows back to Spark. Going through Arrow makes them part of the plan, with no Python task to run."""
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

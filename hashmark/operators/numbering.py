@@ -1,0 +1,29 @@
+"""Consecutive row numbers within groups that are too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hashmark.operators.joins import broadcast_if_small, join_on
+from hashmark.sources.scratch import checkpoint
+
+
+def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str = "row_no") -> DataFrame:
+    """Sort the rows and number each group's from 1. The result keeps the sorted order.
+
+    A window would send a whole group to one task. Here every range of the sort numbers its own rows, and adds
+    the count of the group's rows in the ranges before it. The input partition breaks ties, which spreads even
+    a mass of equal rows over many ranges.
+    """
+    ordered = rows.selectExpr("*", "spark_partition_id() AS _origin").orderBy(*groups, *order, "_origin")
+    # Range bounds come from a sample, so positions hold only once they are stored.
+    placed = checkpoint(ordered.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"))
+    earlier_rows = f"sum(n) OVER (PARTITION BY {', '.join(groups)} ORDER BY _range) - n"
+    offsets = (
+        placed.groupBy(*groups, "_range")
+        .agg(F.expr("count(*) AS n"), F.expr("min(_id) AS first_id"))
+        .selectExpr(*groups, "_range", f"{earlier_rows} - first_id + 1 AS _offset")
+    )
+    numbered = join_on(placed, broadcast_if_small(offsets), [*groups, "_range"])
+    return numbered.selectExpr(*rows.columns, f"_id + _offset AS {name}")

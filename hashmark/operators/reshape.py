@@ -1,0 +1,17 @@
+"""Turn many numeric columns into rows, so that one small aggregate serves them all."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def stack_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and feature: the `keep` columns, `feature_idx`, `feature` and `value`, nulls included."""
+    values = ", ".join(f"nanvl(double(`{name}`), NULL)" for name in features)
+    stacked = rows.selectExpr(*keep, f"posexplode(cast(array({values}) AS array<double>)) AS (feature_idx, value)")
+    return stacked.selectExpr("*", f"{feature_name(features, 'feature_idx')} AS feature")
+
+
+def feature_name(features: Sequence[str], position: str) -> str:
+    """SQL for the name of the feature whose position, from 0, is in the given column."""
+    return f"cast(array({', '.join(map(repr, features))}) AS array<string>)[{position}]"
