@@ -1,10 +1,8 @@
-"""Decimal, American and fractional odds. Arguments are column names or SQL expressions."""
+"""Decimal and American odds. Arguments are column names or SQL expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_DENOMINATOR = 100
-
 
 def fair_decimal_odds(prob: str) -> Column:
     """One over a probability, to two decimals; null unless it lies strictly between 0 and 1."""
@@ -21,29 +19,3 @@ def american_odds(decimal_odds: str) -> Column:
     """Decimal odds as whole American odds, ties to even; null at 1, where a bet wins nothing."""
     profit = f"(({decimal_odds}) - 1)"
     return F.expr(f"rint(if({profit} >= 1, 100 * {profit}, try_divide(-100d, {profit})))")
-
-
-def fractional_odds(decimal_odds: str, max_denominator: int = MAX_DENOMINATOR) -> Column:
-    """The profit per unit staked as the closest fraction in lowest terms, written like '17/8'.
-
-    That fraction is either the last convergent of the continued fraction whose denominator fits, or the
-    largest step from it towards the next one. Denominators at least double every two terms.
-    """
-    profit = f"(({decimal_odds}) - 1d)"
-    term = f"floor(1 / greatest(c.rest, {0.5 / max_denominator!r}d))"
-    step = f"(c.before + ({max_denominator} - c.before) DIV c.last * c.last)"
-
-    def error(denominator: str) -> str:
-        return f"abs({profit} - rint({profit} * {denominator}) / {denominator})"
-
-    denominator = f"""aggregate(
-        sequence(1, {2 * max_denominator.bit_length()}),
-        struct(0L AS before, 1L AS last, pmod({profit}, 1) AS rest),
-        (c, _) -> if(
-            c.before + {term} * c.last > {max_denominator},
-            c,
-            struct(c.last AS before, c.before + {term} * c.last AS last, 1 / c.rest - {term} AS rest)
-        ),
-        c -> if({error(step)} < {error("c.last")}, {step}, c.last)
-    )"""
-    return F.expr(f"transform(array({denominator}), q -> try_cast(rint({profit} * q) AS decimal(38)) || '/' || q)[0]")

@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from hashmark.kernels import ensembles
 from hashmark.models.params import OUTPUTS
@@ -89,4 +89,5 @@ def _pair(
 
 def _result_schema(paired: DataFrame, results: str) -> StructType:
     fields = paired.schema
-    return StructType([fields["tags"], fields["game"], *StructType.fromDDL(results)])
+    game = StructField("game", fields["games"].dataType.elementType)
+    return StructType([fields["tags"], game, *StructType.fromDDL(results)])

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.odds import american_odds, fair_american_odds, fair_decimal_odds, fractional_odds
+from hashmark.functions.odds import american_odds, fair_american_odds, fair_decimal_odds
 from hashmark.functions.probability import probability_bin
+from hashmark.odds.fractional import with_fraction
 from hashmark.odds.methods import LOW_SUM, MARGIN_METHODS, METHODS, Equation, is_probability
 from hashmark.odds.solver import solve_list, solve_rows
 from hashmark.operators.joins import broadcast_if_small, join_on
@@ -129,20 +130,16 @@ def fair_quotes(markets: DataFrame) -> DataFrame:
         "if(status = 'bad_prob', status, 'ok') AS status",
         "if(status = 'bad_prob', NULL, prob) AS prob",
     )
-    return outcomes.withColumns(
-        {
-            "decimal_odds": fair_decimal_odds("prob"),
-            "american": F.rint(fair_american_odds("prob")).try_cast("bigint"),
-            "fraction": fractional_odds("1 / prob"),
-        }
-    ).drop("prob")
+    quotes = outcomes.withColumns(
+        {"decimal_odds": fair_decimal_odds("prob"), "american": F.rint(fair_american_odds("prob")).try_cast("bigint")}
+    )
+    return with_fraction(quotes, "1 / prob").drop("prob")
 
 
 def with_all_formats(prices: DataFrame) -> DataFrame:
     """Add the `american` and `fraction` forms of `decimal_odds`."""
-    return prices.withColumns(
-        {"american": american_odds("decimal_odds").try_cast("bigint"), "fraction": fractional_odds("decimal_odds")}
-    )
+    quotes = prices.withColumn("american", american_odds("decimal_odds").try_cast("bigint"))
+    return with_fraction(quotes, "decimal_odds")
 
 
 def compare_methods(markets: DataFrame, margin: float = MARGIN, methods: Sequence[str] = MARGIN_METHODS) -> DataFrame:

@@ -39,27 +39,27 @@ class Method:
 
 
 _ODDS_RATIO = Equation(
-    term="x * p / (1 - p + x * p)",
-    slope="p * (1 - p) / pow(1 - p + x * p, 2)",
-    step="try_divide(1 + m - f, df)",
+    term="{x} * p / (1 - p + {x} * p)",
+    slope="p * (1 - p) / pow(1 - p + {x} * p, 2)",
+    step="try_divide(1 + m - {f}, {df})",
     low=0.05,
     high=5.0,
     neutral=1.0,
 )
 _POWER = Equation(
-    term="exp(x * ln(p))",
-    slope="exp(x * ln(p)) * ln(p)",
+    term="exp({x} * ln(p))",
+    slope="exp({x} * ln(p)) * ln(p)",
     # Newton's step on the logarithm of the sum, which is nearly straight.
-    step="try_divide(f * ln(try_divide(1 + m, f)), df)",
+    step="try_divide({f} * ln(try_divide(1 + m, {f})), {df})",
     low=0.0001,
     high=1.1,
     neutral=1.0,
 )
 _SHIN_SUM = "sqrt((1 + m) * (1 - g))"
 _SHIN = Equation(
-    term="sqrt(p) * sqrt(p + x * (1 - p))",
-    slope="sqrt(p) * (1 - p) / (2 * sqrt(p + x * (1 - p)))",
-    step=f"try_divide({_SHIN_SUM} - f, df)",
+    term="sqrt(p) * sqrt(p + {x} * (1 - p))",
+    slope="sqrt(p) * (1 - p) / (2 * sqrt(p + {x} * (1 - p)))",
+    step=f"try_divide({_SHIN_SUM} - {{f}}, {{df}})",
     low=0.0,
     high=0.4,
     neutral=0.0,
@@ -69,10 +69,10 @@ METHODS = {
     "naive": Method("p"),
     "basic": Method("p * (1 + m)"),
     "wpo": Method("p + m / n", value="m / (p * n)", value_name="specific_margin"),
-    "odds_ratio": Method(_ODDS_RATIO.term, _ODDS_RATIO, "x", "odds_ratio"),
+    "odds_ratio": Method(_ODDS_RATIO.term.format(x="x"), _ODDS_RATIO, "x", "odds_ratio"),
     "power": Method("pow(p, x)", _POWER, "x", "exponent"),
     "additive": Method("p + m / n"),
-    "shin": Method(f"if(m = 0, p * p_sum, {_SHIN.term} * {_SHIN_SUM}) / (1 - g)", _SHIN, "x", "z_value"),
+    "shin": Method(f"if(m = 0, p * p_sum, {_SHIN.term.format(x='x')} * {_SHIN_SUM}) / (1 - g)", _SHIN, "x", "z_value"),
     "balanced_book": Method(
         "try_divide((1 + m) * (p * (1 - x) + x), (n - 1) * x + 1)",
         "try_divide((1 - g) * (1 + m) - 1, n - 1)",

@@ -8,7 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.odds import american_odds, fair_american_odds, fair_decimal_odds, fractional_odds
+from hashmark.functions.odds import american_odds, fair_american_odds, fair_decimal_odds
+from hashmark.odds.fractional import with_fraction
 from hashmark.odds.methods import LOW_SUM, METHODS, Equation, is_probability
 from hashmark.odds.solver import solve_list
 
@@ -104,9 +105,9 @@ def _quote(priced: DataFrame) -> DataFrame:
             .when(naive, F.rint(fair_american))
             .otherwise(american_odds("exact_odds")),
         }
-    ).selectExpr("*", "if(category = 'all', decimal_odds, exact_odds) AS fraction_odds")
-    wants_fraction = F.expr("status = 'ok' AND category IN ('frac', 'all')")
-    return quoted.withColumn("fraction", F.when(wants_fraction, fractional_odds("fraction_odds"))).selectExpr(
+    )
+    fraction_odds = "CASE category WHEN 'frac' THEN exact_odds WHEN 'all' THEN decimal_odds END"
+    return with_fraction(quoted, fraction_odds).selectExpr(
         "request_id",
         "outcome_idx",
         "status",

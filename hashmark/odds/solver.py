@@ -1,7 +1,5 @@
 """Newton's method for a market's parameter: inside one row for a listed market, across tasks for a huge one."""
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +11,8 @@ MAX_STEPS = 40
 
 def solve_list(equation: Equation, probs: str) -> str:
     """SQL for the root over the array column `probs`, or null if there is none in range."""
-    x_of_state = {"x": "state.x"}
-    term, slope = (_rename(formula, x_of_state) for formula in (equation.term, equation.slope))
-    step = _rename(equation.step, {"f": "sums.f", "df": "sums.df"})
+    term, slope = (formula.format(x="state.x") for formula in (equation.term, equation.slope))
+    step = equation.step.format(f="sums.f", df="sums.df")
     root = f"""aggregate(
         sequence(1, {MAX_STEPS}),
         struct({equation.low}d AS x, 1d AS step),
@@ -40,6 +37,7 @@ def solve_rows(equation: Equation, outcomes: DataFrame) -> DataFrame:
     Each step is one map-side sum over the outcomes, so no market has to fit in a task.
     """
     climbing = _climbing(equation, "x", "step")
+    step = equation.step.format(f=f"sum({equation.term})", df=f"sum({equation.slope})").format(x="x")
     start = outcomes.select("market_id", "m", "g").distinct().selectExpr("*", f"{equation.low}d AS x", "1d AS step")
     state = broadcast_if_small(start)
     for _ in range(MAX_STEPS):
@@ -48,8 +46,8 @@ def solve_rows(equation: Equation, outcomes: DataFrame) -> DataFrame:
         moved = (
             join_on(outcomes.select("market_id", "p"), state.where(climbing), ["market_id"])
             .groupBy("market_id", "m", "g", "x")
-            .agg(F.expr(f"sum({equation.term}) AS f"), F.expr(f"sum({equation.slope}) AS df"))
-            .selectExpr("market_id", "m", "g", f"x + {equation.step} AS x", f"{equation.step} AS step")
+            .agg(F.expr(f"{step} AS step"))
+            .selectExpr("market_id", "m", "g", "x + step AS x", "step")
         )
         state = broadcast_if_small(moved.unionByName(state.where(f"NOT {climbing}")))
     return state.selectExpr("market_id", f"if(m = 0, {equation.neutral}d, {_if_in_range(equation, 'x')}) AS x")
@@ -63,7 +61,3 @@ def _climbing(equation: Equation, x: str, step: str) -> str:
 def _if_in_range(equation: Equation, x: str) -> str:
     low, high = f"{equation.low}d", f"{equation.high}d"
     return f"if({x} BETWEEN {low} - 1e-14 AND {high} + 1e-14, least(greatest({x}, {low}), {high}), NULL)"
-
-
-def _rename(formula: str, names: dict[str, str]) -> str:
-    return re.sub(r"\w+", lambda word: names.get(word[0], word[0]), formula)

@@ -30,30 +30,30 @@ def with_form(
     `weeks` has one row per series and week, so the calendar bounds every window. Frames count rows: a bye
     takes no slot, while a week with a null statistic does. All columns share one shuffle and one sort.
     """
+    if not 0 < alpha < 1:
+        raise ValueError("The weight of the newest week must lie strictly between 0 and 1.")
     order = f"PARTITION BY {', '.join(series)} ORDER BY week NULLS LAST"
     earlier = f"{order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     recent = f"{order} ROWS BETWEEN {rolling_weeks} PRECEDING AND 1 PRECEDING"
-    means = [
-        mean
-        for stat in stats
-        for mean in (f"avg({stat}) OVER ({earlier})", f"avg({stat}) OVER ({recent})", _ewm(f"_history.{stat}", alpha))
-    ]
-    named = [f"{mean} AS {name}" for mean, name in zip(means, form_columns(stats, rolling_weeks))]
-    history = f"collect_list(struct({', '.join(stats)})) OVER ({earlier}) AS _history"
-    return weeks.selectExpr("*", history).selectExpr(*weeks.columns, *named)
-
-
-def _ewm(values: str, alpha: float) -> str:
-    """Fold an array into its exponential mean. The mean so far loses weight with every row, null or not."""
-    newest, decay = f"{alpha!r}d", f"{1 - alpha!r}d"
-    blended = f"coalesce((past.weight * past.mean + {newest} * x) / (past.weight + {newest}), x)"
-    return f"""aggregate(
-        {values},
-        struct(double(NULL) AS mean, 0d AS weight),
-        (past, x) -> if(
-            x IS NULL,
-            struct(past.mean AS mean, past.weight * {decay} AS weight),
-            struct({blended} AS mean, {decay} AS weight)
-        ),
-        past -> past.mean
-    )"""
+    so_far = f"{order} ROWS UNBOUNDED PRECEDING"
+
+    # A value that comes k rows after the last one is blended with the exponential mean in the proportion
+    # alpha to (1 - alpha)^k. That is a weighted mean whose total weight grows by their ratio with every value.
+    growth, weights, means = [], [], []
+    for stat in stats:
+        slot = f"if({stat} IS NULL, NULL, _slot)"
+        growth.append(f"{alpha!r}d / pow({1 - alpha!r}d, {slot} - max({slot}) OVER ({earlier})) AS _growth_{stat}")
+        total_weight = f"exp(sum(log1p(_growth_{stat})) OVER ({so_far}))"
+        weight = f"coalesce({total_weight} * _growth_{stat} / (1 + _growth_{stat}), 1)"
+        weights.append(f"if({stat} IS NULL, NULL, {weight}) AS _weight_{stat}")
+        means += [
+            f"avg({stat}) OVER ({earlier})",
+            f"avg({stat}) OVER ({recent})",
+            f"sum(_weight_{stat} * {stat}) OVER ({earlier}) / sum(_weight_{stat}) OVER ({earlier})",
+        ]
+    return (
+        weeks.selectExpr("*", f"row_number() OVER ({order}) AS _slot")
+        .selectExpr("*", *growth)
+        .selectExpr(*weeks.columns, *weights)
+        .selectExpr(*weeks.columns, *map("{} AS {}".format, means, form_columns(stats, rolling_weeks)))
+    )

@@ -18,12 +18,12 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     """An inner, left, semi or anti join in which null keys match each other and hot keys can be split.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and no later
-    step counts on the join's partitioning. Neither holds next to an aggregate on the same keys. Joining on the
-    keys packed into a struct makes both hold, and structs compare equal when their nulls agree.
+    step counts on the join's partitioning. A plain join next to an aggregate on the same keys breaks one rule or
+    the other. A null-safe join is partitioned by expressions of its own, so it keeps both.
     """
-    packed = F.struct(*keys)
-    joined = left.withColumn("_key", packed).join(right.withColumn("_key", packed).drop(*keys), "_key", how)
-    return joined.drop("_key")
+    renamed = {key: f"_right_{key}" for key in keys}
+    same_keys = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hashmark.operators.form import DEFENSE_FORM_STATS, OFFENSE_FORM_STATS, form_columns, with_form
 from hashmark.operators.games import SCHEDULE_COLUMNS, SCORES, regular_season
 from hashmark.operators.imputation import fill_with_season_means
+from hashmark.operators.joins import join_on
 from hashmark.operators.situations import with_expected_pass
 from hashmark.operators.team_weeks import SIDE_TEAM_WEEK, TEAM_WEEK, WEEKLY_STATS, by_side, weeks_over_expected
 from hashmark.settings import MIN_PLAYS
@@ -44,7 +45,7 @@ def join_both_teams(games: DataFrame, team_weeks: DataFrame) -> DataFrame:
     """Attach each team's row of the game's own week, its columns prefixed `home_` or `away_`."""
     for role in ROLES:
         prefixed = [name if name in ("season", "week") else f"{role}_{name}" for name in team_weeks.columns]
-        games = games.join(team_weeks.toDF(*prefixed), ["season", "week", f"{role}_team"], "left")
+        games = join_on(games, team_weeks.toDF(*prefixed), ["season", "week", f"{role}_team"], "left")
     return games
 
 

@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame
 
 def stack_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and feature: the `keep` columns, `feature_idx`, `feature` and `value`, nulls included."""
-    values = ", ".join(f"nanvl(double(`{name}`), NULL)" for name in features)
-    stacked = rows.selectExpr(*keep, f"posexplode(cast(array({values}) AS array<double>)) AS (feature_idx, value)")
-    return stacked.selectExpr("*", f"{feature_name(features, 'feature_idx')} AS feature")
+    columns = ", ".join(f"double(`{name}`)" for name in features)
+    # The higher-order function also keeps the wide row out of the generated loop, which the JVM would otherwise
+    # find too large to compile.
+    values = f"transform(cast(array({columns}) AS array<double>), value -> nanvl(value, NULL))"
+    stacked = rows.selectExpr(*keep, f"{values} AS _values").selectExpr(
+        *keep, "posexplode_outer(_values) AS (feature_idx, value)"
+    )
+    return stacked.where("feature_idx IS NOT NULL").selectExpr("*", f"{feature_name(features, 'feature_idx')} AS feature")
 
 
 def feature_name(features: Sequence[str], position: str) -> str:

@@ -22,7 +22,7 @@ from hashmark.operators.opponents import from_both_sides, histories, meetings, s
 from hashmark.sources.scratch import checkpoint, materialize
 
 PENALTY = 100.0
-TOLERANCE = 2e-8
+TOLERANCE = 1e-7
 STEPS_PER_CYCLE = 8
 MAX_CYCLES = 100
 

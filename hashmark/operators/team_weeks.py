@@ -31,9 +31,7 @@ def _weekly_stats() -> list[Column]:
 
 def by_side(plays: DataFrame) -> DataFrame:
     """List each play twice, as `side` and `team`: once for the offense and once for the defense."""
-    return plays.selectExpr("*", "explode(array('offense', 'defense')) AS side").withColumn(
-        "team", F.expr("if(side = 'offense', posteam, defteam)")
-    )
+    return plays.selectExpr("*", "stack(2, 'offense', posteam, 'defense', defteam) AS (side, team)")
 
 
 def offense_weeks(plays: DataFrame) -> DataFrame:

@@ -54,9 +54,9 @@ def season_imputation_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's deciles per season, before imputation, to show drift between seasons."""
-    values = stack_features(matchup_features(spark, data_dir), matchups.TEAM_FEATURES, keep=["season"])
-    deciles = profiles.quantiles(values, ["season", "feature"], "value", percents=range(10, 100, 10))
-    return deciles.selectExpr("season", "feature", "pct", "n AS n_values", "quantile AS feature_quantile")
+    games = matchup_features(spark, data_dir)
+    deciles = profiles.quantiles(games, ["season"], matchups.TEAM_FEATURES, percents=range(10, 100, 10))
+    return deciles.selectExpr("season", "column AS feature", "pct", "n AS n_values", "quantile AS feature_quantile")
 
 
 def variance_filter(spark: SparkSession, data_dir: str) -> DataFrame:

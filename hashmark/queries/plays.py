@@ -66,7 +66,7 @@ def play_expected_pass(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_situation_epa_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of EPA on valid plays in each season and situation."""
     valid = labelled_plays(spark, data_dir).where("is_valid_model_play")
-    spread = profiles.quantiles(valid, SITUATION, "epa", percents=(5, 25, 50, 75, 95))
+    spread = profiles.quantiles(valid, SITUATION, ["epa"], percents=(5, 25, 50, 75, 95))
     return spread.selectExpr(*SITUATION, "pct", "n AS n_plays", "quantile AS epa_quantile")
 
 

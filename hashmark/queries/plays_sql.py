@@ -22,7 +22,7 @@ def _labelled(source: str) -> str:
     """
 
 
-LABELLED_PLAYS = _labelled("plays")
+PLAYS_WITH_LABELS = _labelled("plays")
 
 WEEKLY_STATS = """
     count(*) AS plays, avg(epa) AS epa_per_play,
@@ -50,7 +50,7 @@ FROM plays_fallback
 """
 
 PREPARE_PLAYS = f"""
-SELECT play_id, game_id, is_pass, is_rush, is_valid_model_play, ydstogo_bin, yardline_bin FROM ({LABELLED_PLAYS})
+SELECT play_id, game_id, is_pass, is_rush, is_valid_model_play, ydstogo_bin, yardline_bin FROM ({PLAYS_WITH_LABELS})
 """
 
 PLAY_EXCLUSION_AUDIT = """
@@ -80,12 +80,12 @@ FROM counts
 """
 
 EXPECTED_PASS_TABLE = f"""
-SELECT season, down, ydstogo_bin, yardline_bin, avg(xpass) AS exp_pass_prob FROM ({LABELLED_PLAYS}) GROUP BY ALL
+SELECT season, down, ydstogo_bin, yardline_bin, avg(xpass) AS exp_pass_prob FROM ({PLAYS_WITH_LABELS}) GROUP BY ALL
 """
 
 PLAYS_WITH_EXPECTATION = f"""
 SELECT *, avg(xpass) OVER (PARTITION BY season, down, ydstogo_bin, yardline_bin) AS exp_pass_prob
-FROM ({LABELLED_PLAYS})
+FROM ({PLAYS_WITH_LABELS})
 """
 
 PLAY_EXPECTED_PASS = f"""

@@ -1,6 +1,6 @@
 """The results of `teams`, stated in DuckDB SQL over views of the input tables."""
 
-from hashmark.queries.plays_sql import LABELLED_PLAYS, PLAYS_WITH_EXPECTATION, WEEKLY_STATS
+from hashmark.queries.plays_sql import PLAYS_WITH_LABELS, PLAYS_WITH_EXPECTATION, WEEKLY_STATS
 
 OFFENSE_STATS = ("epa_per_play", "pass_epa", "rush_epa", "pass_rate", "proe", "rroe")
 DEFENSE_STATS = ("epa_per_play_def", "pass_epa_def", "rush_epa_def", "pass_rate_def")
@@ -25,17 +25,17 @@ def _form(weeks: str, stats: tuple[str, ...]) -> str:
     """
 
 
-TEAM_WEEK_OFFENSE = f"SELECT season, week, posteam AS team, {WEEKLY_STATS} FROM ({LABELLED_PLAYS}) GROUP BY ALL"
+TEAM_WEEK_OFFENSE = f"SELECT season, week, posteam AS team, {WEEKLY_STATS} FROM ({PLAYS_WITH_LABELS}) GROUP BY ALL"
 
 TEAM_WEEK_DEFENSE = f"""
-FROM (SELECT season, week, defteam, {WEEKLY_STATS} FROM ({LABELLED_PLAYS}) GROUP BY ALL) AS weeks (
+FROM (SELECT season, week, defteam, {WEEKLY_STATS} FROM ({PLAYS_WITH_LABELS}) GROUP BY ALL) AS weeks (
     season, week, team, plays_def, epa_per_play_def, pass_plays_def, rush_plays_def, pass_epa_def, rush_epa_def,
     pass_rate_def
 )
 """
 
 VALID_PLAY_TEAM_WEEKS = f"""
-WITH clean AS (SELECT DISTINCT ON (play_id) * FROM ({LABELLED_PLAYS}) WHERE is_valid_model_play),
+WITH clean AS (SELECT DISTINCT ON (play_id) * FROM ({PLAYS_WITH_LABELS}) WHERE is_valid_model_play),
 sides AS (SELECT 'offense' AS side, posteam AS team, * FROM clean UNION ALL SELECT 'defense', defteam, * FROM clean)
 SELECT side, season, week, team, {WEEKLY_STATS} FROM sides GROUP BY ALL HAVING count(*) >= 20
 """
@@ -55,7 +55,7 @@ DEFENSE_FORM = _form(f"FROM ({TEAM_WEEK_DEFENSE}) WHERE plays_def >= 20", DEFENS
 SITUATIONAL_EFFICIENCY = f"""
 WITH used AS (
     SELECT *, avg(epa) OVER (PARTITION BY season, down, ydstogo_bin, yardline_bin) AS league
-    FROM ({LABELLED_PLAYS})
+    FROM ({PLAYS_WITH_LABELS})
     WHERE is_valid_model_play AND season IS NOT NULL AND posteam IS NOT NULL AND down IS NOT NULL
 )
 SELECT season, posteam AS team, down, ydstogo_bin, yardline_bin, count(*) AS plays, avg(epa) AS mean_epa,

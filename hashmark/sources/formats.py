@@ -14,6 +14,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# The reader would take quoted empty text for null too, unless null is given some other spelling.
+_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\0", "multiLine": True, "mode": "FAILFAST"}
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -28,12 +30,12 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV files whose columns are exactly those of `schema`, in its order."""
-    return spark.read.options(**CSV_OPTIONS).csv(path, schema=schema, multiLine=True, mode="FAILFAST")
+    return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema)
 
 
 def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the columns of `schema` by name. Those that the header lacks are null; others in it are ignored."""
-    text = spark.read.options(**CSV_OPTIONS).csv(path, multiLine=True, mode="FAILFAST")
+    text = spark.read.options(**_READ_OPTIONS).csv(path)
     header = set(text.columns)
     sources = {name: f"`{name}`" if name in header else "NULL" for name in schema.names}
     return text.selectExpr(

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,9 @@ def deliver(data_dir: Path, name: str, rows: pa.Table) -> None:
     """Add one more file to a table's folder."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"delivery-{len(list(folder.iterdir())):03d}.parquet")
+    # Spark skips names that start with an underscore, so a running stream never sees half a file.
+    pq.write_table(rows, folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"delivery-{len(list(folder.iterdir())):03d}.parquet")
 
 
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
@@ -44,6 +47,11 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def read_csv_folder(folder: Path | str) -> pd.DataFrame:
+    """The rows of a folder's CSV files, taken in name order."""
+    return pd.concat(map(pd.read_csv, sorted(Path(folder).glob("*.csv"))), ignore_index=True)
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     arrow = (table.select(*columns) if columns else table).toArrow()
