@@ -61,8 +61,8 @@ def explain_blocks(batches: Iterator[pa.RecordBatch], features: Sequence[str]) -
         expected_sum, shap_values = _shapley_values(_load(model), _parts(model, values, features))
         expected_raw = pa.repeat(model["base_margin"].as_py() + expected_sum, len(games))
         for name, shap_value in zip(model["features"].values, shap_values):
-            explained = games.append_column("feature", pa.repeat(name, len(games)))
-            yield explained.append_column("shap_value", pa.array(shap_value)).append_column("expected_raw", expected_raw)
+            columns = {"feature": pa.repeat(name, len(games)), "shap_value": shap_value, "expected_raw": expected_raw}
+            yield pa.record_batch({"tags": games["tags"], "game": games["game"], **columns})
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch, np.ndarray]]:

@@ -1,0 +1,29 @@
+"""The ridge regression of one small league, from its table of meetings."""
+
+import numpy as np
+import pyarrow as pa
+
+
+def fit_effects(met: pa.Table, penalty: float, tolerance: float) -> dict[str, np.ndarray]:
+    """Every team's plays and effects, by conjugate gradients scaled with the diagonal of the normal equations."""
+    teams = pa.chunked_array(met["posteam"].chunks + met["defteam"].chunks).combine_chunks().dictionary_encode()
+    n_teams = len(teams.dictionary)
+    offense, defense = teams.indices.to_numpy().reshape(2, -1) + [[0], [n_teams]]
+    plays, surplus = met["plays"].to_numpy(), met["surplus_epa"].to_numpy()
+
+    def per_unit(for_offense: np.ndarray, for_defense: np.ndarray) -> np.ndarray:
+        return np.bincount(offense, for_offense, 2 * n_teams) + np.bincount(defense, for_defense, 2 * n_teams)
+
+    unit_plays = per_unit(plays, plays)
+    weight = unit_plays + penalty
+    effects, residual = np.zeros(2 * n_teams), per_unit(surplus, surplus)
+    direction = residual / weight
+    while np.abs(residual).max() > tolerance * penalty:
+        image = weight * direction + per_unit(plays * direction[defense], plays * direction[offense])
+        size = residual @ (residual / weight)
+        step = size / (direction @ image)
+        effects, residual = effects + step * direction, residual - step * image
+        direction = residual / weight + residual @ (residual / weight) / size * direction
+
+    columns = [*np.split(unit_plays.astype(np.int64), 2), *np.split(effects, 2)]
+    return {"team": teams.dictionary} | dict(zip(("off_plays", "def_plays", "off_effect", "def_effect"), columns))

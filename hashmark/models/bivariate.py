@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hashmark.functions.probability import outcome_chances
-from hashmark.kernels.poisson import fit_shared_scoring
+from hashmark.kernels.poisson import SHARED_SCORING_SCHEMA, fit_shared_scoring
 from hashmark.operators.games import HAS_RESULT, SCORES
-from hashmark.operators.joins import collect_summary, local_table
 from hashmark.settings import COLD_START
-from hashmark.sources.scratch import materialize
+from hashmark.toolkit.joins import collect_summary, local_table
+from hashmark.toolkit.scratch import materialize
 
-# The terms of each side's log expected points: a constant, its own offense and the defense it meets.
+# A side's expected points are its cold-start points times the exponential of these weighted terms: a constant,
+# its own offense and the defense that it meets. A term that is not known yet counts as 0.
 TERMS = {"home": ("1", "home_off_epa", "away_def_epa"), "away": ("1", "away_off_epa", "home_def_epa")}
 
-# Coefficients are drawn towards the cold-start points and no effects, which steadies a season's first weeks.
-PRIOR = np.array([np.log(COLD_START["pred_home_points"]), 0, 0, np.log(COLD_START["pred_away_points"]), 0, 0])
-PRIOR_WEIGHT = 10.0
+# A ridge penalty on the coefficients steadies a season's first weeks.
+PENALTY = 10.0
 
 MAX_CORRELATION = 0.9
 MAX_STEPS = 50
@@ -33,14 +33,11 @@ def fit_constant_means(games: DataFrame) -> DataFrame:
     however many games there are.
     """
     scores = games.where(HAS_RESULT).groupBy("season", *SCORES).agg(F.expr("count(*) AS n_games"))
-    return scores.groupBy("season").applyInArrow(
-        fit_shared_scoring,
-        "season int, n_games bigint, lambda_home double, lambda_away double, lambda_shared double, log_likelihood double",
-    )
+    return scores.groupBy("season").applyInArrow(fit_shared_scoring, SHARED_SCORING_SCHEMA)
 
 
 def fit_regressions(training: DataFrame, fold_keys: Sequence[str]) -> DataFrame:
-    """Per fold, the `coefficients` of both sides' log expected points and the `correlation` of the scores.
+    """Per fold, the `coefficients` of both sides' `TERMS` and the `correlation` of the scores.
 
     The two equations are solved together by Fisher scoring on the model's means and covariance (Gourieroux,
     Monfort and Trognon, 1984). Each step is one aggregate of cross products for all folds.
@@ -55,7 +52,7 @@ def fit_regressions(training: DataFrame, fold_keys: Sequence[str]) -> DataFrame:
         sums = collect_summary(_cross_products(_with_means(rows, current, fold_keys), fold_keys), "folds")
         fits, largest_step = [], 0.0
         for *key, n_train, products in sums:
-            before = coefficients.get(tuple(key), PRIOR)
+            before = coefficients.get(tuple(key), np.zeros(len(_SIDE_OF_TERM)))
             step, correlation = _scoring_step(products, before)
             coefficients[tuple(key)] = before + step
             fits.append((*key, n_train, (before + step).tolist(), correlation))
@@ -93,10 +90,14 @@ def forecast_jointly(games: DataFrame, regressions: DataFrame, on: Sequence[str]
 
 
 def _with_means(games: DataFrame, regressions: DataFrame, on: Sequence[str]) -> DataFrame:
-    terms = [term for side_terms in TERMS.values() for term in side_terms]
-    products = np.array([f"coalesce(coefficients[{k}], {PRIOR[k]}d) * coalesce({term}, 0)" for k, term in enumerate(terms)])
-    means = (f"exp({' + '.join(products[_SIDE_OF_TERM == k])}) AS pred_{side}_points" for k, side in enumerate(TERMS))
-    return games.join(regressions, list(on), "left").selectExpr("*", *means)
+    products = {side: [] for side in TERMS}
+    for k, (side, term) in enumerate((side, term) for side in TERMS for term in TERMS[side]):
+        products[side].append(f"coalesce(coefficients[{k}] * {term}, 0)")
+    means = {
+        f"pred_{side}_points": F.expr(f"{COLD_START[f'pred_{side}_points']}d * exp({' + '.join(products[side])})")
+        for side in TERMS
+    }
+    return games.join(regressions, list(on), "left").withColumns(means)
 
 
 def _cross_products(rows: DataFrame, fold_keys: Sequence[str]) -> DataFrame:
@@ -121,7 +122,7 @@ def _scoring_step(products: list[float], coefficients: np.ndarray) -> tuple[np.n
     correlation = float(np.clip(gram[-2, -1] / max(np.sqrt(gram[-2, -2] * gram[-1, -1]), 1e-12), 0, MAX_CORRELATION))
 
     precision = np.linalg.inv([[1, correlation], [correlation, 1]])[_SIDE_OF_TERM]
-    information = gram[:n_terms, :n_terms] * precision[:, _SIDE_OF_TERM] + PRIOR_WEIGHT * np.eye(n_terms)
-    score = (gram[:n_terms, n_terms:] * precision).sum(axis=1) - PRIOR_WEIGHT * (coefficients - PRIOR)
+    information = gram[:n_terms, :n_terms] * precision[:, _SIDE_OF_TERM] + PENALTY * np.eye(n_terms)
+    score = (gram[:n_terms, n_terms:] * precision).sum(axis=1) - PENALTY * coefficients
     step = np.linalg.solve(information, score)
     return step / max(1, np.abs(step).max()), correlation

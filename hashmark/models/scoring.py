@@ -4,7 +4,7 @@ Games are packed into blocks where they lie, and each block is joined to its mod
 per few thousand games, and Spark decides from the size of the model table whether to broadcast it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +14,8 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from hashmark.kernels import ensembles
 from hashmark.models.params import OUTPUTS
 from hashmark.operators.forecasts import floor_points
-from hashmark.operators.joins import collect_summary
-from hashmark.operators.selection import feature_columns
 from hashmark.settings import COLD_START
+from hashmark.toolkit.joins import collect_summary
 
 _MODEL = "struct(objective, base_margin, features, nodes)"
 
@@ -32,62 +31,58 @@ def predict(
     """Predict points, floored at 0, and win probability with the models that match a game in the `on` columns.
 
     Models that agree in `on` and `by` form a set with at most one per target; a missing target gives null. The
-    result has one row per game and set, with the `on`, `by` and `keep` columns. With `how="left"`, a game that
-    has no models stays too.
+    result has one row per game and set, with the `on` columns, the models' `by` columns and the games' `keep`
+    columns. With `how="left"`, a game that has no models stays too.
     """
-    targets = [F.expr(f"any_value(if(predicts = '{name}', {_MODEL}, NULL), true) AS {out}") for name, out in OUTPUTS.items()]
-    features = _needed_features(games, models)
-    paired = _pair(games, models.groupBy(*on, *by).agg(*targets), features, on, keep, by, how)
-    schema = _result_schema(paired, ", ".join(f"{output} double" for output in OUTPUTS.values()))
-    kernel = partial(ensembles.predict_blocks, features=features, outputs=list(OUTPUTS.values()))
-    return floor_points(paired.mapInArrow(kernel, schema).selectExpr("tags.*", "game.*", *OUTPUTS.values()))
+    model_sets = models.groupBy(*on, *by).agg(
+        *(F.expr(f"any_value({_MODEL}) FILTER (WHERE predicts = '{name}') AS {out}") for name, out in OUTPUTS.items())
+    )
+    features, outputs = _needed_features(games, models), list(OUTPUTS.values())
+    paired = _pack(games, on, keep, features).join(model_sets, list(on), how)
+    kernel = partial(ensembles.predict_blocks, features=features, outputs=outputs)
+    return floor_points(_apply(kernel, paired, [*on, *by], ", ".join(f"{name} double" for name in outputs)))
 
 
-def explain(games: DataFrame, models: DataFrame, on: Sequence[str], keep: Sequence[str], by: Sequence[str]) -> DataFrame:
+def explain(
+    games: DataFrame, models: DataFrame, on: Sequence[str], keep: Sequence[str], by: Sequence[str]
+) -> DataFrame:
     """One row per game, matching model and `feature`, with its exact `shap_value` on the scale of the raw score.
 
-    A game's values and the model's `expected_raw` add up to its raw score. `by` names the model's columns to keep.
+    A game's values and the model's `expected_raw` add up to its raw score. The arguments are those of `predict`.
     """
     features = _needed_features(games, models)
-    paired = _pair(games, models.selectExpr(*on, *by, f"{_MODEL} AS model"), features, on, keep, by, "inner")
-    schema = _result_schema(paired, "feature string, shap_value double, expected_raw double")
-    explained = paired.mapInArrow(partial(ensembles.explain_blocks, features=features), schema)
-    return explained.selectExpr("tags.*", "game.*", "feature", "shap_value", "expected_raw")
+    paired = _pack(games, on, keep, features).join(models.selectExpr(*on, *by, f"{_MODEL} AS model"), list(on))
+    kernel = partial(ensembles.explain_blocks, features=features)
+    return _apply(kernel, paired, [*on, *by], "feature string, shap_value double, expected_raw double")
 
 
 def with_cold_start(predictions: DataFrame, applies: Column) -> DataFrame:
     """Replace the predictions by the neutral priors in the rows where `applies` holds."""
-    priors = {name: F.expr(f"if(_cold, {prior}d, {name})") for name, prior in COLD_START.items()}
-    return predictions.withColumn("_cold", applies).withColumns(priors).drop("_cold")
+    return predictions.withColumns(
+        {name: F.when(applies, prior).otherwise(F.col(name)) for name, prior in COLD_START.items()}
+    )
 
 
 def _needed_features(games: DataFrame, models: DataFrame) -> list[str]:
     names = models.selectExpr("explode(features) AS name").distinct()
     needed = sorted(row.name for row in collect_summary(names, "model features"))
-    if missing := sorted(set(needed) - set(feature_columns(games))):
+    if missing := sorted(set(needed) - set(games.columns)):
         raise ValueError(f"The models need features that the game table lacks: {', '.join(missing)}.")
     return needed
 
 
-def _pair(
-    games: DataFrame,
-    models: DataFrame,
-    features: list[str],
-    on: Sequence[str],
-    keep: Sequence[str],
-    by: Sequence[str],
-    how: str,
-) -> DataFrame:
-    narrow = games.selectExpr(
-        *on, f"struct({', '.join(keep)}) AS game", *(f"double(`{name}`) AS `{name}`" for name in features)
-    )
-    fields = narrow.schema
-    schema = StructType([fields[key] for key in on]).add("games", ArrayType(fields["game"].dataType)).add("matrix", "binary")
-    blocks = narrow.mapInArrow(partial(ensembles.pack_games, keys=list(on)), schema)
-    return blocks.join(models, list(on), how).withColumn("tags", F.struct(*on, *by)).drop(*on, *by)
+def _pack(games: DataFrame, on: Sequence[str], keep: Sequence[str], features: list[str]) -> DataFrame:
+    values = (f"double(`{name}`) AS x{index}" for index, name in enumerate(features))
+    narrow = games.selectExpr(*on, f"struct({', '.join(keep)}) AS game", *values)
+    keys = StructType([narrow.schema[key] for key in on])
+    schema = keys.add("games", ArrayType(narrow.schema["game"].dataType)).add("matrix", "binary")
+    # Sorting fills each block with games that share their models.
+    return narrow.sortWithinPartitions(*on).mapInArrow(partial(ensembles.pack_games, keys=list(on)), schema)
 
 
-def _result_schema(paired: DataFrame, results: str) -> StructType:
-    fields = paired.schema
-    game = StructField("game", fields["games"].dataType.elementType)
-    return StructType([fields["tags"], game, *StructType.fromDDL(results)])
+def _apply(kernel: Callable, paired: DataFrame, tags: list[str], results: str) -> DataFrame:
+    """Run a kernel on blocks with their models. Each row that it yields has the block's `tags` and one game."""
+    tagged = paired.withColumn("tags", F.struct(*tags)).drop(*tags)
+    game = StructField("game", tagged.schema["games"].dataType.elementType)
+    schema = StructType([tagged.schema["tags"], game, *StructType.fromDDL(results)])
+    return tagged.mapInArrow(kernel, schema).selectExpr("tags.*", "game.*", "* EXCEPT (tags, game)")

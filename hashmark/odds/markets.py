@@ -14,9 +14,9 @@ from hashmark.functions.probability import probability_bin
 from hashmark.odds.fractional import with_fraction
 from hashmark.odds.methods import LOW_SUM, MARGIN_METHODS, METHODS, Equation, is_probability
 from hashmark.odds.solver import solve_list, solve_rows
-from hashmark.operators.joins import broadcast_if_small, join_on
 from hashmark.settings import MARGIN
-from hashmark.sources.scratch import materialize
+from hashmark.toolkit.joins import broadcast_if_small, join_on
+from hashmark.toolkit.scratch import materialize
 
 # A market with at most this many outcomes is gathered into one row. Larger ones stay spread over the cluster.
 MAX_LISTED_OUTCOMES = 10_000

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.odds.methods import Equation
-from hashmark.operators.joins import broadcast_if_small, join_on
+from hashmark.toolkit.joins import broadcast_if_small, join_on
 
 MAX_STEPS = 40
 

@@ -1,5 +1,6 @@
 """Confidence intervals for group means by the Poisson bootstrap (Chamandy et al., 2012)."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from hashmark.kernels.resampling import resampled_totals
-from hashmark.operators.joins import broadcast_if_small, join_on
 from hashmark.settings import SEED
+from hashmark.toolkit.joins import collect_summary, join_on, local_table
 
 VALUES_PER_SHARD = 20_000
+SHARDS_PER_TASK = 50
 
 
 def mean_intervals(
@@ -30,13 +32,18 @@ def mean_intervals(
     follow from the values and the seed alone, so any partitioning gives the same interval.
     """
     values = rows.selectExpr(*keys, f"double({column}) AS value").where("value IS NOT NULL")
-    groups = broadcast_if_small(values.groupBy(*keys).agg(F.expr("count(*) AS n"), F.expr("avg(value) AS mean")))
+    sizes = values.groupBy(*keys).agg(F.expr("count(*) AS n"), F.expr("avg(value) AS mean"))
+    summary = collect_summary(sizes, "groups")
+    groups = F.broadcast(local_table(rows.sparkSession, summary, sizes.schema))
+    # Resampling costs far more than a shard's bytes suggest, so the number of tasks is set here.
+    n_shards = sum(math.ceil(group.n / values_per_shard) for group in summary)
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_shards // SHARDS_PER_TASK)
+
     distinct_values = values.groupBy(*keys, "value").agg(F.expr("count(*) AS copies"))
     shards = (
         join_on(distinct_values, groups, keys)
         .withColumn("shard", F.expr(f"pmod(xxhash64(value), ceil(n / {values_per_shard}))"))
-        # Resampling costs far more than the bytes suggest, so the partitions are not left to be coalesced.
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "shard")
+        .repartition(n_tasks, *keys, "shard")
         .groupBy(*keys, "shard")
         .agg(F.expr("sort_array(collect_list(struct(value, copies))) AS entries"))
         .selectExpr(

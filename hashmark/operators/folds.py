@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.joins import broadcast_if_small, collect_summary, local_table
 from hashmark.settings import COLD_START, HOLDOUT_PERCENT, SEED
+from hashmark.toolkit.joins import broadcast_if_small, collect_summary, local_table
 
 # A week's games are ranked in 2^12 separate ranges of their random draws, never in one task.
 _RANGE_BITS = 12
@@ -19,12 +19,8 @@ def holdout_split(games: DataFrame, percent: int = HOLDOUT_PERCENT, seed: int =
     drawn = games.selectExpr("*", f"xxhash64({seed}, game_id) AS draw").selectExpr(
         "*", f"shiftright(draw, {64 - _RANGE_BITS}) AS draw_range"
     )
-    ranges = drawn.groupBy("season", "week", "draw_range").count().selectExpr(
-        "season",
-        "week",
-        "draw_range",
-        "sum(count) OVER (PARTITION BY season, week ORDER BY draw_range) - count AS lower_draws",
-    )
+    lower_draws = "sum(count) OVER (PARTITION BY season, week ORDER BY draw_range) - count AS lower_draws"
+    ranges = drawn.groupBy("season", "week", "draw_range").count().selectExpr("* EXCEPT (count)", lower_draws)
     rank = "lower_draws + row_number() OVER (PARTITION BY season, week, draw_range ORDER BY draw, game_id)"
     return (
         drawn.join(ranges, ["season", "week", "draw_range"])
@@ -83,9 +79,8 @@ def weekly_fold_sizes(games: DataFrame) -> DataFrame:
 
     The folds are built from weekly totals, so no game is listed more than once.
     """
-    weeks = games.selectExpr("*", "home_score IS NOT NULL AND away_score IS NOT NULL AS scored").groupBy(
-        "season", "week"
-    ).agg(
+    marked = games.selectExpr("*", "home_score IS NOT NULL AND away_score IS NOT NULL AS scored")
+    weeks = marked.groupBy("season", "week").agg(
         F.expr("count(*) AS games"),
         F.expr("count_if(scored) AS scored"),
         F.expr("sum(home_score) FILTER (WHERE scored) AS home_points"),

@@ -7,7 +7,7 @@ from hashmark.functions.numeric import clip
 from hashmark.functions.odds import fair_decimal_odds
 from hashmark.functions.probability import skellam_win_probability
 from hashmark.operators.games import SCORES
-from hashmark.operators.joins import join_on
+from hashmark.toolkit.joins import join_on
 
 POINTS = ("pred_home_points", "pred_away_points")
 PREDICTIONS = (*POINTS, "pred_home_wp")

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
-from hashmark.operators.reshape import stack_features
+from hashmark.toolkit.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from hashmark.toolkit.reshape import stack_features
 
 
 def season_means(games: DataFrame, columns: Sequence[str]) -> DataFrame:

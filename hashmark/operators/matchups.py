@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from hashmark.operators.form import DEFENSE_FORM_STATS, OFFENSE_FORM_STATS, form_columns, with_form
 from hashmark.operators.games import SCHEDULE_COLUMNS, SCORES, regular_season
 from hashmark.operators.imputation import fill_with_season_means
-from hashmark.operators.joins import join_on
 from hashmark.operators.situations import with_expected_pass
 from hashmark.operators.team_weeks import SIDE_TEAM_WEEK, TEAM_WEEK, WEEKLY_STATS, by_side, weeks_over_expected
 from hashmark.settings import MIN_PLAYS
-from hashmark.sources.scratch import materialize
+from hashmark.toolkit.joins import join_on
+from hashmark.toolkit.scratch import materialize
 
 ROLES = ("home", "away")
 

@@ -1,26 +1,25 @@
-"""Efficiency adjusted for the strength of the opponents met so far."""
+"""Efficiency adjusted for the strength of the opponents met so far.
+
+Teams are compared `within` a season, or within any finer division of its plays.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.joins import broadcast_if_small, join_on
-from hashmark.operators.team_weeks import SIDE_TEAM_WEEK, TEAM_WEEK, by_side
-from hashmark.sources.scratch import materialize
-
+from hashmark.operators.team_weeks import by_side
+from hashmark.toolkit.joins import broadcast_if_small, join_on
+from hashmark.toolkit.scratch import materialize
 
-def meetings(plays: DataFrame) -> DataFrame:
-    """Plays and total EPA of each offense against each defense in each week: all that the ratings need."""
-    keys = ("season", "week", "posteam", "defteam")
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, "epa"))
-    return (
-        plays.where(f"{complete} AND NOT isnan(epa)")
-        .groupBy(*keys)
-        .agg(F.expr("count(*) AS plays"), F.expr("sum(epa) AS total_epa"))
-    )
+OTHER_SIDE = "if(side = 'offense', 'defense', 'offense')"
 
 
-def sum_meetings(met: DataFrame, *keys: str) -> DataFrame:
-    return met.groupBy(*keys).agg(F.expr("sum(plays) AS plays"), F.expr("sum(total_epa) AS total_epa"))
+def meetings(plays: DataFrame, within: Sequence[str] = ("season",)) -> DataFrame:
+    """Plays and total EPA of each offense against each defense in each week: all that the ratings need."""
+    keys = (*within, "week", "posteam", "defteam")
+    complete = plays.dropna(subset=[*keys, "epa"])
+    return _totals(complete.selectExpr(*keys, "1 AS plays", "epa AS total_epa"), keys)
 
 
 def from_both_sides(met: DataFrame) -> DataFrame:
@@ -28,34 +27,27 @@ def from_both_sides(met: DataFrame) -> DataFrame:
     return by_side(met).withColumn("opponent", F.expr("if(side = 'offense', defteam, posteam)"))
 
 
-def histories(met: DataFrame) -> DataFrame:
-    """List each meeting under every later `week` of its season, so that a week's rows are what preceded it."""
-    calendar = broadcast_if_small(met.select("season", F.expr("week AS later_week")).distinct())
-    return (
-        met.join(calendar, "season")
-        .where("later_week > week")
-        .drop("week")
-        .withColumnRenamed("later_week", "week")
-    )
+def histories(met: DataFrame, within: Sequence[str] = ("season",)) -> DataFrame:
+    """List each meeting under every later `week` that has any, so that a week's rows are what preceded it."""
+    calendar = broadcast_if_small(met.selectExpr(*within, "week AS later_week").distinct())
+    earlier = met.join(calendar, list(within)).where("week < later_week")
+    return earlier.drop("week").withColumnRenamed("later_week", "week")
 
 
-def adjust_for_opponents(plays: DataFrame) -> DataFrame:
+def adjust_for_opponents(plays: DataFrame, within: Sequence[str] = ("season",)) -> DataFrame:
     """Each team's EPA gained and allowed before each week it plays, corrected by how its opponents fared.
 
     Opponents are judged as of that same week, whether or not they play in it.
     """
-    met = materialize(meetings(plays), "meetings")
-    past = from_both_sides(histories(met))
-    opponents = sum_meetings(past, *SIDE_TEAM_WEEK).selectExpr(
-        "season",
-        "week",
-        "if(side = 'offense', 'defense', 'offense') AS side",
-        "team AS opponent",
-        "total_epa / plays AS opponent_epa",
+    week, team_week = [*within, "week"], [*within, "week", "team"]
+    met = materialize(meetings(plays, within), "meetings")
+    past = from_both_sides(histories(met, within))
+    opponents = _totals(past, [*team_week, "side"]).selectExpr(
+        *week, f"{OTHER_SIDE} AS side", "team AS opponent", "total_epa / plays AS opponent_epa"
     )
     means = (
-        join_on(past, opponents, ["season", "week", "side", "opponent"])
-        .groupBy(*TEAM_WEEK)
+        join_on(past, opponents, [*week, "side", "opponent"])
+        .groupBy(*team_week)
         .agg(
             F.expr(f"{_per_play('total_epa', 'offense')} AS off_epa"),
             F.expr(f"{_per_play('total_epa', 'defense')} AS def_epa"),
@@ -63,9 +55,9 @@ def adjust_for_opponents(plays: DataFrame) -> DataFrame:
             F.expr(f"{_per_play('plays * opponent_epa', 'defense')} AS opp_off_epa"),
         )
     )
-    team_weeks = by_side(met).select(*TEAM_WEEK).distinct().join(means, list(TEAM_WEEK), "left")
-    return team_weeks.join(broadcast_if_small(_league_epa_before(met)), ["season", "week"]).selectExpr(
-        *TEAM_WEEK,
+    team_weeks = by_side(met).select(*team_week).distinct().join(means, team_week, "left")
+    return team_weeks.join(broadcast_if_small(_league_epa_before(met, within)), week).selectExpr(
+        *team_week,
         "league_epa",
         "off_epa",
         "def_epa",
@@ -76,10 +68,20 @@ def adjust_for_opponents(plays: DataFrame) -> DataFrame:
     )
 
 
-def _league_epa_before(met: DataFrame) -> DataFrame:
-    earlier = "OVER (PARTITION BY season ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return sum_meetings(met, "season", "week").selectExpr(
-        "season", "week", f"sum(total_epa) {earlier} / sum(plays) {earlier} AS league_epa"
+def adjust_by_play_kind(plays: DataFrame) -> DataFrame:
+    """`adjust_for_opponents` for each `play_kind` of labelled plays, 'pass' and 'rush'. A play may be both."""
+    kinds = plays.selectExpr("*", "stack(2, if(is_pass, 'pass', NULL), if(is_rush, 'rush', NULL)) AS play_kind")
+    return adjust_for_opponents(kinds, within=("play_kind", "season"))
+
+
+def _totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.expr("sum(plays) AS plays"), F.expr("sum(total_epa) AS total_epa"))
+
+
+def _league_epa_before(met: DataFrame, within: Sequence[str]) -> DataFrame:
+    earlier = f"OVER (PARTITION BY {', '.join(within)} ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return _totals(met, [*within, "week"]).selectExpr(
+        *within, "week", f"sum(total_epa) {earlier} / sum(plays) {earlier} AS league_epa"
     )
 
 

@@ -13,6 +13,7 @@ from hashmark.functions.plays import (
     is_valid_play,
 )
 from hashmark.settings import MIN_PLAYS
+from hashmark.toolkit.joins import join_on
 
 STANDARD_TYPES = {
     "play_id": "bigint",
@@ -104,7 +105,8 @@ def reconcile_with_schedule(plays: DataFrame, schedules: DataFrame, min_plays: i
         "home_score IS NOT NULL AND away_score IS NOT NULL AS played",
     )
     counts = (
-        games.join(possessions, "game_id", "full")
+        join_on(possessions, games, ["game_id"], "left")
+        .unionByName(games, allowMissingColumns=True)
         .groupBy("game_id", "played")
         .agg(
             F.expr("coalesce(sum(n_rows), 0) AS n_rows"),

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.numeric import clip
 from hashmark.kernels.moments import PAIR_SCHEMA, pair_moments
-from hashmark.operators.joins import collect_summary
-from hashmark.operators.reshape import feature_name
 from hashmark.operators.selection import varying_features
+from hashmark.toolkit.joins import collect_summary
+from hashmark.toolkit.reshape import feature_name
 
 
 def pair_correlations(games: DataFrame) -> DataFrame:

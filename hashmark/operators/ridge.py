@@ -1,36 +1,39 @@
 """Joint offense and defense ratings: a ridge regression of play EPA on the two teams.
 
-There are two unknowns per team, and opponents from outside the leagues tie every team of a season into one
-system, so neither the equations nor their solution are ever gathered in one place. A *unit* is one team's
-offense or defense. Divided by `weight`, the unit's plays plus the penalty, its normal equation reads
+A *unit* is one team's offense or defense, and its `weight` is its number of plays plus the penalty. The normal
+equations say for each unit:
 
-    effect + (M effects) = (total EPA - plays * league EPA) / weight
+    weight * effect + (sum over its meetings of plays * opponent's effect) = its EPA above the league's mean
 
-where M gives every opponent's effect the `share` of plays against it in that weight. Applying M is a join and
-an aggregate. The equations are solved by restarted conjugate gradients in s-step form (Chronopoulos and Gear,
-1989): one query applies M several times, and a few sums per season then tell how to combine the results.
+Each weight exceeds the rest of its row by the penalty, so the largest residual over the penalty bounds the error
+of every effect.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hashmark.operators.joins import broadcast_if_small, collect_summary, join_on, local_table
-from hashmark.operators.opponents import from_both_sides, histories, meetings, sum_meetings
-from hashmark.sources.scratch import checkpoint, materialize
+from hashmark.kernels.ratings import fit_effects
+from hashmark.operators.opponents import OTHER_SIDE, from_both_sides, histories, meetings
+from hashmark.toolkit.joins import broadcast_if_small, join_on
+from hashmark.toolkit.linear_systems import solve_sparse
+from hashmark.toolkit.scratch import materialize
 
 PENALTY = 100.0
-TOLERANCE = 1e-7
-STEPS_PER_CYCLE = 8
-MAX_CYCLES = 100
+TOLERANCE = 1e-8
+
+# A regression with at most this many meetings is solved inside one task. Larger ones stay spread over the cluster.
+MAX_MEETINGS_PER_TASK = 250_000
+
+_RATINGS = "team string, off_plays bigint, def_plays bigint, off_effect double, def_effect double"
 
 
 def season_effects(plays: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Rate every team on its whole season. A negative `def_effect` marks a good defense."""
-    met = materialize(sum_meetings(meetings(plays), "season", "posteam", "defteam"), "meetings")
-    return team_effects(met, ["season"], penalty)
+    return team_effects(materialize(meetings(plays), "meetings"), ["season"], penalty)
 
 
 def weekly_effects(plays: DataFrame, penalty: float = PENALTY) -> DataFrame:
@@ -38,98 +41,59 @@ def weekly_effects(plays: DataFrame, penalty: float = PENALTY) -> DataFrame:
     return team_effects(histories(materialize(meetings(plays), "meetings")), ["season", "week"], penalty)
 
 
-def team_effects(
-    met: DataFrame, keys: Sequence[str], penalty: float = PENALTY, tolerance: float = TOLERANCE
-) -> DataFrame:
-    """Fit one regression per value of `keys` to a table of meetings. No effect is off by more than `tolerance`."""
+def team_effects(met: DataFrame, keys: Sequence[str], penalty: float = PENALTY) -> DataFrame:
+    """Fit one regression per value of `keys` to a table of meetings."""
     if not penalty > 0:
         raise ValueError("The ridge penalty must be positive.")
-    sides = from_both_sides(met).withColumn("on_offense", F.expr("side = 'offense'"))
-    league = broadcast_if_small(sum_meetings(met, *keys).selectExpr(*keys, "total_epa / plays AS league_epa"))
-    units = materialize(
-        sum_meetings(sides, *keys, "on_offense", "team")
-        .join(league, list(keys))
-        .selectExpr(
-            *keys,
-            "on_offense",
-            "team",
-            "plays",
-            "0d AS effect",
-            f"(total_epa - plays * league_epa) / {_weight(penalty)} AS v0",
-        ),
-        "units",
-    )
-    # Each unit is also linked to itself, with no plays, which carries its state through the aggregate.
-    links = sides.selectExpr(*keys, "on_offense", "team", "opponent", "plays AS shared").unionByName(
-        units.selectExpr(*keys, "on_offense", "team", "team AS opponent", "0L AS shared")
+    keys = list(keys)
+    regressions = broadcast_if_small(
+        met.groupBy(*keys).agg(
+            F.expr("sum(total_epa) / sum(plays) AS league_epa"),
+            F.expr(f"count(*) > {MAX_MEETINGS_PER_TASK} AS is_large"),
+        )
     )
-    solved = _solve(units, materialize(links, "links"), keys, penalty, tolerance)
-    teams = solved.groupBy(*keys, "team").agg(
-        F.expr("sum(if(on_offense, plays, 0)) AS off_plays"),
-        F.expr("sum(if(on_offense, 0, plays)) AS def_plays"),
-        F.expr("sum(if(on_offense, effect, 0)) AS off_effect"),
-        F.expr("sum(if(on_offense, 0, effect)) AS def_effect"),
+    centred = met.join(regressions, keys).selectExpr(
+        *keys, "is_large", "posteam", "defteam", "plays", "total_epa - plays * league_epa AS surplus_epa"
     )
-    return teams.join(league, list(keys)).selectExpr(
+    effects = _fit_in_tasks(centred.where("NOT is_large"), keys, penalty)
+    if not regressions.where("is_large").isEmpty():
+        effects = effects.unionByName(_fit_across_tasks(centred.where("is_large"), keys, penalty))
+    return effects.join(regressions, keys).selectExpr(
         *keys, "team", "off_plays", "def_plays", "league_epa", "off_effect", "def_effect"
     )
 
 
-def _weight(penalty: float) -> str:
-    return f"(plays + {float(penalty)!r}d)"
-
-
-def _solve(units: DataFrame, links: DataFrame, keys: Sequence[str], penalty: float, tolerance: float) -> DataFrame:
-    """Improve `effect` until the residual `v0` is small enough everywhere."""
-    # Each diagonal entry exceeds the rest of its row by the penalty, so the largest unscaled residual over the
-    # penalty bounds every error. The floor is the rounding noise of a unit with very many plays.
-    unsettled = f"abs(v0) > greatest({tolerance * penalty!r}d / {_weight(penalty)}, 1e-14d)"
-    steps = range(STEPS_PER_CYCLE)
-    for _ in range(MAX_CYCLES):
-        if units.where(unsettled).isEmpty():
-            return units
-        for step in steps:
-            units = _apply_shares(units, links, keys, step, penalty)
-        units = checkpoint(units)
-        units = units.join(_best_mix(units, keys, penalty, unsettled), list(keys)).selectExpr(
-            *keys,
-            "on_offense",
-            "team",
-            "plays",
-            f"effect + {' + '.join(f'mix[{k}] * v{k}' for k in steps)} AS effect",
-            f"v0 - ({' + '.join(f'mix[{k}] * (v{k} + v{k + 1})' for k in steps)}) AS v0",
-        )
-    raise ArithmeticError(f"The team effects did not settle in {MAX_CYCLES * STEPS_PER_CYCLE} steps.")
+def _fit_in_tasks(met: DataFrame, keys: list[str], penalty: float) -> DataFrame:
+    def fit(group: pa.Table) -> pa.Table:
+        ratings = fit_effects(group, penalty, TOLERANCE)
+        return pa.table({key: pa.repeat(group[key][0], len(ratings["team"])) for key in keys} | ratings)
+
+    schema = StructType([*(met.schema[key] for key in keys), *StructType.fromDDL(_RATINGS)])
+    return met.groupBy(*keys).applyInArrow(fit, schema)
 
 
-def _apply_shares(units: DataFrame, links: DataFrame, keys: Sequence[str], step: int, penalty: float) -> DataFrame:
-    """Add the column `v<step + 1>`: M applied to `v<step>`."""
-    carried = ["plays", "effect", *(f"v{k}" for k in range(step + 1))]
+def _fit_across_tasks(met: DataFrame, keys: list[str], penalty: float) -> DataFrame:
+    """Opponents from outside the leagues tie all teams of a season together, so it cannot be solved in parts."""
+    sides = from_both_sides(met)
+    totals = sides.groupBy(*keys, "side", "team").agg(
+        F.expr("sum(plays) AS plays"),
+        F.expr(f"sum(plays) + {float(penalty)!r}d AS weight"),
+        F.expr("sum(surplus_epa) AS target"),
+    )
+    # The numbers are stored before anything uses them, so a retried task cannot change them.
+    units = materialize(totals.selectExpr("*", "monotonically_increasing_id() AS unit"), "units")
+    own = units.selectExpr(*keys, "side", "team", "unit")
+    opposing = units.selectExpr(*keys, f"{OTHER_SIDE} AS side", "team AS opponent", "unit AS receiver", "weight")
+    links = join_on(join_on(sides, own, [*keys, "side", "team"]), opposing, [*keys, "side", "opponent"])
+
+    shares = links.selectExpr("unit", "receiver", "plays / weight AS share")
     return (
-        join_on(links, units, [*keys, "on_offense", "team"])
-        .groupBy(*keys, F.expr("on_offense = (shared = 0) AS on_offense"), F.expr("opponent AS team"))
+        solve_sparse(units, shares, keys, max_residual=TOLERANCE * penalty)
+        .groupBy(*keys, "team")
         .agg(
-            F.expr(f"struct({', '.join(f'max(if(shared = 0, {name}, NULL)) AS {name}' for name in carried)}) AS own"),
-            F.expr(f"sum(shared * v{step}) AS received"),
+            F.expr("sum(if(side = 'offense', plays, 0)) AS off_plays"),
+            F.expr("sum(if(side = 'defense', plays, 0)) AS def_plays"),
+            F.expr("sum(if(side = 'offense', solution, 0)) AS off_effect"),
+            F.expr("sum(if(side = 'defense', solution, 0)) AS def_effect"),
         )
-        .selectExpr(*keys, "on_offense", "team", "own.*", f"received / (own.plays + {penalty!r}d) AS v{step + 1}")
     )
-
-
-def _best_mix(units: DataFrame, keys: Sequence[str], penalty: float, unsettled: str) -> DataFrame:
-    """Per regression, the mix of `v0`, `v1`, ... that lowers its loss most; zeros once it has settled."""
-    moments = ", ".join(f"sum({_weight(penalty)} * v{k // 2} * v{(k + 1) // 2})" for k in range(2 * STEPS_PER_CYCLE))
-    sums = units.groupBy(*keys).agg(F.expr(f"if(bool_or({unsettled}), array({moments}), NULL) AS mix"))
-    mixes = [(*row[:-1], _mix_from_moments(row.mix)) for row in collect_summary(sums, "regressions")]
-    return F.broadcast(local_table(units.sparkSession, mixes, sums.schema))
-
-
-def _mix_from_moments(moments: list[float] | None) -> list[float]:
-    """Solve the equations projected on the vectors. M is symmetric under the weights, so `vi . vj` is moment i + j."""
-    if moments is None:
-        return [0.0] * STEPS_PER_CYCLE
-    moments, steps = np.array(moments), np.arange(STEPS_PER_CYCLE)
-    projected = (moments[:-1] + moments[1:])[np.add.outer(steps, steps)]
-    scale = np.sqrt(np.maximum(projected.diagonal(), 1e-200))
-    scaled_mix = np.linalg.lstsq(projected / np.outer(scale, scale), moments[steps] / scale, rcond=1e-13)[0]
-    return (scaled_mix / scale).tolist()

@@ -8,8 +8,8 @@ from pyspark.sql.types import NumericType
 
 from hashmark.operators.form import FORM_NAME_PATTERN
 from hashmark.operators.games import OUTCOME_COLUMNS, SCHEDULE_COLUMNS, SCORES
-from hashmark.operators.reshape import stack_features
 from hashmark.settings import MAX_FEATURES, MIN_CORRELATION
+from hashmark.toolkit.reshape import stack_features
 
 
 def feature_columns(games: DataFrame, selected: Sequence[str] | None = None) -> list[str]:

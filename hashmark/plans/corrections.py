@@ -8,12 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.joins import join_on
 from hashmark.operators.plays import label_plays
 from hashmark.operators.team_weeks import TEAM_WEEK, offense_weeks
 from hashmark.plans.workspace import Workspace
-from hashmark.sources.scratch import materialize
 from hashmark.sources.tables import SCHEMAS
+from hashmark.toolkit.joins import join_on
+from hashmark.toolkit.scratch import materialize
 
 
 class PlayStore:
@@ -28,7 +28,8 @@ class PlayStore:
     def load(self, plays: DataFrame) -> None:
         """Fill a new store with the feed's plays. A store that is already filled stays as it is."""
         if self.table.latest_version() is None:
-            self.table.upsert(plays.distinct().selectExpr("bigint(NULL) AS correction_id", "false AS withdrawn", "*"), 0)
+            uncorrected = plays.distinct().selectExpr("*", "bigint(NULL) AS correction_id", "false AS withdrawn")
+            self.table.upsert(uncorrected, version=0)
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply each play's latest correction, unless a later one has been applied before."""

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from hashmark.operators.forecasts import PREDICTIONS, with_games
 from hashmark.operators.games import SCORES
-from hashmark.operators.numbering import number_rows
 from hashmark.plans.workspace import Workspace
 from hashmark.sources.formats import write_csv, write_parquet
+from hashmark.toolkit.numbering import number_rows
 
 _DETAILS = ("forecast_id", "season", "week", "game_id", "stadium", *SCORES, *PREDICTIONS)
+_ORDER = ("season", "week", "game_id", "forecast_id")
 
 
 def export_forecasts(workspace: Workspace, forecasts: DataFrame, schedules: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def export_forecasts(workspace: Workspace, forecasts: DataFrame, schedules: Data
     A model's folder may hold many files; taken in name order, they list its rows by `row_no`.
     """
     detailed = with_games(forecasts, schedules, "stadium").withColumn("stadium", F.expr("nullif(stadium, '')"))
-    numbered = number_rows(detailed.selectExpr("model", *_DETAILS), ["model"], ["season", "week", "game_id", "forecast_id"])
+    numbered = number_rows(detailed.selectExpr("model", *_DETAILS), ["model"], _ORDER)
     rows = numbered.selectExpr("model", "row_no", *_DETAILS).sortWithinPartitions("model", "row_no")
     _, exported = workspace.write_together(
         lambda: write_parquet(rows, workspace.predictions("forecasts.parquet"), partition_by=["model"]),

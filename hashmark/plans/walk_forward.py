@@ -18,7 +18,7 @@ from hashmark.operators.pregame import PREGAME_FEATURES
 from hashmark.plans.workspace import Workspace
 from hashmark.settings import COLD_START
 from hashmark.sources.formats import write_csv
-from hashmark.sources.scratch import materialize
+from hashmark.toolkit.scratch import materialize
 
 WEEK = ("season", "week")
 CLASSIFIER_NAME = "logistic_wp"

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from hashmark.sources import files
 from hashmark.sources.keyed_table import KeyedTable
-from hashmark.sources.scratch import scratch_path
 from hashmark.sources.tables import table_path
+from hashmark.toolkit.scratch import scratch_path
 
 
 @dataclass(frozen=True)

@@ -78,12 +78,13 @@ def ensemble_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each model's season metrics to a file of its own, and stack the files into one ordered table."""
     workspace = Workspace.at(spark, out_dir)
-    write_sparse_metric_files(evaluate_seasons(spark, data_dir), workspace.predictions(report.SEASON_METRICS), ["season"])
+    path = workspace.predictions(report.SEASON_METRICS)
+    write_sparse_metric_files(evaluate_seasons(spark, data_dir), path, order=["season"])
     return report.compare_models(workspace)
 
 
 def performance_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the metric files and the Markdown report, and return the lines of its comparison, season and week tables."""
+    """Write the metric files and the Markdown report, and return its comparison, season and week lines."""
     workspace = Workspace.at(spark, out_dir)
     report.write_evaluation(workspace, _scored(spark, data_dir))
     return report.write_report(workspace).where("section != 'calibration'")

@@ -38,7 +38,8 @@ SELECT forecast_id, model, game_id, season, week, home AS pred_home_points, away
     home - away AS pred_margin_home, home_score - away_score AS actual_margin_home,
     if(home_score > away_score, 1, 0) AS home_win, {_PRICE} AS pred_home_decimal_odds
 FROM (
-    SELECT *, if(pred_home_points < 0, 0, pred_home_points) AS home, if(pred_away_points < 0, 0, pred_away_points) AS away
+    SELECT *, if(pred_home_points < 0, 0, pred_home_points) AS home,
+        if(pred_away_points < 0, 0, pred_away_points) AS away
     FROM ({CLEAN_FORECASTS}) JOIN schedules USING (game_id)
 )
 """

@@ -7,13 +7,13 @@ from hashmark.operators.games import SCORES, regular_season, with_outcome
 from hashmark.operators.imputation import season_means
 from hashmark.operators.pregame import matchup_edges
 from hashmark.operators.redundancy import pair_correlations
-from hashmark.operators.reshape import stack_features
 from hashmark.plans.features import write_feature_tables
 from hashmark.plans.workspace import Workspace
 from hashmark.queries.plays import labelled_plays
 from hashmark.settings import MAX_FEATURES, MIN_CORRELATION
 from hashmark.sources.formats import write_parquet
 from hashmark.sources.tables import read_table
+from hashmark.toolkit.reshape import stack_features
 
 
 def regular_season_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +107,12 @@ def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.holdout_split(regular_season_games(spark, data_dir).select("game_id", "season", "week"))
 
 
+def prior_season_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that each season's holdout models train on when all earlier seasons are added to its own."""
+    training = folds.holdout_training_sets(stratified_holdout_split(spark, data_dir), use_prior_seasons=True)
+    return training.select("fold_season", "game_id", "season", "week")
+
+
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and test games of every weekly fold."""
     listed = folds.weekly_folds(regular_season_games(spark, data_dir))

@@ -36,7 +36,8 @@ def fit_squared_error_points(spark: SparkSession, data_dir: str, out_dir: str |
 
 def _fit_points(spark: SparkSession, data_dir: str, out_dir: str | None, config: holdout.Config) -> DataFrame:
     games, features = games_and_top_features(spark, data_dir)
-    fitted = suite.fit_seasons(Workspace.at(spark, out_dir), games, features, config.name, points_learners(config.points))
+    learners = points_learners(config.points)
+    fitted = suite.fit_seasons(Workspace.at(spark, out_dir), games, features, config.name, learners)
     return fitted.selectExpr(
         "game_id", "season", *SCORES, "pred_home_points AS fitted_home_points", "pred_away_points AS fitted_away_points"
     )
@@ -94,6 +95,11 @@ def tune_win_classifier(
     return holdout.tune_classifier(*games_and_top_features(spark, data_dir), depths, learning_rates)
 
 
+def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the holdout accuracy is owed to features that describe the very game being predicted."""
+    return holdout.audit_leakage(game_features(spark, data_dir))
+
+
 def bivariate_poisson_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much scoring the two sides share in each season; none means that their scores are independent."""
     return bivariate.fit_constant_means(regular_season_games(spark, data_dir))
@@ -125,7 +131,7 @@ def mean_importance(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def shap_game_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature moves each saved model's raw score for each game of its season."""
-    return _explained(spark, data_dir).selectExpr("config", "predicts", "game_id", "feature", "shap_value", "expected_raw")
+    return _explained(spark, data_dir).drop("season")
 
 
 def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:

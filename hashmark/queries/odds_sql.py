@@ -70,7 +70,8 @@ def _american(d: str) -> str:
 
 
 def _fraction(profit: str) -> str:
-    candidate = f"{{'miss': abs({profit} - round({profit} * q) / q), 'q': q, 'text': round({profit} * q)::hugeint || '/' || q}}"
+    numerator = f"round({profit} * q)"
+    candidate = f"{{'miss': abs({profit} - {numerator} / q), 'q': q, 'text': {numerator}::hugeint || '/' || q}}"
     return f"list_min([{candidate} FOR q IN range(1, 101)]).text"
 
 

@@ -78,9 +78,9 @@ FROM offense FULL JOIN defense USING (season, week, team)
 WHERE season IS NOT NULL AND week IS NOT NULL AND team IS NOT NULL
 """
 
-OPPONENT_ADJUSTED_EPA = """
+_ADJUSTED = """
 WITH used AS (
-    SELECT season, week, posteam, defteam, epa FROM plays
+    SELECT season, week, posteam, defteam, epa FROM {plays}
     WHERE season + week IS NOT NULL AND posteam || defteam IS NOT NULL AND NOT isnan(epa)
 ), past AS (
     SELECT u.season, c.week, posteam, defteam,
@@ -100,3 +100,12 @@ LEFT JOIN (
     SELECT season, week, defteam AS team, max(allowed) AS def_epa, avg(gained) AS opp_off_epa FROM past GROUP BY ALL
 ) USING (season, week, team)
 """
+
+OPPONENT_ADJUSTED_EPA = _ADJUSTED.format(plays="plays")
+
+_PASSES, _RUSHES = (f"(FROM ({PLAYS_WITH_LABELS}) WHERE is_{kind})" for kind in ("pass", "rush"))
+
+PASS_RUSH_ADJUSTED_EPA = f"""
+SELECT 'pass' AS play_kind, * FROM ({_ADJUSTED.format(plays=_PASSES)})
+UNION ALL SELECT 'rush', * FROM ({_ADJUSTED.format(plays=_RUSHES)})
+"""

@@ -1,12 +1,13 @@
 """A plain Parquet table that grows by numbered batches."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hashmark.operators.joins import join_on, local_table
 from hashmark.sources import files
-from hashmark.sources.formats import write_parquet
+from hashmark.toolkit.joins import join_on, local_table
 
 
 class AppendedTable:
@@ -17,16 +18,15 @@ class AppendedTable:
         self.path = path
         self.schema = schema
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before a given one."""
-        if before == 0 or not files.exists(self.spark, self.path):
+    def read(self, since: int = 0, before: int = sys.maxsize) -> DataFrame:
+        """The rows of all batches, or of a range of them."""
+        if before <= 0 or not files.exists(self.spark, self.path):
             return local_table(self.spark, [], self.schema)
         rows = self.spark.read.schema(StructType(list(self.schema)).add("batch", "long")).parquet(self.path)
-        return (rows if before is None else rows.where(f"batch < {before}")).drop("batch")
+        return rows.where(f"batch >= {since} AND batch < {before}").drop("batch")
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch and return it as stored."""
-        return write_parquet(rows, f"{self.path}/batch={batch_id}")
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
 
     def unseen(self, rows: DataFrame, id_column: str, batch_id: int) -> DataFrame:
         """The rows whose id no earlier batch stored. Row groups outside their range of ids are skipped unread."""

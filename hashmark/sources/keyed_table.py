@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hashmark.operators.joins import join_on, local_table
 from hashmark.sources import files
+from hashmark.toolkit.joins import join_on, local_table
 
 # After this many sets of changes the table is written out whole again, which bounds the work of a read.
 CHANGES_PER_SNAPSHOT = 16
@@ -47,17 +47,17 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace `rows` and remove `deleted_keys`, all at once. No key may occur twice among them."""
         rows = rows.selectExpr(*self.schema.names)
-        earlier = self._folders(version)
+        earlier, snapshot = self._folders(before=version), self._folder(version, "snapshot")
         if not earlier:
-            rows.write.parquet(self._folder(version, "snapshot"), mode="overwrite")
+            rows.write.parquet(snapshot, mode="overwrite")
             return
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted_keys is not None:
             removals = deleted_keys.selectExpr(*self.keys, "true AS _deleted")
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes.write.parquet(self._folder(version, "changes"), mode="overwrite")
-        if len(earlier) >= CHANGES_PER_SNAPSHOT and not files.is_complete(self.spark, self._folder(version, "snapshot")):
-            self.read(version + 1).write.parquet(self._folder(version, "snapshot"), mode="overwrite")
+        if len(earlier) >= CHANGES_PER_SNAPSHOT and not files.is_complete(self.spark, snapshot):
+            self.read(before=version + 1).write.parquet(snapshot, mode="overwrite")
 
     def add(self, totals: DataFrame, version: int) -> None:
         """Add to the stored totals of each key. Every other column must be a count or a sum."""

@@ -38,30 +38,30 @@ def track_calibration(workspace: Workspace, forecasts: DataFrame, schedules: Dat
 def track_week_metrics(workspace: Workspace, forecasts: DataFrame, schedules: DataFrame) -> StreamJob:
     """Each model's weekly errors, while forecasts and results both arrive.
 
-    A forecast is scored when it arrives if its game's result is known by then. Otherwise it is set aside, and
-    scored in the one batch that brings that result.
+    A forecast is scored in the first batch in which its game's result is known. Until then it waits: each batch
+    stores the forecasts that it could not score, and the next one takes them over.
     """
     keys = ["model", "season", "week"]
-    forecasts = forecasts.selectExpr("model", "game_id", *PREDICTIONS)
+    forecasts = forecasts.selectExpr("game_id", "model", *PREDICTIONS)
     schedules = finished(schedules).selectExpr("game_id", "season", "week", *SCORES)
     arrivals = forecasts.selectExpr("struct(*) AS forecast").unionByName(
         schedules.selectExpr("struct(*) AS result"), allowMissingColumns=True
     )
 
     results = AppendedTable(workspace.spark, workspace.tables("results"), schedules.schema)
-    early = AppendedTable(workspace.spark, workspace.tables("early_forecasts"), forecasts.schema)
-    no_totals = error_totals(with_results(early.read(before=0), results.read(before=0)), keys)
+    waiting = AppendedTable(workspace.spark, workspace.tables("waiting_forecasts"), forecasts.schema)
+    no_totals = error_totals(with_results(waiting.read(before=0), results.read(before=0)), keys)
     totals = workspace.keyed_table("week_error_totals", keys, no_totals.schema)
     metrics = workspace.keyed_table("week_metrics", keys, metrics_from_totals(no_totals, keys).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         new_forecasts, new_results = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in batch.columns)
-        new_results = results.append(new_results, batch_id)
+        results.append(new_results, batch_id)
         known = results.read(before=batch_id + 1)
-        scored = with_results(new_forecasts, known).unionByName(with_results(early.read(before=batch_id), new_results))
+        unscored = waiting.read(since=batch_id - 1, before=batch_id).unionByName(new_forecasts)
         workspace.write_together(
-            lambda: early.append(new_forecasts.join(known, "game_id", "anti"), batch_id),
-            lambda: totals.add(error_totals(scored, keys), batch_id),
+            lambda: waiting.append(unscored.join(known, "game_id", "anti"), batch_id),
+            lambda: totals.add(error_totals(with_results(unscored, known), keys), batch_id),
         )
         metrics.upsert(metrics_from_totals(totals.written_in(batch_id), keys), batch_id)
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.form import form_columns, with_form
-from hashmark.operators.joins import join_on
 from hashmark.operators.plays import label_plays
 from hashmark.operators.situations import SITUATION, with_expected_pass
 from hashmark.operators.team_weeks import SIDE_TEAM_WEEK, TEAM_WEEK, side_weeks, with_rates_over_expected
 from hashmark.plans.workspace import Workspace
 from hashmark.settings import MIN_PLAYS
 from hashmark.streaming.job import StreamJob
+from hashmark.toolkit.joins import join_on
 
 _TEAM_WEEK_TYPES = "season int, week int, team string"
 _SERIES = ("side", "season", "team")

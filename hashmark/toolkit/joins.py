@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hashmark.sources.scratch import checkpoint
+from hashmark.toolkit.scratch import checkpoint
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_SUMMARY_ROWS = 100_000

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.joins import broadcast_if_small, join_on
-from hashmark.sources.scratch import checkpoint
+from hashmark.toolkit.joins import broadcast_if_small, join_on
+from hashmark.toolkit.scratch import checkpoint
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str = "row_no") -> DataFrame:
@@ -18,7 +18,9 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], na
     """
     ordered = rows.selectExpr("*", "spark_partition_id() AS _origin").orderBy(*groups, *order, "_origin")
     # Range bounds come from a sample, so positions hold only once they are stored.
-    placed = checkpoint(ordered.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"))
+    placed = checkpoint(
+        ordered.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
+    )
     earlier_rows = f"sum(n) OVER (PARTITION BY {', '.join(groups)} ORDER BY _range) - n"
     offsets = (
         placed.groupBy(*groups, "_range")

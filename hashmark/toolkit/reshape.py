@@ -11,10 +11,12 @@ def stack_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
     # The higher-order function also keeps the wide row out of the generated loop, which the JVM would otherwise
     # find too large to compile.
     values = f"transform(cast(array({columns}) AS array<double>), value -> nanvl(value, NULL))"
-    stacked = rows.selectExpr(*keep, f"{values} AS _values").selectExpr(
-        *keep, "posexplode_outer(_values) AS (feature_idx, value)"
+    return (
+        rows.selectExpr(*keep, f"{values} AS _values")
+        .selectExpr(*keep, "posexplode_outer(_values) AS (feature_idx, value)")
+        .where("feature_idx IS NOT NULL")
+        .selectExpr("*", f"{feature_name(features, 'feature_idx')} AS feature")
     )
-    return stacked.where("feature_idx IS NOT NULL").selectExpr("*", f"{feature_name(features, 'feature_idx')} AS feature")
 
 
 def feature_name(features: Sequence[str], position: str) -> str:

@@ -84,7 +84,8 @@ def _forecasts() -> list[dict]:
 
 
 def _markets() -> list[tuple]:
-    lists = [[0.4], [0.5, 0.5], [0.5, None], [0.5, NAN], [0.5, 1], [0.3, 0.3], [0.9, 0.9, 0.9], [1e-9, 0.999], [0.5, -0.5]]
+    lists = [[0.4], [0.5, 0.5], [0.3, 0.3], [0.9, 0.9, 0.9], [1e-9, 0.999]]
+    lists += [[0.5, bad] for bad in (None, NAN, 1, -0.5)]
     return [(market, 2 * idx, prob) for market, probs in enumerate(lists) for idx, prob in enumerate(probs)]
 
 

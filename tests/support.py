@@ -21,7 +21,8 @@ TABLES = (*SCHEMAS, "plays_fallback", "schedules_fallback")
 def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """A table from tuples, or from dicts that leave out the null columns. `schema` may name an input table."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
@@ -62,14 +63,14 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-8) -> None:
     """The same columns, types and rows in any order. Doubles may differ by the relative tolerance."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type))]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
             assert actual[name].is_null() == expected[name].is_null(), f"nulls differ in {name}"
-            np.testing.assert_allclose(actual[name], expected[name], rtol=tolerance, atol=tolerance * 1e-4, err_msg=name)
+            np.testing.assert_allclose(actual[name], expected[name], tolerance, tolerance * 1e-4, err_msg=name)
         else:
             pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
             assert [pair for pair in pairs if pair[0] != pair[1]][:10] == [], f"values differ in {name}"

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -47,7 +48,8 @@ def test_the_holdout_backtest_predicts_only_held_out_games(spark, medium_dir, wo
     assert (opening[["pred_home_points", "pred_away_points", "pred_home_wp"]] == [24.5, 22.0, 0.53]).all(axis=None)
     assert brier(later) <= 0.2
     for side in ("home", "away"):
-        assert ((later[f"{side}_score"] - later[f"pred_{side}_points"]) ** 2).mean() <= 0.8 * later[f"{side}_score"].var()
+        actual, predicted = later[f"{side}_score"], later[f"pred_{side}_points"]
+        assert ((actual - predicted) ** 2).mean() <= 0.8 * actual.var(ddof=0)
     assert load_models(spark, workspace.models("holdout.parquet")).count() == 3 * games.season.nunique()
 
 
@@ -80,10 +82,17 @@ def test_pregame_forecasts_cover_every_game_and_foretell_margins(spark, medium_d
     assert later.actual_margin_home.corr(later.pred_home_points - later.pred_away_points) > 0.15
 
 
+def test_the_leakage_audit_shows_that_same_week_features_flatter_the_models(spark, medium_dir):
+    audit = models.leakage_audit(spark, medium_dir).toPandas()
+    assert (audit.groupby("season").n_games.agg(["size", "nunique"]) == [3, 1]).all(axis=None)
+    errors = audit.groupby("feature_set").mse_margin.mean()
+    assert errors["selected"] < 0.7 * errors["pregame"] and errors["pregame"] < errors["none"]
+
+
 def test_results_of_the_same_week_later_weeks_and_other_seasons_are_never_seen(spark, workspace):
     def predictions(flip):
-        rows = [(f"{s}-{w}-{n}", s, w, (n > 9) != flip(s, w), 0.5, n) for s in (1, 2) for w in (1, 2, 3) for n in range(20)]
-        games = frame(spark, GAMES, [(*row[:3], float(row[3]), *row[4:]) for row in rows])
+        slots = product((1, 2), (1, 2, 3), range(20))
+        games = frame(spark, GAMES, [(f"{s}-{w}-{n}", s, w, float((n > 9) != flip(s, w)), 0.5, n) for s, w, n in slots])
         predicted = walk_forward.backtest_classifier(workspace, games, ["x"], params=QUICK_CLASSIFIER)
         return predicted.toPandas().set_index(["season", "week", "game_id"]).pred_home_wp.sort_index()
 
@@ -94,8 +103,9 @@ def test_results_of_the_same_week_later_weeks_and_other_seasons_are_never_seen(s
 
 def test_earlier_seasons_warm_up_the_first_week(spark, workspace):
     games = frame(spark, GAMES, [(f"{s}-{w}", s, w, 1, 0, 1) for s in (1, 2) for w in (1, 2)])
-    predicted = walk_forward.backtest_classifier(workspace, games, ["x"], use_prior_seasons=True, params=QUICK_CLASSIFIER)
-    assert rows_of(predicted.selectExpr("n_train", "pred_home_wp = 0.53")) == [(0, True), (1, False), (2, False), (3, False)]
+    options = {"use_prior_seasons": True, "params": QUICK_CLASSIFIER}
+    predicted = rows_of(walk_forward.backtest_classifier(workspace, games, ["x"], **options), "n_train", "pred_home_wp")
+    assert [(n_train, wp == 0.53) for n_train, wp in predicted] == [(0, True), (1, False), (2, False), (3, False)]
 
 
 def test_a_season_with_nothing_to_train_on_gets_the_priors(spark, workspace):

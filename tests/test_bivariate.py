@@ -12,10 +12,11 @@ def log_likelihood(scores, own_home, own_away, shared):
     def pmf(count, mean):
         return math.exp(-mean) * mean**count / math.factorial(count)
 
-    return sum(
-        math.log(sum(pmf(x - k, own_home) * pmf(y - k, own_away) * pmf(k, shared) for k in range(min(x, y) + 1)) or 1e-300)
-        for x, y in scores
-    )
+    def chance(home, away):
+        ways = range(min(home, away) + 1)
+        return sum(pmf(home - k, own_home) * pmf(away - k, own_away) * pmf(k, shared) for k in ways)
+
+    return sum(math.log(chance(*score) or 1e-300) for score in scores)
 
 
 def test_constant_means_beat_every_other_shared_mean(spark):
@@ -28,7 +29,8 @@ def test_constant_means_beat_every_other_shared_mean(spark):
         5: [(0, 6), (0, 2)],
     }
     rows = [(season, *score) for season, scores in seasons.items() for score in scores] + [(1, None, 3), (6, -1, 3)]
-    fits = {row[0]: row[1:] for row in rows_of(fit_constant_means(frame(spark, "season int, home_score int, away_score int", rows)))}
+    games = frame(spark, "season int, home_score int, away_score int", rows)
+    fits = {season: fit for season, *fit in rows_of(fit_constant_means(games))}
     assert fits.keys() == seasons.keys()
     assert [fits[season][3] for season in seasons] == [pytest.approx(4, abs=0.7), 0, 5, 0, 0]
     for season, (n_games, *means, best) in fits.items():

@@ -69,7 +69,7 @@ def test_outcome_chances_equal_the_sums_over_all_scores(spark):
 
 def test_skellam_counts_a_tie_as_half_a_win(spark):
     cases = [(24.5, 22, 0.642728), (22, 24.5, 0.357272), (30, 17, 0.971917), (1e6, 1e6, 0.5), (-3, 0, 0.5)]
-    cases += [(1e12, 5, 1), (None, 3, None), (3, NAN, None)]
+    cases += [(1e12, 5, 1), (1e300, 1e300, 0.5), (2e12 + 1e6, 2e12 - 1e6, 0.841345), (None, 3, None), (3, NAN, None)]
     table = frame(spark, "h double, a double, expected double", cases)
     for expected, actual in rows_of(table.select("expected", skellam_win_probability("h", "a"))):
         assert actual == pytest.approx(expected, abs=1e-6)
@@ -95,6 +95,7 @@ def test_a_single_value_is_its_own_interval(spark):
 
 def test_brier_intervals_surround_the_season_scores(spark, medium_dir):
     seasons = run_sql(forecasts_sql.EVALUATE_SEASONS, medium_dir).to_pandas().dropna(subset="brier_score_loss_home_wp")
-    both = forecasts.bootstrap_brier_intervals(spark, medium_dir).toPandas().merge(seasons, "outer", ["model", "season"])
+    intervals = forecasts.bootstrap_brier_intervals(spark, medium_dir).toPandas()
+    both = intervals.merge(seasons, "outer", ["model", "season"])
     np.testing.assert_allclose(both.brier, both.brier_score_loss_home_wp)
     assert both.eval("0 <= ci_low < brier < ci_high <= 1").all()

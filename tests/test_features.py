@@ -12,6 +12,8 @@ from hashmark.operators.selection import feature_columns, rank_features, score_c
 from tests.odd_rows import game, play
 from tests.support import NAN, frame, rows_of
 
+WEEKS = "season int, team string, week int, x double"
+
 
 def week_of_plays(week, epa, n_plays=20):
     return [play(100 * week + n, week=week, epa=epa) for n in range(n_plays)]
@@ -19,7 +21,7 @@ def week_of_plays(week, epa, n_plays=20):
 
 def test_form_of_a_series_with_gaps(spark):
     values = [None, 1, 2, None, 4, None, None, None, 8, 3]
-    weeks = frame(spark, "season int, team string, week int, x double", [(1, "A", 2 * n, x) for n, x in enumerate(values)])
+    weeks = frame(spark, WEEKS, [(1, "A", 2 * n, x) for n, x in enumerate(values)])
     _, cume, rolling, weighted = zip(*rows_of(with_form(weeks, ["x"]), "week", "cume_x", "roll3_x", "ewm_x"))
     assert cume == pytest.approx([None, None, 1, 1.5, 1.5, 7 / 3, 7 / 3, 7 / 3, 7 / 3, 3.75])
     assert rolling == pytest.approx([None, None, 1, 1.5, 1.5, 3, 4, 4, None, 8])
@@ -31,7 +33,7 @@ def test_form_agrees_with_pandas(spark, alpha, window):
     random = np.random.default_rng(1)
     table = pd.DataFrame(np.where(random.random((40, 30)) < 0.3, NAN, random.normal(size=(40, 30))))
     rows = [(1, str(team), week, None if np.isnan(x) else x) for team in table for week, x in table[team].items()]
-    weeks = frame(spark, "season int, team string, week int, x double", rows)
+    weeks = frame(spark, WEEKS, rows)
     form = with_form(weeks, ["x"], rolling_weeks=window, alpha=alpha).toPandas().astype({"team": int})
     windows = {
         "cume_x": table.expanding(),
@@ -39,7 +41,8 @@ def test_form_agrees_with_pandas(spark, alpha, window):
         "ewm_x": table.ewm(alpha=alpha, adjust=False),
     }
     for name, means in windows.items():
-        np.testing.assert_allclose(form.pivot(index="week", columns="team", values=name), means.mean().shift(), atol=1e-12)
+        actual = form.pivot(index="week", columns="team", values=name)
+        np.testing.assert_allclose(actual, means.mean().shift(), atol=1e-12)
 
 
 def test_the_game_table_lists_schedule_then_team_columns(spark):
@@ -52,8 +55,8 @@ def test_the_game_table_lists_schedule_then_team_columns(spark):
 def test_a_week_under_twenty_plays_has_no_features_and_takes_no_slot(spark):
     plays = frame(spark, "plays", week_of_plays(1, 1.0) + week_of_plays(2, 9.0, n_plays=19) + week_of_plays(3, 2.0))
     schedule = frame(spark, "schedules", [game(str(week), week=week) for week in (1, 2, 3)])
-    shown = ("week", "home_off_plays", "home_off_cume_epa_per_play", "away_def_roll3_epa_per_play_def", "away_off_plays")
-    assert rows_of(matchups(label_plays(plays), schedule), *shown) == [
+    shown = ("home_off_plays", "home_off_cume_epa_per_play", "away_def_roll3_epa_per_play_def", "away_off_plays")
+    assert rows_of(matchups(label_plays(plays), schedule), "week", *shown) == [
         (1, 20, None, None, None),
         (2, None, None, None, None),
         (3, 20, 1.0, 1.0, None),
@@ -109,7 +112,8 @@ def test_pair_correlations_use_the_games_that_have_both_values(spark):
     random = np.random.default_rng(2)
     table = pd.DataFrame(random.normal(1e6, 1, (300, 4)), columns=list("abcd")).mask(random.random((300, 4)) < 0.2)
     table["e"] = np.where(table.a.isna(), table.b, 0.1)
-    expected, games = table.corr(), frame(spark, "a double, b double, c double, d double, e double", table.values.tolist())
+    expected = table.corr()
+    games = frame(spark, "a double, b double, c double, d double, e double", table.values.tolist())
     pairs = rows_of(pair_correlations(games.repartition(5)))
     assert len(pairs) == 10
     for a, b, n_games, correlation in pairs:

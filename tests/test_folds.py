@@ -3,7 +3,7 @@ import math
 import pytest
 
 from hashmark.operators.folds import holdout_split, holdout_training_sets, weekly_folds
-from hashmark.queries.games import stratified_holdout_split
+from hashmark.queries.games import prior_season_training, stratified_holdout_split
 from tests.support import frame, rows_of
 
 GAMES = "game_id string, season int, week int"
@@ -51,6 +51,17 @@ def test_earlier_seasons_are_trained_on_in_full(spark):
     assert rows_of(holdout_training_sets(split, True), "fold_season", "game_id") == [(1, "b"), (3, "a"), (3, "b")]
 
 
+def test_the_sample_seasons_never_train_on_their_own_holdout(spark, small_dir):
+    split = stratified_holdout_split(spark, small_dir).collect()
+    expected = [
+        (season, game.game_id)
+        for season in {game.season for game in split}
+        for game in split
+        if game.season < season or (game.season == season and not game.held_out)
+    ]
+    assert rows_of(prior_season_training(spark, small_dir), "fold_season", "game_id") == sorted(expected)
+
+
 def test_weekly_folds_can_reach_back_into_earlier_seasons(spark):
     games = frame(spark, GAMES, [("a", 1, 9), ("b", 2, 1), ("c", 2, 4)])
     assert rows_of(weekly_folds(games, use_prior_seasons=True), "fold_season", "fold_week", "game_id", "fold_role") == [

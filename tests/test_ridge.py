@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from hashmark.operators import ridge
 from hashmark.operators.ridge import season_effects, team_effects, weekly_effects
 from hashmark.queries.teams import ridge_team_effects
 from tests.odd_rows import play
@@ -16,8 +17,8 @@ def exact_effects(plays: pd.DataFrame, penalty: float = 100) -> pd.DataFrame:
     league = np.average(plays.epa, weights=weights)
     weighted = design.T * weights
     effects = np.linalg.solve(weighted @ design + penalty * np.eye(2 * len(teams)), weighted @ (plays.epa - league))
-    columns = dict(zip(["off_plays", "def_plays", "off_effect", "def_effect"], np.split(np.r_[weighted.sum(1), effects], 4)))
-    return pd.DataFrame({**columns, "league_epa": league}, teams)
+    values = np.r_[weighted.sum(axis=1), effects].reshape(4, -1).T
+    return pd.DataFrame(values, teams, ["off_plays", "def_plays", "off_effect", "def_effect"]).assign(league_epa=league)
 
 
 def assert_close(actual: pd.DataFrame, expected: pd.DataFrame):
@@ -38,7 +39,9 @@ def test_season_effects_minimize_the_ridge_loss(spark, medium_dir):
         assert_close(effects[effects.season == season], exact_effects(plays))
 
 
-def test_weekly_effects_come_from_earlier_weeks_only(spark):
+def test_weekly_effects_come_from_earlier_weeks_only(spark, monkeypatch):
+    # The first week's history fits a task, and the later ones do not.
+    monkeypatch.setattr(ridge, "MAX_MEETINGS_PER_TASK", 20)
     random = np.random.default_rng(3)
     teams = ["A", "a", "", "B", "C", None]
     rows = [
@@ -52,7 +55,9 @@ def test_weekly_effects_come_from_earlier_weeks_only(spark):
         assert_close(rated, exact_effects(plays[plays.week < week], penalty=5))
 
 
-def test_one_pairing_may_hold_most_of_the_plays(spark):
+@pytest.mark.parametrize("max_meetings", [1000, 0], ids=["in one task", "across tasks"])
+def test_one_pairing_may_hold_most_of_the_plays(spark, monkeypatch, max_meetings):
+    monkeypatch.setattr(ridge, "MAX_MEETINGS_PER_TASK", max_meetings)
     random = np.random.default_rng(4)
     pairs = [(f"T{a}", f"T{b}", 35) for a, b in random.integers(0, 12, (80, 2))] + [("T0", "T1", 10**8)]
     met = pd.DataFrame(pairs, columns=["posteam", "defteam", "plays"]).assign(season=1, epa=random.normal(size=81))

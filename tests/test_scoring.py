@@ -121,8 +121,9 @@ def test_points_are_floored_and_games_without_a_model_can_be_kept(spark):
 
 
 def test_a_feature_that_the_games_lack_is_named(spark, models):
+    stored = frame(spark, "stored_models", models.values())
     with pytest.raises(ValueError, match="lacks: b"):
-        predict(frame(spark, GAMES, []).drop("b"), frame(spark, "stored_models", models.values()), ["season"], ["game_id"])
+        predict(frame(spark, GAMES, []).drop("b"), stored, ["season"], ["game_id"])
 
 
 def test_saved_models_load_unchanged(spark, small_dir, tmp_path):
