@@ -6,21 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.toolkit.joins import MAX_BROADCAST_ROWS, broadcast_if_small
-from hashmark.toolkit.reshape import stack_features
+from hashmark.toolkit.reshape import aggregate_features
 
 
 def season_means(games: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per season and column: the number of games, how many lack a value, and the mean of the others."""
-    return (
-        stack_features(games, columns, keep=["season"])
-        .groupBy("season", "feature_idx", "feature")
-        .agg(
-            F.expr("count(*) AS n_games"),
-            F.expr("count(*) - count(value) AS n_missing"),
-            # Rounding in the sum must not give a constant column a second value.
-            F.expr("if(min(value) = max(value), min(value), avg(value)) AS fill_value"),
-        )
+    aggregates = (
+        "count(*) AS n_games",
+        "count(*) - count(value) AS n_missing",
+        # Rounding in the sum must not give a constant column a second value.
+        "if(min(value) = max(value), min(value), avg(value)) AS fill_value",
     )
+    return aggregate_features(games, columns, aggregates, by=["season"])
 
 
 def fill_with_season_means(games: DataFrame, columns: Sequence[str], learn_from: DataFrame | None = None) -> DataFrame:
@@ -31,11 +28,11 @@ def fill_with_season_means(games: DataFrame, columns: Sequence[str], learn_from:
     means = (
         season_means(games if learn_from is None else learn_from, columns)
         .groupBy("season")
-        .agg(F.expr("sort_array(collect_list(struct(feature_idx, fill_value))).fill_value AS _means"))
+        .agg(F.expr("sort_array(collect_list(struct(feature, fill_value))).fill_value AS _means"))
     )
     filled = {
         name: f"coalesce(nanvl(double(`{name}`), NULL), _means[{position}]) AS `{name}`"
-        for position, name in enumerate(columns)
+        for position, name in enumerate(sorted(columns))
     }
     joined = games.join(broadcast_if_small(means, MAX_BROADCAST_ROWS // len(columns)), "season", "left")
     return joined.selectExpr(*(filled.get(name, f"`{name}`") for name in games.columns))

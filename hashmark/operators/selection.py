@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 from hashmark.operators.form import FORM_NAME_PATTERN
 from hashmark.operators.games import OUTCOME_COLUMNS, SCHEDULE_COLUMNS, SCORES
 from hashmark.settings import MAX_FEATURES, MIN_CORRELATION
-from hashmark.toolkit.reshape import stack_features
+from hashmark.toolkit.reshape import aggregate_features
 
 
 def feature_columns(games: DataFrame, selected: Sequence[str] | None = None) -> list[str]:
@@ -26,33 +26,20 @@ def feature_columns(games: DataFrame, selected: Sequence[str] | None = None) ->
 
 def varying_features(games: DataFrame) -> DataFrame:
     """The features that take at least two values, with their count, mean and standard deviation."""
-    return (
-        stack_features(games, feature_columns(games))
-        .groupBy("feature")
-        .agg(
-            F.expr("count(value) AS n_values"),
-            F.expr("avg(value) AS mean_value"),
-            F.expr("stddev_samp(value) AS stddev_value"),
-            F.expr("min(value) < max(value) AS varies"),
-        )
-        .where("varies")
-        .drop("varies")
+    return _per_varying_feature(
+        games, "count(value) AS n_values", "avg(value) AS mean_value", "stddev_samp(value) AS stddev_value"
     )
 
 
 def score_correlations(games: DataFrame) -> DataFrame:
     """The absolute Pearson correlation of every varying feature with each score, and the larger of the two."""
-    return (
-        stack_features(games, feature_columns(games), keep=SCORES)
-        .groupBy("feature")
-        .agg(
-            F.expr(f"{_absolute_correlation('home_score')} AS corr_home"),
-            F.expr(f"{_absolute_correlation('away_score')} AS corr_away"),
-            F.expr("min(value) < max(value) AS varies"),
-        )
-        .where("varies")
-        .selectExpr("feature", "corr_home", "corr_away", "greatest(corr_home, corr_away) AS max_corr")
-    )
+    correlations = (f"{_absolute_correlation(f'{side}_score')} AS corr_{side}" for side in ("home", "away"))
+    return _per_varying_feature(games, *correlations).selectExpr("*", "greatest(corr_home, corr_away) AS max_corr")
+
+
+def _per_varying_feature(games: DataFrame, *aggregates: str) -> DataFrame:
+    features = aggregate_features(games, feature_columns(games), [*aggregates, "min(value) < max(value) AS varies"])
+    return features.where("varies").drop("varies")
 
 
 def _absolute_correlation(score: str) -> str:

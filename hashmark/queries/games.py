@@ -13,7 +13,7 @@ from hashmark.queries.plays import labelled_plays
 from hashmark.settings import MAX_FEATURES, MIN_CORRELATION
 from hashmark.sources.formats import write_parquet
 from hashmark.sources.tables import read_table
-from hashmark.toolkit.reshape import stack_features
+from hashmark.toolkit.reshape import feature_name, stack_features
 
 
 def regular_season_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,11 @@ def slim_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None
     path = Workspace.at(spark, out_dir).features("game_features_slim.parquet")
     write_parquet(games.selectExpr(*features, *SCORES), path)
     return stack_features(games, features, keep=["game_id", *SCORES]).selectExpr(
-        "game_id", "feature_idx + 1 AS feature_rank", "feature", "value AS feature_value", *SCORES
+        "game_id",
+        "feature_idx + 1 AS feature_rank",
+        f"{feature_name(features, 'feature_idx')} AS feature",
+        "value AS feature_value",
+        *SCORES,
     )
 
 

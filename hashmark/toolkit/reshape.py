@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def stack_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and feature: the `keep` columns, `feature_idx`, `feature` and `value`, nulls included."""
+    """One row per input row and feature: the `keep` columns, `feature_idx` and `value`, which is null for NaN too."""
     columns = ", ".join(f"double(`{name}`)" for name in features)
     # The higher-order function also keeps the wide row out of the generated loop, which the JVM would otherwise
     # find too large to compile.
@@ -15,10 +16,19 @@ def stack_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
         rows.selectExpr(*keep, f"{values} AS _values")
         .selectExpr(*keep, "posexplode_outer(_values) AS (feature_idx, value)")
         .where("feature_idx IS NOT NULL")
-        .selectExpr("*", f"{feature_name(features, 'feature_idx')} AS feature")
     )
 
 
+def aggregate_features(
+    rows: DataFrame, features: Sequence[str], aggregates: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group and `feature`, SQL aggregates of its `value`. They may use the rows' other columns too."""
+    keep = [f"`{name}`" for name in rows.columns if name not in features]
+    groups = stack_features(rows, features, keep).groupBy(*by, "feature_idx").agg(*map(F.expr, aggregates))
+    named = f"{feature_name(features, 'feature_idx')} AS feature"
+    return groups.selectExpr(*(named if column == "feature_idx" else column for column in groups.columns))
+
+
 def feature_name(features: Sequence[str], position: str) -> str:
     """SQL for the name of the feature whose position, from 0, is in the given column."""
     return f"cast(array({', '.join(map(repr, features))}) AS array<string>)[{position}]"
