@@ -158,3 +158,8 @@ def compare_methods(markets: DataFrame, margin: float = MARGIN, methods: Sequenc
     )
     stacked = bins.unpivot(["bin_idx", "n_outcomes", "mean_prob"], list(methods), "odds_method", "mean_added_prob")
     return stacked.select("odds_method", "bin_idx", "n_outcomes", "mean_prob", "mean_added_prob")
+
+
+def require_priced(prices: DataFrame, id_column: str = "market_id") -> DataFrame:
+    """Fail the job at the first market or request that is not 'ok', for callers who cannot use null prices."""
+    return prices.where(f"assert_true(status = 'ok', '{id_column} ' || {id_column} || ' is ' || status) IS NULL")

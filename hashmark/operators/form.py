@@ -39,6 +39,7 @@ def with_form(
 
     # A value that comes k rows after the last one is blended with the exponential mean in the proportion
     # alpha to (1 - alpha)^k. That is a weighted mean whose total weight grows by their ratio with every value.
+    # Doubles hold such weights for well over a thousand rows at the default alpha.
     growth, weights, means = [], [], []
     for stat in stats:
         slot = f"if({stat} IS NULL, NULL, _slot)"
@@ -46,14 +47,15 @@ def with_form(
         total_weight = f"exp(sum(log1p(_growth_{stat})) OVER ({so_far}))"
         weight = f"coalesce({total_weight} * _growth_{stat} / (1 + _growth_{stat}), 1)"
         weights.append(f"if({stat} IS NULL, NULL, {weight}) AS _weight_{stat}")
+        cume, rolling, ewm = form_columns([stat], rolling_weeks)
         means += [
-            f"avg({stat}) OVER ({earlier})",
-            f"avg({stat}) OVER ({recent})",
-            f"sum(_weight_{stat} * {stat}) OVER ({earlier}) / sum(_weight_{stat}) OVER ({earlier})",
+            f"avg({stat}) OVER ({earlier}) AS {cume}",
+            f"avg({stat}) OVER ({recent}) AS {rolling}",
+            f"sum(_weight_{stat} * {stat}) OVER ({earlier}) / sum(_weight_{stat}) OVER ({earlier}) AS {ewm}",
         ]
     return (
         weeks.selectExpr("*", f"row_number() OVER ({order}) AS _slot")
         .selectExpr("*", *growth)
         .selectExpr(*weeks.columns, *weights)
-        .selectExpr(*weeks.columns, *map("{} AS {}".format, means, form_columns(stats, rolling_weeks)))
+        .selectExpr(*weeks.columns, *means)
     )

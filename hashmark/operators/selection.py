@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from hashmark.operators.form import FORM_NAME_PATTERN
-from hashmark.operators.games import OUTCOME_COLUMNS, SCHEDULE_COLUMNS, SCORES
+from hashmark.operators.games import OUTCOME_COLUMNS, SCHEDULE_COLUMNS
 from hashmark.settings import MAX_FEATURES, MIN_CORRELATION
 from hashmark.toolkit.reshape import aggregate_features
 

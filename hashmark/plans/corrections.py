@@ -12,7 +12,7 @@ from hashmark.operators.plays import label_plays
 from hashmark.operators.team_weeks import TEAM_WEEK, offense_weeks
 from hashmark.plans.workspace import Workspace
 from hashmark.sources.tables import SCHEMAS
-from hashmark.toolkit.joins import join_on
+from hashmark.toolkit.joins import MAX_BROADCAST_ROWS, join_on
 from hashmark.toolkit.scratch import materialize
 
 
@@ -66,8 +66,7 @@ def refresh_offense_weeks(workspace: Workspace) -> DataFrame:
         table.upsert(all_weeks, latest)
     elif reflected < latest:
         touched = materialize(_touched_team_weeks(store, reflected, latest), "touched")
-        affected = join_on(plays, touched.withColumnRenamed("team", "posteam"), ["season", "week", "posteam"], "semi")
-        weeks = materialize(_offense_weeks(affected, touched=True), "weeks")
+        weeks = materialize(_recompute(plays, touched), "weeks")
         table.upsert(weeks, latest, deleted_keys=join_on(touched, weeks, TEAM_WEEK, "anti"))
     return table.read()
 
@@ -76,6 +75,14 @@ def _offense_weeks(plays: DataFrame, touched: bool) -> DataFrame:
     return offense_weeks(label_plays(plays)).withColumn("touched", F.lit(touched))
 
 
+def _recompute(plays: DataFrame, touched: DataFrame) -> DataFrame:
+    """A few team-weeks are picked out of the plays as they are read. For many, aggregating first is cheaper."""
+    if touched.count() > MAX_BROADCAST_ROWS:
+        return join_on(_offense_weeks(plays, touched=True), touched, TEAM_WEEK, "semi")
+    wanted = F.broadcast(touched.withColumnRenamed("team", "posteam"))
+    return _offense_weeks(join_on(plays, wanted, wanted.columns, "semi"), touched=True)
+
+
 def _touched_team_weeks(store: PlayStore, reflected: int, latest: int) -> DataFrame:
     changes = reduce(DataFrame.union, (store.table.written_in(version) for version in range(reflected + 1, latest + 1)))
     left = store.read(before=reflected + 1).join(changes, "play_id", "semi")

@@ -17,6 +17,10 @@ SESSION_OPTIONS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Sketches are kept for about a thousand situations. By default, over 128 groups make Spark sort the whole input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # One build generates several hundred classes, and the default cache would compile many of them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 # RFC 4180 quoting with nothing trimmed, so that any text reads back as written. Null is an empty field.
@@ -18,14 +18,23 @@ CSV_OPTIONS = {
 _READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\0", "multiLine": True, "mode": "FAILFAST"}
 
 
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole table, also in a session that is set to replace only some partitions."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).transform(_in_order, rows.columns)
+    replacing(rows).parquet(path, partitionBy=list(partition_by))
+    return read_parquet(rows.sparkSession, path, rows.schema)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.options(**CSV_OPTIONS).save(path, format="csv", mode="overwrite", partitionBy=list(partition_by))
-    return read_csv(rows.sparkSession, path, rows.schema).transform(_in_order, rows.columns)
+    replacing(rows).save(path, "csv", partitionBy=list(partition_by), **CSV_OPTIONS)
+    return _in_order(read_csv(rows.sparkSession, path, rows.schema), rows.columns)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return _in_order(spark.read.schema(schema).parquet(path), schema.names)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -45,4 +54,4 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> Da
 
 def _in_order(stored: DataFrame, columns: list[str]) -> DataFrame:
     """Undo the move of partition columns to the end."""
-    return stored if stored.columns == columns else stored.select(*columns)
+    return stored if stored.columns == columns else stored.selectExpr(*(f"`{name}`" for name in columns))

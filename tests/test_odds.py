@@ -2,9 +2,10 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from hashmark.odds.fractional import with_fraction
-from hashmark.odds.markets import price_markets, with_all_formats
+from hashmark.odds.markets import price_markets, require_priced, with_all_formats
 from hashmark.odds.requests import price_requests
 from tests.odd_rows import NOON
 from tests.support import assert_same_rows, frame, rows_of
@@ -46,6 +47,12 @@ def test_a_market_without_a_root_in_range_is_unsolvable(spark):
     ]
 
 
+def test_a_caller_can_insist_on_prices(spark):
+    assert require_priced(price_markets(markets_of(spark, [0.6, 0.4]), "basic")).count() == 2
+    with pytest.raises(SparkRuntimeException, match="market_id 1 is low_sum"):
+        require_priced(price_markets(markets_of(spark, [0.6, 0.4], [0.2, 0.2]), "basic")).count()
+
+
 @pytest.mark.parametrize("method", ["wpo", "odds_ratio", "power", "shin"])
 def test_markets_too_large_for_one_row_get_the_same_prices(spark, method):
     random = np.random.default_rng(8)
