@@ -100,9 +100,8 @@ def _load(model: pa.StructScalar) -> Ensemble:
     return Ensemble(roots, is_leaf, feature, field("threshold"), *children, field("cover"), field("leaf_value"))
 
 
-def _next_node(ensemble: Ensemble, node: np.ndarray, value: np.ndarray) -> np.ndarray:
-    known = np.where(value < ensemble.threshold[node], ensemble.yes[node], ensemble.no[node])
-    return np.where(np.isnan(value), ensemble.missing[node], known)
+def _goes_yes(ensemble: Ensemble, node: np.ndarray, value: np.ndarray) -> np.ndarray:
+    return (value < ensemble.threshold[node]) | (np.isnan(value) & (ensemble.missing == ensemble.yes)[node])
 
 
 def _sum_of_leaves(ensemble: Ensemble, values: np.ndarray) -> np.ndarray:
@@ -111,7 +110,8 @@ def _sum_of_leaves(ensemble: Ensemble, values: np.ndarray) -> np.ndarray:
     for _ in range(len(ensemble.is_leaf) + 1):
         if ensemble.is_leaf[node].all():
             return ensemble.leaf_value[node].sum(axis=1)
-        node = _next_node(ensemble, node, values[ensemble.feature[node], games])
+        goes_yes = _goes_yes(ensemble, node, values[ensemble.feature[node], games])
+        node = np.where(goes_yes, ensemble.yes[node], ensemble.no[node])
     raise ValueError("A model's nodes form a cycle.")
 
 
@@ -123,24 +123,26 @@ def _shapley_values(ensemble: Ensemble, parts: list[np.ndarray]) -> tuple[float,
     """
     leaves = np.flatnonzero(ensemble.is_leaf)
     splits, children = _paths(ensemble, leaves)
-    is_turn = splits != children
-    shares = np.where(is_turn, ensemble.cover[children] / ensemble.cover[splits], 1)
-    features = ensemble.feature[splits]
-    table = _contributions(features, shares) * ensemble.leaf_value[leaves, None]
-
-    results = []
+    is_padding = splits == children
+    shares = np.where(is_padding, 1, ensemble.cover[children] / ensemble.cover[splits])
+    expected_sum = float(ensemble.leaf_value[leaves] @ shares.prod(axis=0))
+    if not len(splits):
+        return expected_sum, np.zeros_like(np.hstack(parts))
+
+    features, n_patterns = ensemble.feature[splits], 2 ** len(splits)
+    table = np.zeros((len(leaves), n_patterns, len(parts[0])))
+    for turn_features, contributions in zip(features, _contributions(features, shares)):
+        table[np.arange(len(leaves)), :, turn_features] += contributions * ensemble.leaf_value[leaves, None]
+    table, first_rows = np.concatenate(table), n_patterns * np.arange(len(leaves))[:, None]
+
+    bits = (1 << np.arange(len(splits))).astype(np.min_scalar_type(n_patterns))[:, None, None]
+    shap_values = []
     for values in parts:
-        pattern = np.zeros((len(leaves), values.shape[1]), np.intp)
-        if is_turn.any():
-            taken = _next_node(ensemble, np.arange(len(ensemble.feature))[:, None], values[ensemble.feature])
-            for turn, (split, child) in enumerate(zip(splits, children)):
-                pattern += ((taken[split] == child[:, None]) | ~is_turn[turn, :, None]) << turn
-        shap_values = np.zeros(values.shape)
-        for turn_features, contributions in zip(features, table):
-            belongs = (turn_features == np.arange(len(values))[:, None]).astype(float)
-            shap_values += belongs @ np.take_along_axis(contributions, pattern, axis=1)
-        results.append(shap_values)
-    return float(ensemble.leaf_value[leaves] @ shares.prod(axis=0)), np.concatenate(results, axis=1)
+        goes_yes = _goes_yes(ensemble, np.arange(len(ensemble.feature))[:, None], values[ensemble.feature])
+        agrees = (goes_yes[splits] == (ensemble.yes[splits] == children)[..., None]) | is_padding[..., None]
+        patterns = (agrees * bits).sum(axis=0, dtype=bits.dtype)
+        shap_values.append(table.take(first_rows + patterns, axis=0).sum(axis=0))
+    return expected_sum, np.concatenate(shap_values).T
 
 
 def _paths(ensemble: Ensemble, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

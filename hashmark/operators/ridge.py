@@ -26,7 +26,7 @@ PENALTY = 100.0
 TOLERANCE = 1e-8
 
 # A regression with at most this many meetings is solved inside one task. Larger ones stay spread over the cluster.
-MAX_MEETINGS_PER_TASK = 250_000
+MAX_MEETINGS_PER_TASK = 1_000_000
 
 _RATINGS = "team string, off_plays bigint, def_plays bigint, off_effect double, def_effect double"
 

@@ -8,9 +8,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hashmark.sources import files
 from hashmark.sources.keyed_table import KeyedTable
 from hashmark.sources.tables import table_path
+from hashmark.toolkit import files
 from hashmark.toolkit.scratch import scratch_path
 
 

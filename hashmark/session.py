@@ -17,6 +17,9 @@ SESSION_OPTIONS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Rows here compress well and are costly to process, so even a few megabytes are worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "256k",
     # Sketches are kept for about a thousand situations. By default, over 128 groups make Spark sort the whole input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # One build generates several hundred classes, and the default cache would compile many of them again.

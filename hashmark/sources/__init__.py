@@ -1 +1 @@
-"""Reading and writing: input tables, CSV, small text files, scratch space and tables that take upserts."""
+"""Reading and writing: input tables, Parquet and CSV outputs, and tables that take appends and upserts."""

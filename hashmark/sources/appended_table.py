@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hashmark.sources import files
+from hashmark.toolkit import files
 from hashmark.toolkit.joins import join_on, local_table
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.sources import files
+from hashmark.toolkit import files
 
 _PLAY = """
     play_id bigint, game_id string, season int, week int, season_type string, posteam string, defteam string,

@@ -2,21 +2,23 @@
 
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path objects of a location."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
@@ -27,19 +29,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode())

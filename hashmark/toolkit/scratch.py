@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hashmark.toolkit import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,10 +28,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into Parquet. Later plans prune its columns and know its true size."""
+    """Compute `rows` once into Parquet. Later plans prune its columns and know its true size.
+
+    The folder is a new one, or the write would fail, and it is removed when the application ends.
+    """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    file_system, location = files.locate(spark, path)
+    file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -34,6 +35,14 @@ def medium_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="module")
+def pool():
+    """Threads for running independent jobs side by side; on small tables each one mostly waits."""
+    executor = ThreadPoolExecutor(4)
+    yield executor
+    executor.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "out"))

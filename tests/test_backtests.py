@@ -10,6 +10,7 @@ import pytest
 from hashmark.models.params import POISSON_POINTS, WIN_CLASSIFIER
 from hashmark.models.store import load_models
 from hashmark.plans import holdout, suite, walk_forward
+from hashmark.plans.workspace import Workspace
 from hashmark.queries import games as game_queries
 from hashmark.queries import models
 from tests.support import frame, read_csv_folder, rows_of
@@ -18,29 +19,59 @@ GAMES = "game_id string, season int, week int, home_score double, away_score dou
 QUICK_CLASSIFIER = replace(WIN_CLASSIFIER, n_trees=3, max_depth=2)
 
 
+@pytest.fixture(scope="module")
+def outputs(spark, tmp_path_factory):
+    return Workspace(spark, str(tmp_path_factory.mktemp("backtests")))
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, medium_dir, outputs, pool):
+    """Starts all the fitting jobs, and gives a function that waits for one's rows."""
+    writing = (
+        models.fit_poisson_points,
+        models.fit_squared_error_points,
+        models.fit_win_classifier,
+        models.holdout_backtest,
+        models.walk_forward_backtest,
+    )
+    others = (
+        models.tune_win_classifier,
+        models.pregame_points_backtest,
+        models.bivariate_poisson_forecast,
+        models.leakage_audit,
+    )
+
+    def run(job):
+        options = {"out_dir": outputs.root} if job in writing else {}
+        return job(spark, medium_dir, **options).toPandas()
+
+    running = {job: pool.submit(run, job) for job in writing + others}
+    return lambda job: running[job].result()
+
+
 def brier(rows):
     return ((rows.home_win - rows.pred_home_wp) ** 2).mean()
 
 
 @pytest.mark.parametrize(("job", "share"), [(models.fit_poisson_points, 0.7), (models.fit_squared_error_points, 0.6)])
-def test_points_models_explain_much_of_each_seasons_variance(spark, medium_dir, job, share):
-    for _, season in job(spark, medium_dir).toPandas().groupby("season"):
+def test_points_models_explain_much_of_each_seasons_variance(result_of, job, share):
+    for _, season in result_of(job).groupby("season"):
         for side in ("home", "away"):
             actual, fitted = season[f"{side}_score"], season[f"fitted_{side}_points"]
             assert ((actual - fitted) ** 2).mean() <= share * actual.var(ddof=0)
             assert fitted.mean() == pytest.approx(actual.mean(), rel=0.03) and (fitted > 0).all()
 
 
-def test_the_classifier_beats_each_seasons_win_rate(spark, medium_dir):
-    for _, season in models.fit_win_classifier(spark, medium_dir).toPandas().groupby("season"):
+def test_the_classifier_beats_each_seasons_win_rate(result_of):
+    for _, season in result_of(models.fit_win_classifier).groupby("season"):
         rate = season.home_win.mean()
         fitted, constant = (-np.log(np.where(season.home_win, p, 1 - p)).mean() for p in (season.fitted_home_wp, rate))
         assert fitted <= 0.7 * constant
         assert season.fitted_home_wp.mean() == pytest.approx(rate, abs=0.05)
 
 
-def test_the_holdout_backtest_predicts_only_held_out_games(spark, medium_dir, workspace):
-    games = models.holdout_backtest(spark, medium_dir, workspace.root).toPandas()
+def test_the_holdout_backtest_predicts_only_held_out_games(spark, medium_dir, result_of, outputs):
+    games = result_of(models.holdout_backtest)
     split = game_queries.stratified_holdout_split(spark, medium_dir)
     assert sorted(zip(games.game_id, games.held_out)) == rows_of(split, "game_id", "held_out")
     assert games[list(holdout.FORECAST_COLUMNS)].notna().eq(games.held_out, axis=0).all(axis=None)
@@ -50,29 +81,29 @@ def test_the_holdout_backtest_predicts_only_held_out_games(spark, medium_dir, wo
     for side in ("home", "away"):
         actual, predicted = later[f"{side}_score"], later[f"pred_{side}_points"]
         assert ((actual - predicted) ** 2).mean() <= 0.8 * actual.var(ddof=0)
-    assert load_models(spark, workspace.models("holdout.parquet")).count() == 3 * games.season.nunique()
+    assert load_models(spark, outputs.models("holdout.parquet")).count() == 3 * games.season.nunique()
 
 
-def test_the_walk_forward_backtest_learns_as_the_season_goes(spark, medium_dir, workspace):
-    games = models.walk_forward_backtest(spark, medium_dir, out_dir=workspace.root).toPandas()
+def test_the_walk_forward_backtest_learns_as_the_season_goes(result_of, outputs):
+    games = result_of(models.walk_forward_backtest)
     assert (games.n_train == games.groupby("season").week.rank(method="min") - 1).all()
     assert set(games[games.n_train == 0].pred_home_wp) == {0.53}
     assert games.eval("0 < pred_home_wp < 1").all() and brier(games[games.week >= 5]) <= 0.2
-    importances = read_csv_folder(workspace.reports("walk_forward_importances.csv"))
+    importances = read_csv_folder(outputs.reports("walk_forward_importances.csv"))
     assert list(importances.groupby("season").importance.sum()) == pytest.approx([1] * games.season.nunique())
 
 
-def test_tuning_marks_the_lowest_log_loss_of_each_season(spark, medium_dir):
-    for _, grid in models.tune_win_classifier(spark, medium_dir).toPandas().groupby("season"):
+def test_tuning_marks_the_lowest_log_loss_of_each_season(result_of):
+    for _, grid in result_of(models.tune_win_classifier).groupby("season"):
         assert len(grid) == 4 and (grid.n_test == [math.ceil(3 * n / 10) for n in grid.n_train + grid.n_test]).all()
         assert list(grid[grid.is_best].log_loss_home_wp) == [grid.log_loss_home_wp.min()]
         assert grid.log_loss_home_wp.min() < math.log(2)
 
 
 @pytest.mark.parametrize("job", [models.pregame_points_backtest, models.bivariate_poisson_forecast])
-def test_pregame_forecasts_cover_every_game_and_foretell_margins(spark, medium_dir, job):
+def test_pregame_forecasts_cover_every_game_and_foretell_margins(spark, medium_dir, result_of, job):
     schedule = game_queries.regular_season_games(spark, medium_dir).toPandas()
-    forecasts = job(spark, medium_dir).toPandas()[["game_id", "n_train", "pred_home_points", "pred_away_points"]]
+    forecasts = result_of(job)[["game_id", "n_train", "pred_home_points", "pred_away_points"]]
     games = schedule.merge(forecasts, "outer", validate="1:1")
     scored = games.dropna(subset="actual_margin_home")
     earlier = [((scored.season == game.season) & (scored.week < game.week)).sum() for game in games.itertuples()]
@@ -82,8 +113,8 @@ def test_pregame_forecasts_cover_every_game_and_foretell_margins(spark, medium_d
     assert later.actual_margin_home.corr(later.pred_home_points - later.pred_away_points) > 0.15
 
 
-def test_the_leakage_audit_shows_that_same_week_features_flatter_the_models(spark, medium_dir):
-    audit = models.leakage_audit(spark, medium_dir).toPandas()
+def test_the_leakage_audit_shows_that_same_week_features_flatter_the_models(result_of):
+    audit = result_of(models.leakage_audit)
     assert (audit.groupby("season").n_games.agg(["size", "nunique"]) == [3, 1]).all(axis=None)
     errors = audit.groupby("feature_set").mse_margin.mean()
     assert errors["selected"] < 0.7 * errors["pregame"] and errors["pregame"] < errors["none"]

@@ -1,7 +1,10 @@
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from hashmark.operators.matchups import TEAM_FEATURES
 from hashmark.operators.profiles import feed_coverage, quantiles
 from hashmark.queries import games, games_sql, plays, plays_sql
 from tests.odd_rows import play
@@ -18,10 +21,6 @@ def assert_within_one_percent(estimates, values_by_group, n_percents):
         assert (values <= estimate + 1e-9).mean() >= (pct - 1) / 100
 
 
-def grouped_values(sql, data_dir):
-    return {tuple(key): values for *key, values in map(dict.values, run_sql(sql, data_dir).to_pylist())}
-
-
 def test_quantiles_of_large_lumpy_and_tiny_groups(spark):
     random = np.random.default_rng(6)
     groups = {("large",): random.lognormal(size=60_000), ("lumpy",): random.poisson(1, 9_000) * 1.0, (None,): [4.0]}
@@ -31,21 +30,20 @@ def test_quantiles_of_large_lumpy_and_tiny_groups(spark):
 
 
 def test_epa_quantiles_by_situation(spark, small_dir):
-    sql = f"""
-        SELECT season, down, ydstogo_bin, yardline_bin, list(epa) FROM ({plays_sql.PLAYS_WITH_LABELS})
-        WHERE is_valid_model_play AND epa IS NOT NULL GROUP BY ALL
-    """
-    estimates = rows_of(plays.approx_situation_epa_quantiles(spark, small_dir))
-    assert_within_one_percent(estimates, grouped_values(sql, small_dir), 5)
+    values = defaultdict(list)
+    for row in run_sql(plays_sql.PLAYS_WITH_LABELS, small_dir).to_pylist():
+        if row["is_valid_model_play"] and row["epa"] is not None:
+            values[row["season"], row["down"], row["ydstogo_bin"], row["yardline_bin"]].append(row["epa"])
+    assert_within_one_percent(rows_of(plays.approx_situation_epa_quantiles(spark, small_dir)), values, 5)
 
 
 def test_feature_deciles_by_season(spark, small_dir):
-    sql = f"""
-        SELECT season, feature, list(value) FROM ({games_sql.MATCHUP_FEATURES})
-        UNPIVOT (value FOR feature IN (COLUMNS('_(off|def)_'))) GROUP BY ALL
-    """
-    estimates = rows_of(games.approx_feature_quantiles(spark, small_dir))
-    assert_within_one_percent(estimates, grouped_values(sql, small_dir), 9)
+    values = defaultdict(list)
+    for row in run_sql(games_sql.MATCHUP_FEATURES, small_dir).to_pylist():
+        for feature in TEAM_FEATURES:
+            if row[feature] is not None:
+                values[row["season"], feature].append(row[feature])
+    assert_within_one_percent(rows_of(games.approx_feature_quantiles(spark, small_dir)), values, 9)
 
 
 def test_coverage_counts_empty_text_but_not_nulls_or_copies(spark):

@@ -25,8 +25,15 @@ def data_dir(medium_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, pool, request):
+    """The future result of each job whose test is going to run."""
+    jobs = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    return {job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in jobs}
+
+
 @pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, data_dir, job, sql):
+def test_job_matches_its_sql(results, data_dir, job, sql):
     expected = run_sql(sql, data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(job(spark, data_dir), expected)
+    assert_same_rows(results[job].result(), expected)

@@ -9,8 +9,8 @@ from hashmark.models.scoring import explain, predict
 from hashmark.models.store import load_models, save_models
 from hashmark.plans.suite import write_mean_importances
 from hashmark.queries import models as model_queries
-from hashmark.sources import files
 from hashmark.sources.tables import read_table
+from hashmark.toolkit import files
 from tests.support import frame, rows_of
 
 FEATURES = ["c", "a", "b", "unused"]
