@@ -33,7 +33,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("build-features", parents=[features, output], help="write the feature tables")
     commands.add_parser("predict", parents=[output], help="train, explain and evaluate the models")
     commands.add_parser("evaluate", parents=[output], help="write the performance report")
-    commands.add_parser("build-all", parents=[source, features, output], help="run all four stages")
+    whole = commands.add_parser("build-all", parents=[source, features, output], help="run all four stages")
+    whole.add_argument("--start-over", action="store_true", help="do not resume a run that stopped early")
     return parser
 
 
@@ -60,5 +61,5 @@ def _run(workspace: Workspace, args: argparse.Namespace) -> str:
         case "evaluate":
             write_report(workspace)
         case "build-all":
-            run_all(workspace, sources_in(args.data), args.seasons, **options)
+            run_all(workspace, sources_in(args.data), args.seasons, start_over=args.start_over, **options)
     return f"Wrote {workspace.reports(REPORT)}."
