@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hashmark.toolkit import files
-from hashmark.toolkit.joins import join_on, local_table
+from hashmark.toolkit.joins import broadcast_if_small, join_on, local_table
 
 # After this many sets of changes the table is written out whole again, which bounds the work of a read.
 CHANGES_PER_SNAPSHOT = 16
@@ -44,6 +44,13 @@ class KeyedTable:
         unchanged = join_on(snapshot, changes, self.keys, "anti")
         return unchanged.unionByName(changes.where("NOT _deleted").drop("_deleted"))
 
+    def look_up(self, rows: DataFrame, before: int) -> DataFrame:
+        """What the table held for the keys of `rows`. If those are few, the table is read but not shuffled."""
+        if not self._folders(before):
+            return self.read(before)
+        wanted = broadcast_if_small(rows.selectExpr(*self.keys))
+        return join_on(self.read(before), wanted, self.keys, "semi")
+
     def upsert(self, rows: DataFrame, version: int, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace `rows` and remove `deleted_keys`, all at once. No key may occur twice among them."""
         rows = rows.selectExpr(*self.schema.names)
@@ -61,7 +68,7 @@ class KeyedTable:
 
     def add(self, totals: DataFrame, version: int) -> None:
         """Add to the stored totals of each key. Every other column must be a count or a sum."""
-        stored = join_on(self.read(version), totals, self.keys, "semi")
+        stored = self.look_up(totals, before=version)
         sums = [F.expr(f"sum({name}) AS {name}") for name in self.schema.names if name not in self.keys]
         self.upsert(stored.unionByName(totals).groupBy(*self.keys).agg(*sums), version)
 

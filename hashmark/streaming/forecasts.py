@@ -1,6 +1,7 @@
 """Keep forecast metrics and each model's last pregame forecast current as forecasts arrive.
 
-The joins run inside each batch rather than in the stream, where adaptive execution can split a hot game.
+The streams themselves keep no state. That leaves adaptive execution on for the joins inside each batch, so that
+it can split a hot game.
 """
 
 from pyspark.sql import DataFrame
@@ -75,8 +76,8 @@ def track_latest_forecasts(workspace: Workspace, forecasts: DataFrame, schedules
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         stamp = "struct(issued_at, forecast_id)"
-        stored = table.read(before=batch_id).selectExpr(*keys, f"{stamp} AS stored")
-        candidates = latest_forecasts(before_kickoff(batch, schedules)).join(stored, keys, "left")
-        table.upsert(candidates.where(f"stored IS NULL OR {stamp} > stored"), batch_id)
+        candidates = latest_forecasts(before_kickoff(batch, schedules))
+        stored = table.look_up(candidates, before=batch_id).selectExpr(*keys, f"{stamp} AS stored")
+        table.upsert(candidates.join(stored, keys, "left").where(f"stored IS NULL OR {stamp} > stored"), batch_id)
 
     return StreamJob(workspace, "latest_forecasts", forecasts, apply_batch, table.read)
