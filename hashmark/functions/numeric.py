@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def nan_to_null(value: Column | str) -> Column:
+    """Spark sorts NaN above every number and lets it spoil a mean, so a missing value has to be null."""
     return F.nanvl(value, F.lit(None))
 
 

@@ -15,10 +15,12 @@ EXCLUDING_FLAGS = ("special_teams_play", "timeout", "penalty", "qb_spike", "qb_k
 
 
 def distance_bin(column: str = "ydstogo") -> Column:
+    """The bin of the yards to a first down, from 'short' to 'xlplus'; 'unk' if they are missing."""
     return bin_by_upper_bound(column, DISTANCE_BINS, above="xlplus", missing="unk")
 
 
 def field_position_bin(column: str = "yardline_100") -> Column:
+    """The bin of the yards to the goal line, from 'red' to 'deep'; 'unk' if they are missing."""
     return bin_by_upper_bound(column, FIELD_POSITION_BINS, above="deep", missing="unk")
 
 
@@ -42,8 +44,10 @@ def exclusion_reason() -> Column:
 
 
 def is_valid_play() -> Column:
+    """Whether a play is an ordinary regular-season snap. Never null."""
     return exclusion_reason() == "valid"
 
 
 def is_turnover() -> Column:
+    """Whether the offense lost the ball, by interception or fumble. Never null."""
     return F.expr("coalesce(interception = 1 OR fumble_lost = 1, false)")

@@ -19,6 +19,7 @@ def clean_predictions(forecasts: DataFrame) -> DataFrame:
 
 
 def floor_points(forecasts: DataFrame) -> DataFrame:
+    """Raise negative predicted points to 0."""
     return forecasts.withColumns({name: clip(name, 0.0) for name in POINTS})
 
 
