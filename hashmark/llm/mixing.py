@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.llm.batches import by_slices, limit_batch_bytes
+from hashmark.llm.tables import unused_name
 from hashmark.llm.words import Words
-from hashmark.toolkit.joins import broadcast_if_small, join_on
+from hashmark.toolkit.joins import broadcast_if_small
 from hashmark.toolkit.numbering import number_rows
 from hashmark.toolkit.scratch import materialize
 
@@ -75,7 +76,9 @@ def emit_mix(docs: DataFrame, targets: DataFrame, seed: int = 0, keep_unused: bo
     and the doc_id, so reruns and retried tasks agree. `copy` counts from 1. With `keep_unused`, a row that the
     mix leaves out comes once, with a null `copy`.
     """
-    joined = join_on(docs.drop(*MIX_COLUMNS), broadcast_if_small(targets), ["source"])
+    key = unused_name(docs, "targeted_source")
+    rates = broadcast_if_small(targets.select(F.col("source").alias(key), "source_size", "target"))
+    joined = docs.drop(*MIX_COLUMNS).join(rates, F.col("source").eqNullSafe(F.col(key))).drop(key)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), 11) / float(1 << 53)
     copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("int")
