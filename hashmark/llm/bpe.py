@@ -5,7 +5,8 @@
 2. The blocks' words are shuffled by hash into buckets, where each distinct one is encoded.
 3. The ids are shuffled back, joined to their block, and laid out by position.
 
-So a word enters the shuffle once per block however often it occurs, and no word is a hot key.
+So a word enters the shuffle once per block however often it occurs, and no word is a hot key. The positions,
+which are most of the data, are never shuffled.
 """
 
 import itertools
@@ -18,11 +19,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
 from hashmark.llm.batches import (
+    balanced_ranges,
     binaries,
     byte_lengths,
     limit_batch_bytes,
@@ -33,13 +35,15 @@ from hashmark.llm.batches import (
     text_slices,
 )
 from hashmark.llm.packing import pack_ints, pack_words, unpack_ints, unpack_words
-from hashmark.llm.tables import ids_and_texts, shuffle_partitions
+from hashmark.llm.tables import ids_and_texts, materialize_bucketed, shuffle_partitions
 from hashmark.llm.vocabularies import SPLIT_PATTERN, parse_ranks, read_vocabulary, safe_pieces
-from hashmark.toolkit.scratch import materialize
 
 BLOCK_BYTES = 8 << 20
 BUCKET_WORDS = 500_000
+# Blocks are stored, and meet their ids, this many at a time, which keeps files large and joined rows bounded.
+_BLOCKS_PER_PART = 16
 _PIECE_LENGTH = 1 << 16
+_POSITIONS_AT_ONCE = 1 << 18
 _BLOCKS = "doc_ids array<long>, n_positions binary, positions binary, n_words int, words binary"
 
 
@@ -62,7 +66,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, block_bytes: int = BLOCK_
 
     # Blocks and their numbers depend on how the rows arrive, so they are stored before two steps rely on them.
     blocks = ids_and_texts(docs).mapInArrow(explode, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
-    blocks = materialize(blocks, "word-blocks")
+    blocks = materialize_bucketed(blocks.withColumn("part", _part_of("block")), "word-blocks", "part")
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     n_buckets = max(math.ceil(n_words / BUCKET_WORDS), shuffle_partitions(docs))
 
@@ -83,8 +87,10 @@ def encode_documents(docs: DataFrame, ranks_path: str, block_bytes: int = BLOCK_
         .groupBy("bucket")
         .applyInArrow(encode_once, "owner long, numbers binary, n_ids binary, ids binary")
     )
-    layouts = blocks.select("block", "doc_ids", "n_positions", "positions").groupBy("block")
-    return layouts.cogroup(encoded.groupBy("owner")).applyInArrow(_reassembled, "doc_id long, ids array<int>")
+    by_part = encoded.groupBy(_part_of("owner").alias("part")).agg(F.collect_list(F.struct("*")).alias("encoded"))
+    own = F.filter("encoded", lambda words: words["owner"] == F.col("block")).alias("encoded")
+    joined = blocks.join(by_part, "part", "left").select("doc_ids", "n_positions", "positions", own)
+    return joined.mapInArrow(_reassemble, "doc_id long, ids array<int>")
 
 
 def token_bytes(spark: SparkSession, ranks_path: str) -> pa.Table:
@@ -115,6 +121,10 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.withColumn("decoded", decoded(F.col("ids").cast("array<int>")))
 
 
+def _part_of(block: str) -> Column:
+    return F.expr(f"{block} DIV {_BLOCKS_PER_PART}")
+
+
 @cache
 def _splitter() -> re.Pattern:
     """The split pattern with tiktoken's own character classes, which differ between Unicode versions."""
@@ -193,17 +203,20 @@ def _encoded(rows: pa.RecordBatch, known: dict[bytes, list[int]], encoder: Encod
     return pa.record_batch({"owner": rows["owner"], "numbers": rows["numbers"], "n_ids": n_ids, "ids": ids})
 
 
-def _reassembled(layout: pa.Table, encoded: pa.Table) -> pa.Table:
-    """The ids of each document of a block."""
+def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block, the ids of its documents."""
 
-    def unpacked(table: pa.Table, name: str) -> list[np.ndarray]:
-        return [unpack_ints(packed) for packed in table[name].to_pylist()] or [np.zeros(0, dtype=np.uint32)]
+    def unpacked(block: dict, name: str) -> list[np.ndarray]:
+        return [unpack_ints(words[name]) for words in block["encoded"] or ()] or [np.zeros(0, dtype=np.uint32)]
 
-    numbers = np.concatenate([np.cumsum(gaps) for gaps in unpacked(encoded, "numbers")])
-    n_ids, ids = (np.concatenate(unpacked(encoded, name)).astype(np.int32) for name in ("n_ids", "ids"))
-    by_word = pa.ListArray.from_arrays(offsets_of(n_ids), ids).take(np.argsort(numbers))
-    by_position = by_word.take(unpacked(layout, "positions")[0])
-    doc_offsets = by_position.offsets.take(offsets_of(unpacked(layout, "n_positions")[0]))
-    return pa.table(
-        {"doc_id": layout["doc_ids"][0].values, "ids": pa.ListArray.from_arrays(doc_offsets, by_position.values)}
-    )
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        numbers = np.concatenate([np.cumsum(gaps) for gaps in unpacked(block, "numbers")])
+        n_ids, ids = (np.concatenate(unpacked(block, name)).astype(np.int32) for name in ("n_ids", "ids"))
+        by_word = pa.ListArray.from_arrays(offsets_of(n_ids), ids).take(np.argsort(numbers))
+        n_positions, positions = unpack_ints(block["n_positions"]), unpack_ints(block["positions"])
+        offsets = offsets_of(n_positions)
+        for docs in balanced_ranges(n_positions, _POSITIONS_AT_ONCE):
+            by_position = by_word.take(positions[offsets[docs.start] : offsets[docs.stop]])
+            doc_offsets = by_position.offsets.take(offsets_of(n_positions[docs]))
+            by_doc = pa.ListArray.from_arrays(doc_offsets, by_position.values)
+            yield pa.record_batch({"doc_id": pa.array(block["doc_ids"][docs], pa.int64()), "ids": by_doc})

@@ -1,10 +1,13 @@
 """Reading the corpus tables, and taking from a table just what an operator works on."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.sources.tables import table_path
 from hashmark.toolkit import files
+from hashmark.toolkit.scratch import scratch_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 ROW_GROUP_BYTES = 128 << 20
@@ -37,3 +40,19 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def materialize_bucketed(rows: DataFrame, label: str, key: str) -> DataFrame:
+    """Compute `rows` once into Parquet that is bucketed by `key`, so that a join on it leaves them where they lie.
+
+    The catalog holds the table only until it has been opened. The new folder is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path, name = scratch_path(spark, label), f"hashmark_{uuid.uuid4().hex}"
+    rows.write.bucketBy(shuffle_partitions(rows), key).saveAsTable(name, "parquet", path=path)
+    file_system, location = files.locate(spark, path)
+    file_system.deleteOnExit(location)
+    try:
+        return spark.table(name).select("*")
+    finally:
+        spark.sql(f"DROP TABLE {name}")
