@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hashmark.toolkit.scratch import checkpoint
+from hashmark.toolkit.scratch import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_SUMMARY_ROWS = 100_000
@@ -30,11 +30,15 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     """Compute a lookup table now and broadcast it if it proves small; a larger one is left to a shuffle join.
 
     Spark cannot foresee that an aggregate of a huge table is tiny, and would shuffle the other side of the
-    join before finding out.
+    join before finding out. The table is held while its size is checked, so a large one is computed only once.
     """
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return checkpoint(lookup)
+    held = lookup.select("*").persist()
+    try:
+        head = held.limit(max_rows + 1).toArrow()
+        if head.num_rows > max_rows:
+            return materialize(held, "lookup")
+    finally:
+        held.unpersist()
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 
 

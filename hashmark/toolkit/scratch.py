@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +42,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def stored(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`materialize` for a step that recurs, such as a stream's batch: the new folder goes when the block ends."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.parquet(path, mode="errorifexists")
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        file_system, location = files.locate(spark, path)
+        file_system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, which keeps their partitions and order."""
     spark = rows.sparkSession
