@@ -52,13 +52,17 @@ def normalize_plays(feed: DataFrame) -> DataFrame:
 
     Only absent columns are supplied; a null in a column that is present stays null.
     """
-    types = dict(feed.dtypes)
-    sources = {name: _source_of(name, types) for name in STANDARD_TYPES}
-    if missing := [name for name, source in sources.items() if source is None]:
+    if missing := missing_play_columns(feed):
         raise ValueError(f"The play feed lacks required columns: {', '.join(missing)}.")
+    sources = {name: _source_of(name, dict(feed.dtypes)) for name in STANDARD_TYPES}
     return feed.selectExpr(*(f"cast({sources[name]} AS {kind}) AS {name}" for name, kind in STANDARD_TYPES.items()))
 
 
+def missing_play_columns(feed: DataFrame) -> list[str]:
+    """The standard columns that a feed lacks and that nothing can stand in for."""
+    return [name for name in STANDARD_TYPES if _source_of(name, dict(feed.dtypes)) is None]
+
+
 def _source_of(name: str, types: dict[str, str]) -> str | None:
     for column in (name, ALIASES.get(name)):
         if column in types:

@@ -12,7 +12,7 @@ from hashmark.plans.corrections import PlayStore, refresh_offense_weeks
 from hashmark.plans.ingest import ingest, sources_in, summarize_landing
 from hashmark.plans.workspace import Workspace
 from hashmark.settings import SEASONS
-from hashmark.sources.tables import read_table, table_path
+from hashmark.sources.tables import read_feed, read_table, table_path
 
 
 def labelled_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def ingest_seasons(
 
 def normalize_play_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fallback provider's feed under the standard column names."""
-    return normalize_plays(spark.read.parquet(table_path(data_dir, "plays_fallback")))
+    return normalize_plays(read_feed(spark, table_path(data_dir, "plays_fallback")))
 
 
 def prepare_plays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,12 @@ SCHEMAS = {
     "plays": _PLAY,
     "play_corrections": f"correction_id bigint, withdrawn boolean, {_PLAY}",
     "schedules": f"{_GAME}, kickoff timestamp, stadium string",
+    "plays_fallback": """
+        play_id bigint, game_id string, season_year int, game_week int, season_type string, pos_team string,
+        def_team string, down int, yardline double, play_type string, pass_attempt double, rush_attempt double,
+        xpass double, special_teams_play double, timeout double, penalty double, qb_spike double, qb_kneel double
+    """,
+    "schedules_fallback": _GAME,
     "forecasts": """
         forecast_id bigint, model string, game_id string, issued_at timestamp,
         pred_home_points double, pred_away_points double, pred_home_wp double
@@ -50,6 +56,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Read a provider's deliveries with every column that any of them has. It is null in those that lack it."""
+    return spark.read.parquet(path, mergeSchema=True)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream in which every new file is a delivery."""
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -1,6 +1,9 @@
 """Helpers to build small tables and to compare results."""
 
-from collections.abc import Iterable, Mapping
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -8,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,7 +19,7 @@ from pyspark.sql.types import StructType
 from hashmark.sources.tables import SCHEMAS
 
 NAN = float("nan")
-TABLES = (*SCHEMAS, "plays_fallback", "schedules_fallback")
+TABLES = tuple(SCHEMAS)
 
 
 def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
@@ -29,6 +33,36 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) ->
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def counting(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many have been computed so far."""
+    n_computed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_computed
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block ends, the numbers of rows that its jobs `read` from files and `shuffled`."""
+    context, rows, group = spark.sparkContext, Counter(), uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        yield rows
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        # A stage that was skipped may be forgotten at once.
+        if tracker.getStageInfo(stage):
+            metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            rows.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
+
+
 def deliver(data_dir: Path, name: str, rows: pa.Table) -> None:
     """Add one more file to a table's folder."""
     folder = data_dir / f"{name}.parquet"
@@ -41,10 +75,10 @@ def deliver(data_dir: Path, name: str, rows: pa.Table) -> None:
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if name in sql and path.exists():
-                database.from_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                files = str(path / "*.parquet" if path.is_dir() else path)
+                database.from_parquet(files, union_by_name=True).create(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
