@@ -1,6 +1,7 @@
 """Apply the provider's corrections to the stored plays, and carry them into the stored weekly offense table.
 
-Both steps write only what changes, and both can be repeated or restarted at any point.
+Both steps read only the ranges of the stored plays that a correction falls in and write only what changes,
+and both can be repeated or restarted at any point.
 """
 
 from functools import reduce
@@ -13,23 +14,26 @@ from hashmark.operators.team_weeks import TEAM_WEEK, offense_weeks
 from hashmark.plans.workspace import Workspace
 from hashmark.sources.tables import SCHEMAS
 from hashmark.toolkit.joins import MAX_BROADCAST_ROWS, join_on
-from hashmark.toolkit.scratch import materialize
+from hashmark.toolkit.pruning import covering
+from hashmark.toolkit.scratch import stored
 
 
 class PlayStore:
     """Each play once, as last corrected.
 
     A withdrawn play stays as a hidden row, so that an older correction that arrives later cannot revive it.
+    Plays lie in order of week and id, so that a search by either skips most of them.
     """
 
     def __init__(self, workspace: Workspace) -> None:
-        self.table = workspace.keyed_table("plays", ["play_id"], SCHEMAS["play_corrections"])
+        order = ["season", "week", "play_id"]
+        self.table = workspace.keyed_table("plays", ["play_id"], SCHEMAS["play_corrections"], cluster_by=order)
 
     def load(self, plays: DataFrame) -> None:
         """Fill a new store with the feed's plays. A store that is already filled stays as it is."""
         if self.table.latest_version() is None:
-            uncorrected = plays.distinct().selectExpr("*", "bigint(NULL) AS correction_id", "false AS withdrawn")
-            self.table.upsert(uncorrected, version=0)
+            each_once = plays.dropDuplicates(["play_id"])
+            self.table.upsert(each_once.selectExpr("*", "bigint(NULL) AS correction_id", "false AS withdrawn"), 0)
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply each play's latest correction, unless a later one has been applied before."""
@@ -38,7 +42,8 @@ class PlayStore:
             raise FileNotFoundError(f"There are no plays in {self.table.path}. Load them before merging corrections.")
         stamp = "struct(loaded_at, correction_id)"
         winners = corrections.groupBy("play_id").agg(F.expr(f"max_by(struct(*), {stamp}) AS winner")).select("winner.*")
-        applied = self.table.read().where("correction_id IS NOT NULL").selectExpr("play_id", f"{stamp} AS applied")
+        corrected = self.table.look_up(corrections).where("correction_id IS NOT NULL")
+        applied = corrected.selectExpr("play_id", f"{stamp} AS applied")
         newer = winners.join(applied, "play_id", "left").where(f"applied IS NULL OR {stamp} > applied")
         self.table.upsert(newer, version + 1)
 
@@ -65,9 +70,11 @@ def refresh_offense_weeks(workspace: Workspace) -> DataFrame:
     if reflected is None:
         table.upsert(all_weeks, latest)
     elif reflected < latest:
-        touched = materialize(_touched_team_weeks(store, reflected, latest), "touched")
-        weeks = materialize(_recompute(plays, touched), "weeks")
-        table.upsert(weeks, latest, deleted_keys=join_on(touched, weeks, TEAM_WEEK, "anti"))
+        with (
+            stored(_touched_team_weeks(store, reflected, latest), "touched") as touched,
+            stored(_recompute(plays.where(covering(touched, ["season", "week"])), touched), "weeks") as weeks,
+        ):
+            table.upsert(weeks, latest, deleted_keys=join_on(touched, weeks, TEAM_WEEK, "anti"))
     return table.read()
 
 
@@ -85,6 +92,5 @@ def _recompute(plays: DataFrame, touched: DataFrame) -> DataFrame:
 
 def _touched_team_weeks(store: PlayStore, reflected: int, latest: int) -> DataFrame:
     changes = reduce(DataFrame.union, (store.table.written_in(version) for version in range(reflected + 1, latest + 1)))
-    left = store.read(before=reflected + 1).join(changes, "play_id", "semi")
-    entered = store.read().where("correction_id IS NOT NULL").join(changes, "play_id", "semi")
-    return left.unionByName(entered).selectExpr("season", "week", "posteam AS team").distinct()
+    left, entered = (store.table.look_up(changes, before=version + 1) for version in (reflected, latest))
+    return left.unionByName(entered).where("NOT withdrawn").selectExpr("season", "week", "posteam AS team").distinct()

@@ -45,9 +45,11 @@ class Workspace:
         """For tables that are kept current by upserts instead of being replaced."""
         return f"{self.root}/tables/{name}"
 
-    def keyed_table(self, name: str, keys: Sequence[str], schema: StructType | str) -> KeyedTable:
+    def keyed_table(
+        self, name: str, keys: Sequence[str], schema: StructType | str, cluster_by: Sequence[str] = ()
+    ) -> KeyedTable:
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return KeyedTable(self.spark, self.tables(name), keys, columns)
+        return KeyedTable(self.spark, self.tables(name), keys, columns, cluster_by)
 
     def read(self, path: str, written_by: str) -> DataFrame:
         """Read a Parquet table that an earlier stage must have written in full."""

@@ -4,30 +4,42 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hashmark.toolkit import files
 from hashmark.toolkit.joins import broadcast_if_small, join_on, local_table
+from hashmark.toolkit.pruning import covering
+from hashmark.toolkit.scratch import stored
 
-# After this many sets of changes the table is written out whole again, which bounds the work of a read.
+# After this many sets of changes they are folded together, which bounds the work of a read.
 CHANGES_PER_SNAPSHOT = 16
+# They are folded into a new snapshot only once they have this share of its bytes, so that a rewrite is paid for.
+REWRITE_SHARE = 0.5
+
+_Folder = tuple[int, str]
 
 
 class KeyedTable:
     """One row per key, stored as a snapshot folder and the numbered folders of changes made since.
 
+    Snapshots are cut into ranges of the `cluster_by` columns and sorted by them. A lookup then reads only the
+    ranges that its keys fall in, and a full read joins only those that have changed.
+
     Null is a key value like any other. A folder counts once Spark has marked its write complete, so a write
     that stops midway changes nothing, and writing a version again is harmless. Superseded folders are left in
     place: everything numbered below the newest snapshot may be removed once no query reads it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, cluster_by: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.schema = schema
+        self.cluster_by = list(cluster_by)
 
     def latest_version(self) -> int | None:
         return max((version for version, _ in self._folders()), default=None)
@@ -35,70 +47,98 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the table held before a version was written."""
         folders = self._folders(before)
+        if len(folders) <= 1 or not self.cluster_by:
+            return self._merged(folders, F.lit(True))
+        changed = self._ranges_of(reduce(DataFrame.union, map(self._read_folder, folders[1:])), self.keys)
+        untouched = self._read_folder(folders[0]).where(~changed.eqNullSafe(True))
+        return untouched.unionByName(self._merged(folders, changed))
+
+    def look_up(self, rows: DataFrame, before: int | None = None, on: Sequence[str] | None = None) -> DataFrame:
+        """What the table held for the keys of `rows`, or for their values in the key columns `on`.
+
+        `rows` are read twice, so they should be stored. If they are few, nothing is shuffled.
+        """
+        folders, on = self._folders(before), list(on or self.keys)
         if not folders:
-            return local_table(self.spark, [], self.schema)
-        snapshot = self.spark.read.schema(self.schema).parquet(self._folder(*folders[0]))
-        if len(folders) == 1:
-            return snapshot
-        changes = self._newest_changes([version for version, _ in folders[1:]])
-        unchanged = join_on(snapshot, changes, self.keys, "anti")
-        return unchanged.unionByName(changes.where("NOT _deleted").drop("_deleted"))
-
-    def look_up(self, rows: DataFrame, before: int) -> DataFrame:
-        """What the table held for the keys of `rows`. If those are few, the table is read but not shuffled."""
-        if not self._folders(before):
             return self.read(before)
-        wanted = broadcast_if_small(rows.selectExpr(*self.keys))
-        return join_on(self.read(before), wanted, self.keys, "semi")
+        nearby = self._merged(folders, self._ranges_of(rows, on))
+        return join_on(nearby, broadcast_if_small(rows.select(*on).distinct()), on, "semi")
 
     def upsert(self, rows: DataFrame, version: int, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace `rows` and remove `deleted_keys`, all at once. No key may occur twice among them."""
         rows = rows.selectExpr(*self.schema.names)
-        earlier, snapshot = self._folders(before=version), self._folder(version, "snapshot")
-        if not earlier:
-            rows.write.parquet(snapshot, mode="overwrite")
+        if not self._folders(before=version):
+            self._write_sorted(rows, (version, "snapshot"))
             return
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted_keys is not None:
             removals = deleted_keys.selectExpr(*self.keys, "true AS _deleted")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes.write.parquet(self._folder(version, "changes"), mode="overwrite")
-        if len(earlier) >= CHANGES_PER_SNAPSHOT and not files.is_complete(self.spark, snapshot):
-            self.read(before=version + 1).write.parquet(snapshot, mode="overwrite")
+        changes.write.parquet(self._path_of((version, "changes")), mode="overwrite")
+        if len(folders := self._folders(before=version + 1)) > CHANGES_PER_SNAPSHOT:
+            self._fold(folders, version)
 
     def add(self, totals: DataFrame, version: int) -> None:
         """Add to the stored totals of each key. Every other column must be a count or a sum."""
-        stored = self.look_up(totals, before=version)
         sums = [F.expr(f"sum({name}) AS {name}") for name in self.schema.names if name not in self.keys]
-        self.upsert(stored.unionByName(totals).groupBy(*self.keys).agg(*sums), version)
+        with stored(totals.select(*self.schema.names), "totals") as new:
+            self.upsert(self.look_up(new, before=version).unionByName(new).groupBy(*self.keys).agg(*sums), version)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version inserted or replaced."""
-        if files.is_complete(self.spark, self._folder(version, "changes")):
-            return self._newest_changes([version]).where("NOT _deleted").drop("_deleted")
-        return self.spark.read.schema(self.schema).parquet(self._folder(version, "snapshot"))
+        if files.is_complete(self.spark, self._path_of((version, "changes"))):
+            return self._read_folder((version, "changes")).where("NOT _deleted").drop("_deleted")
+        return self._read_folder((version, "snapshot"))
 
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:010d}-{kind}"
+    def _path_of(self, folder: _Folder) -> str:
+        return "{}/{:010d}-{}".format(self.path, *folder)
 
-    def _folders(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The newest complete snapshot and the complete changes after it, oldest first."""
+    def _folders(self, before: int | None = None) -> list[_Folder]:
+        """The newest complete snapshot, the newest folded changes after it, and the changes after those."""
         folders = []
         for name in reversed(files.list_names(self.spark, self.path)):
-            match = re.fullmatch(r"(\d+)-(snapshot|changes)", name)
+            match = re.fullmatch(r"(\d+)-(snapshot|folded|changes)", name)
             if not match or (before is not None and int(match[1]) >= before):
                 continue
-            if files.is_complete(self.spark, f"{self.path}/{name}"):
+            is_superseded = folders and folders[0][1] == "folded" and match[2] != "snapshot"
+            if not is_superseded and files.is_complete(self.spark, f"{self.path}/{name}"):
                 folders.insert(0, (int(match[1]), match[2]))
                 if match[2] == "snapshot":
                     break
         return folders
 
-    def _newest_changes(self, versions: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("_deleted", "boolean"))
-        parts = [reader.parquet(self._folder(version, "changes")) for version in versions]
-        if len(parts) == 1:
-            return parts[0]
-        numbered = (part.selectExpr("*", f"{version} AS _version") for part, version in zip(parts, versions))
+    def _read_folder(self, folder: _Folder) -> DataFrame:
+        schema = self.schema if folder[1] == "snapshot" else StructType(list(self.schema)).add("_deleted", "boolean")
+        return self.spark.read.schema(schema).parquet(self._path_of(folder))
+
+    def _ranges_of(self, rows: DataFrame, keys: Sequence[str]) -> Column:
+        sorted_keys = [name for name in self.cluster_by if name in keys]
+        return covering(rows, sorted_keys) if sorted_keys else F.lit(True)
+
+    def _merged(self, folders: list[_Folder], wanted_keys: Column) -> DataFrame:
+        if not folders:
+            return local_table(self.spark, [], self.schema)
+        snapshot = self._read_folder(folders[0]).where(wanted_keys)
+        if len(folders) == 1:
+            return snapshot
+        changes = self._newest_changes(folders[1:]).where(wanted_keys)
+        unchanged = join_on(snapshot, changes, self.keys, "anti")
+        return unchanged.unionByName(changes.where("NOT _deleted").drop("_deleted"))
+
+    def _newest_changes(self, folders: list[_Folder]) -> DataFrame:
+        if len(folders) == 1:
+            return self._read_folder(folders[0])
+        numbered = (self._read_folder(folder).selectExpr("*", f"{folder[0]} AS _version") for folder in folders)
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC) AS _age"
         return reduce(DataFrame.union, numbered).selectExpr("*", age).where("_age = 1").drop("_version", "_age")
+
+    def _fold(self, folders: list[_Folder], version: int) -> None:
+        snapshot_bytes, *changed_bytes = (files.total_bytes(self.spark, self._path_of(folder)) for folder in folders)
+        if sum(changed_bytes) >= REWRITE_SHARE * snapshot_bytes:
+            self._write_sorted(self._merged(folders, F.lit(True)), (version, "snapshot"))
+        else:
+            self._write_sorted(self._newest_changes(folders[1:]), (version, "folded"))
+
+    def _write_sorted(self, rows: DataFrame, folder: _Folder) -> None:
+        ordered = rows.orderBy(*self.cluster_by) if self.cluster_by else rows
+        ordered.write.parquet(self._path_of(folder), mode="overwrite")
