@@ -1,6 +1,7 @@
 """The streaming jobs, each run until it has caught up with its input tables.
 
-Called again with the same `out_dir`, a job resumes and takes in only the files that have arrived since.
+Called again with the same `out_dir`, a job resumes and takes in only the files that have arrived since. A backlog
+is worked off in batches of at most `files_per_batch` files from each table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,49 +11,73 @@ from hashmark.plans.workspace import Workspace
 from hashmark.sources.tables import read_table, stream_table
 from hashmark.streaming import forecasts, once, teams
 
+FILES_PER_BATCH = 10_000
 
-def stream_land_plays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def stream_land_plays(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Land the live play feed, each play exactly once, and show the landed plays."""
-    landed = once.land_plays(Workspace.at(spark, out_dir), stream_table(spark, data_dir, "plays")).catch_up()
+    plays = stream_table(spark, data_dir, "plays", files_per_batch)
+    landed = once.land_plays(Workspace.at(spark, out_dir), plays).catch_up()
     shown = ("play_id", "game_id", "season", "week", "posteam", "defteam", "play_type")
     return landed.select(*shown, nan_to_null("epa").alias("epa"))
 
 
-def stream_team_week_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_team_week_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep every team's weekly offense and defense statistics current."""
-    return teams.track_team_weeks(Workspace.at(spark, out_dir), stream_table(spark, data_dir, "plays")).catch_up()
+    plays = stream_table(spark, data_dir, "plays", files_per_batch)
+    return teams.track_team_weeks(Workspace.at(spark, out_dir), plays).catch_up()
 
 
-def stream_pass_over_expected(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_pass_over_expected(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep the expected-pass table and each offense's pass rate over expected current."""
-    plays = stream_table(spark, data_dir, "plays")
+    plays = stream_table(spark, data_dir, "plays", files_per_batch)
     return teams.track_pass_over_expected(Workspace.at(spark, out_dir), plays).catch_up()
 
 
-def stream_team_form(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_team_form(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep each team's form current, revising later weeks when late plays arrive."""
-    return teams.track_form(Workspace.at(spark, out_dir), stream_table(spark, data_dir, "plays")).catch_up()
+    plays = stream_table(spark, data_dir, "plays", files_per_batch)
+    return teams.track_form(Workspace.at(spark, out_dir), plays).catch_up()
 
 
-def stream_price_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_price_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Price odds requests as they arrive, answering each once."""
-    return once.answer_requests(Workspace.at(spark, out_dir), stream_table(spark, data_dir, "odds_requests")).catch_up()
+    requests = stream_table(spark, data_dir, "odds_requests", files_per_batch)
+    return once.answer_requests(Workspace.at(spark, out_dir), requests).catch_up()
 
 
-def stream_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_calibration(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep each model's calibration bins current."""
-    arriving, schedules = stream_table(spark, data_dir, "forecasts"), read_table(spark, data_dir, "schedules")
+    arriving = stream_table(spark, data_dir, "forecasts", files_per_batch)
+    schedules = read_table(spark, data_dir, "schedules")
     return forecasts.track_calibration(Workspace.at(spark, out_dir), arriving, schedules).catch_up()
 
 
-def stream_week_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_week_metrics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep each model's weekly errors current as forecasts and results arrive, in either order."""
-    arriving, results = stream_table(spark, data_dir, "forecasts"), stream_table(spark, data_dir, "schedules")
+    arriving, results = (stream_table(spark, data_dir, name, files_per_batch) for name in ("forecasts", "schedules"))
     return forecasts.track_week_metrics(Workspace.at(spark, out_dir), arriving, results).catch_up()
 
 
-def stream_latest_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_latest_forecasts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep each model's last forecast before kickoff for every game, as reissues arrive out of order."""
-    arriving, schedules = stream_table(spark, data_dir, "forecasts"), read_table(spark, data_dir, "schedules")
+    arriving = stream_table(spark, data_dir, "forecasts", files_per_batch)
+    schedules = read_table(spark, data_dir, "schedules")
     latest = forecasts.track_latest_forecasts(Workspace.at(spark, out_dir), arriving, schedules).catch_up()
     return latest.drop("issued_at")

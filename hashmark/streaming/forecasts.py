@@ -15,8 +15,9 @@ from hashmark.operators.evaluation import (
 from hashmark.operators.forecasts import PREDICTIONS, before_kickoff, finished, latest_forecasts, with_results
 from hashmark.operators.games import SCORES
 from hashmark.plans.workspace import Workspace
-from hashmark.sources.appended_table import AppendedTable
 from hashmark.streaming.job import StreamJob
+from hashmark.toolkit.joins import join_on
+from hashmark.toolkit.scratch import stored
 
 
 def track_calibration(workspace: Workspace, forecasts: DataFrame, schedules: DataFrame) -> StreamJob:
@@ -39,8 +40,8 @@ def track_calibration(workspace: Workspace, forecasts: DataFrame, schedules: Dat
 def track_week_metrics(workspace: Workspace, forecasts: DataFrame, schedules: DataFrame) -> StreamJob:
     """Each model's weekly errors, while forecasts and results both arrive.
 
-    A forecast is scored in the first batch in which its game's result is known. Until then it waits: each batch
-    stores the forecasts that it could not score, and the next one takes them over.
+    A forecast is scored in the first batch in which its game's result is known. Until then it waits in a table,
+    written once. A batch looks up only the results of its forecasts, and the forecasts waiting for its results.
     """
     keys = ["model", "season", "week"]
     forecasts = forecasts.selectExpr("game_id", "model", *PREDICTIONS)
@@ -49,21 +50,31 @@ def track_week_metrics(workspace: Workspace, forecasts: DataFrame, schedules: Da
         schedules.selectExpr("struct(*) AS result"), allowMissingColumns=True
     )
 
-    results = AppendedTable(workspace.spark, workspace.tables("results"), schedules.schema)
-    waiting = AppendedTable(workspace.spark, workspace.tables("waiting_forecasts"), forecasts.schema)
+    def as_waiting(rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.selectExpr("*", f"{batch_id}L AS batch", "monotonically_increasing_id() AS arrival")
+
+    results = workspace.keyed_table("results", ["game_id"], schedules.schema, cluster_by=["game_id"])
+    waiting = workspace.keyed_table(
+        "waiting_forecasts", ["game_id", "batch", "arrival"], as_waiting(forecasts, 0).schema, cluster_by=["game_id"]
+    )
     no_totals = error_totals(with_results(waiting.read(before=0), results.read(before=0)), keys)
     totals = workspace.keyed_table("week_error_totals", keys, no_totals.schema)
     metrics = workspace.keyed_table("week_metrics", keys, metrics_from_totals(no_totals, keys).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        new_forecasts, new_results = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in batch.columns)
-        results.append(new_results, batch_id)
-        known = results.read(before=batch_id + 1)
-        unscored = waiting.read(since=batch_id - 1, before=batch_id).unionByName(new_forecasts)
-        workspace.write_together(
-            lambda: waiting.append(unscored.join(known, "game_id", "anti"), batch_id),
-            lambda: totals.add(error_totals(with_results(unscored, known), keys), batch_id),
-        )
+        with stored(batch, "arrivals") as new:
+            new_forecasts, new_results = (new.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in new.columns)
+            results.upsert(new_results, batch_id)
+            known = results.look_up(new_forecasts)
+            released = waiting.look_up(new_results, before=batch_id, on=["game_id"])
+            scored = with_results(new_forecasts, known).unionByName(
+                with_results(released.select(*forecasts.columns), new_results)
+            )
+            unscored = as_waiting(join_on(new_forecasts, known, ["game_id"], "anti"), batch_id)
+            workspace.write_together(
+                lambda: waiting.upsert(unscored, batch_id, deleted_keys=released),
+                lambda: totals.add(error_totals(scored, keys), batch_id),
+            )
         metrics.upsert(metrics_from_totals(totals.written_in(batch_id), keys), batch_id)
 
     return StreamJob(workspace, "week_metrics", arrivals, apply_batch, metrics.read)
@@ -72,12 +83,12 @@ def track_week_metrics(workspace: Workspace, forecasts: DataFrame, schedules: Da
 def track_latest_forecasts(workspace: Workspace, forecasts: DataFrame, schedules: DataFrame) -> StreamJob:
     """Each model's last forecast issued before kickoff, for every game of a fixed schedule."""
     keys = ["model", "game_id"]
-    table = workspace.keyed_table("latest_forecasts", keys, latest_forecasts(forecasts).schema)
+    table = workspace.keyed_table("latest_forecasts", keys, latest_forecasts(forecasts).schema, cluster_by=["game_id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         stamp = "struct(issued_at, forecast_id)"
-        candidates = latest_forecasts(before_kickoff(batch, schedules))
-        stored = table.look_up(candidates, before=batch_id).selectExpr(*keys, f"{stamp} AS stored")
-        table.upsert(candidates.join(stored, keys, "left").where(f"stored IS NULL OR {stamp} > stored"), batch_id)
+        with stored(latest_forecasts(before_kickoff(batch, schedules)), "candidates") as candidates:
+            held = table.look_up(candidates, before=batch_id).selectExpr(*keys, f"{stamp} AS held")
+            table.upsert(candidates.join(held, keys, "left").where(f"held IS NULL OR {stamp} > held"), batch_id)
 
     return StreamJob(workspace, "latest_forecasts", forecasts, apply_batch, table.read)

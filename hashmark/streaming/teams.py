@@ -11,6 +11,7 @@ from hashmark.plans.workspace import Workspace
 from hashmark.settings import MIN_PLAYS
 from hashmark.streaming.job import StreamJob
 from hashmark.toolkit.joins import join_on
+from hashmark.toolkit.scratch import stored
 
 _TEAM_WEEK_TYPES = "season int, week int, team string"
 _SERIES = ("side", "season", "team")
@@ -28,15 +29,17 @@ def track_form(workspace: Workspace, plays: DataFrame, min_plays: int = MIN_PLAY
     columns = form_columns(["epa_per_play"])
     # Play counts only grow, so a week that has enough plays never has to be taken back.
     counted = side_weeks(label_plays(plays)).where(f"plays >= {min_plays}").selectExpr(*SIDE_TEAM_WEEK, "epa_per_play")
-    weeks = workspace.keyed_table("form_weeks", SIDE_TEAM_WEEK, counted.schema)
+    weeks = workspace.keyed_table("form_weeks", SIDE_TEAM_WEEK, counted.schema, cluster_by=["season", "team"])
     form_types = ", ".join(f"{name} double" for name in columns)
     form = workspace.keyed_table("team_form", SIDE_TEAM_WEEK, f"side string, {_TEAM_WEEK_TYPES}, {form_types}")
 
-    def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        weeks.upsert(changed, batch_id)
-        first_changes = weeks.written_in(batch_id).groupBy(*_SERIES).agg(F.expr("min(week) AS first_change"))
-        series = with_form(join_on(weeks.read(), first_changes, _SERIES), ["epa_per_play"], _SERIES)
-        form.upsert(series.where("week >= first_change OR week IS NULL"), batch_id)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with stored(batch, "changed-weeks") as changed:
+            weeks.upsert(changed, batch_id)
+            first_changes = changed.groupBy(*_SERIES).agg(F.expr("min(week) AS first_change"))
+            series = join_on(weeks.look_up(changed, on=_SERIES), first_changes, _SERIES)
+            revised = with_form(series, ["epa_per_play"], _SERIES).where("week >= first_change OR week IS NULL")
+            form.upsert(revised, batch_id)
 
     return StreamJob(workspace, "team_form", counted, apply_batch, form.read)
 
@@ -45,7 +48,7 @@ def track_pass_over_expected(workspace: Workspace, plays: DataFrame, min_plays:
     """The expected-pass table, and each offense's weekly pass rate over expected.
 
     New plays move their season's expectations and with them all of its team-weeks. Keeping how often each
-    team-week met each situation lets those be revised without reading any old play.
+    team-week met each situation lets those be revised without reading any old play, or any other season.
     """
     situation_types = "down int, ydstogo_bin string, yardline_bin string"
     cell_keys = (*TEAM_WEEK, *SITUATION[1:])
@@ -56,7 +59,10 @@ def track_pass_over_expected(workspace: Workspace, plays: DataFrame, min_plays:
         "expected_pass", SITUATION, f"season int, {situation_types}, exp_pass_prob double"
     )
     cells = workspace.keyed_table(
-        "team_week_situations", cell_keys, f"{_TEAM_WEEK_TYPES}, {situation_types}, plays bigint, pass_plays bigint"
+        "team_week_situations",
+        cell_keys,
+        f"{_TEAM_WEEK_TYPES}, {situation_types}, plays bigint, pass_plays bigint",
+        cluster_by=TEAM_WEEK,
     )
     rates = workspace.keyed_table(
         "pass_over_expected",
@@ -65,13 +71,19 @@ def track_pass_over_expected(workspace: Workspace, plays: DataFrame, min_plays:
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy(*SITUATION).agg(F.expr("sum(xpass) AS xpass_sum"), F.expr("count(xpass) AS xpass_count"))
-        counts = batch.groupBy(*cell_keys).agg(F.expr("count(*) AS plays"), F.expr("count_if(is_pass) AS pass_plays"))
-        workspace.write_together(lambda: xpass_totals.add(sums, batch_id), lambda: cells.add(counts, batch_id))
+        totals = batch.groupBy(*cell_keys).agg(
+            F.expr("count(*) AS plays"),
+            F.expr("count_if(is_pass) AS pass_plays"),
+            F.expr("sum(xpass) AS xpass_sum"),
+            F.expr("count(xpass) AS xpass_count"),
+        )
+        with stored(totals, "cells") as new:
+            sums = new.groupBy(*SITUATION).agg(*(F.sum(name).alias(name) for name in ("xpass_sum", "xpass_count")))
+            workspace.write_together(lambda: xpass_totals.add(sums, batch_id), lambda: cells.add(new, batch_id))
 
         moved = xpass_totals.written_in(batch_id)
         expectations.upsert(moved.selectExpr("*", "try_divide(xpass_sum, xpass_count) AS exp_pass_prob"), batch_id)
-        affected = join_on(cells.read(), moved, ["season"], "semi")
+        affected = cells.look_up(moved, on=["season"])
         rates.upsert(_rates(with_expected_pass(affected, expectations.read()), min_plays), batch_id)
 
     narrow = label_plays(plays).withColumnRenamed("posteam", "team").selectExpr(*cell_keys, "is_pass", "xpass")

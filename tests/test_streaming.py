@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from hashmark.queries import streams, streams_sql
-from hashmark.sources.tables import stream_table
-from hashmark.streaming.teams import track_form
-from tests.odd_rows import play, write_with_odd_rows
-from tests.support import arrow_table, assert_same_rows, deliver, rows_of, run_sql
+from hashmark.sources.tables import read_table, stream_table
+from hashmark.streaming.forecasts import track_latest_forecasts, track_week_metrics
+from hashmark.streaming.teams import track_form, track_pass_over_expected
+from tests.odd_rows import forecast, game, play, write_with_odd_rows
+from tests.support import arrow_table, assert_same_rows, counting, deliver, rows_of, run_sql
 
 STREAMED_TABLES = {
     "stream_land_plays": ["plays"],
@@ -74,3 +75,53 @@ def test_a_late_twentieth_play_revises_only_the_later_weeks_of_its_teams(spark,
     assert rows_of(job.read().where("team = 'AAA'"), "week", "cume_epa_per_play") == [(1, None), (2, 1), (3, 1.5)]
     rewritten = spark.read.parquet(f"{workspace.tables('team_form')}/*-changes")
     assert rows_of(rewritten, "team", "week") == [("AAA", 2), ("AAA", 3), ("BBB", 2), ("BBB", 3)]
+
+
+def test_many_small_batches_and_a_replay_where_changes_are_folded(spark, deliveries, tmp_path, pool):
+    def run(name):
+        data_dir, out_dir = tmp_path / name / "in", str(tmp_path / name / "out")
+        whole = {table: pa.concat_tables(deliveries[table]) for table in STREAMED_TABLES[name]}
+        if "schedules" not in whole:
+            deliver(data_dir, "schedules", pa.concat_tables(deliveries["schedules"]))
+        for parts in (range(17), [17]):
+            for part in parts:
+                for table, rows in whole.items():
+                    deliver(data_dir, table, rows[part::18])
+            result = getattr(streams, name)(spark, str(data_dir), out_dir, files_per_batch=1)
+            if 16 in parts:
+                assert [path for path in Path(out_dir).glob("tables/*/*16-*") if "changes" not in path.name]
+                lose_last_commit(out_dir, 16)
+        assert_same_rows(result, run_sql(getattr(streams_sql, name.upper()), data_dir))
+
+    names = ["stream_pass_over_expected", "stream_team_form", "stream_week_metrics", "stream_latest_forecasts"]
+    list(pool.map(run, names))
+
+
+def test_each_batch_is_read_once(spark, deliveries, workspace, tmp_path, pool):
+    for table in ("plays", "forecasts", "schedules"):
+        for rows in deliveries[table][1:]:
+            deliver(tmp_path, table, rows)
+    schedules, results = read_table(spark, str(tmp_path), "schedules"), stream_table(spark, str(tmp_path), "schedules")
+
+    def times_read(track, table, *others):
+        arriving, n_computed = counting(stream_table(spark, str(tmp_path), table, files_per_batch=1))
+        track(workspace, arriving, *others).catch_up()
+        return n_computed.value / sum(map(len, deliveries[table][1:]))
+
+    jobs = [
+        (track_form, "plays"),
+        (track_pass_over_expected, "plays"),
+        (track_latest_forecasts, "forecasts", schedules),
+        (track_week_metrics, "forecasts", results),
+    ]
+    assert list(pool.map(lambda job: times_read(*job), jobs)) == [1] * 4
+
+
+def test_a_waiting_forecast_is_written_once_and_leaves_when_its_result_comes(spark, workspace, tmp_path):
+    for forecasts, result in (([forecast(1), forecast(1), forecast(2, game_id="never")], "a"), ([], "b"), ([], "odd")):
+        deliver(tmp_path, "forecasts", arrow_table("forecasts", forecasts))
+        deliver(tmp_path, "schedules", arrow_table("schedules", [game(result)]))
+        metrics = streams.stream_week_metrics(spark, str(tmp_path), workspace.root)
+    assert rows_of(metrics, "n_games") == [(2,)]
+    written = spark.read.parquet(f"{workspace.tables('waiting_forecasts')}/*", mergeSchema=True)
+    assert rows_of(written, "game_id", "_deleted") == [("never", None), *[("odd", None)] * 2, *[("odd", True)] * 2]
