@@ -9,17 +9,21 @@ import pyarrow as pa
 def resampled_totals(batches: Iterator[pa.RecordBatch], n_resamples: int) -> Iterator[pa.RecordBatch]:
     """Replace each row's lists `values` and `copies` by every resample's total weight and weighted sum.
 
-    A value with c copies is drawn Poisson(c) times. The row's `seed` fixes the draws.
+    A value with c copies is drawn Poisson(c) times. The row's `seed` fixes the draws. If the row `is_whole` group,
+    none of its resamples stays empty.
     """
     for batch in batches:
         weights, sums = np.zeros((2, len(batch), n_resamples))
         for row, (seed, values, copies) in enumerate(zip(batch["seed"], batch["values"], batch["copies"])):
             random = np.random.default_rng(seed.as_py() % 2**64)
             values, copies = values.values.to_numpy(), copies.values.to_numpy()
-            for start in range(0, len(values), 128):
-                chunk = slice(start, start + 128)
-                draws = random.poisson(copies[chunk], (n_resamples, len(values[chunk])))
-                weights[row] += draws.sum(axis=1)
-                sums[row] += draws @ values[chunk]
-        kept = batch.drop_columns(["seed", "values", "copies"])
+            pending = np.arange(n_resamples)
+            while len(pending):
+                for start in range(0, len(values), 128):
+                    chunk = slice(start, start + 128)
+                    draws = random.poisson(copies[chunk], (len(pending), len(values[chunk])))
+                    weights[row, pending] += draws.sum(axis=1)
+                    sums[row, pending] += draws @ values[chunk]
+                pending = np.flatnonzero((weights[row] == 0) & batch["is_whole"][row].as_py())
+        kept = batch.drop_columns(["seed", "is_whole", "values", "copies"])
         yield kept.append_column("weight", pa.array(list(weights))).append_column("total", pa.array(list(sums)))

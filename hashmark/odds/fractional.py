@@ -9,6 +9,8 @@ MAX_DENOMINATOR = 100
 
 # Neighbouring fractions lie more than one cell apart, so within a cell the closest one changes at most once.
 _CELLS = MAX_DENOMINATOR**2
+# The longest odds exceed every integer type.
+_NUMERATOR_DIGITS = "coalesce(string(try_cast(_numerator AS bigint)), format_string('%.0f', _numerator))"
 
 
 def with_fraction(prices: DataFrame, decimal_odds: str) -> DataFrame:
@@ -22,9 +24,8 @@ def with_fraction(prices: DataFrame, decimal_odds: str) -> DataFrame:
         .selectExpr("*", "pmod(_profit, 1) AS _part")
         .join(denominators, F.expr(f"_cell = floor(_part * {_CELLS})"), "left")
         .selectExpr("*", "if(_part <= _switch, _below, _above) AS _denominator")
-        .selectExpr(
-            *prices.columns, "try_cast(rint(_profit * _denominator) AS bigint) || '/' || _denominator AS fraction"
-        )
+        .selectExpr("*", "rint(_profit * _denominator) AS _numerator")
+        .selectExpr(*prices.columns, f"{_NUMERATOR_DIGITS} || '/' || _denominator AS fraction")
     )
 
 

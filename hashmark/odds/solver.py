@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from hashmark.odds.methods import Equation
 from hashmark.toolkit.joins import broadcast_if_small, join_on
 
+# Newton needs about ten steps. A market that still moves after this many is unsolvable, never priced from a guess.
 MAX_STEPS = 40
 
 
 def solve_list(equation: Equation, probs: str) -> str:
-    """SQL for the root over the array column `probs`, or null if there is none in range."""
+    """SQL for the root over the array column `probs`, or null if none is found in range."""
     term, slope = (formula.format(x="state.x") for formula in (equation.term, equation.slope))
     step = equation.step.format(f="sums.f", df="sums.df")
     root = f"""aggregate(
@@ -26,7 +27,7 @@ def solve_list(equation: Equation, probs: str) -> str:
             ),
             state
         ),
-        state -> {_if_in_range(equation, "state.x")}
+        state -> {_if_settled(equation, "state.x", "state.step")}
     )"""
     return f"if(m = 0, {equation.neutral}d, {root})"
 
@@ -50,7 +51,7 @@ def solve_rows(equation: Equation, outcomes: DataFrame) -> DataFrame:
             .selectExpr("market_id", "m", "g", "x + step AS x", "step")
         )
         state = broadcast_if_small(moved.unionByName(state.where(f"NOT {climbing}")))
-    return state.selectExpr("market_id", f"if(m = 0, {equation.neutral}d, {_if_in_range(equation, 'x')}) AS x")
+    return state.selectExpr("market_id", f"if(m = 0, {equation.neutral}d, {_if_settled(equation, 'x', 'step')}) AS x")
 
 
 def _climbing(equation: Equation, x: str, step: str) -> str:
@@ -58,6 +59,7 @@ def _climbing(equation: Equation, x: str, step: str) -> str:
     return f"coalesce({step} > 1e-8 * abs({x}) AND {x} <= {equation.high}d, false)"
 
 
-def _if_in_range(equation: Equation, x: str) -> str:
+def _if_settled(equation: Equation, x: str, step: str) -> str:
     low, high = f"{equation.low}d", f"{equation.high}d"
-    return f"if({x} BETWEEN {low} - 1e-14 AND {high} + 1e-14, least(greatest({x}, {low}), {high}), NULL)"
+    settled = f"NOT {_climbing(equation, x, step)} AND {x} BETWEEN {low} - 1e-14 AND {high} + 1e-14"
+    return f"if({settled}, least(greatest({x}, {low}), {high}), NULL)"

@@ -29,7 +29,8 @@ def mean_intervals(
 
     Each row enters a resample a Poisson(1) number of times, independently of the others. A group can so be cut
     into shards of bounded size that are resampled apart, and only their totals are shuffled. Shards and draws
-    follow from the values and the seed alone, so any partitioning gives the same interval.
+    follow from the values and the seed alone, so any partitioning gives the same interval. A resample of a
+    small group that comes out empty is drawn again.
     """
     values = rows.selectExpr(*keys, f"double({column}) AS value").where("value IS NOT NULL")
     sizes = values.groupBy(*keys).agg(F.expr("count(*) AS n"), F.expr("avg(value) AS mean"))
@@ -44,11 +45,12 @@ def mean_intervals(
         join_on(distinct_values, groups, keys)
         .withColumn("shard", F.expr(f"pmod(xxhash64(value), ceil(n / {values_per_shard}))"))
         .repartition(n_tasks, *keys, "shard")
-        .groupBy(*keys, "shard")
+        .groupBy(*keys, "shard", "n")
         .agg(F.expr("sort_array(collect_list(struct(value, copies))) AS entries"))
         .selectExpr(
             *keys,
             f"xxhash64({seed}, {', '.join(keys)}, shard) AS seed",
+            f"n <= {values_per_shard} AS is_whole",
             "entries.value AS values",
             "entries.copies AS copies",
         )

@@ -93,6 +93,11 @@ def test_a_single_value_is_its_own_interval(spark):
     assert rows_of(intervals, "ci_low", "ci_high") == [pytest.approx((0.3, 0.3))]
 
 
+def test_an_empty_resample_is_drawn_again(spark):
+    rows = frame(spark, "name int, x double", [(name, 0.3) for name in range(40)])
+    assert rows_of(mean_intervals(rows, ["name"], "x", n_resamples=1), "ci_low") == [(pytest.approx(0.3),)] * 40
+
+
 def test_brier_intervals_surround_the_season_scores(spark, medium_dir):
     seasons = run_sql(forecasts_sql.EVALUATE_SEASONS, medium_dir).to_pandas().dropna(subset="brier_score_loss_home_wp")
     intervals = forecasts.bootstrap_brier_intervals(spark, medium_dir).toPandas()

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from hashmark.odds import solver
 from hashmark.odds.fractional import with_fraction
-from hashmark.odds.markets import price_markets, require_priced, with_all_formats
+from hashmark.odds.markets import fair_quotes, price_markets, require_priced, with_all_formats
 from hashmark.odds.requests import price_requests
 from tests.odd_rows import NOON
 from tests.support import assert_same_rows, frame, rows_of
@@ -47,6 +48,18 @@ def test_a_market_without_a_root_in_range_is_unsolvable(spark):
     ]
 
 
+@pytest.mark.parametrize("max_listed", [10, 1], ids=["in one row", "across tasks"])
+def test_a_market_whose_solver_has_not_settled_is_never_priced(spark, monkeypatch, max_listed):
+    monkeypatch.setattr(solver, "MAX_STEPS", 2)
+    prices = price_markets(markets_of(spark, [0.6, 0.4]), "odds_ratio", max_listed=max_listed)
+    assert rows_of(prices, "status", "decimal_odds") == [("unsolvable", None)] * 2
+
+
+def test_the_longest_odds_still_get_a_fraction(spark):
+    quotes = fair_quotes(markets_of(spark, [1e-20, 0.5], [None]))
+    assert rows_of(quotes, "status", "fraction") == [("bad_prob", None), ("ok", "1/1"), ("ok", f"{10**20}/1")]
+
+
 def test_a_caller_can_insist_on_prices(spark):
     assert require_priced(price_markets(markets_of(spark, [0.6, 0.4]), "basic")).count() == 2
     with pytest.raises(SparkRuntimeException, match="market_id 1 is low_sum"):
