@@ -1,4 +1,4 @@
-"""Efficiency adjusted for the strength of the opponents met so far.
+"""Efficiency and rates adjusted for the strength of the opponents met so far.
 
 Teams are compared `within` a season, or within any finer division of its plays.
 """
@@ -8,18 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.functions.plays import is_turnover
 from hashmark.operators.team_weeks import by_side
 from hashmark.toolkit.joins import broadcast_if_small, join_on
 from hashmark.toolkit.scratch import materialize
 
 OTHER_SIDE = "if(side = 'offense', 'defense', 'offense')"
+_MEETING = ("week", "posteam", "defteam")
 
 
 def meetings(plays: DataFrame, within: Sequence[str] = ("season",)) -> DataFrame:
     """Plays and total EPA of each offense against each defense in each week: all that the ratings need."""
-    keys = (*within, "week", "posteam", "defteam")
-    complete = plays.dropna(subset=[*keys, "epa"])
-    return _totals(complete.selectExpr(*keys, "1 AS plays", "epa AS total_epa"), keys)
+    complete = plays.dropna(subset=[*within, *_MEETING, "epa"])
+    return complete.groupBy(*within, *_MEETING).agg(F.expr("count(*) AS plays"), F.expr("sum(epa) AS total_epa"))
 
 
 def from_both_sides(met: DataFrame) -> DataFrame:
@@ -27,11 +28,12 @@ def from_both_sides(met: DataFrame) -> DataFrame:
     return by_side(met).withColumn("opponent", F.expr("if(side = 'offense', defteam, posteam)"))
 
 
-def histories(met: DataFrame, within: Sequence[str] = ("season",)) -> DataFrame:
-    """List each meeting under every later `week` that has any, so that a week's rows are what preceded it."""
-    calendar = broadcast_if_small(met.selectExpr(*within, "week AS later_week").distinct())
-    earlier = met.join(calendar, list(within)).where("week < later_week")
-    return earlier.drop("week").withColumnRenamed("later_week", "week")
+def histories(met: DataFrame, within: Sequence[str] = ("season",), weeks: DataFrame | None = None) -> DataFrame:
+    """List each meeting under every later `week`, so that a week's rows are what preceded it.
+
+    The weeks are those that occur in `weeks`, by default those that have any meeting.
+    """
+    return _under_later_weeks(met, _calendar(met if weeks is None else weeks, within), within)
 
 
 def adjust_for_opponents(plays: DataFrame, within: Sequence[str] = ("season",)) -> DataFrame:
@@ -39,51 +41,99 @@ def adjust_for_opponents(plays: DataFrame, within: Sequence[str] = ("season",))
 
     Opponents are judged as of that same week, whether or not they play in it.
     """
-    week, team_week = [*within, "week"], [*within, "week", "team"]
-    met = materialize(meetings(plays, within), "meetings")
-    past = from_both_sides(histories(met, within))
-    opponents = _totals(past, [*team_week, "side"]).selectExpr(
-        *week, f"{OTHER_SIDE} AS side", "team AS opponent", "total_epa / plays AS opponent_epa"
+    return _adjusted(meetings(plays, within).withColumnRenamed("total_epa", "total"), within, "epa")
+
+
+def adjust_by_play_kind(plays: DataFrame) -> DataFrame:
+    """`adjust_for_opponents` for each `play_kind` of labelled plays, 'pass' and 'rush'. A play may be both."""
+    kinds = plays.selectExpr("*", "stack(2, if(is_pass, 'pass', NULL), if(is_rush, 'rush', NULL)) AS play_kind")
+    return adjust_for_opponents(kinds, within=("play_kind", "season"))
+
+
+def adjust_rates(plays: DataFrame) -> DataFrame:
+    """`adjust_for_opponents` for each `metric` of labelled plays that carry `exp_pass_prob`.
+
+    'proe' and 'rroe' are the pass and rush rates over expected, on plays that have an expectation. 'turnover' is
+    the share of all plays that lose the ball.
+    """
+    met = (
+        plays.dropna(subset=["season", *_MEETING])
+        .groupBy("season", *_MEETING)
+        .agg(
+            F.expr("count(exp_pass_prob) AS judged"),
+            F.expr("sum(int(is_pass) - exp_pass_prob) AS surplus"),
+            F.expr("count(*) AS snaps"),
+            F.count_if(is_turnover()).cast("double").alias("lost"),
+        )
     )
-    means = (
-        join_on(past, opponents, [*week, "side", "opponent"])
+    metrics = "stack(3, 'proe', judged, surplus, 'rroe', judged, -surplus, 'turnover', snaps, lost)"
+    stacked = met.selectExpr("season", *_MEETING, f"{metrics} AS (metric, plays, total)")
+    keys = ("season", "week", "team", "metric")
+    return _adjusted(stacked, ("metric", "season"), "rate").selectExpr(*keys, f"* EXCEPT ({', '.join(keys)})")
+
+
+def _adjusted(met: DataFrame, within: Sequence[str], unit: str) -> DataFrame:
+    """The adjusted means of meetings with a `total` over some `plays`, in columns that end in `unit`."""
+    week, team_week = [*within, "week"], [*within, "week", "team"]
+    met = materialize(met, "meetings")
+    calendar = _calendar(met, within)
+    standings = materialize(_standings(met, calendar, within), "standings")
+    opponents = standings.selectExpr(*week, "team AS opponent", "gained", "allowed")
+    faced = (
+        join_on(from_both_sides(_under_later_weeks(met, calendar, within)), opponents, [*week, "opponent"])
         .groupBy(*team_week)
         .agg(
-            F.expr(f"{_per_play('total_epa', 'offense')} AS off_epa"),
-            F.expr(f"{_per_play('total_epa', 'defense')} AS def_epa"),
-            F.expr(f"{_per_play('plays * opponent_epa', 'offense')} AS opp_def_epa"),
-            F.expr(f"{_per_play('plays * opponent_epa', 'defense')} AS opp_off_epa"),
+            F.expr(f"try_divide({_on('offense', 'plays * allowed')}, {_on('offense', 'plays')}) AS defenses"),
+            F.expr(f"try_divide({_on('defense', 'plays * gained')}, {_on('defense', 'plays')}) AS offenses"),
         )
     )
-    team_weeks = by_side(met).select(*team_week).distinct().join(means, team_week, "left")
-    return team_weeks.join(broadcast_if_small(_league_epa_before(met, within)), week).selectExpr(
+    league = met.groupBy(*week).agg(F.expr("sum(plays) AS plays"), F.expr("sum(total) AS total"))
+    league = broadcast_if_small(league.selectExpr(*week, f"{_mean_before('total', 'plays', within)} AS league"))
+    rows = standings.where("is_playing").join(faced, team_week, "left").join(league, week)
+    return rows.selectExpr(
         *team_week,
-        "league_epa",
-        "off_epa",
-        "def_epa",
-        "opp_def_epa",
-        "opp_off_epa",
-        "off_epa - opp_def_epa + league_epa AS adj_off_epa",
-        "def_epa - opp_off_epa + league_epa AS adj_def_epa",
+        f"league AS league_{unit}",
+        f"gained AS off_{unit}",
+        f"allowed AS def_{unit}",
+        f"defenses AS opp_def_{unit}",
+        f"offenses AS opp_off_{unit}",
+        f"gained - defenses + league AS adj_off_{unit}",
+        f"allowed - offenses + league AS adj_def_{unit}",
     )
 
 
-def adjust_by_play_kind(plays: DataFrame) -> DataFrame:
-    """`adjust_for_opponents` for each `play_kind` of labelled plays, 'pass' and 'rush'. A play may be both."""
-    kinds = plays.selectExpr("*", "stack(2, if(is_pass, 'pass', NULL), if(is_rush, 'rush', NULL)) AS play_kind")
-    return adjust_for_opponents(kinds, within=("play_kind", "season"))
+def _standings(met: DataFrame, calendar: DataFrame, within: Sequence[str]) -> DataFrame:
+    """What every team had `gained` and `allowed` per play before every week, from running sums."""
+    sides, series = by_side(met), [*within, "team"]
+    every_week = sides.select(*series).distinct().join(calendar, list(within)).withColumnRenamed("later_week", "week")
+    sums = [f"{_on(side, name)} AS {side}_{name}" for side in ("offense", "defense") for name in ("total", "plays")]
+    weeks = (
+        sides.unionByName(every_week, allowMissingColumns=True)
+        .groupBy(*series, "week")
+        .agg(F.expr("count(side) > 0 AS is_playing"), *map(F.expr, sums))
+    )
+    return weeks.selectExpr(
+        *series,
+        "week",
+        "is_playing",
+        f"{_mean_before('offense_total', 'offense_plays', series)} AS gained",
+        f"{_mean_before('defense_total', 'defense_plays', series)} AS allowed",
+    )
 
 
-def _totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.expr("sum(plays) AS plays"), F.expr("sum(total_epa) AS total_epa"))
+def _calendar(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    return broadcast_if_small(rows.selectExpr(*within, "week AS later_week").distinct())
 
 
-def _league_epa_before(met: DataFrame, within: Sequence[str]) -> DataFrame:
-    earlier = f"OVER (PARTITION BY {', '.join(within)} ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return _totals(met, [*within, "week"]).selectExpr(
-        *within, "week", f"sum(total_epa) {earlier} / sum(plays) {earlier} AS league_epa"
-    )
+def _under_later_weeks(met: DataFrame, calendar: DataFrame, within: Sequence[str]) -> DataFrame:
+    earlier = met.join(calendar, list(within)).where("week < later_week")
+    return earlier.drop("week").withColumnRenamed("later_week", "week")
+
+
+def _mean_before(total: str, plays: str, series: Sequence[str]) -> str:
+    earlier = f"OVER (PARTITION BY {', '.join(series)} ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return f"try_divide(sum({total}) {earlier}, sum({plays}) {earlier})"
 
 
-def _per_play(total: str, side: str) -> str:
-    return f"sum({total}) FILTER (WHERE side = '{side}') / sum(plays) FILTER (WHERE side = '{side}')"
+def _on(side: str, term: str) -> str:
+    return f"sum({term}) FILTER (WHERE side = '{side}')"

@@ -11,12 +11,9 @@ of every effect.
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from hashmark.kernels.ratings import fit_effects
 from hashmark.operators.opponents import OTHER_SIDE, from_both_sides, histories, meetings
 from hashmark.toolkit.joins import broadcast_if_small, join_on
 from hashmark.toolkit.linear_systems import solve_sparse
@@ -25,75 +22,58 @@ from hashmark.toolkit.scratch import materialize
 PENALTY = 100.0
 TOLERANCE = 1e-8
 
-# A regression with at most this many meetings is solved inside one task. Larger ones stay spread over the cluster.
-MAX_MEETINGS_PER_TASK = 1_000_000
-
-_RATINGS = "team string, off_plays bigint, def_plays bigint, off_effect double, def_effect double"
-
 
 def season_effects(plays: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Rate every team on its whole season. A negative `def_effect` marks a good defense."""
     return team_effects(materialize(meetings(plays), "meetings"), ["season"], penalty)
 
 
-def weekly_effects(plays: DataFrame, penalty: float = PENALTY) -> DataFrame:
-    """Rate every team before each week, on the season's earlier weeks. All weeks are solved together."""
-    return team_effects(histories(materialize(meetings(plays), "meetings")), ["season", "week"], penalty)
+def weekly_effects(plays: DataFrame, penalty: float = PENALTY, weeks: DataFrame | None = None) -> DataFrame:
+    """Rate every team before each week, on the season's earlier weeks. All weeks are solved together.
+
+    The weeks are those that occur in `weeks`, by default those that have plays.
+    """
+    return team_effects(histories(materialize(meetings(plays), "meetings"), weeks=weeks), ["season", "week"], penalty)
 
 
 def team_effects(met: DataFrame, keys: Sequence[str], penalty: float = PENALTY) -> DataFrame:
-    """Fit one regression per value of `keys` to a table of meetings."""
+    """Fit one regression per value of `keys` to a table of meetings.
+
+    Opponents from outside the leagues tie all teams of a season together, so a regression cannot be solved in parts.
+    """
     if not penalty > 0:
         raise ValueError("The ridge penalty must be positive.")
     keys = list(keys)
-    regressions = broadcast_if_small(
-        met.groupBy(*keys).agg(
-            F.expr("sum(total_epa) / sum(plays) AS league_epa"),
-            F.expr(f"count(*) > {MAX_MEETINGS_PER_TASK} AS is_large"),
+    leagues = broadcast_if_small(met.groupBy(*keys).agg(F.expr("sum(total_epa) / sum(plays) AS league_epa")))
+    sides = from_both_sides(met)
+    units = _units(sides.join(leagues, keys), keys, penalty)
+    effects = (
+        solve_sparse(units, _shares(sides, units, keys), keys, max_residual=TOLERANCE * penalty)
+        .groupBy(*keys, "team")
+        .agg(
+            F.expr("sum(if(side = 'offense', plays, 0)) AS off_plays"),
+            F.expr("sum(if(side = 'defense', plays, 0)) AS def_plays"),
+            F.expr("sum(if(side = 'offense', solution, 0)) AS off_effect"),
+            F.expr("sum(if(side = 'defense', solution, 0)) AS def_effect"),
         )
     )
-    centred = met.join(regressions, keys).selectExpr(
-        *keys, "is_large", "posteam", "defteam", "plays", "total_epa - plays * league_epa AS surplus_epa"
-    )
-    effects = _fit_in_tasks(centred.where("NOT is_large"), keys, penalty)
-    if not regressions.where("is_large").isEmpty():
-        effects = effects.unionByName(_fit_across_tasks(centred.where("is_large"), keys, penalty))
-    return effects.join(regressions, keys).selectExpr(
+    return effects.join(leagues, keys).selectExpr(
         *keys, "team", "off_plays", "def_plays", "league_epa", "off_effect", "def_effect"
     )
 
 
-def _fit_in_tasks(met: DataFrame, keys: list[str], penalty: float) -> DataFrame:
-    def fit(group: pa.Table) -> pa.Table:
-        ratings = fit_effects(group, penalty, TOLERANCE)
-        return pa.table({key: pa.repeat(group[key][0], len(ratings["team"])) for key in keys} | ratings)
-
-    schema = StructType([*(met.schema[key] for key in keys), *StructType.fromDDL(_RATINGS)])
-    return met.groupBy(*keys).applyInArrow(fit, schema)
-
-
-def _fit_across_tasks(met: DataFrame, keys: list[str], penalty: float) -> DataFrame:
-    """Opponents from outside the leagues tie all teams of a season together, so it cannot be solved in parts."""
-    sides = from_both_sides(met)
+def _units(sides: DataFrame, keys: list[str], penalty: float) -> DataFrame:
     totals = sides.groupBy(*keys, "side", "team").agg(
         F.expr("sum(plays) AS plays"),
         F.expr(f"sum(plays) + {float(penalty)!r}d AS weight"),
-        F.expr("sum(surplus_epa) AS target"),
+        F.expr("sum(total_epa - plays * league_epa) AS target"),
     )
     # The numbers are stored before anything uses them, so a retried task cannot change them.
-    units = materialize(totals.selectExpr("*", "monotonically_increasing_id() AS unit"), "units")
+    return materialize(totals.selectExpr("*", "monotonically_increasing_id() AS unit"), "units")
+
+
+def _shares(sides: DataFrame, units: DataFrame, keys: list[str]) -> DataFrame:
     own = units.selectExpr(*keys, "side", "team", "unit")
     opposing = units.selectExpr(*keys, f"{OTHER_SIDE} AS side", "team AS opponent", "unit AS receiver", "weight")
     links = join_on(join_on(sides, own, [*keys, "side", "team"]), opposing, [*keys, "side", "opponent"])
-
-    shares = links.selectExpr("unit", "receiver", "plays / weight AS share")
-    return (
-        solve_sparse(units, shares, keys, max_residual=TOLERANCE * penalty)
-        .groupBy(*keys, "team")
-        .agg(
-            F.expr("sum(if(side = 'offense', plays, 0)) AS off_plays"),
-            F.expr("sum(if(side = 'defense', plays, 0)) AS def_plays"),
-            F.expr("sum(if(side = 'offense', solution, 0)) AS off_effect"),
-            F.expr("sum(if(side = 'defense', solution, 0)) AS def_effect"),
-        )
-    )
+    return links.selectExpr("unit", "receiver", "plays / weight AS share")

@@ -18,11 +18,14 @@ STEPS_PER_CYCLE = 8
 MAX_CYCLES = 100
 
 
-def solve_sparse(units: DataFrame, shares: DataFrame, keys: Sequence[str], max_residual: float) -> DataFrame:
+def solve_sparse(
+    units: DataFrame, shares: DataFrame, keys: Sequence[str], max_residual: float, max_cycles: int = MAX_CYCLES
+) -> DataFrame:
     """Add to `units` the `solution` of  weight * (solution + M solution) = target,  one system per value of `keys`.
 
     `units` has a row per unknown, with a unique number `unit`, its `weight` and its `target`. `shares` lists the
     entries of M: the `share` of each `unit` in the equation of a `receiver`. Every unit must receive one.
+    A system that has not settled after `max_cycles` raises an error.
     """
     # A link without a share leads from each unit to itself, and carries its earlier values through each aggregate.
     links = materialize(shares.union(units.selectExpr("unit", "unit", "NULL")), "links")
@@ -30,7 +33,7 @@ def solve_sparse(units: DataFrame, shares: DataFrame, keys: Sequence[str], max_r
     unsettled = f"abs(v0) > greatest({max_residual!r}d / weight, 1e-14d)"
     steps = range(STEPS_PER_CYCLE)
     state = units.selectExpr("*", "0d AS solution", "target / weight AS v0")
-    for _ in range(MAX_CYCLES):
+    for _ in range(max_cycles):
         vectors = state.select("unit", "v0")
         for step in steps:
             vectors = _multiply(vectors, links, step)
@@ -42,7 +45,7 @@ def solve_sparse(units: DataFrame, shares: DataFrame, keys: Sequence[str], max_r
         )
         if state.where(unsettled).isEmpty():
             return state.drop("v0")
-    raise ArithmeticError(f"The equations were not solved in {MAX_CYCLES * STEPS_PER_CYCLE} steps.")
+    raise ArithmeticError(f"The equations were not solved in {max_cycles * STEPS_PER_CYCLE} steps.")
 
 
 def _multiply(vectors: DataFrame, links: DataFrame, step: int) -> DataFrame:
