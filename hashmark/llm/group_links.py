@@ -30,11 +30,10 @@ def spanning_links(
 ) -> DataFrame:
     """Links (`id`, `root`) with the same components as all pairs within a group that meet the criterion.
 
-    `members` has `group`, `id` and the group's `leader`, which has no row of its own. `payloads` has `id` and
-    `payload`. Every member is first tried against its leader, once however many groups they share. That settles
-    a group of copies of any size in linear work, since those who pass are connected already. The *strays* who
-    fail are then tried against all others: the group is cut into blocks, a task takes a block of strays and one
-    other block, and it returns at most one link per member.
+    `members` has a row for each `id` in the group of a `leader`, and `payloads` has `id` and `payload`. Every
+    member is first tried against its leader. That settles a group of copies of any size in linear work, since
+    those who pass are connected already. The *strays* who fail are then tried against all others: the group is
+    cut into blocks, a task takes a block of strays and one other block, and it returns at most one link per member.
     """
 
     @F.arrow_udf("boolean")
@@ -49,14 +48,14 @@ def spanning_links(
         rows, columns = np.nonzero(criterion.matrix(values[left], values[right]))
         return star_links(ids[left][rows], ids[right][columns])
 
-    pairs = join_on(members.select("leader", "id").distinct(), payloads, ["id"])
+    pairs = join_on(members, payloads, ["id"])
     pairs = join_on(pairs, payloads.toDF("leader", "leader_payload"), ["leader"])
     load = F.greatest(F.octet_length("payload") / BLOCK_BYTES, F.lit(1 / block_members)).alias("load")
     stray = (~holds("leader_payload", "payload")).alias("stray")
     tried = materialize(pairs.select("leader", "id", load, stray), "tried")
 
-    tiles = join_on(_tiles(join_on(members, tried, ["leader", "id"])), payloads, ["id"])
-    among_strays = tiles.groupBy("group", "left", "right").applyInArrow(link_blocks, LINKS)
+    tiles = join_on(_tiles(tried), payloads, ["id"])
+    among_strays = tiles.groupBy("leader", "left", "right").applyInArrow(link_blocks, LINKS)
     return tried.where(~F.col("stray")).select("id", F.col("leader").alias("root")).unionByName(among_strays)
 
 
@@ -65,15 +64,14 @@ def _tiles(members: DataFrame) -> DataFrame:
     stray, n_strays, n_others = F.col("stray"), F.col("stray_blocks"), F.col("other_blocks")
     # Whole millionths, so that the sums and with them the blocks are the same whenever they are computed.
     load = F.ceil(F.col("load") * 1_000_000)
-    groups = members.groupBy("group").agg(
+    groups = members.groupBy("leader").agg(
         F.ceil(F.sum(F.when(stray, load).otherwise(0)) / 1_000_000).alias("stray_blocks"),
         F.ceil(F.sum(F.when(stray, 0).otherwise(load)) / 1_000_000).alias("other_blocks"),
         F.count("*").alias("n_members"),
     )
-    unsettled = join_on(members, groups.where((n_strays > 0) & (F.col("n_members") > 1)), ["group"])
+    unsettled = join_on(members, groups.where((n_strays > 0) & (F.col("n_members") > 1)), ["leader"])
     dealt = F.xxhash64("id")
     block = F.when(stray, F.pmod(dealt, n_strays)).otherwise(n_strays + F.pmod(dealt, F.greatest(n_others, F.lit(1))))
     partners = F.sequence(F.lit(0), n_strays + F.when(stray, n_others).otherwise(0) - 1)
-    return unsettled.select("group", "id", block.alias("block"), F.explode(partners).alias("partner")).select(
-        "group", "id", "block", F.least("block", "partner").alias("left"), F.greatest("block", "partner").alias("right")
-    )
+    paired = unsettled.select("leader", "id", block.alias("block"), F.explode(partners).alias("partner"))
+    return paired.selectExpr("* EXCEPT (partner)", "least(block, partner) AS left", "greatest(block, partner) AS right")

@@ -59,7 +59,7 @@ def near_duplicate_classes(
     wanted = texts.join(broadcast_if_small(involved), "doc_id", "left_semi").distinct()
     sets = materialize(_full_sets(wanted, shingle_words), "shingle-sets")
     criterion = SimilarSets(Fraction(similarity).limit_denominator(1_000_000))
-    members = neighbours.selectExpr("root AS group", "root AS leader", "id")
+    members = neighbours.selectExpr("root AS leader", "id")
     components = connected_components(spanning_links(members, sets, criterion, block_members))
 
     classes = distinct_sets.join(components, "id", "left").select("digest", F.coalesce("root", "id").alias("root"))
@@ -82,9 +82,10 @@ def hamming_links(signed: DataFrame, n_hashes: int, radius: int, block_members:
     """Links that connect all ids whose signatures, in `payload`, differ in at most `radius` symbols."""
     # The keys take many times the room of the signatures, so these are spread before they are expanded.
     keys = _chunk_keys(signed.repartition(shuffle_partitions(signed), "id"), n_hashes, radius // 2 + 1)
-    buckets = keys.groupBy("group").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
-    members = join_on(keys, buckets.where("size > 1").drop("size"), ["group"]).where("id != leader")
-    return spanning_links(materialize(members, "buckets"), signed, WithinRadius(radius), block_members)
+    buckets = keys.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
+    # Near copies share most of their keys. Merging the buckets of one leader has them compared once, not once per key.
+    members = join_on(keys, buckets, ["key"]).where("id != leader").select("leader", "id").distinct()
+    return spanning_links(members, signed, WithinRadius(radius), block_members)
 
 
 def _chunk_keys(signed: DataFrame, n_hashes: int, n_chunks: int) -> DataFrame:
@@ -94,7 +95,7 @@ def _chunk_keys(signed: DataFrame, n_hashes: int, n_chunks: int) -> DataFrame:
     gaps = ", ".join(f"({chunk[0]}, {gap}, {chunk[-1]})" for chunk in chunks for gap in chunk)
     rest = f"substring(payload, first, gap - first), substring(payload, gap + {width}, last - gap)"
     gapped = signed.selectExpr("id", "payload", f"inline(array({gaps})) AS (first, gap, last)")
-    return gapped.selectExpr(f"xxhash64(gap, {rest}) AS group", "id")
+    return gapped.selectExpr(f"xxhash64(gap, {rest}) AS key", "id")
 
 
 def _sketches(texts: DataFrame, shingle_words: int, n_hashes: int) -> DataFrame:
