@@ -1,5 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,8 @@ def connected_components(links: DataFrame, local_links: int = LOCAL_LINKS) -> Da
     """From undirected links between `id` and `root`, every id with the smallest one it can reach as its `root`.
 
     Those smallest ids have no row of their own. Each step is an aggregate and a join, so no node's neighbours
-    are ever gathered, and even a chain needs only a logarithmic number of steps. Between steps, tasks merge what
-    they can among `local_links` links at a time, and the result is stored.
+    are ever gathered, and even a chain needs only a logarithmic number of steps. Between steps, the links are
+    stored and dealt out `local_links` to a task, which merges what it can among them.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -29,7 +30,9 @@ def connected_components(links: DataFrame, local_links: int = LOCAL_LINKS) -> Da
             yield from star_links(table["id"].to_numpy(), table["root"].to_numpy()).to_batches()
 
     while True:
-        links = materialize(links.select("id", "root").distinct().mapInArrow(contract, LINKS), "links")
+        links = materialize(links.select("id", "root"), "links")
+        n_tasks = max(math.ceil(links.count() / local_links), 1)
+        links = materialize(links.coalesce(n_tasks).mapInArrow(contract, LINKS), "merged-links")
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links))
