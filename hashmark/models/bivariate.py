@@ -21,6 +21,7 @@ TERMS = {"home": ("1", "home_off_epa", "away_def_epa"), "away": ("1", "away_off_
 # A ridge penalty on the coefficients steadies a season's first weeks.
 PENALTY = 10.0
 
+# A shared part cannot make scores correlate negatively, and near 1 the weights of the regression have no bound.
 MAX_CORRELATION = 0.9
 MAX_STEPS = 50
 _SIDE_OF_TERM = np.repeat([0, 1], [len(terms) for terms in TERMS.values()])
@@ -36,8 +37,10 @@ def fit_constant_means(games: DataFrame) -> DataFrame:
     return scores.groupBy("season").applyInArrow(fit_shared_scoring, SHARED_SCORING_SCHEMA)
 
 
-def fit_regressions(training: DataFrame, fold_keys: Sequence[str]) -> DataFrame:
-    """Per fold, the `coefficients` of both sides' `TERMS` and the `correlation` of the scores.
+def fit_regressions(
+    training: DataFrame, fold_keys: Sequence[str], max_correlation: float = MAX_CORRELATION
+) -> DataFrame:
+    """Per fold, the `coefficients` of both sides' `TERMS` and the `correlation` of the scores, up to a limit.
 
     The two equations are solved together by Fisher scoring on the model's means and covariance (Gourieroux,
     Monfort and Trognon, 1984). Each step is one aggregate of cross products for all folds.
@@ -53,7 +56,7 @@ def fit_regressions(training: DataFrame, fold_keys: Sequence[str]) -> DataFrame:
         fits, largest_step = [], 0.0
         for *key, n_train, products in sums:
             before = coefficients.get(tuple(key), np.zeros(len(_SIDE_OF_TERM)))
-            step, correlation = _scoring_step(products, before)
+            step, correlation = _scoring_step(products, before, max_correlation)
             coefficients[tuple(key)] = before + step
             fits.append((*key, n_train, (before + step).tolist(), correlation))
             largest_step = max(largest_step, np.abs(step).max())
@@ -62,14 +65,16 @@ def fit_regressions(training: DataFrame, fold_keys: Sequence[str]) -> DataFrame:
     raise ArithmeticError(f"The joint score regression did not settle in {MAX_STEPS} steps.")
 
 
-def forecast_jointly(games: DataFrame, regressions: DataFrame, on: Sequence[str]) -> DataFrame:
+def forecast_jointly(
+    games: DataFrame, regressions: DataFrame, on: Sequence[str], max_correlation: float = MAX_CORRELATION
+) -> DataFrame:
     """Add both sides' expected points, their shared part and the chances of the three results.
 
     The shared points cancel in the margin, so the same expected points give a surer favourite than two
     independent models would. A game without a regression gets the cold-start points and no correlation.
     """
     scale = "sqrt(pred_home_points * pred_away_points)"
-    shared = f"least(coalesce(correlation, 0) * {scale}, {MAX_CORRELATION} * least(pred_home_points, pred_away_points))"
+    shared = f"least(coalesce(correlation, 0) * {scale}, {max_correlation} * least(pred_home_points, pred_away_points))"
     chances = outcome_chances(F.expr("pred_home_points - lambda_shared"), F.expr("pred_away_points - lambda_shared"))
     return (
         _with_means(games, regressions, on)
@@ -114,12 +119,12 @@ def _cross_products(rows: DataFrame, fold_keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _scoring_step(products: list[float], coefficients: np.ndarray) -> tuple[np.ndarray, float]:
+def _scoring_step(products: list[float], coefficients: np.ndarray, max_correlation: float) -> tuple[np.ndarray, float]:
     n_terms = len(coefficients)
     gram = np.zeros((n_terms + 2, n_terms + 2))
     gram[np.triu_indices(n_terms + 2)] = products
     gram += np.triu(gram, 1).T
-    correlation = float(np.clip(gram[-2, -1] / max(np.sqrt(gram[-2, -2] * gram[-1, -1]), 1e-12), 0, MAX_CORRELATION))
+    correlation = float(np.clip(gram[-2, -1] / max(np.sqrt(gram[-2, -2] * gram[-1, -1]), 1e-12), 0, max_correlation))
 
     precision = np.linalg.inv([[1, correlation], [correlation, 1]])[_SIDE_OF_TERM]
     information = gram[:n_terms, :n_terms] * precision[:, _SIDE_OF_TERM] + PENALTY * np.eye(n_terms)

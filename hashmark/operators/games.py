@@ -8,14 +8,13 @@ SCORES = ("home_score", "away_score")
 SCHEDULE_COLUMNS = ("season", "week", "home_team", "away_team", *SCORES, "game_type", "game_id")
 OUTCOME_COLUMNS = ("actual_margin_home", "home_win")
 
+IS_REGULAR = f"week BETWEEN {FIRST_WEEK} AND {LAST_WEEK} AND (game_type IS NULL OR game_type IN {REGULAR_GAME_TYPES})"
 HAS_RESULT = "home_score >= 0 AND away_score >= 0"
 
 
 def regular_season(schedules: DataFrame) -> DataFrame:
     """The regular-season games, played or not. A game without a type counts as regular."""
-    return schedules.where(
-        f"week BETWEEN {FIRST_WEEK} AND {LAST_WEEK} AND (game_type IS NULL OR game_type IN {REGULAR_GAME_TYPES})"
-    ).selectExpr(*SCHEDULE_COLUMNS)
+    return schedules.where(IS_REGULAR).selectExpr(*SCHEDULE_COLUMNS)
 
 
 def with_outcome(games: DataFrame) -> DataFrame:

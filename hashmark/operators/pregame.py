@@ -5,18 +5,14 @@ from pyspark.sql import functions as F
 
 from hashmark.operators.games import SCORES, regular_season
 from hashmark.operators.matchups import join_both_teams
+from hashmark.operators.ridge import PENALTY, weekly_effects
 from hashmark.operators.team_weeks import TEAM_WEEK, side_weeks
 from hashmark.settings import FIRST_WEEK, LAST_WEEK, MIN_PLAYS
 
-PREGAME_FEATURES = (
-    "home_off_epa",
-    "home_def_epa",
-    "away_off_epa",
-    "away_def_epa",
-    "home_edge",
-    "away_edge",
-    "edge_diff",
-)
+_EDGES = ("home_edge", "away_edge", "edge_diff")
+PREGAME_FEATURES = ("home_off_epa", "home_def_epa", "away_off_epa", "away_def_epa", *_EDGES)
+EFFECTS = ("home_off_effect", "home_def_effect", "away_off_effect", "away_def_effect")
+RATING_FEATURES = (*EFFECTS, *_EDGES)
 
 
 def ratings_by_week(plays: DataFrame, min_plays: int = MIN_PLAYS) -> DataFrame:
@@ -52,7 +48,17 @@ def ratings_by_week(plays: DataFrame, min_plays: int = MIN_PLAYS) -> DataFrame:
 def matchup_edges(plays: DataFrame, schedules: DataFrame, min_plays: int = MIN_PLAYS) -> DataFrame:
     """Set each offense against the defense it will meet. Defense values are EPA allowed, so the two add up."""
     games = join_both_teams(regular_season(schedules), ratings_by_week(plays, min_plays))
-    edges = games.selectExpr(
-        "*", "home_off_epa + away_def_epa AS home_edge", "away_off_epa + home_def_epa AS away_edge"
-    ).selectExpr("*", "home_edge - away_edge AS edge_diff")
-    return edges.selectExpr("game_id", "season", "week", *SCORES, *PREGAME_FEATURES)
+    return _with_edges(games, "epa").selectExpr("game_id", "season", "week", *SCORES, *PREGAME_FEATURES)
+
+
+def rating_edges(plays: DataFrame, schedules: DataFrame, penalty: float = PENALTY) -> DataFrame:
+    """`matchup_edges` from the ridge ratings as they stood before each game's week. A team without plays rates 0."""
+    games = regular_season(schedules)
+    ratings = weekly_effects(plays, penalty, weeks=games).select(*TEAM_WEEK, "off_effect", "def_effect")
+    rated = join_both_teams(games, ratings).fillna(0.0, EFFECTS)
+    return _with_edges(rated, "effect").selectExpr("game_id", "season", "week", *SCORES, *RATING_FEATURES)
+
+
+def _with_edges(games: DataFrame, unit: str) -> DataFrame:
+    sums = (f"home_off_{unit} + away_def_{unit} AS home_edge", f"away_off_{unit} + home_def_{unit} AS away_edge")
+    return games.selectExpr("*", *sums).selectExpr("*", "home_edge - away_edge AS edge_diff")

@@ -5,23 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.models.bivariate import fit_regressions, forecast_jointly
+from hashmark.models.bivariate import MAX_CORRELATION, fit_regressions, forecast_jointly
 from hashmark.models.boosting import fit_models
 from hashmark.models.importance import MODEL_KEY, gain_importances
 from hashmark.models.params import POISSON_POINTS, WIN_CLASSIFIER, BoostingParams, Learner, points_learners
 from hashmark.models.scoring import predict
 from hashmark.models.store import save_models
 from hashmark.operators.folds import weekly_folds
-from hashmark.operators.forecasts import POINTS, with_skellam
-from hashmark.operators.games import HAS_RESULT, with_outcome
-from hashmark.operators.pregame import PREGAME_FEATURES
+from hashmark.operators.forecasts import POINTS, finished, with_margin_and_price, with_skellam
+from hashmark.operators.games import HAS_RESULT, SCORES, with_outcome
+from hashmark.operators.pregame import EFFECTS, PREGAME_FEATURES, RATING_FEATURES
+from hashmark.plans.report import write_evaluation
 from hashmark.plans.workspace import Workspace
 from hashmark.settings import COLD_START
-from hashmark.sources.formats import write_csv
+from hashmark.sources.formats import write_csv, write_parquet
 from hashmark.toolkit.scratch import materialize
 
 WEEK = ("season", "week")
 CLASSIFIER_NAME = "logistic_wp"
+RATINGS_NAME = "adjusted_ratings"
 
 
 def backtest_classifier(
@@ -35,11 +37,7 @@ def backtest_classifier(
     games = materialize(with_outcome(games).selectExpr("game_id", *WEEK, "home_win", *features), "games")
     training = _training_sets(games, use_prior_seasons)
     models = materialize(fit_models(training, WEEK, features, [Learner("wp", params)]), "models")
-
-    last = models.selectExpr("*", "week = max(week) OVER (PARTITION BY season) AS is_last").where("is_last")
-    saved = save_models(last.withColumn("config", F.lit(CLASSIFIER_NAME)), workspace.models("walk_forward.parquet"))
-    importances = gain_importances(saved).orderBy(*MODEL_KEY, F.desc("importance"))
-    write_csv(importances, workspace.reports("walk_forward_importances.csv"))
+    _save_last_models(workspace, models, CLASSIFIER_NAME, "walk_forward")
     predicted = _predict_weeks(games, models, keep=["game_id", "home_win"])
     return predicted.selectExpr("game_id", *WEEK, "home_win", "n_train", "pred_home_wp")
 
@@ -53,11 +51,45 @@ def backtest_pregame_points(edges: DataFrame, params: BoostingParams = POISSON_P
     return predicted.selectExpr("game_id", *WEEK, "n_train", *POINTS, "pred_home_wp_skellam")
 
 
-def backtest_joint_scores(edges: DataFrame) -> DataFrame:
+def backtest_ratings(
+    workspace: Workspace,
+    edges: DataFrame,
+    points: BoostingParams = POISSON_POINTS,
+    win: BoostingParams = WIN_CLASSIFIER,
+) -> DataFrame:
+    """Predict points and win probability from `rating_edges`, and return the forecasts as written.
+
+    Also writes the metrics and calibration of the games that have a result, and each season's last three models
+    with their feature importances.
+    """
+    games = materialize(with_outcome(edges), "edges")
+    learners = [*points_learners(points), Learner("wp", win)]
+    models = materialize(fit_models(_training_sets(games).where(HAS_RESULT), WEEK, RATING_FEATURES, learners), "models")
+    predicted = with_skellam(with_margin_and_price(_predict_weeks(games, models, keep=["game_id", *SCORES, *EFFECTS])))
+    predicted = materialize(predicted, "predictions")
+    ordered = predicted.selectExpr(
+        "game_id", *WEEK, "n_train", *EFFECTS, *POINTS, "pred_margin_home", "pred_home_wp", "pred_home_wp_skellam"
+    ).orderBy(*WEEK, "game_id")
+    forecasts, *_ = workspace.write_together(
+        lambda: write_parquet(ordered, workspace.predictions(f"{RATINGS_NAME}.parquet")),
+        lambda: write_evaluation(workspace, finished(predicted).withColumn("model", F.lit(RATINGS_NAME))),
+        lambda: _save_last_models(workspace, models, RATINGS_NAME, RATINGS_NAME),
+    )
+    return forecasts
+
+
+def backtest_joint_scores(edges: DataFrame, max_correlation: float = MAX_CORRELATION) -> DataFrame:
     """Predict both scores together from `matchup_edges`, with a bivariate Poisson regression per week."""
     games = materialize(edges, "edges")
-    regressions = fit_regressions(_training_sets(games).where(HAS_RESULT), WEEK)
-    return forecast_jointly(games, regressions, WEEK).drop(*PREGAME_FEATURES)
+    regressions = fit_regressions(_training_sets(games).where(HAS_RESULT), WEEK, max_correlation)
+    return forecast_jointly(games, regressions, WEEK, max_correlation).drop(*PREGAME_FEATURES)
+
+
+def _save_last_models(workspace: Workspace, models: DataFrame, config: str, name: str) -> None:
+    last = models.selectExpr("*", "week = max(week) OVER (PARTITION BY season) AS is_last").where("is_last")
+    saved = save_models(last.withColumn("config", F.lit(config)), workspace.models(f"{name}.parquet"))
+    importances = gain_importances(saved).orderBy(*MODEL_KEY, F.desc("importance"))
+    write_csv(importances, workspace.reports(f"{name}_importances.csv"))
 
 
 def _training_sets(games: DataFrame, use_prior_seasons: bool = False) -> DataFrame:

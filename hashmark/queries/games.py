@@ -7,6 +7,7 @@ from hashmark.operators.games import SCORES, regular_season, with_outcome
 from hashmark.operators.imputation import season_means
 from hashmark.operators.pregame import matchup_edges
 from hashmark.operators.redundancy import pair_correlations
+from hashmark.operators.rest import rest_days
 from hashmark.plans.features import write_feature_tables
 from hashmark.plans.workspace import Workspace
 from hashmark.queries.plays import labelled_plays
@@ -47,6 +48,11 @@ def pregame_matchup_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return pregame_features(spark, data_dir).drop(*SCORES)
 
 
+def team_rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both teams' days of rest before every regular-season game, and the home side's advantage in them."""
+    return rest_days(read_table(spark, data_dir, "schedules"))
+
+
 def season_imputation_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value that fills each column's gaps in each season, and how many games need it."""
     return season_means(matchup_features(spark, data_dir), matchups.IMPUTED_COLUMNS).drop("feature_idx")

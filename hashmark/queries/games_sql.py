@@ -130,3 +130,19 @@ FROM folds f LEFT JOIN games g
     ON (g.season = f.season AND g.week < f.week) OR (use_prior_seasons AND g.season < f.season)
 GROUP BY ALL
 """
+
+_REST_DAYS = """(
+    SELECT (epoch_us(game.kickoff) - max(epoch_us(earlier.kickoff))) / 86400000000
+    FROM schedules earlier
+    WHERE earlier.season = game.season AND earlier.kickoff < game.kickoff
+        AND game.{role}_team IN (earlier.home_team, earlier.away_team)
+) AS {role}_rest_days"""
+
+TEAM_REST_DAYS = f"""
+SELECT *, home_rest_days - away_rest_days AS rest_diff
+FROM (
+    SELECT game_id, season, week, {_REST_DAYS.format(role="home")}, {_REST_DAYS.format(role="away")}
+    FROM schedules game
+    WHERE game_id IN (SELECT game_id FROM ({REGULAR_SEASON_GAMES}))
+)
+"""

@@ -8,7 +8,8 @@ from hashmark.models import bivariate, importance, scoring
 from hashmark.models.params import WIN_CLASSIFIER, Learner, points_learners
 from hashmark.operators.forecasts import PREDICTIONS
 from hashmark.operators.games import SCORES
-from hashmark.plans import holdout, suite, walk_forward
+from hashmark.operators.pregame import rating_edges
+from hashmark.plans import holdout, leakage, suite, walk_forward
 from hashmark.plans.build import run_all
 from hashmark.plans.ingest import sources_in
 from hashmark.plans.report import COMPARED_METRICS, compare_models
@@ -17,6 +18,7 @@ from hashmark.queries.games import (
     build_game_features,
     game_features,
     games_and_top_features,
+    matchup_features,
     pregame_features,
     regular_season_games,
 )
@@ -85,6 +87,12 @@ def pregame_points_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return walk_forward.backtest_pregame_points(pregame_features(spark, data_dir))
 
 
+def adjusted_ratings_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast every game week by week from ratings that allow for opponents, and write and evaluate the forecasts."""
+    edges = rating_edges(read_table(spark, data_dir, "plays"), read_table(spark, data_dir, "schedules"))
+    return walk_forward.backtest_ratings(Workspace.at(spark, out_dir), edges)
+
+
 def tune_win_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -97,7 +105,7 @@ def tune_win_classifier(
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the holdout accuracy is owed to features that describe the very game being predicted."""
-    return holdout.audit_leakage(game_features(spark, data_dir))
+    return leakage.audit(leakage.predict_three_ways(matchup_features(spark, data_dir)))
 
 
 def bivariate_poisson_fit(spark: SparkSession, data_dir: str) -> DataFrame:

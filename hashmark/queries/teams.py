@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.operators import ridge, team_weeks
 from hashmark.operators.form import DEFENSE_FORM_STATS, OFFENSE_FORM_STATS, form_columns, with_form
-from hashmark.operators.opponents import adjust_by_play_kind, adjust_for_opponents
+from hashmark.operators.opponents import adjust_by_play_kind, adjust_for_opponents, adjust_rates
 from hashmark.operators.situations import efficiency_by_situation, with_expected_pass
 from hashmark.operators.team_weeks import TEAM_WEEK
 from hashmark.queries.plays import labelled_plays
@@ -66,6 +66,11 @@ def pass_rush_adjusted_epa(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjust_by_play_kind(labelled_plays(spark, data_dir))
 
 
+def schedule_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's rates over expected and of turnovers before each week, corrected for the opponents it has met."""
+    return adjust_rates(with_expected_pass(labelled_plays(spark, data_dir)))
+
+
 def ridge_team_effects(spark: SparkSession, data_dir: str, penalty: float = ridge.PENALTY) -> DataFrame:
     """A season's offense and defense ratings, fitted jointly so that each allows for all the others."""
     return ridge.season_effects(read_table(spark, data_dir, "plays"), penalty)

@@ -109,3 +109,34 @@ PASS_RUSH_ADJUSTED_EPA = f"""
 SELECT 'pass' AS play_kind, * FROM ({_ADJUSTED.format(plays=_PASSES)})
 UNION ALL SELECT 'rush', * FROM ({_ADJUSTED.format(plays=_RUSHES)})
 """
+
+SCHEDULE_ADJUSTED_RATES = f"""
+WITH valued AS (
+    SELECT season, week, posteam, defteam, unnest(['proe', 'rroe']) AS metric,
+        unnest([is_pass::int - exp_pass_prob, exp_pass_prob - is_pass::int]) AS value
+    FROM ({PLAYS_WITH_EXPECTATION})
+    UNION ALL
+    SELECT season, week, posteam, defteam, 'turnover', if(1 IN (interception, fumble_lost), 1, 0) FROM plays
+), used AS (
+    FROM valued WHERE season + week IS NOT NULL AND posteam || defteam IS NOT NULL
+), past AS (
+    SELECT metric, u.season, c.week, posteam, defteam,
+        avg(value) OVER (PARTITION BY metric, u.season, c.week) AS league,
+        avg(value) OVER (PARTITION BY metric, u.season, c.week, posteam) AS gained,
+        avg(value) OVER (PARTITION BY metric, u.season, c.week, defteam) AS allowed
+    FROM used u JOIN (SELECT DISTINCT season, week FROM used) c ON u.season = c.season AND u.week < c.week
+    WHERE value IS NOT NULL
+)
+SELECT season, week, team, metric, league_rate, off_rate, def_rate, opp_def_rate, opp_off_rate,
+    off_rate - opp_def_rate + league_rate AS adj_off_rate, def_rate - opp_off_rate + league_rate AS adj_def_rate
+FROM (SELECT DISTINCT metric, season, week, unnest([posteam, defteam]) AS team FROM used)
+LEFT JOIN (SELECT metric, season, week, max(league) AS league_rate FROM past GROUP BY ALL) USING (metric, season, week)
+LEFT JOIN (
+    SELECT metric, season, week, posteam AS team, max(gained) AS off_rate, avg(allowed) AS opp_def_rate
+    FROM past GROUP BY ALL
+) USING (metric, season, week, team)
+LEFT JOIN (
+    SELECT metric, season, week, defteam AS team, max(allowed) AS def_rate, avg(gained) AS opp_off_rate
+    FROM past GROUP BY ALL
+) USING (metric, season, week, team)
+"""

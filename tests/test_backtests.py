@@ -5,15 +5,18 @@ from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from hashmark.models.params import POISSON_POINTS, WIN_CLASSIFIER
 from hashmark.models.store import load_models
-from hashmark.plans import holdout, suite, walk_forward
+from hashmark.plans import holdout, leakage, suite, walk_forward
 from hashmark.plans.workspace import Workspace
 from hashmark.queries import games as game_queries
 from hashmark.queries import models
 from tests.support import frame, read_csv_folder, rows_of
+from tests.test_ridge import exact_effects, usable
 
 GAMES = "game_id string, season int, week int, home_score double, away_score double, x double"
 QUICK_CLASSIFIER = replace(WIN_CLASSIFIER, n_trees=3, max_depth=2)
@@ -33,12 +36,14 @@ def result_of(spark, medium_dir, outputs, pool):
         models.fit_win_classifier,
         models.holdout_backtest,
         models.walk_forward_backtest,
+        models.adjusted_ratings_forecast,
     )
     others = (
         models.tune_win_classifier,
         models.pregame_points_backtest,
         models.bivariate_poisson_forecast,
         models.leakage_audit,
+        models.model_suite,
     )
 
     def run(job):
@@ -100,7 +105,9 @@ def test_tuning_marks_the_lowest_log_loss_of_each_season(result_of):
         assert grid.log_loss_home_wp.min() < math.log(2)
 
 
-@pytest.mark.parametrize("job", [models.pregame_points_backtest, models.bivariate_poisson_forecast])
+@pytest.mark.parametrize(
+    "job", [models.pregame_points_backtest, models.bivariate_poisson_forecast, models.adjusted_ratings_forecast]
+)
 def test_pregame_forecasts_cover_every_game_and_foretell_margins(spark, medium_dir, result_of, job):
     schedule = game_queries.regular_season_games(spark, medium_dir).toPandas()
     forecasts = result_of(job)[["game_id", "n_train", "pred_home_points", "pred_away_points"]]
@@ -114,12 +121,74 @@ def test_pregame_forecasts_cover_every_game_and_foretell_margins(spark, medium_d
 
 
 def test_the_leakage_audit_shows_that_same_week_features_flatter_the_models(result_of):
-    audit = result_of(models.leakage_audit)
+    audit = result_of(models.leakage_audit).query("games == 'played'")
     assert (audit.groupby("season").n_games.agg(["size", "nunique"]) == [3, 1]).all(axis=None)
     errors = audit.groupby("feature_set").mse_margin.mean()
     assert errors["selected"] < 0.7 * errors["pregame"] and errors["pregame"] < errors["none"]
 
 
+def test_the_audits_usual_arm_is_the_holdout_backtest(result_of):
+    audit = result_of(models.leakage_audit).query("feature_set == 'selected'").set_index(["games", "season"])
+    for season, games in result_of(models.holdout_backtest).query("held_out").groupby("season"):
+        error = (games.home_score - games.away_score - games.pred_margin_home).abs().mean()
+        measured = audit.loc["all", season][["n_games", "mae_margin", "brier_score_loss_home_wp"]]
+        assert list(measured) == pytest.approx([len(games), error, brier(games)])
+    assert audit.n_games["played"].sum() < audit.n_games["all"].sum()
+
+
+def test_no_held_out_score_reaches_a_pregame_prediction(spark, medium_dir):
+    config = holdout.Config("quick", replace(POISSON_POINTS, n_trees=2), replace(QUICK_CLASSIFIER, n_trees=2))
+    games = game_queries.matchup_features(spark, medium_dir)
+    usual = leakage.predict_three_ways(games, config)
+    held_out = F.col("game_id").isin([game_id for (game_id,) in rows_of(usual, "game_id")])
+    other_scores = F.when(held_out, F.expr("int(500 * abs(away_off_cume_proe))")).otherwise(F.col("home_score"))
+    changed = leakage.predict_three_ways(games.withColumn("home_score", other_scores), config)
+    for name, is_same in (("pregame", True), ("selected", False)):
+        before, after = (
+            rows_of(rows.where(f"feature_set = '{name}'"), "game_id", "pred_home_points", "pred_home_wp")
+            for rows in (usual, changed)
+        )
+        assert (before == after) == is_same
+
+
+def test_every_configuration_of_the_suite_keeps_the_rules_of_the_backtest(result_of):
+    by_config = result_of(models.model_suite).set_index(["config", "game_id"]).sort_index()
+    primary, baseline, with_history = configs = [by_config.loc[config.name] for config in holdout.CONFIGS]
+    pd.testing.assert_frame_equal(primary, result_of(models.holdout_backtest).set_index("game_id").sort_index())
+    assert primary.pred_home_wp.equals(baseline.pred_home_wp) and len(by_config) == 3 * len(primary)
+    for games in configs:
+        assert games.held_out.equals(primary.held_out)
+        assert games[list(holdout.FORECAST_COLUMNS)].notna().eq(games.held_out, axis=0).all(axis=None)
+        opening, later = games.query("held_out and week == 1"), games.query("held_out and week > 1")
+        are_priors = opening[["pred_home_points", "pred_away_points", "pred_home_wp"]] == [24.5, 22.0, 0.53]
+        assert opening.season.min() == games.season.min() and (are_priors != (games is with_history)).all(axis=None)
+        assert later.eval("0 < pred_home_wp < 1 and pred_margin_home == pred_home_points - pred_away_points").all()
+        assert ((later.pred_home_wp_skellam > 0.5) == (later.pred_margin_home > 0)).all() and brier(later) <= 0.2
+        np.testing.assert_allclose(later.pred_home_decimal_odds, (1 / later.pred_home_wp).round(2))
+        for side in ("home", "away"):
+            actual, predicted = later[f"{side}_score"], later[f"pred_{side}_points"]
+            assert ((actual - predicted) ** 2).mean() <= 0.8 * actual.var(ddof=0) and (predicted >= 0).all()
+
+
+def test_the_ratings_forecast_rates_on_earlier_weeks_and_writes_its_outputs(spark, medium_dir, result_of, outputs):
+    schedule = game_queries.regular_season_games(spark, medium_dir).toPandas()
+    games = result_of(models.adjusted_ratings_forecast).merge(schedule)
+    plays = usable(pd.read_parquet(f"{medium_dir}/plays.parquet"))
+    for season, week in ((2021, 6), (2024, 18)):
+        effects = exact_effects(plays[(plays.season == season) & (plays.week < week)])
+        rated = games[(games.season == season) & (games.week == week)]
+        for role, side in product(("home", "away"), ("off_effect", "def_effect")):
+            expected = rated[f"{role}_team"].map(effects[side]).fillna(0)
+            assert len(rated) and np.allclose(rated[f"{role}_{side}"], expected, rtol=0, atol=1e-7)
+    written = pd.read_parquet(outputs.predictions("adjusted_ratings.parquet"))
+    assert written.equals(written.sort_values(["season", "week", "game_id"])) and len(written) == len(games)
+    metrics = read_csv_folder(outputs.predictions("evaluation_seasons.csv/model=adjusted_ratings"))
+    errors = (games.actual_margin_home - games.pred_margin_home).abs().groupby(games.season).mean()
+    assert list(metrics.mae_margin) == pytest.approx(list(errors))
+    assert load_models(spark, outputs.models("adjusted_ratings.parquet")).count() == 3 * len(errors)
+    assert len(read_csv_folder(outputs.reports("adjusted_ratings_importances.csv"))) == 3 * 7 * len(errors)
+
+
 def test_results_of_the_same_week_later_weeks_and_other_seasons_are_never_seen(spark, workspace):
     def predictions(flip):
         slots = product((1, 2), (1, 2, 3), range(20))
