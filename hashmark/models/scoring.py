@@ -1,7 +1,7 @@
 """Apply a table of tree ensembles to a table of games.
 
 Games are packed into blocks where they lie, and each block is joined to its models. A model is thus copied once
-per few thousand games, and Spark decides from the size of the model table whether to broadcast it.
+per few thousand games.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +17,8 @@ from hashmark.operators.forecasts import floor_points
 from hashmark.settings import COLD_START
 from hashmark.toolkit.joins import collect_summary
 
+MAX_BROADCAST_NODES = 500_000
+
 _MODEL = "struct(objective, base_margin, features, nodes)"
 
 
@@ -37,8 +39,8 @@ def predict(
     model_sets = models.groupBy(*on, *by).agg(
         *(F.expr(f"any_value({_MODEL}) FILTER (WHERE predicts = '{name}') AS {out}") for name, out in OUTPUTS.items())
     )
-    features, outputs = _needed_features(games, models), list(OUTPUTS.values())
-    paired = _pack(games, on, keep, features).join(model_sets, list(on), how)
+    (features, n_nodes), outputs = _features_and_size(games, models), list(OUTPUTS.values())
+    paired = _pair(_pack(games, on, keep, features), model_sets, n_nodes, on, how)
     kernel = partial(ensembles.predict_blocks, features=features, outputs=outputs)
     return floor_points(_apply(kernel, paired, [*on, *by], ", ".join(f"{name} double" for name in outputs)))
 
@@ -50,8 +52,8 @@ def explain(
 
     A game's values and the model's `expected_raw` add up to its raw score. The arguments are those of `predict`.
     """
-    features = _needed_features(games, models)
-    paired = _pack(games, on, keep, features).join(models.selectExpr(*on, *by, f"{_MODEL} AS model"), list(on))
+    features, n_nodes = _features_and_size(games, models)
+    paired = _pair(_pack(games, on, keep, features), models.selectExpr(*on, *by, f"{_MODEL} AS model"), n_nodes, on)
     kernel = partial(ensembles.explain_blocks, features=features)
     return _apply(kernel, paired, [*on, *by], "feature string, shap_value double, expected_raw double")
 
@@ -63,12 +65,24 @@ def with_cold_start(predictions: DataFrame, applies: Column) -> DataFrame:
     )
 
 
-def _needed_features(games: DataFrame, models: DataFrame) -> list[str]:
-    names = models.selectExpr("explode(features) AS name").distinct()
-    needed = sorted(row.name for row in collect_summary(names, "model features"))
+def _features_and_size(games: DataFrame, models: DataFrame) -> tuple[list[str], int]:
+    """The features that any model needs, and the number of nodes in all models."""
+    sizes = models.groupBy("features").agg(F.expr("coalesce(sum(size(nodes)), 0) AS n_nodes"))
+    lists = collect_summary(sizes, "feature lists")
+    needed = sorted({name for row in lists for name in row.features or ()})
     if missing := sorted(set(needed) - set(games.columns)):
         raise ValueError(f"The models need features that the game table lacks: {', '.join(missing)}.")
-    return needed
+    return needed, sum(row.n_nodes for row in lists)
+
+
+def _pair(blocks: DataFrame, models: DataFrame, n_nodes: int, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Broadcast small models. Larger ones are joined with a salt, as a few seasons would keep only a few tasks busy."""
+    if n_nodes <= MAX_BROADCAST_NODES:
+        return blocks.join(F.broadcast(models), list(on), how)
+    n_salts = blocks.sparkSession.sparkContext.defaultParallelism
+    salted = blocks.selectExpr("*", f"pmod(hash(games), {n_salts}) AS _salt")
+    copies = models.selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS _salt")
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def _pack(games: DataFrame, on: Sequence[str], keep: Sequence[str], features: list[str]) -> DataFrame:
