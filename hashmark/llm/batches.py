@@ -21,6 +21,12 @@ def limit_batch_bytes(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and each would keep its highest mark."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """The UTF-8 length of each text; 0 for null."""
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
@@ -40,6 +46,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     for batch in batches:
         for rows in balanced_ranges(byte_lengths(batch["text"]), limit):
             yield batch[rows]
+    release_memory()
 
 
 def by_slices(compute: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:

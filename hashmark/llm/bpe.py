@@ -31,6 +31,7 @@ from hashmark.llm.batches import (
     offsets_of,
     python_values,
     raw_bytes,
+    release_memory,
     run_starts,
     text_slices,
 )
@@ -63,6 +64,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, block_bytes: int = BLOCK_
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_blocks(text_slices(batches, max(block_bytes // 8, 1)), block_bytes):
             yield _exploded(rows, splitter)
+            release_memory()
 
     # Blocks and their numbers depend on how the rows arrive, so they are stored before two steps rely on them.
     blocks = ids_and_texts(docs).mapInArrow(explode, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
@@ -74,11 +76,14 @@ def encode_documents(docs: DataFrame, ranks_path: str, block_bytes: int = BLOCK_
         for batch in batches:
             for block, words in zip(batch["block"].to_pylist(), batch["words"]):
                 yield _by_bucket(block, unpack_words(words.as_py()), n_buckets)
+        release_memory()
 
     def encode_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, list[int]] = {}
         for batch in batches:
             yield _encoded(batch, known, encoder.value)
+        known.clear()
+        release_memory()
 
     encoded = (
         blocks.where(F.col("n_words") > 0)
@@ -156,19 +161,25 @@ def _in_blocks(slices: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[p
         yield pa.Table.from_batches(gathered)
 
 
-def _exploded(rows: pa.Table, splitter: re.Pattern) -> pa.RecordBatch:
-    """One row for a block: its documents, its distinct words, and the word number at each position."""
+def _pre_tokens(texts: pa.ChunkedArray, splitter: re.Pattern) -> tuple[pa.Array, list[int]]:
+    """The pre-tokens of all texts in order, and how many each text has."""
     by_text = [
         [pa.array(splitter.findall(piece), pa.binary()) for piece in safe_pieces(text.as_py(), _PIECE_LENGTH)]
-        for text in rows["text"]
+        for text in texts
     ]
-    occurrences = pa.concat_arrays([*itertools.chain.from_iterable(by_text)]).dictionary_encode()
+    return pa.concat_arrays([*itertools.chain.from_iterable(by_text)]), [sum(map(len, pieces)) for pieces in by_text]
+
+
+def _exploded(rows: pa.Table, splitter: re.Pattern) -> pa.RecordBatch:
+    """One row for a block: its documents, its distinct words, and the word number at each position."""
+    occurrences, n_positions = _pre_tokens(rows["text"], splitter)
+    occurrences = occurrences.dictionary_encode()
     positions, alphabetical = occurrences.indices.to_numpy(), pc.sort_indices(occurrences.dictionary).to_numpy()
     # Frequent words get small numbers and equally frequent ones are sorted, so that both lists pack tightly.
     order = alphabetical[np.argsort(-np.bincount(positions)[alphabetical], kind="stable")]
     block = {
         "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"].combine_chunks()),
-        "n_positions": [pack_ints([sum(map(len, pieces)) for pieces in by_text])],
+        "n_positions": [pack_ints(n_positions)],
         "positions": [pack_ints(np.argsort(order).astype(np.uint32)[positions])],
         "n_words": pa.array([len(order)], pa.int32()),
         "words": [pack_words(python_values(occurrences.dictionary.take(order)))],
@@ -220,3 +231,4 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc_offsets = by_position.offsets.take(offsets_of(n_positions[docs]))
             by_doc = pa.ListArray.from_arrays(doc_offsets, by_position.values)
             yield pa.record_batch({"doc_id": pa.array(block["doc_ids"][docs], pa.int64()), "ids": by_doc})
+    release_memory()
