@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -13,11 +14,12 @@ from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from hashmark.llm.batches import balanced_ranges, by_slices, limit_batch_bytes, offsets_of, python_values, run_sums
-from hashmark.llm.vocabularies import SPLIT_PATTERN, parse_ranks, read_vocabulary, safe_pieces
+from hashmark.llm.vocabularies import SAFE_SPACE, SPLIT_PATTERN, parse_ranks, read_vocabulary, safe_pieces
 
 # A library keeps hundreds of bytes for each token of a call. Calls of this size stay within the processor's cache.
-PIECE_LENGTH = 512
-CALL_BYTES = 16 << 10
+CALL_BYTES = 1 << 10
+REMEMBERED_BYTES = 8 << 20
+_STRETCH_LENGTH = 1 << 16
 _TRIAL_TEXT = "Of the 2 in the room, one is a man of the world and he was born in New York"
 
 
@@ -27,9 +29,37 @@ class _Library:
     lengths: Callable[[object, list[str]], Iterable[int]]
     adds_leading_space: bool = False
 
-    def pieces(self, text: str, length: int) -> list[str]:
-        first, *rest = safe_pieces(text, length)
-        return [first, *(piece[1:] for piece in rest)] if self.adds_leading_space else [first, *rest]
+
+class _Counter:
+    """Counts texts piece by piece, and encodes a piece only if it does not remember its length."""
+
+    def __init__(self, library: _Library, remembered_bytes: int):
+        self.library, self.remembered_bytes = library, remembered_bytes
+        self.lengths: dict[str, int] = {}
+        self.n_bytes = 0
+
+    def count(self, tokenizer: object, texts: Iterable[str | None]) -> list[int]:
+        by_text = [self._pieces(text or "") for text in texts]
+        pieces = pa.concat_arrays([pa.array([], pa.string()), *by_text]).dictionary_encode()
+        if self.n_bytes > self.remembered_bytes:
+            self.lengths, self.n_bytes = {}, 0
+        distinct = python_values(pieces.dictionary)
+        new = [piece for piece in distinct if piece not in self.lengths]
+        sizes = np.array([len(piece.encode()) for piece in new])
+        for call in balanced_ranges(sizes, CALL_BYTES):
+            self.lengths.update(zip(new[call], self.library.lengths(tokenizer, new[call])))
+        self.n_bytes += sizes.sum()
+        lengths = np.fromiter(map(self.lengths.get, distinct), dtype=np.int64)[pieces.indices.to_numpy()]
+        return run_sums(lengths, offsets_of([*map(len, by_text)])).tolist()
+
+    def _pieces(self, text: str) -> pa.Array:
+        """The text cut at every safe space, which goes with the piece after it unless the library supplies it."""
+        first, *later = safe_pieces(text, _STRETCH_LENGTH)
+        stretches = [first, *(stretch[1:] for stretch in later)]
+        bare = pa.concat_arrays([pa.array(SAFE_SPACE.split(stretch), pa.string()) for stretch in stretches])
+        if self.library.adds_leading_space:
+            return bare
+        return pa.concat_arrays([bare[:1], pc.binary_replace_slice(bare[1:], 0, 0, " ")])
 
 
 def _unlimited_tokenizer(content: bytes) -> Tokenizer:
@@ -60,12 +90,12 @@ _LIBRARIES = {
 }
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, piece_length: int = PIECE_LENGTH) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, remembered_bytes: int = REMEMBERED_BYTES) -> DataFrame:
     """Add or replace `n_bytes` and `n_tokens` of `text`, by a .json, .model or .tiktoken file.
 
-    No special tokens are added, and their strings inside a text count as the library has it by default. Texts
-    over `piece_length` characters are cut at safe boundaries, and the pieces are encoded in batches of equal
-    bytes. A tokenizer whose tokens span words has no such boundaries, and raises an error.
+    No special tokens are added, and their strings inside a text count as the library has it by default. Texts are
+    cut at safe boundaries, and the pieces are encoded in batches of equal bytes. A task remembers the lengths of
+    `remembered_bytes` of pieces. A tokenizer whose tokens span words has no such boundaries, and raises an error.
 
     A null or empty text has 0 of both, and a text of any length is counted whole. Each row is counted by itself,
     whether repeated or not. Other columns stay, and no rows give no rows.
@@ -75,19 +105,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, piece_length: int = PIECE
         raise ValueError(f"Expected a tokenizer file ending in one of {list(_LIBRARIES)}: {tokenizer_path}")
     spark = docs.sparkSession
     loaded = library.load(read_vocabulary(spark, tokenizer_path))
-    if sum(library.lengths(loaded, library.pieces(_TRIAL_TEXT, 1))) != sum(library.lengths(loaded, [_TRIAL_TEXT])):
+    if _Counter(library, 0).count(loaded, [_TRIAL_TEXT]) != list(library.lengths(loaded, [_TRIAL_TEXT])):
         raise ValueError(f"The tokens of {tokenizer_path} change when a text is cut between words.")
-    tokenizer = spark.sparkContext.broadcast(loaded)
+    tokenizer, counter = spark.sparkContext.broadcast(loaded), _Counter(library, remembered_bytes)
 
     def token_counts(texts: pa.Array) -> pa.Array:
         # Spark gives a task one core, and the library would otherwise start a thread on each.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        by_text = [library.pieces(text or "", piece_length) for text in python_values(texts)]
-        pieces = [piece for of_text in by_text for piece in of_text]
-        lengths = []
-        for call in balanced_ranges(np.array([len(piece.encode()) for piece in pieces]), CALL_BYTES):
-            lengths.extend(library.lengths(tokenizer.value, pieces[call]))
-        return pa.array(run_sums(np.array(lengths, dtype=np.int64), offsets_of(list(map(len, by_text)))))
+        return pa.array(counter.count(tokenizer.value, python_values(texts)), pa.int64())
 
     limit_batch_bytes(spark)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")

@@ -12,7 +12,9 @@ from hashmark.toolkit import files
 MAX_VOCABULARY_BYTES = 64 << 20
 # The split pattern that goes with the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPACE_BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
+# A lone space between letters, digits or plain punctuation. Brackets are left out, as special tokens end in them.
+# Tokenizers that split at white space make no token across such a place.
+SAFE_SPACE = re.compile(r" (?<=[\w!-;?] )(?=[\w!-;?])")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -38,12 +40,9 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 def safe_pieces(text: str, length: int) -> Iterator[str]:
-    """Cut a text after about every `length` characters, before a lone space between two letters or digits.
-
-    Tokenizers that split at white space make no token across such a place. A stretch without one stays whole.
-    """
+    """Cut a text before a safe space after about every `length` characters. A stretch without one stays whole."""
     start = 0
-    while cut := _SPACE_BETWEEN_WORDS.search(text, start + length):
+    while cut := SAFE_SPACE.search(text, start + length):
         yield text[start : cut.start()]
         start = cut.start()
     yield text[start:]
