@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hashmark.llm.batches import limit_batch_bytes
 from hashmark.llm.isolation_forest import IsolationForest
-from hashmark.llm.tables import unused_name
 from hashmark.llm.text_statistics import STATISTICS, text_statistics
 from hashmark.toolkit.scratch import materialize
 
@@ -32,65 +31,64 @@ class QualityModel:
     threshold: float
 
 
+def measure_documents(docs: DataFrame) -> DataFrame:
+    """`doc_id` and the `STATISTICS` of `text`, stored, so that fitting and judging share one pass over the texts.
+
+    A null or empty text counts 0 of everything, and a text of any length is measured whole. Every row is measured,
+    even with a null or repeated doc_id. Other columns are ignored, and no rows give no rows.
+    """
+    return materialize(_measured(docs, F.col("doc_id")), "statistics")
+
+
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, good_loss_cost: float = 2.0, seed: int = 0
+    measured: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, good_loss_cost: float = 2.0, seed: int = 0
 ) -> QualityModel:
     """Grow the forest and calibrate its threshold on `labels`, whose `quality` is 1 for a good doc_id and 0 for junk.
 
-    Both use the documents that pass the fixed rules. The forest sees at most `fit_rows`, chosen by hash, labelled
-    ones first. The threshold is calibrated on all labelled ones: it makes the fewest mistakes when losing a good
-    document counts `good_loss_cost` times as much as keeping a bad one.
+    Both use the measured documents that pass the fixed rules. The forest sees at most `fit_rows`, chosen by hash,
+    labelled ones first. The threshold is calibrated on all labelled ones: it makes the fewest mistakes when losing a
+    good document counts `good_loss_cost` times as much as keeping a bad one.
 
     Null labels are ignored, and a doc_id with conflicting ones counts as junk. Without labels the threshold is
     `DEFAULT_THRESHOLD`, and without documents the forest rejects nothing.
     """
-    limit_batch_bytes(docs.sparkSession)
-    measured = materialize(docs.select("doc_id", text_statistics("text").alias("statistics")), "statistics")
     verdicts = labels.groupBy("doc_id").agg(F.bool_and(F.col("quality") > 0).alias("good"))
-    judged = measured.where(~fails_base_rules(F.col("statistics"))).join(verdicts, "doc_id", "left")
+    judged = measured.select("doc_id", *STATISTICS).where(~_fails_base_rules()).join(verdicts, "doc_id", "left")
 
-    by_chance = F.xxhash64(F.lit(seed), "doc_id", "statistics")
-    sample = judged.orderBy(F.isnull("good"), by_chance).limit(fit_rows).select("statistics").toArrow()
-    forest = IsolationForest.fit(rule_features(sample["statistics"].combine_chunks()), N_TREES, TREE_SIZE, seed)
+    by_chance = F.xxhash64(F.lit(seed), "doc_id", *STATISTICS)
+    sample = judged.orderBy(F.isnull("good"), by_chance).limit(fit_rows).select(F.struct(*STATISTICS)).toArrow()
+    forest = IsolationForest.fit(rule_features(sample[0].combine_chunks()), N_TREES, TREE_SIZE, seed)
 
-    step = F.ceil(_anomaly_score(forest, F.col("statistics")) * SCORE_STEPS).alias("step")
+    step = F.ceil(_anomaly_score(forest) * SCORE_STEPS).alias("step")
     counts = np.zeros((2, SCORE_STEPS + 1))
     for good, at, count in judged.where(F.isnotnull("good")).groupBy("good", step).count().collect():
         counts[int(good), at] = count
     return QualityModel(forest, calibrated_threshold(counts[1], counts[0], good_loss_cost))
 
 
-def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add or replace the `STATISTICS` of `text`, `anomaly_score`, `base_failed` and `kept`.
-
-    A document fails the base rules with under ten words, or with over a fifth of them in repeated windows. It is
-    kept if it passes them and its score is not above the model's threshold.
+def judge_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
+    """Add `anomaly_score`, `base_failed` and `kept` to measured documents.
 
-    A null or empty text has no words and fails, and a text of any length is measured whole. Each row is judged by
-    its text alone, so ids do not matter and equal texts fare alike. Other columns stay, and no rows give no rows.
+    A document fails the base rules with under ten words, as null and empty texts do, or with over a fifth of them
+    in repeated windows. It is kept if it passes them and its score is not above the model's threshold. Ids play no
+    part, so equal texts fare alike.
     """
-    limit_batch_bytes(docs.sparkSession)
-    name = unused_name(docs, "statistics")
-    statistics = F.col(name)
-    return (
-        docs.withColumn(name, text_statistics("text"))
-        .withColumns({field: statistics[field] for field in STATISTICS})
-        .withColumn("anomaly_score", _anomaly_score(model.forest, statistics))
-        .withColumn("base_failed", fails_base_rules(statistics))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= model.threshold))
-        .drop(name)
-    )
+    scored = measured.withColumns({"anomaly_score": _anomaly_score(model.forest), "base_failed": _fails_base_rules()})
+    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= model.threshold))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The rows that `judge_quality` keeps, with their own columns unchanged."""
-    rows = docs.select("text", F.struct("*").alias("row"))
-    return judge_quality(rows, model).where("kept").select("row.*")
+    """The rows that `judge_quality` keeps, with all their columns. They are measured where they lie, not shuffled."""
+    return judge_quality(_measured(docs, F.struct("*").alias("row")), model).where("kept").select("row.*")
+
+
+def _measured(docs: DataFrame, keep: Column) -> DataFrame:
+    limit_batch_bytes(docs.sparkSession)
+    return docs.select(keep, text_statistics("text").alias("counts")).select("*", "counts.*").drop("counts")
 
 
-def fails_base_rules(statistics: Column) -> Column:
-    n_words = statistics["n_words"]
-    return (n_words < MIN_WORDS) | (100 * statistics["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
+def _fails_base_rules() -> Column:
+    return F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
 
 
 def rule_features(statistics: pa.StructArray) -> np.ndarray:
@@ -120,9 +118,9 @@ def calibrated_threshold(good: np.ndarray, bad: np.ndarray, good_loss_cost: floa
     return float(cheapest[np.abs(cheapest - aim).argmin()])
 
 
-def _anomaly_score(forest: IsolationForest, statistics: Column) -> Column:
+def _anomaly_score(forest: IsolationForest) -> Column:
     @F.arrow_udf("double")
     def anomaly_score(counts: pa.Array) -> pa.Array:
         return pa.array(forest.scores(rule_features(counts)))
 
-    return anomaly_score(statistics)
+    return anomaly_score(F.struct(*STATISTICS))

@@ -12,7 +12,7 @@ from hashmark.llm.language_id import identify_languages, page_evidence
 from hashmark.llm.language_model import fit_language_model
 from hashmark.llm.mixing import cycling_weights, emit_mix, source_sizes, source_targets, with_sizes
 from hashmark.llm.near_duplicates import near_duplicate_classes
-from hashmark.llm.quality import fit_quality_model, judge_quality
+from hashmark.llm.quality import fit_quality_model, judge_quality, measure_documents
 from hashmark.llm.secret_scan import BASE_RULES, scan_secrets
 from hashmark.llm.substrings import remove_repeated_passages
 from hashmark.llm.tables import read_corpus_table
@@ -69,10 +69,10 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's rule statistics, and whether the fixed rules and the isolation forest keep it."""
-    docs = read_documents(spark, data_dir)
-    model = fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels"))
+    measured = measure_documents(read_documents(spark, data_dir))
+    model = fit_quality_model(measured, read_corpus_table(spark, data_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judge_quality(docs, model).select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
+    return judge_quality(measured, model).select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
 
 
 def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
