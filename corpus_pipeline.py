@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hashmark.llm.bpe import decode_documents, encode_documents
 from hashmark.llm.mixing import mix_sources
 from hashmark.llm.near_duplicates import drop_near_duplicates
-from hashmark.llm.quality import drop_low_quality, fit_quality_model
+from hashmark.llm.quality import drop_low_quality, fit_quality_model, measure_documents
 from hashmark.llm.queries import ENCODING_RANKS, read_documents, round_trip_digests
 from hashmark.llm.secret_scan import redact_secrets
 from hashmark.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
@@ -23,8 +23,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and empty texts go. Length, nulls in other columns and being repeated are no reasons to.
     """
-    docs = docs.select(*DOCUMENT_COLUMNS)
-    return drop_low_quality(docs, fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")))
+    model = fit_quality_model(measure_documents(docs), read_corpus_table(spark, sf_dir, "labels"))
+    return drop_low_quality(docs.select(*DOCUMENT_COLUMNS), model)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
