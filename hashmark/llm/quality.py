@@ -109,10 +109,12 @@ def rule_features(statistics: pa.StructArray) -> np.ndarray:
 def calibrated_threshold(good: np.ndarray, bad: np.ndarray, good_loss_cost: float) -> float:
     """The threshold of least cost, from the numbers of good and bad documents at each step of the score.
 
-    Of equally cheap ones, the middle one leaves the widest margin. Without labels of both kinds there is no
-    margin to measure, and the one nearest the default is taken.
+    It is never below a half, the score of ordinary documents, whatever a few wrong labels say. Of equally cheap
+    ones, the middle one leaves the widest margin. Without labels of both kinds there is no margin to measure, and
+    the one nearest the default is taken.
     """
     costs = good_loss_cost * (good.sum() - np.cumsum(good)) + np.cumsum(bad)
+    costs[: len(costs) // 2] = np.inf
     cheapest = np.flatnonzero(costs == costs.min()) / (len(costs) - 1)
     aim = np.median(cheapest) if good.any() and bad.any() else DEFAULT_THRESHOLD
     return float(cheapest[np.abs(cheapest - aim).argmin()])

@@ -49,7 +49,8 @@ def materialize_bucketed(rows: DataFrame, label: str, key: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path, name = scratch_path(spark, label), f"hashmark_{uuid.uuid4().hex}"
-    rows.write.bucketBy(shuffle_partitions(rows), key).saveAsTable(name, "parquet", path=path)
+    n_buckets = min(shuffle_partitions(rows), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=path)
     file_system, location = files.locate(spark, path)
     file_system.deleteOnExit(location)
     try:
