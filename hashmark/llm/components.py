@@ -26,8 +26,7 @@ def connected_components(links: DataFrame, local_links: int = LOCAL_LINKS) -> Da
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = iter(batches)
         while held := _take(batches, local_links):
-            table = pa.Table.from_batches(held)
-            yield from star_links(table["id"].to_numpy(), table["root"].to_numpy()).to_batches()
+            yield _as_stars(pa.Table.from_batches(held))
 
     while True:
         links = materialize(links.select("id", "root"), "links")
@@ -38,18 +37,22 @@ def connected_components(links: DataFrame, local_links: int = LOCAL_LINKS) -> Da
         links = _small_star(_large_star(links))
 
 
-def star_links(ends: np.ndarray, other_ends: np.ndarray) -> pa.Table:
-    """Links in memory, replaced by one from each node to the smallest that it reaches."""
-    ids, numbers = np.unique(np.concatenate((ends, other_ends)), return_inverse=True)
-    (left, right), roots = numbers.reshape(2, -1), np.arange(len(ids))
+def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For links in memory between nodes numbered from 0, the smallest node that each node reaches."""
+    roots = np.arange(n_nodes)
     while len(left):
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while (roots != roots[roots]).any():
             roots = roots[roots]
         apart = roots[left] != roots[right]
         left, right = roots[left[apart]], roots[right[apart]]
-    moved = roots != np.arange(len(ids))
-    return pa.table({"id": ids[moved], "root": ids[roots[moved]]})
+    return roots
+
+
+def _as_stars(links: pa.Table) -> pa.RecordBatch:
+    ids, numbers = np.unique(np.concatenate((links["id"], links["root"])), return_inverse=True)
+    roots = ids[smallest_reachable(len(ids), *numbers.reshape(2, -1))]
+    return pa.record_batch({"id": ids[roots != ids], "root": roots[roots != ids]})
 
 
 def _take(batches: Iterator[pa.RecordBatch], n_rows: int) -> list[pa.RecordBatch]:

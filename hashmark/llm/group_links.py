@@ -1,4 +1,14 @@
-"""Find which members of a group are linked, without listing its pairs or holding it in one task."""
+"""Find which members of a group are linked, without listing its pairs or holding it in one task.
+
+Members who are connected already need not be compared, so two linear passes first find the bulk of each group:
+
+1. Every member is tried against the group's leader. Those who fail are *strays*.
+2. Every member is tried against one block of strays, a random sample of them. That connects a dense group even if
+   its leader is an outlier, and it finishes every group whose strays fit the block.
+3. Whoever is still outside the bulk is tried against all others.
+
+A task takes a *tile* of two blocks of bounded size, and returns at most one link for each member.
+"""
 
 from collections.abc import Sequence
 from typing import Protocol
@@ -9,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.llm.batches import python_values
-from hashmark.llm.components import LINKS, star_links
+from hashmark.llm.components import smallest_reachable
 from hashmark.toolkit.joins import join_on
 from hashmark.toolkit.scratch import materialize
 
-BLOCK_MEMBERS = 512
+BLOCK_MEMBERS = 256
 BLOCK_BYTES = 4 << 20
+_LINKED = "leader long, id long, load long, stray boolean, block long, root long, reached boolean"
 
 
 class Criterion(Protocol):
@@ -30,48 +41,71 @@ def spanning_links(
 ) -> DataFrame:
     """Links (`id`, `root`) with the same components as all pairs within a group that meet the criterion.
 
-    `members` has a row for each `id` in the group of a `leader`, and `payloads` has `id` and `payload`. Every
-    member is first tried against its leader. That settles a group of copies of any size in linear work, since
-    those who pass are connected already. The *strays* who fail are then tried against all others: the group is
-    cut into blocks, a task takes a block of strays and one other block, and it returns at most one link per member.
+    `members` has a row for each `id` in the group of a `leader`, and `payloads` has `id` and `payload`.
     """
 
     @F.arrow_udf("boolean")
     def holds(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(map(criterion.holds, python_values(left), python_values(right)), pa.bool_())
 
-    def link_blocks(tile: pa.Table) -> pa.Table:
-        ids, blocks, values = tile["id"].to_numpy(), tile["block"].to_numpy(), python_values(tile["payload"])
-        left, right = (blocks == tile[side][0].as_py() for side in ("left", "right"))
-        if not (left.any() and right.any()):
-            return star_links(ids[:0], ids[:0])
-        rows, columns = np.nonzero(criterion.matrix(values[left], values[right]))
-        return star_links(ids[left][rows], ids[right][columns])
+    def link_tiles(rows: DataFrame, sample_only: bool) -> DataFrame:
+        def link(tile: pa.Table) -> pa.Table:
+            return _linked(tile.sort_by("id"), criterion, sample_only)
 
-    pairs = join_on(members, payloads, ["id"])
-    pairs = join_on(pairs, payloads.toDF("leader", "leader_payload"), ["leader"])
-    load = F.greatest(F.octet_length("payload") / BLOCK_BYTES, F.lit(1 / block_members)).alias("load")
+        tiles = join_on(_tiles(rows, sample_only), payloads, ["id"])
+        return tiles.groupBy("leader", "left", "right").applyInArrow(link, _LINKED)
+
+    pairs = join_on(join_on(members, payloads, ["id"]), payloads.toDF("leader", "leader_payload"), ["leader"])
+    load = F.greatest(F.octet_length("payload"), F.lit(BLOCK_BYTES // block_members)).cast("long").alias("load")
     stray = (~holds("leader_payload", "payload")).alias("stray")
     tried = materialize(pairs.select("leader", "id", load, stray), "tried")
 
-    tiles = join_on(_tiles(tried), payloads, ["id"])
-    among_strays = tiles.groupBy("leader", "left", "right").applyInArrow(link_blocks, LINKS)
-    return tried.where(~F.col("stray")).select("id", F.col("leader").alias("root")).unionByName(among_strays)
+    linked = sampled = materialize(link_tiles(tried, sample_only=True), "sampled")
+    if not sampled.where("block > 0 AND stray").isEmpty():
+        linked = sampled.unionByName(link_tiles(_outside_the_bulk(sampled.where("block > 0")), sample_only=False))
+    to_leaders = tried.where("NOT stray").selectExpr("id", "leader AS root")
+    return to_leaders.unionByName(linked.where("id != root").select("id", "root"))
+
+
+def _tiles(members: DataFrame, sample_only: bool) -> DataFrame:
+    """Each member's `block`, once for every tile (`left`, `right`) that it is in. Strays have the first blocks."""
+    groups = members.groupBy("leader").agg(
+        F.expr(f"ceil(sum(if(stray, load, 0)) / {BLOCK_BYTES}) AS stray_blocks"),
+        F.expr(f"ceil(sum(if(stray, 0, load)) / {BLOCK_BYTES}) AS other_blocks"),
+        F.expr("count(*) AS n_members"),
+    )
+    block = "if(stray, pmod(xxhash64(id), stray_blocks), stray_blocks + pmod(xxhash64(id), greatest(other_blocks, 1)))"
+    n_left = "1" if sample_only else "stray_blocks"
+    partners = f"sequence(0, if(block < {n_left}, stray_blocks + other_blocks, {n_left}) - 1)"
+    return (
+        join_on(members, groups.where("stray_blocks > 0 AND n_members > 1"), ["leader"])
+        .withColumn("block", F.expr(block))
+        .selectExpr(*members.columns, "block", f"explode({partners}) AS partner")
+        .selectExpr("* EXCEPT (partner)", "least(block, partner) AS left", "greatest(block, partner) AS right")
+    )
+
+
+def _linked(tile: pa.Table, criterion: Criterion, left_with_itself: bool) -> pa.Table:
+    """Each member's `root` within the tile, and whether it has `reached` the largest cluster of the left block."""
+    blocks, values = tile["block"].to_numpy(), python_values(tile["payload"])
+    in_left, in_right = (blocks == tile[side][0].as_py() for side in ("left", "right"))
+    left, right = np.flatnonzero(in_left), np.flatnonzero(in_right | left_with_itself)
+    roots, reached = np.arange(len(tile)), np.zeros(len(tile), dtype=bool)
+    if len(left) and len(right):
+        rows, columns = np.nonzero(criterion.matrix(values[left], values[right]))
+        ends, others = left[rows], right[columns]
+        roots = smallest_reachable(len(tile), ends, others)
+        clusters = smallest_reachable(len(tile), ends[in_left[others]], others[in_left[others]])
+        reached = roots == roots[np.bincount(clusters[left]).argmax()]
+    kept = {name: tile[name] for name in ("leader", "id", "load", "stray", "block")}
+    return pa.table({**kept, "root": tile["id"].take(roots), "reached": reached})
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Each member's `block`, once for every pair of blocks (`left`, `right`) that it must be tried in."""
-    stray, n_strays, n_others = F.col("stray"), F.col("stray_blocks"), F.col("other_blocks")
-    # Whole millionths, so that the sums and with them the blocks are the same whenever they are computed.
-    load = F.ceil(F.col("load") * 1_000_000)
+def _outside_the_bulk(members: DataFrame) -> DataFrame:
+    """Mark strays anew. The bulk is the leader's cluster and the sample's if they touch, or else the larger."""
     groups = members.groupBy("leader").agg(
-        F.ceil(F.sum(F.when(stray, load).otherwise(0)) / 1_000_000).alias("stray_blocks"),
-        F.ceil(F.sum(F.when(stray, 0).otherwise(load)) / 1_000_000).alias("other_blocks"),
-        F.count("*").alias("n_members"),
+        F.expr("bool_or(reached AND NOT stray) AS touch"),
+        F.expr("count_if(reached) > count_if(NOT stray) AS sample_wins"),
     )
-    unsettled = join_on(members, groups.where((n_strays > 0) & (F.col("n_members") > 1)), ["leader"])
-    dealt = F.xxhash64("id")
-    block = F.when(stray, F.pmod(dealt, n_strays)).otherwise(n_strays + F.pmod(dealt, F.greatest(n_others, F.lit(1))))
-    partners = F.sequence(F.lit(0), n_strays + F.when(stray, n_others).otherwise(0) - 1)
-    paired = unsettled.select("leader", "id", block.alias("block"), F.explode(partners).alias("partner"))
-    return paired.selectExpr("* EXCEPT (partner)", "least(block, partner) AS left", "greatest(block, partner) AS right")
+    stray = "CASE WHEN touch THEN stray AND NOT reached WHEN sample_wins THEN NOT reached ELSE stray END AS stray"
+    return join_on(members, groups, ["leader"]).selectExpr("leader", "id", "load", stray)
