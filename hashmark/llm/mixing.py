@@ -1,7 +1,7 @@
 """Mix sources to target weights by repeating and thinning their documents.
 
-The steps are `with_sizes`, `source_sizes`, a `weight` for each source, `source_targets` and `emit_mix`.
-`mix_sources` runs them all. Sources stay in tables throughout, so there may be any number of them.
+`mix_sources` runs the three steps `document_sizes`, `plan_mix` and `emit_mix`. Sources stay in tables throughout,
+so there may be any number of them.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from hashmark.llm.batches import by_slices, limit_batch_bytes
 from hashmark.llm.tables import unused_name
 from hashmark.llm.words import Words
-from hashmark.toolkit.joins import broadcast_if_small
+from hashmark.toolkit.joins import broadcast_if_small, join_on
 from hashmark.toolkit.numbering import number_rows
 from hashmark.toolkit.scratch import materialize
 
 MAX_REPEATS = 3.0
+SEEDS = range(32)
 MIX_COLUMNS = ("source_size", "target", "copy")
 
 
@@ -30,15 +31,10 @@ def word_count(text: Column | str) -> Column:
     return F.arrow_udf(by_slices(count_words), "long")(text)
 
 
-def with_sizes(docs: DataFrame) -> DataFrame:
-    """Add or replace `size`, the number of words of `text`."""
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `source` and `size`, the number of words of `text`, stored so that planning reads no text again."""
     limit_batch_bytes(docs.sparkSession)
-    return docs.withColumn("size", word_count("text"))
-
-
-def source_sizes(sized: DataFrame) -> DataFrame:
-    """`source` and `source_size`, the sum of `size`. The null source is one like any other."""
-    return sized.groupBy("source").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("source_size"))
+    return materialize(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
 
 
 def cycling_weights(sources: DataFrame, cycle: Sequence[float] = (1.0, 2.0, 3.0)) -> DataFrame:
@@ -69,37 +65,53 @@ def source_targets(weighted: DataFrame, share: float = 1.0, max_repeats: float =
     return sources.select("source", "source_size", F.least(ceiling, F.col("weight") * per_weight).alias("target"))
 
 
-def emit_mix(docs: DataFrame, targets: DataFrame, seed: int = 0, keep_unused: bool = False) -> DataFrame:
+def plan_mix(
+    sizes: DataFrame,
+    weigh: Callable[[DataFrame], DataFrame] = cycling_weights,
+    share: float = 1.0,
+    max_repeats: float = MAX_REPEATS,
+    seeds: Sequence[int] = SEEDS,
+) -> DataFrame:
+    """The `source_targets` of a table of document sizes, each with the `seed` for its documents' draws.
+
+    `weigh` adds a `weight` to the table of `source` and `source_size`, for instance by a join. A few long documents
+    can carry a small source far from its target, so each source gets the one of `seeds` that brings it nearest.
+    """
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = source_targets(weigh(sources), share, max_repeats)
+    taken = F.array(*(F.sum(F.col("size") * _copies(F.lit(seed))) for seed in seeds))
+    tried = join_on(sizes, broadcast_if_small(targets), ["source"]).groupBy(*targets.columns).agg(taken.alias("taken"))
+    misses = F.transform("taken", lambda words: F.abs(words - F.col("target")))
+    nearest = F.array_position(misses, F.array_min(misses)).cast("int")
+    return tried.select(*targets.columns, F.element_at(F.lit(list(seeds)), nearest).alias("seed"))
+
+
+def emit_mix(docs: DataFrame, plan: DataFrame, keep_unused: bool = False) -> DataFrame:
     """Repeat each row at its source's rate, target over size, adding or replacing `MIX_COLUMNS`.
 
     A row comes floor(rate) times, and once more with the fraction as its chance. The draw is a hash of the seed
     and the doc_id, so reruns and retried tasks agree. `copy` counts from 1. With `keep_unused`, a row that the
     mix leaves out comes once, with a null `copy`.
     """
-    key = unused_name(docs, "targeted_source")
-    rates = broadcast_if_small(targets.select(F.col("source").alias(key), "source_size", "target"))
-    joined = docs.drop(*MIX_COLUMNS).join(rates, F.col("source").eqNullSafe(F.col(key))).drop(key)
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), 11) / float(1 << 53)
-    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("int")
+    source, seed = unused_name(docs, "planned_source"), unused_name(docs, "seed")
+    rates = broadcast_if_small(plan.withColumnsRenamed({"source": source, "seed": seed}))
+    joined = docs.drop(*MIX_COLUMNS).join(rates, F.col("source").eqNullSafe(F.col(source)))
+    copies = _copies(F.col(seed))
     numbers = F.when(copies > 0, F.sequence(F.lit(1), copies))
-    return joined.withColumn("copy", F.explode_outer(numbers) if keep_unused else F.explode(numbers))
-
+    return joined.withColumn("copy", F.explode_outer(numbers) if keep_unused else F.explode(numbers)).drop(source, seed)
 
-def mix_sources(
-    docs: DataFrame,
-    weigh: Callable[[DataFrame], DataFrame] = cycling_weights,
-    share: float = 1.0,
-    max_repeats: float = MAX_REPEATS,
-    seed: int = 0,
-) -> DataFrame:
-    """The mixed corpus: the rows of `docs`, repeated or left out so that each source's words near its target.
 
-    `weigh` adds a `weight` to the table of `source` and `source_size`, for instance by a join.
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
+    """The rows of `docs`, repeated or left out so that each source nears its target. See `plan_mix` for options.
 
     Null and empty texts have size 0 and follow their source's rate; a source without any word is left out. Texts
     of any length are counted and copied whole. A null source is a source. Repeated rows each count, and rows with
     the same doc_id, or none, share one draw. Other columns stay unless named in `MIX_COLUMNS`. No rows give none.
     """
-    targets = source_targets(weigh(source_sizes(with_sizes(docs))), share, max_repeats)
-    return emit_mix(docs, targets, seed)
+    return emit_mix(docs, plan_mix(document_sizes(docs), **options))
+
+
+def _copies(seed: Column) -> Column:
+    rate = F.expr("coalesce(try_divide(target, source_size), 0)")
+    draw = F.shiftrightunsigned(F.xxhash64(seed.cast("long"), F.col("doc_id").cast("long")), 11) / float(1 << 53)
+    return F.floor(rate).cast("int") + (draw < rate % 1).cast("int")

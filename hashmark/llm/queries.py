@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hashmark.llm.bpe import decode_documents, encode_documents
 from hashmark.llm.language_id import identify_languages, page_evidence
 from hashmark.llm.language_model import fit_language_model
-from hashmark.llm.mixing import cycling_weights, emit_mix, source_sizes, source_targets, with_sizes
+from hashmark.llm.mixing import document_sizes, emit_mix, plan_mix
 from hashmark.llm.near_duplicates import near_duplicate_classes
 from hashmark.llm.quality import fit_quality_model, judge_quality, measure_documents
 from hashmark.llm.secret_scan import BASE_RULES, scan_secrets
@@ -20,7 +20,6 @@ from hashmark.llm.token_counts import count_tokens
 from hashmark.llm.top_k import exact_top_k, quantize
 from hashmark.llm.url_filter import judge_urls, rule_table
 from hashmark.llm.vocabularies import vocabulary_path
-from hashmark.toolkit.scratch import materialize
 
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -113,8 +112,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document by a mix that weighs the sources 1, 2, 3 and repeats none over 3 times."""
-    sized = materialize(with_sizes(read_documents(spark, data_dir)).select("doc_id", "source", "size"), "sizes")
-    mix = emit_mix(sized, source_targets(cycling_weights(source_sizes(sized))), keep_unused=True)
+    sizes = document_sizes(read_documents(spark, data_dir))
+    mix = emit_mix(sizes, plan_mix(sizes), keep_unused=True)
     taken = (F.col("size") * F.count("copy")).alias("taken")
     return mix.groupBy("doc_id", "size", "source_size", "target").agg(taken, F.count("copy").alias("copies"))
 
