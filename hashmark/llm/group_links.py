@@ -41,7 +41,8 @@ def spanning_links(
 ) -> DataFrame:
     """Links (`id`, `root`) with the same components as all pairs within a group that meet the criterion.
 
-    `members` has a row for each `id` in the group of a `leader`, and `payloads` has `id` and `payload`.
+    `members` has a row for each `id` in the group of a `leader`, and `payloads` has `id` and `payload`. If those
+    are bucketed by id, they are shuffled only to meet the leaders, whose hot keys Spark must be able to split.
     """
 
     @F.arrow_udf("boolean")
@@ -52,10 +53,10 @@ def spanning_links(
         def link(tile: pa.Table) -> pa.Table:
             return _linked(tile.sort_by("id"), criterion, sample_only)
 
-        tiles = join_on(_tiles(rows, sample_only), payloads, ["id"])
+        tiles = _tiles(rows, sample_only).join(payloads, "id")
         return tiles.groupBy("leader", "left", "right").applyInArrow(link, _LINKED)
 
-    pairs = join_on(join_on(members, payloads, ["id"]), payloads.toDF("leader", "leader_payload"), ["leader"])
+    pairs = join_on(members.join(payloads, "id"), payloads.toDF("leader", "leader_payload"), ["leader"])
     load = F.greatest(F.octet_length("payload"), F.lit(BLOCK_BYTES // block_members)).cast("long").alias("load")
     stray = (~holds("leader_payload", "payload")).alias("stray")
     tried = materialize(pairs.select("leader", "id", load, stray), "tried")

@@ -21,7 +21,7 @@ from hashmark.llm.batches import binaries, limit_batch_bytes, python_values, tex
 from hashmark.llm.components import connected_components
 from hashmark.llm.group_links import BLOCK_MEMBERS, spanning_links
 from hashmark.llm.minhash import SYMBOL, SimilarSets, WithinRadius, hamming_radius, shingle_sets, signatures
-from hashmark.llm.tables import ids_and_texts, shuffle_partitions
+from hashmark.llm.tables import ids_and_texts, materialize_bucketed, shuffle_partitions
 from hashmark.toolkit.joins import broadcast_if_small, join_on
 from hashmark.toolkit.scratch import materialize
 
@@ -52,12 +52,12 @@ def near_duplicate_classes(
     sketches = materialize(_sketches(texts, shingle_words, n_hashes), "sketches")
     first = F.min(F.struct(F.col("doc_id").alias("id"), F.col("signature").alias("payload"))).alias("first")
     distinct_sets = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(first)
-    distinct_sets = materialize(distinct_sets.select("digest", "first.*"), "distinct-sets")
+    distinct_sets = materialize_bucketed(_dealt(distinct_sets.select("digest", "first.*"), "id"), "distinct-sets", "id")
 
     neighbours = connected_components(hamming_links(distinct_sets.drop("digest"), n_hashes, radius, block_members))
     involved = neighbours.selectExpr("explode(array(id, root)) AS doc_id").distinct()
-    wanted = texts.join(broadcast_if_small(involved), "doc_id", "left_semi").distinct()
-    sets = materialize(_full_sets(wanted, shingle_words), "shingle-sets")
+    wanted = _dealt(texts.join(broadcast_if_small(involved), "doc_id", "left_semi"), "doc_id").distinct()
+    sets = materialize_bucketed(_full_sets(wanted, shingle_words), "shingle-sets", "id")
     criterion = SimilarSets(Fraction(similarity).limit_denominator(1_000_000))
     members = neighbours.selectExpr("root AS leader", "id")
     components = connected_components(spanning_links(members, sets, criterion, block_members))
@@ -81,13 +81,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
 def hamming_links(signed: DataFrame, n_hashes: int, radius: int, block_members: int = BLOCK_MEMBERS) -> DataFrame:
     """Links that connect all ids whose signatures, in `payload`, differ in at most `radius` symbols."""
     # The keys take many times the room of the signatures, so these are spread before they are expanded.
-    keys = _chunk_keys(signed.repartition(shuffle_partitions(signed), "id"), n_hashes, radius // 2 + 1)
+    keys = _chunk_keys(_dealt(signed, "id"), n_hashes, radius // 2 + 1)
     buckets = keys.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
     # Near copies share most of their keys. Merging the buckets of one leader has them compared once, not once per key.
     members = join_on(keys, buckets, ["key"]).where("id != leader").select("leader", "id").distinct()
     return spanning_links(members, signed, WithinRadius(radius), block_members)
 
 
+def _dealt(rows: DataFrame, key: str) -> DataFrame:
+    """The rows in as many tasks as a table has buckets, each of which then writes one file."""
+    return rows.repartition(shuffle_partitions(rows), key)
+
+
 def _chunk_keys(signed: DataFrame, n_hashes: int, n_chunks: int) -> DataFrame:
     """For each symbol of each signature, a hash of its place and of the rest of its chunk."""
     width = SYMBOL.itemsize
