@@ -4,6 +4,9 @@ Each stage is a function of a session, the documents that the stage before it le
 tables. All but the last return the columns of `documents`, and ignore any others. An empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from hashmark.llm.queries import ENCODING_RANKS, read_documents, round_trip_dige
 from hashmark.llm.secret_scan import redact_secrets
 from hashmark.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from hashmark.llm.vocabularies import vocabulary_path
+from hashmark.session import build_session
 from hashmark.toolkit.scratch import materialize
 
 
@@ -75,3 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """The entry point for spark-submit."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--out", required=True, help="new folder for the tokenized documents")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
