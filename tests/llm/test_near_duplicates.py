@@ -138,6 +138,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(None,), (1,), (2,), (3,), (7,)]
 
 
+def test_rows_that_share_an_id_are_one_document_linked_through_any_of_its_texts(spark):
+    text, other = prose(0, 100), prose(1, 100)
+    docs = frame(spark, DOCUMENTS, [(1, text), (2, text + " more"), (2, other + " more"), (3, other)])
+    assert rows_of(near_duplicate_classes(docs), "doc_id", "component_id") == [(1, 1), (2, 1), (2, 1), (3, 1)]
+
+
 def test_a_similarity_too_low_for_the_signature_is_refused(spark):
     with pytest.raises(ValueError, match="too little"):
         near_duplicate_classes(documents(spark, []), similarity=0.3)

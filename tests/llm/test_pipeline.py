@@ -40,9 +40,10 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_dir,
     assert sorted(zip(encoded.doc_id, encoded.decoded_sha256)) == sorted(zip(mixed.doc_id, digests))
 
 
-def test_a_whole_run_repeats_its_stages(spark, medium_dir, stages):
+def test_a_whole_run_from_the_command_line_repeats_its_stages(spark, medium_dir, stages, tmp_path):
+    corpus_pipeline.main(["--data", medium_dir, "--out", f"{tmp_path}/tokens"])
     expected = sorted(zip(stages[-1].doc_id, stages[-1].ids_sha256))
-    assert rows_of(corpus_pipeline.run(spark, medium_dir), "doc_id", "ids_sha256") == expected
+    assert rows_of(spark.read.parquet(f"{tmp_path}/tokens"), "doc_id", "ids_sha256") == expected
 
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, small_dir, pool):
