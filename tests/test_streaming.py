@@ -77,7 +77,9 @@ def test_a_late_twentieth_play_revises_only_the_later_weeks_of_its_teams(spark,
     assert rows_of(rewritten, "team", "week") == [("AAA", 2), ("AAA", 3), ("BBB", 2), ("BBB", 3)]
 
 
-def test_many_small_batches_and_a_replay_where_changes_are_folded(spark, deliveries, tmp_path, pool):
+def test_many_small_batches_and_a_replay_where_changes_are_folded(spark, deliveries, tmp_path, pool, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "2"})
+
     def run(name):
         data_dir, out_dir = tmp_path / name / "in", str(tmp_path / name / "out")
         whole = {table: pa.concat_tables(deliveries[table]) for table in STREAMED_TABLES[name]}
