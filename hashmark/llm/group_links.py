@@ -5,12 +5,14 @@ Members who are connected already need not be compared, so two linear passes fir
 1. Every member is tried against the group's leader. Those who fail are *strays*.
 2. Every member is tried against one block of strays, a random sample of them. That connects a dense group even if
    its leader is an outlier, and it finishes every group whose strays fit the block.
-3. Whoever is still outside the bulk is tried against all others.
+3. Whoever is still outside the bulk is tried against all others. A group with many such members, such as pages
+   of one template or a long chain of edits, is first split into parts for as long as that halves the work.
 
 A task takes a *tile* of two blocks of bounded size, and returns at most one link for each member.
 """
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 import numpy as np
@@ -25,6 +27,9 @@ from hashmark.toolkit.scratch import materialize
 
 BLOCK_MEMBERS = 256
 BLOCK_BYTES = 4 << 20
+# With more blocks of strays than this, splitting a group is worth a try.
+CROWDED_BLOCKS = 8
+_STRAY_BLOCKS = f"ceil(sum(if(stray, load, 0)) / {BLOCK_BYTES})"
 _LINKED = "leader long, id long, load long, stray boolean, block long, root long, reached boolean"
 
 
@@ -37,12 +42,19 @@ class Criterion(Protocol):
 
 
 def spanning_links(
-    members: DataFrame, payloads: DataFrame, criterion: Criterion, block_members: int = BLOCK_MEMBERS
+    members: DataFrame,
+    payloads: DataFrame,
+    criterion: Criterion,
+    block_members: int = BLOCK_MEMBERS,
+    split: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> DataFrame:
     """Links (`id`, `root`) with the same components as all pairs within a group that meet the criterion.
 
     `members` has a row for each `id` in the group of a `leader`, and `payloads` has `id` and `payload`. If those
     are bucketed by id, they are shuffled only to meet the leaders, whose hot keys Spark must be able to split.
+
+    `split` takes members and the number of the turn, and lists each member under any number of `part`s of its group.
+    Two members that are linked must share a part, and each turn should split in another way.
     """
 
     @F.arrow_udf("boolean")
@@ -63,7 +75,8 @@ def spanning_links(
 
     linked = sampled = materialize(link_tiles(tried, sample_only=True), "sampled")
     if not sampled.where("block > 0 AND stray").isEmpty():
-        linked = sampled.unionByName(link_tiles(_outside_the_bulk(sampled.where("block > 0")), sample_only=False))
+        rest = _outside_the_bulk(sampled.where("block > 0"))
+        linked = sampled.unionByName(link_tiles(_split_crowds(rest, split) if split else rest, sample_only=False))
     to_leaders = tried.where("NOT stray").selectExpr("id", "leader AS root")
     return to_leaders.unionByName(linked.where("id != root").select("id", "root"))
 
@@ -71,7 +84,7 @@ def spanning_links(
 def _tiles(members: DataFrame, sample_only: bool) -> DataFrame:
     """Each member's `block`, once for every tile (`left`, `right`) that it is in. Strays have the first blocks."""
     groups = members.groupBy("leader").agg(
-        F.expr(f"ceil(sum(if(stray, load, 0)) / {BLOCK_BYTES}) AS stray_blocks"),
+        F.expr(f"{_STRAY_BLOCKS} AS stray_blocks"),
         F.expr(f"ceil(sum(if(stray, 0, load)) / {BLOCK_BYTES}) AS other_blocks"),
         F.expr("count(*) AS n_members"),
     )
@@ -110,3 +123,27 @@ def _outside_the_bulk(members: DataFrame) -> DataFrame:
     )
     stray = "CASE WHEN touch THEN stray AND NOT reached WHEN sample_wins THEN NOT reached ELSE stray END AS stray"
     return join_on(members, groups, ["leader"]).selectExpr("leader", "id", "load", stray)
+
+
+def _split_crowds(members: DataFrame, split: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Replace each crowded group by its parts, and those by theirs, wherever the parts take half the work or less."""
+    members = materialize(members, "members")
+    settled = members.limit(0)
+    for turn in itertools.count(1):
+        crowds = _workloads(members, "leader").where(F.col("stray_blocks") > CROWDED_BLOCKS)
+        if crowds.isEmpty():
+            return settled.unionByName(members)
+        parts = materialize(split(join_on(members, crowds, ["leader"], "left_semi"), turn), "parts")
+        in_parts = _workloads(parts, "leader", "part").groupBy("leader").agg(F.sum("work").alias("work_in_parts"))
+        eased = join_on(crowds, in_parts, ["leader"], "left").where("2 * coalesce(work_in_parts, 0) <= work")
+        eased = materialize(eased.select("leader"), "eased")
+        settled = settled.unionByName(join_on(members, eased, ["leader"], "left_anti"))
+        # From here on a leader is only a name. Should two parts get the same, more is compared and nothing is lost.
+        renamed = join_on(parts, eased, ["leader"], "left_semi").withColumn("leader", F.xxhash64("leader", "part"))
+        members = materialize(renamed.select(*members.columns), "members")
+
+
+def _workloads(members: DataFrame, *keys: str) -> DataFrame:
+    """Each group's `stray_blocks`, and as its `work` the bytes of sending every member to all of those blocks."""
+    work = F.expr(f"{_STRAY_BLOCKS} * double(sum(load)) AS work")
+    return members.groupBy(*keys).agg(F.expr(f"{_STRAY_BLOCKS} AS stray_blocks"), work)

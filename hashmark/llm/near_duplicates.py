@@ -6,10 +6,14 @@
    such pair shares a key.
 3. Signatures that share a key and lie within the radius are joined into neighbourhoods.
 4. Within a neighbourhood, links are confirmed on the full sets. Their components are the result.
+
+The principle holds for any division of the symbols into chunks. So a bucket or neighbourhood that is too large to
+compare is split by the keys of another division, which parts no pair within the radius.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -54,13 +58,15 @@ def near_duplicate_classes(
     distinct_sets = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(first)
     distinct_sets = materialize_bucketed(_dealt(distinct_sets.select("digest", "first.*"), "id"), "distinct-sets", "id")
 
-    neighbours = connected_components(hamming_links(distinct_sets.drop("digest"), n_hashes, radius, block_members))
+    signed = distinct_sets.drop("digest")
+    neighbours = connected_components(hamming_links(signed, n_hashes, radius, block_members))
     involved = neighbours.selectExpr("explode(array(id, root)) AS doc_id").distinct()
     wanted = _dealt(texts.join(broadcast_if_small(involved), "doc_id", "left_semi"), "doc_id").distinct()
     sets = materialize_bucketed(_full_sets(wanted, shingle_words), "shingle-sets", "id")
     criterion = SimilarSets(Fraction(similarity).limit_denominator(1_000_000))
     members = neighbours.selectExpr("root AS leader", "id")
-    components = connected_components(spanning_links(members, sets, criterion, block_members))
+    split = partial(split_by_chunks, signed=signed, n_hashes=n_hashes, radius=radius)
+    components = connected_components(spanning_links(members, sets, criterion, block_members, split))
 
     classes = distinct_sets.join(components, "id", "left").select("digest", F.coalesce("root", "id").alias("root"))
     component_id = F.when(F.isnotnull("doc_id"), F.coalesce("root", "doc_id"))
@@ -80,12 +86,29 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
 
 def hamming_links(signed: DataFrame, n_hashes: int, radius: int, block_members: int = BLOCK_MEMBERS) -> DataFrame:
     """Links that connect all ids whose signatures, in `payload`, differ in at most `radius` symbols."""
+    members = _buckets(signed, n_hashes, radius).where("id != part").selectExpr("part AS leader", "id")
+    split = partial(split_by_chunks, signed=signed, n_hashes=n_hashes, radius=radius)
+    return spanning_links(members, signed, WithinRadius(radius), block_members, split)
+
+
+def split_by_chunks(members: DataFrame, turn: int, signed: DataFrame, n_hashes: int, radius: int) -> DataFrame:
+    """List the members of each `leader` under `part`s, so that any two within `radius` of each other share one.
+
+    Every `turn` deals the symbols into other chunks. A member that shares no key with another is in no part.
+    """
+    places = np.random.default_rng(turn).permutation(n_hashes) * SYMBOL.itemsize + 1
+    symbols = ", ".join(f"substring(payload, {place}, {SYMBOL.itemsize})" for place in places)
+    reordered = members.join(signed, "id").selectExpr("leader", "id", f"concat({symbols}) AS payload")
+    return _buckets(reordered, n_hashes, radius, "leader").join(members, ["leader", "id"])
+
+
+def _buckets(signed: DataFrame, n_hashes: int, radius: int, *within: str) -> DataFrame:
+    """Each `id` with, as `part`, the smallest id of every key that it shares with a row of the same `within`."""
     # The keys take many times the room of the signatures, so these are spread before they are expanded.
-    keys = _chunk_keys(_dealt(signed, "id"), n_hashes, radius // 2 + 1)
-    buckets = keys.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    # Near copies share most of their keys. Merging the buckets of one leader has them compared once, not once per key.
-    members = join_on(keys, buckets, ["key"]).where("id != leader").select("leader", "id").distinct()
-    return spanning_links(members, signed, WithinRadius(radius), block_members)
+    keys = _chunk_keys(_dealt(signed, "id"), n_hashes, radius // 2 + 1, *within)
+    buckets = keys.groupBy("key").agg(F.min("id").alias("part"), F.count("*").alias("size")).where("size > 1")
+    # Near copies share most of their keys. Merging the buckets of one id has them compared once, not once per key.
+    return join_on(keys, buckets, ["key"]).select(*within, "part", "id").distinct()
 
 
 def _dealt(rows: DataFrame, key: str) -> DataFrame:
@@ -93,14 +116,14 @@ def _dealt(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), key)
 
 
-def _chunk_keys(signed: DataFrame, n_hashes: int, n_chunks: int) -> DataFrame:
-    """For each symbol of each signature, a hash of its place and of the rest of its chunk."""
+def _chunk_keys(signed: DataFrame, n_hashes: int, n_chunks: int, *within: str) -> DataFrame:
+    """For each symbol of each signature, a hash of `within`, of its place and of the rest of its chunk."""
     width = SYMBOL.itemsize
     chunks = np.array_split(np.arange(n_hashes) * width + 1, n_chunks)
     gaps = ", ".join(f"({chunk[0]}, {gap}, {chunk[-1]})" for chunk in chunks for gap in chunk)
     rest = f"substring(payload, first, gap - first), substring(payload, gap + {width}, last - gap)"
-    gapped = signed.selectExpr("id", "payload", f"inline(array({gaps})) AS (first, gap, last)")
-    return gapped.selectExpr(f"xxhash64(gap, {rest}) AS key", "id")
+    gapped = signed.selectExpr(*within, "id", "payload", f"inline(array({gaps})) AS (first, gap, last)")
+    return gapped.selectExpr(f"xxhash64({', '.join([*within, 'gap', rest])}) AS key", *within, "id")
 
 
 def _sketches(texts: DataFrame, shingle_words: int, n_hashes: int) -> DataFrame:
