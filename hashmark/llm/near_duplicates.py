@@ -86,7 +86,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
 
 def hamming_links(signed: DataFrame, n_hashes: int, radius: int, block_members: int = BLOCK_MEMBERS) -> DataFrame:
     """Links that connect all ids whose signatures, in `payload`, differ in at most `radius` symbols."""
-    members = _buckets(signed, n_hashes, radius).where("id != part").selectExpr("part AS leader", "id")
+    # Near copies share most of their keys. Merging the buckets of one leader has them compared once, not once per key.
+    members = _buckets(signed, n_hashes, radius).where("id != lowest").selectExpr("lowest AS leader", "id").distinct()
     split = partial(split_by_chunks, signed=signed, n_hashes=n_hashes, radius=radius)
     return spanning_links(members, signed, WithinRadius(radius), block_members, split)
 
@@ -99,16 +100,17 @@ def split_by_chunks(members: DataFrame, turn: int, signed: DataFrame, n_hashes:
     places = np.random.default_rng(turn).permutation(n_hashes) * SYMBOL.itemsize + 1
     symbols = ", ".join(f"substring(payload, {place}, {SYMBOL.itemsize})" for place in places)
     reordered = members.join(signed, "id").selectExpr("leader", "id", f"concat({symbols}) AS payload")
-    return _buckets(reordered, n_hashes, radius, "leader").join(members, ["leader", "id"])
+    # The buckets of a template overlap little, so here only those that agree at both ends are merged.
+    parts = _buckets(reordered, n_hashes, radius, "leader").selectExpr("leader", "id", "xxhash64(lowest, highest) part")
+    return parts.distinct().join(members, ["leader", "id"])
 
 
 def _buckets(signed: DataFrame, n_hashes: int, radius: int, *within: str) -> DataFrame:
-    """Each `id` with, as `part`, the smallest id of every key that it shares with a row of the same `within`."""
+    """Each `id`, once for every key that it shares `within` its group, with that key's `lowest` and `highest` id."""
     # The keys take many times the room of the signatures, so these are spread before they are expanded.
     keys = _chunk_keys(_dealt(signed, "id"), n_hashes, radius // 2 + 1, *within)
-    buckets = keys.groupBy("key").agg(F.min("id").alias("part"), F.count("*").alias("size")).where("size > 1")
-    # Near copies share most of their keys. Merging the buckets of one id has them compared once, not once per key.
-    return join_on(keys, buckets, ["key"]).select(*within, "part", "id").distinct()
+    buckets = keys.groupBy("key").agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
+    return join_on(keys, buckets.where("lowest < highest"), ["key"])
 
 
 def _dealt(rows: DataFrame, key: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import itertools
 import string
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +9,8 @@ import pytest
 
 from hashmark.llm.components import LINKS, connected_components
 from hashmark.llm.group_links import spanning_links
-from hashmark.llm.minhash import SYMBOL, hamming_radius, shingle_sets, signatures
-from hashmark.llm.near_duplicates import drop_near_duplicates, hamming_links, near_duplicate_classes
+from hashmark.llm.minhash import SYMBOL, WithinRadius, hamming_radius, shingle_sets, signatures
+from hashmark.llm.near_duplicates import drop_near_duplicates, hamming_links, near_duplicate_classes, split_by_chunks
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, split_words, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -58,6 +59,15 @@ def test_classes_equal_brute_force(spark, width, similarity, block_members):
     assert rows_of(classes) == brute_force(texts, width, similarity)
 
 
+def test_a_chain_of_edits_over_many_blocks_equals_brute_force(spark):
+    chain = [prose(1, 200)]
+    for step in range(400):
+        chain.append(edited(chain[-1], step, 5 + (step % 50 == 0) * 2))
+    texts = [chain[at] for at in np.random.default_rng(11).permutation(len(chain))]
+    classes = near_duplicate_classes(documents(spark, texts), 3, 0.85, block_members=4)
+    assert rows_of(classes) == brute_force(texts, 3, 0.85)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     texts = [" ".join(f"{name}{n}" for n in range(size + 2)) for name, size in zip("aabb", (200, 170, 200, 169))]
     classes = near_duplicate_classes(documents(spark, texts), 3, 0.85)
@@ -122,6 +132,43 @@ def test_a_sparse_group_loses_no_link(spark, n_beside_leader):
     assert link_numbers(spark, numbers, block_members=20)[0] == smallest_reachable(len(numbers), links)
 
 
+def pages_of_one_template(random, count):
+    """Signatures that take half their symbols from a template. Every tenth is just within 41 of the one before."""
+    symbols = np.where(random.random((count, 128)) < 0.5, np.arange(128), random.integers(1 << 16, size=(count, 128)))
+    for row in range(9, count, 10):
+        symbols[row] = symbols[row - 1]
+        symbols[row, random.permutation(128)[:41]] ^= random.integers(1, 1 << 16, 41)
+    return symbols
+
+
+def chains_of_edits(random, count):
+    """Signatures that each change 30 symbols of the one before, but for a fresh start every 400."""
+    symbols = random.integers(1 << 16, size=(count, 128))
+    for row in np.flatnonzero(np.arange(count) % 400):
+        same = random.permutation(128)[30:]
+        symbols[row, same] = symbols[row - 1, same]
+    return symbols
+
+
+@pytest.mark.parametrize("make", [pages_of_one_template, chains_of_edits])
+def test_a_crowded_group_is_split_and_loses_no_link(spark, make):
+    random, count, n_compared = np.random.default_rng(10), 2000, spark.sparkContext.accumulator(0)
+    symbols = random.permutation(make(random, count)).astype(SYMBOL)
+
+    class Counted(WithinRadius):
+        def matrix(self, left, right):
+            n_compared.add(len(left) * len(right))
+            return super().matrix(left, right)
+
+    signed = frame(spark, "id long, payload binary", [(n, row.tobytes()) for n, row in enumerate(symbols)])
+    members = signed.where("id > 0").selectExpr("0L AS leader", "id")
+    split = partial(split_by_chunks, signed=signed, n_hashes=128, radius=41)
+    links = rows_of(spanning_links(members, signed, Counted(41), 32, split).distinct())
+    pairs = [(a, b) for a in range(count) for b in np.flatnonzero((symbols[:a] != symbols[a]).sum(axis=1) <= 41)]
+    assert smallest_reachable(count, links) == smallest_reachable(count, pairs)
+    assert n_compared.value < count * count / 2 / 4
+
+
 def test_components_of_a_long_chain_and_a_large_star_spread_over_many_tasks(spark, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     order = np.random.default_rng(8).permutation(600).tolist()
