@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hashmark.llm.batches import limit_batch_bytes
 from hashmark.llm.isolation_forest import IsolationForest
+from hashmark.llm.tables import may_be_among_lowest
 from hashmark.llm.text_statistics import STATISTICS, text_statistics
 from hashmark.toolkit.scratch import materialize
 
@@ -56,7 +57,10 @@ def fit_quality_model(
     judged = measured.select("doc_id", *STATISTICS).where(~_fails_base_rules()).join(verdicts, "doc_id", "left")
 
     by_chance = F.xxhash64(F.lit(seed), "doc_id", *STATISTICS)
-    sample = judged.orderBy(F.isnull("good"), by_chance).limit(fit_rows).select(F.struct(*STATISTICS)).toArrow()
+    n_labelled, n_unlabelled = judged.agg(F.count("good"), F.count_if(F.isnull("good"))).first()
+    if_labelled, if_not = (may_be_among_lowest(by_chance, fit_rows, count) for count in (n_labelled, n_unlabelled))
+    likely = judged.where(F.when(F.isnotnull("good"), if_labelled).otherwise(if_not))
+    sample = likely.orderBy(F.isnull("good"), by_chance).limit(fit_rows).select(F.struct(*STATISTICS)).toArrow()
     forest = IsolationForest.fit(rule_features(sample[0].combine_chunks()), N_TREES, TREE_SIZE, seed)
 
     step = F.ceil(_anomaly_score(forest) * SCORE_STEPS).alias("step")

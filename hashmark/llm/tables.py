@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.sources.tables import table_path
@@ -37,6 +37,14 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def may_be_among_lowest(hashed: Column, size: int, n_rows: int) -> Column:
+    """Whether a 64-bit hash is low enough to have a real chance of being one of the `size` lowest of `n_rows`.
+
+    Sorting for a sample without this filter would send `size` rows from every partition to a single task.
+    """
+    return hashed / 2.0**64 + 0.5 <= (2 * size + 100) / max(n_rows, 1)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
