@@ -1,26 +1,37 @@
 """Exact search for the highest inner products, with candidates eliminated by a table of distances to pivots.
 
-By the triangle inequality, a query and a candidate are at least as far apart as their distances to any pivot
-differ (Micó, Oncina and Vidal, 1994). As 2 q·x = |q|² + |x|² - |q - x|², the largest such difference bounds the
-score from above. Candidates are scored in the order of that bound until it falls below the k-th best score.
+1. Every vector is stored with its distances to the pivots. The nearest pivot names its *cell*.
+2. A query searches its own cell. The k-th best score there is its *floor*.
+3. It then visits only the cells whose ranges of distances leave room for a score at the floor or above.
+
+In each block that it visits, candidates are scored in the order of their bounds until none of the rest can win.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 
-from hashmark.llm.batches import limit_batch_bytes
+from hashmark.llm.batches import limit_batch_bytes, offsets_of
+from hashmark.llm.pivots import (
+    NO_FLOOR,
+    PivotTable,
+    farthest_first,
+    pivot_distances,
+    score_bounds,
+    squared_norms,
+    widened,
+)
+from hashmark.llm.tables import may_be_among_lowest
+from hashmark.toolkit.joins import join_on
 from hashmark.toolkit.scratch import materialize
 
 BLOCK_NUMBERS = 1 << 20
-FIRST_STEP = 64
-# Distances are doubles. Bounds are loosened by this share of the magnitudes involved, far more than their rounding.
-_ROUNDING = 1e-9
-_MAX_SQUARED_NORM = 2.0**62
+_NUMBERS = "sum(size(vector) + size(distances) + 1) AS numbers"
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -46,7 +57,7 @@ def exact_top_k(
 
     Both tables have a `vec_id` and an integer `vector`. A query does not meet the candidate with its own id, and
     ties go to the smaller vec_id. Pivots are chosen among `pivot_sample` candidates; they affect only the speed.
-    Both tables are cut into blocks of about `block_numbers` numbers, and a task searches one block for another.
+    Cells of any size are cut into blocks of about `block_numbers` numbers, and a task searches one block for another.
 
     Rows with a null id, vector or component take no part. A short or empty vector counts as padded with zeros.
     A repeated id appears once, with its best score. Other columns are ignored, and an empty table gives no rows.
@@ -54,60 +65,28 @@ def exact_top_k(
     """
     limit_batch_bytes(candidates.sparkSession)
     queries, candidates = _usable(queries), _usable(candidates)
-    sample = candidates.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivot_sample).toArrow()
-    pivots = _farthest_first(_matrix(sample["vector"], np.float64), n_pivots)
-    queries, n_query_blocks = _pivot_table(queries, pivots, block_numbers // 8, "query_block")
-    candidates, n_blocks = _pivot_table(candidates, pivots, block_numbers, "block")
+    likely = candidates.where(may_be_among_lowest(F.xxhash64("vec_id"), pivot_sample, candidates.count()))
+    sample = likely.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivot_sample).toArrow()
+    pivots = farthest_first(_matrix(sample["vector"], np.float64), n_pivots)
+    queries, candidates = _pivot_table(queries, pivots), _pivot_table(candidates, pivots)
+    cells = _describe_cells(candidates, len(pivots))
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_block(asked, offered, k)
 
-    def with_every(rows: DataFrame, name: str, count: int):
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).groupBy("query_block", "block")
+    def found_by(visits: DataFrame) -> DataFrame:
+        n_blocks = _block_counts(cells, len(pivots), block_numbers)
+        visited = visits.groupBy("cell").agg(F.expr(_NUMBERS)).collect()
+        n_query_blocks = _block_counts(visited, len(pivots), block_numbers / 8)
+        asked = _in_tiles(visits, "query_block", n_query_blocks, "block", n_blocks)
+        offered = _in_tiles(candidates, "block", n_blocks, "query_block", n_query_blocks)
+        return asked.cogroup(offered).applyInArrow(search, "query_id long, vec_id long, score long")
 
-    found = (
-        with_every(queries, "block", n_blocks)
-        .cogroup(with_every(candidates, "query_block", n_query_blocks))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-class PivotTable:
-    """A block of vectors with their squared norms and their distances to the pivots."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        self.distances = np.ascontiguousarray(distances.T)
-        self.norms = np.square(vectors, dtype=np.float64).sum(axis=1)
-        self.largest_distance = distances.max(initial=0.0)
-        if self.norms.max(initial=0.0) > _MAX_SQUARED_NORM:
-            raise ValueError("A vector is too long for 64-bit scores; quantize with a smaller scale.")
-
-    def search(self, query_id: int, vector: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the candidates that had to be scored to be sure of the best `k`."""
-        apart = np.abs(self.distances - distances[:, None]).max(axis=0, initial=0.0)
-        apart = np.maximum(apart - _ROUNDING * (self.largest_distance + distances.max(initial=0.0)), 0.0)
-        bounds = ((self.norms + np.square(vector, dtype=np.float64).sum()) * (1 + _ROUNDING) - apart**2) / 2
-        order = np.argsort(-bounds)
-        order = order[self.ids[order] != query_id]
-        scores, step = np.zeros(0, dtype=np.int64), max(k, FIRST_STEP)
-        while len(scores) < len(order):
-            if len(scores) and bounds[order[len(scores)]] < np.partition(scores, -k)[-k]:
-                break
-            scores = np.concatenate((scores, self.vectors[order[len(scores) : len(scores) + step]] @ vector))
-            step += step // 2
-        return self.ids[order[: len(scores)]], scores
-
-
-def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The Euclidean distance of each vector to each pivot."""
-    width = max(vectors.shape[1], pivots.shape[1])
-    vectors, distances = _widened(vectors, width), np.empty((len(vectors), len(pivots)))
-    for number, pivot in enumerate(_widened(pivots, width)):
-        distances[:, number] = np.linalg.norm(vectors - pivot, axis=1)
-    return distances
+    at_home = materialize(_best(found_by(queries.withColumn("floor", F.lit(NO_FLOOR))), k), "nearest")
+    floors = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    floored = join_on(queries, floors, ["vec_id"], "left").withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
+    elsewhere = found_by(floored.withColumn("cell", F.explode(_cells_in_reach(cells))))
+    return _best(at_home.drop("rank").unionByName(elsewhere), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -115,46 +94,79 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
 
 
-def _farthest_first(sample: np.ndarray, count: int) -> np.ndarray:
-    """Pivots that lie far apart: each is the sampled vector farthest from those before it."""
-    chosen, nearest = [], np.full(len(sample), np.inf)
-    while len(chosen) < count and nearest.max(initial=0.0) > 0:
-        chosen.append(int(nearest.argmax()))
-        nearest = np.minimum(nearest, np.linalg.norm(sample - sample[chosen[-1]], axis=1))
-    return sample[chosen]
+def _pivot_table(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Store the rows with their `distances` to the pivots, their `cell` and their squared `norm`."""
+
+    @F.arrow_udf("distances array<double>, cell int, norm double")
+    def place(lists: pa.Array) -> pa.Array:
+        vectors = _matrix(lists, np.float64)
+        table = pivot_distances(vectors, pivots)
+        distances = pa.ListArray.from_arrays(np.arange(len(table) + 1) * len(pivots), table.ravel())
+        columns = [distances, table.argmin(axis=1).astype(np.int32), squared_norms(vectors)]
+        return pa.StructArray.from_arrays(columns, ["distances", "cell", "norm"])
+
+    return materialize(rows.withColumn("place", place("vector")).select(*rows.columns, "place.*"), "pivot-table")
+
+
+def _describe_cells(candidates: DataFrame, n_pivots: int) -> list[Row]:
+    """At most a row per pivot: its cell's size, largest `norm`, and `lowest` and `highest` distance to each pivot."""
+    lowest, highest = (", ".join(f"{end}(distances[{pivot}])" for pivot in range(n_pivots)) for end in ("min", "max"))
+    figures = (_NUMBERS, "max(norm) AS norm", f"array({lowest}) AS lowest", f"array({highest}) AS highest")
+    return candidates.groupBy("cell").agg(*map(F.expr, figures)).collect()
+
+
+def _cells_in_reach(cells: Sequence[Row]) -> Column:
+    """The cells, other than a query's own, in which a candidate could reach its floor."""
+    numbers = np.array([cell.cell for cell in cells], dtype=np.int32)
 
+    @F.arrow_udf("array<int>")
+    def in_reach(lists: pa.Array, norms: pa.Array, floors: pa.Array, own: pa.Array) -> pa.Array:
+        distances, wanted = _matrix(lists, np.float64), own.to_numpy()[:, None] != numbers
+        for column, cell in enumerate(cells):
+            apart = np.maximum(cell.lowest - distances, distances - cell.highest).max(axis=1)
+            bounds = score_bounds(apart, norms.to_numpy() + cell.norm, max(cell.highest) + distances.max())
+            wanted[:, column] &= bounds >= floors.to_numpy()
+        return pa.ListArray.from_arrays(offsets_of(wanted.sum(axis=1)), numbers[np.nonzero(wanted)[1]])
 
-def _pivot_table(rows: DataFrame, pivots: np.ndarray, block_numbers: int, name: str) -> tuple[DataFrame, int]:
-    """Store the rows with their distances to the pivots, and deal them into blocks. Also give the block count."""
+    return in_reach("distances", "norm", "floor", "cell")
 
-    @F.arrow_udf("array<double>")
-    def distances(vectors: pa.Array) -> pa.Array:
-        table = pivot_distances(_matrix(vectors, np.float64), pivots)
-        return pa.ListArray.from_arrays(np.arange(len(table) + 1) * len(pivots), table.ravel())
 
-    table = materialize(rows.withColumn("distances", distances("vector")), "pivot-table")
-    numbers = table.agg(F.sum(F.size("vector") + len(pivots) + 1)).first()[0] or 1
-    n_blocks = math.ceil(numbers / block_numbers)
-    return table.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")), n_blocks
+def _block_counts(cells: Sequence[Row], n_pivots: int, block_numbers: float) -> Column:
+    """How many blocks a row's cell fills; 0 if it is not among `cells`."""
+    counts = {cell.cell: math.ceil(cell.numbers / block_numbers) for cell in cells}
+    return F.expr(f"array({', '.join(str(counts.get(cell, 0)) for cell in range(n_pivots))})[cell]")
+
+
+def _in_tiles(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> GroupedData:
+    """Deal the rows of each cell into blocks, and repeat every block for each of the other side's."""
+    others = F.explode(F.when(n_other > 0, F.sequence(F.lit(0), n_other - 1)))
+    dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), n_own).cast("int")).withColumn(other, others)
+    return dealt.groupBy("cell", "query_block", "block")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     asked, offered = _matrix(queries["vector"], np.int64), _matrix(candidates["vector"], np.int64)
     width = max(asked.shape[1], offered.shape[1])
     ids = candidates["vec_id"].to_numpy()
-    table = PivotTable(ids, _widened(offered, width), _matrix(candidates["distances"], np.float64))
+    table = PivotTable(ids, widened(offered, width), _matrix(candidates["distances"], np.float64))
     wanted = k + len(ids) - len(np.unique(ids))
     found = [np.zeros((3, 0), dtype=np.int64)]
-    rows = zip(queries["vec_id"].to_numpy(), _widened(asked, width), _matrix(queries["distances"], np.float64))
-    for query_id, vector, distances in rows if len(ids) else ():
-        scored, scores = table.search(query_id, vector, distances, wanted)
+    query_ids, floors = queries["vec_id"].to_numpy(), queries["floor"].to_numpy()
+    rows = zip(query_ids, floors, widened(asked, width), _matrix(queries["distances"], np.float64))
+    for query_id, floor, vector, distances in rows if len(ids) else ():
+        scored, scores = table.search(query_id, vector, distances, wanted, floor)
         if len(scores) > wanted:
-            high = scores >= np.partition(scores, -wanted)[-wanted]
-            scored, scores = scored[high], scores[high]
+            floor = max(floor, np.partition(scores, -wanted)[-wanted])
+        scored, scores = scored[scores >= floor], scores[scores >= floor]
         best = np.lexsort((scored, -scores))[:wanted]
         found.append(np.stack((np.full(len(best), query_id), scored[best], scores[best])))
-    pairs = pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
-    return pairs.group_by(["query_id", "vec_id"]).aggregate([("score", "max")]).rename_columns({"score_max": "score"})
+    return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
@@ -163,7 +175,3 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     matrix = np.zeros((len(lengths), lengths.max(initial=0)), dtype=dtype)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(lists).to_numpy()
     return matrix
-
-
-def _widened(matrix: np.ndarray, width: int) -> np.ndarray:
-    return np.pad(matrix, ((0, 0), (0, width - matrix.shape[1])))
