@@ -6,7 +6,8 @@
 3. The ids are shuffled back, joined to their block, and laid out by position.
 
 So a word enters the shuffle once per block however often it occurs, and no word is a hot key. The positions,
-which are most of the data, are never shuffled.
+which are most of the data, are never shuffled. The buckets grow in number with the distinct words, far more slowly
+than the corpus, so a block has many words for each and they travel packed.
 """
 
 import itertools
@@ -40,17 +41,23 @@ from hashmark.llm.tables import ids_and_texts, materialize_bucketed, shuffle_par
 from hashmark.llm.vocabularies import SPLIT_PATTERN, parse_ranks, read_vocabulary, safe_pieces
 
 BLOCK_BYTES = 8 << 20
-BUCKET_WORDS = 500_000
+BUCKET_WORDS = 250_000
+# One word in this many, chosen by hash, is a probe. The distinct probes tell how many buckets are needed.
+_WORDS_PER_PROBE = 256
 # Blocks are stored, and meet their ids, this many at a time, which keeps files large and joined rows bounded.
 _BLOCKS_PER_PART = 16
 _PIECE_LENGTH = 1 << 16
 _POSITIONS_AT_ONCE = 1 << 18
-_BLOCKS = "doc_ids array<long>, n_positions binary, positions binary, n_words int, words binary"
+_BLOCKS = "doc_ids array<long>, n_positions binary, positions binary, n_words int, words binary, probes array<long>"
 
 
-def encode_documents(docs: DataFrame, ranks_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, ranks_path: str, block_bytes: int = BLOCK_BYTES, bucket_words: int = BUCKET_WORDS
+) -> DataFrame:
     """`doc_id` and the token `ids` of its whole `text`, as tiktoken gives them for the rank file.
 
+    A task holds about `block_bytes` of text, or the ids of up to about `bucket_words` distinct words.
+
     Strings of special tokens are ordinary text. A null or empty text has no ids, and a text larger than
     `block_bytes` simply makes a larger block. Every row gets its own result, even with a null or repeated
     doc_id. Other columns are ignored, and no rows give no rows.
@@ -69,8 +76,8 @@ def encode_documents(docs: DataFrame, ranks_path: str, block_bytes: int = BLOCK_
     # Blocks and their numbers depend on how the rows arrive, so they are stored before two steps rely on them.
     blocks = ids_and_texts(docs).mapInArrow(explode, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
     blocks = materialize_bucketed(blocks.withColumn("part", _part_of("block")), "word-blocks", "part")
-    n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    n_buckets = max(math.ceil(n_words / BUCKET_WORDS), shuffle_partitions(docs))
+    n_probes = blocks.select(F.explode("probes").alias("probe")).agg(F.approx_count_distinct("probe")).first()[0]
+    n_buckets = max(math.ceil(n_probes * _WORDS_PER_PROBE / bucket_words), shuffle_partitions(docs))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,12 +184,15 @@ def _exploded(rows: pa.Table, splitter: re.Pattern) -> pa.RecordBatch:
     positions, alphabetical = occurrences.indices.to_numpy(), pc.sort_indices(occurrences.dictionary).to_numpy()
     # Frequent words get small numbers and equally frequent ones are sorted, so that both lists pack tightly.
     order = alphabetical[np.argsort(-np.bincount(positions)[alphabetical], kind="stable")]
+    words = python_values(occurrences.dictionary.take(order))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64).view(np.int64)
     block = {
         "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"].combine_chunks()),
         "n_positions": [pack_ints(n_positions)],
         "positions": [pack_ints(np.argsort(order).astype(np.uint32)[positions])],
         "n_words": pa.array([len(order)], pa.int32()),
-        "words": [pack_words(python_values(occurrences.dictionary.take(order)))],
+        "words": [pack_words(words)],
+        "probes": pa.array([hashes[hashes % _WORDS_PER_PROBE == 0]], pa.list_(pa.int64())),
     }
     return pa.record_batch(block)
 

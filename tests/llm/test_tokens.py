@@ -51,6 +51,17 @@ def test_positions_are_not_shuffled_and_no_table_stays_in_the_catalog(spark, set
     assert rows["shuffled"] == 4 and spark.catalog.listTables() == []
 
 
+def test_more_text_with_the_same_words_needs_no_more_buckets(spark):
+    text, messages_per_block = " ".join(map(str, range(10_000))), []
+    for n_blocks in (2, 10):
+        encoded = encode_documents(documents(spark, [text] * n_blocks), vocabulary_path(MULTILINGUAL), 1, 500)
+        with measured(spark) as rows:
+            assert [row.ids for row in encoded.collect()] == [library_encoder(MULTILINGUAL)(text)] * n_blocks
+        messages_per_block.append(rows["shuffled"] / n_blocks)
+    # A block sends its words to about twenty buckets, whose replies are merged before they are shuffled.
+    assert messages_per_block == [pytest.approx(20, rel=0.4)] * 2
+
+
 def test_repeated_and_null_ids_each_get_their_own_tokens(spark):
     rows = [(None, "c"), (1, "a"), (1, "a"), (1, "b b")]
     encoded = encode_documents(with_clashing_columns(frame(spark, DOCUMENTS, rows)), vocabulary_path(MULTILINGUAL))
