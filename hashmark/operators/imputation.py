@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.toolkit.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from hashmark.toolkit.joins import broadcast_if_small
 from hashmark.toolkit.reshape import aggregate_features
 
 
@@ -34,5 +34,5 @@ def fill_with_season_means(games: DataFrame, columns: Sequence[str], learn_from:
         name: f"coalesce(nanvl(double(`{name}`), NULL), _means[{position}]) AS `{name}`"
         for position, name in enumerate(sorted(columns))
     }
-    joined = games.join(broadcast_if_small(means, MAX_BROADCAST_ROWS // len(columns)), "season", "left")
+    joined = games.join(broadcast_if_small(means), "season", "left")
     return joined.selectExpr(*(filled.get(name, f"`{name}`") for name in games.columns))

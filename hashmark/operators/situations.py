@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.numeric import safe_mean
-from hashmark.toolkit.joins import broadcast_if_small, join_on
+from hashmark.toolkit.joins import broadcast_if_small, hint_by_size, join_on
 
 SITUATION = ("season", "down", "ydstogo_bin", "yardline_bin")
 
@@ -17,12 +17,11 @@ def expected_pass(plays: DataFrame) -> DataFrame:
 def with_expected_pass(plays: DataFrame, expectations: DataFrame | None = None) -> DataFrame:
     """Attach `exp_pass_prob` to every play, without shuffling the plays.
 
-    By default the expectations come from these same plays, later weeks included. Pass a table built from
-    earlier plays to keep the future out.
+    By default the expectations come from these same plays, later weeks included. Pass a stored table built
+    from earlier plays to keep the future out.
     """
-    if expectations is None:
-        expectations = expected_pass(plays)
-    return join_on(plays, broadcast_if_small(expectations), SITUATION, "left")
+    lookup = broadcast_if_small(expected_pass(plays)) if expectations is None else hint_by_size(expectations)
+    return join_on(plays, lookup, SITUATION, "left")
 
 
 def efficiency_by_situation(plays: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hashmark.toolkit import files
-from hashmark.toolkit.joins import broadcast_if_small, join_on, local_table
+from hashmark.toolkit.joins import hint_by_size, join_on, local_table
 from hashmark.toolkit.pruning import covering
 from hashmark.toolkit.scratch import stored
 
@@ -62,7 +62,7 @@ class KeyedTable:
         if not folders:
             return self.read(before)
         nearby = self._merged(folders, self._ranges_of(rows, on))
-        return join_on(nearby, broadcast_if_small(rows.select(*on).distinct()), on, "semi")
+        return join_on(nearby, hint_by_size(rows.select(*on).distinct()), on, "semi")
 
     def upsert(self, rows: DataFrame, version: int, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace `rows` and remove `deleted_keys`, all at once. No key may occur twice among them."""

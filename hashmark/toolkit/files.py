@@ -1,9 +1,10 @@
 """Small files and folder listings on any file system that the cluster can reach."""
 
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -12,6 +13,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
@@ -33,6 +40,11 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of every file of a table. No file is opened."""
+    return spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = locate(spark, folder)
@@ -41,13 +53,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file under a hidden name and then give it its own, so that it appears whole or not at all."""
     file_system, location = locate(spark, path)
-    with closing(file_system.create(location, True)) as stream:
-        stream.write(text.encode())
+    _, hidden = locate(spark, f"{path.rpartition('/')[0]}/_writing-{uuid.uuid4().hex}")
+    with closing(file_system.create(hidden, False)) as stream:
+        stream.write(content)
+    if not file_system.rename(hidden, location):
+        raise FileExistsError(f"{path} could not be created.")

@@ -9,8 +9,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hashmark.toolkit.scratch import materialize
+from hashmark.toolkit.sizes import bytes_in_memory
 
-MAX_BROADCAST_ROWS = 100_000
+BROADCAST_SETTING = "spark.hashmark.maxBroadcastBytes"
+MAX_BROADCAST_BYTES = 32 << 20
 MAX_SUMMARY_ROWS = 100_000
 
 
@@ -26,20 +28,22 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a lookup table now and broadcast it if it proves small; a larger one is left to a shuffle join.
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Store a lookup table now, and give it the join strategy of `hint_by_size`.
 
     Spark cannot foresee that an aggregate of a huge table is tiny, and would shuffle the other side of the
-    join before finding out. The table is held while its size is checked, so a large one is computed only once.
+    join before finding out. The table is computed once, and none of its rows passes through Python.
     """
-    held = lookup.select("*").persist()
-    try:
-        head = held.limit(max_rows + 1).toArrow()
-        if head.num_rows > max_rows:
-            return materialize(held, "lookup")
-    finally:
-        held.unpersist()
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+    return hint_by_size(materialize(lookup, "lookup"))
+
+
+def hint_by_size(lookup: DataFrame) -> DataFrame:
+    """Broadcast a table that is cheap to read again if it fits `BROADCAST_SETTING` bytes, and else shuffle it.
+
+    Left to itself, Spark goes by the size of the files, which can be a thousandth of the size of the rows.
+    """
+    max_bytes = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+    return lookup.hint("broadcast" if bytes_in_memory(lookup) <= max_bytes else "merge")
 
 
 def collect_summary(summary: DataFrame, what: str, max_rows: int = MAX_SUMMARY_ROWS) -> list[Row]:

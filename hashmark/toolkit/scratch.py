@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from hashmark.toolkit import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -29,30 +32,38 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/hashmark-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into Parquet. Later plans prune its columns and know its true size.
-
-    The folder is a new one, or the write would fail, and it is removed when the application ends.
-    """
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder that is removed when the enclosing `scratch_scope` ends, or else when the application does."""
     path = scratch_path(spark, label)
-    rows.write.parquet(path, mode="errorifexists")
     file_system, location = files.locate(spark, path)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    file_system.mkdirs(location)
+    if scope := _scope.get():
+        scope.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables that this thread makes within the block, once the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once into Parquet in a `scratch_folder`. Later plans prune its columns and know its true size."""
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def stored(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """`materialize` for a step that recurs, such as a stream's batch: the new folder goes when the block ends."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path, mode="errorifexists")
-    try:
-        yield spark.read.schema(rows.schema).parquet(path)
-    finally:
-        file_system, location = files.locate(spark, path)
-        file_system.delete(location, True)
+    """`materialize` in a `scratch_scope` of its own, for a step that recurs, such as a stream's batch."""
+    with scratch_scope():
+        yield materialize(rows, label)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

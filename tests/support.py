@@ -47,7 +47,7 @@ def counting(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block ends, the numbers of rows that its jobs `read` from files and `shuffled`."""
+    """Once the block ends, the numbers of rows that its jobs `read` from files and `shuffled`, and `shuffled_bytes`."""
     context, rows, group = spark.sparkContext, Counter(), uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -61,6 +61,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
         if tracker.getStageInfo(stage):
             metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
             rows.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
+            rows.update(shuffled_bytes=metrics.shuffleWriteBytes())
 
 
 def deliver(data_dir: Path, name: str, rows: pa.Table) -> None:
