@@ -12,7 +12,6 @@ from hashmark.kernels.poisson import SHARED_SCORING_SCHEMA, fit_shared_scoring
 from hashmark.operators.games import HAS_RESULT, SCORES
 from hashmark.settings import COLD_START
 from hashmark.toolkit.joins import collect_summary, local_table
-from hashmark.toolkit.scratch import materialize
 
 # A side's expected points are its cold-start points times the exponential of these weighted terms: a constant,
 # its own offense and the defense that it meets. A term that is not known yet counts as 0.
@@ -38,19 +37,21 @@ def fit_constant_means(games: DataFrame) -> DataFrame:
 
 
 def fit_regressions(
-    training: DataFrame, fold_keys: Sequence[str], max_correlation: float = MAX_CORRELATION
+    training: DataFrame, fold_keys: Sequence[str], max_correlation: float = MAX_CORRELATION, max_steps: int = MAX_STEPS
 ) -> DataFrame:
     """Per fold, the `coefficients` of both sides' `TERMS` and the `correlation` of the scores, up to a limit.
 
     The two equations are solved together by Fisher scoring on the model's means and covariance (Gourieroux,
-    Monfort and Trognon, 1984). Each step is one aggregate of cross products for all folds.
+    Monfort and Trognon, 1984). Each step is one aggregate of cross products for all folds. It reads `training` anew,
+    so if that lists stored games under their folds, the copies are neither stored nor shuffled. A fit that has not
+    settled after `max_steps` raises an error.
     """
     features = sorted({term for terms in TERMS.values() for term in terms} - {"1"})
-    rows = materialize(training.selectExpr(*fold_keys, *SCORES, *features), "training")
+    rows = training.selectExpr(*fold_keys, *SCORES, *features)
     fit_schema = StructType.fromDDL("n_train bigint, coefficients array<double>, correlation double")
     schema = StructType([*(rows.schema[key] for key in fold_keys), *fit_schema])
     coefficients, fits = {}, []
-    for _ in range(MAX_STEPS):
+    for _ in range(max_steps):
         current = F.broadcast(local_table(rows.sparkSession, fits, schema))
         sums = collect_summary(_cross_products(_with_means(rows, current, fold_keys), fold_keys), "folds")
         fits, largest_step = [], 0.0
@@ -62,7 +63,7 @@ def fit_regressions(
             largest_step = max(largest_step, np.abs(step).max())
         if largest_step < 1e-4:
             return F.broadcast(local_table(rows.sparkSession, fits, schema))
-    raise ArithmeticError(f"The joint score regression did not settle in {MAX_STEPS} steps.")
+    raise ArithmeticError(f"The joint score regression did not settle in {max_steps} steps.")
 
 
 def forecast_jointly(

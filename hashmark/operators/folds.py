@@ -68,6 +68,22 @@ def weekly_folds(games: DataFrame, use_prior_seasons: bool = False) -> DataFrame
     )
 
 
+def weekly_training_sets(games: DataFrame, use_prior_seasons: bool = False) -> DataFrame:
+    """The training games of `weekly_folds`, listed under the `season` and `week` that learns from them."""
+    training = weekly_folds(games, use_prior_seasons).where("fold_role = 'train'").drop("season", "week", "fold_role")
+    return training.withColumnsRenamed({"fold_season": "season", "fold_week": "week"})
+
+
+def groups_of(games: DataFrame, *keys: str) -> DataFrame:
+    """One row for each value of the `keys`, which it has once as columns and once more in the struct `group`.
+
+    Listing these rows under their folds, as if they were games, describes the folds without copying any game.
+    """
+    groups = games.select(*keys).distinct()
+    listed = local_table(games.sparkSession, collect_summary(groups, "groups of games"), groups.schema)
+    return listed.withColumn("group", F.struct(*keys))
+
+
 def _seasons(games: DataFrame) -> str:
     """The seasons of the games, as an SQL array."""
     seasons = collect_summary(games.select("season").distinct(), "seasons")

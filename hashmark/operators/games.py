@@ -9,7 +9,7 @@ SCHEDULE_COLUMNS = ("season", "week", "home_team", "away_team", *SCORES, "game_t
 OUTCOME_COLUMNS = ("actual_margin_home", "home_win")
 
 IS_REGULAR = f"week BETWEEN {FIRST_WEEK} AND {LAST_WEEK} AND (game_type IS NULL OR game_type IN {REGULAR_GAME_TYPES})"
-HAS_RESULT = "home_score >= 0 AND away_score >= 0"
+HAS_RESULT = "home_score >= 0 AND away_score >= 0 AND NOT (isnan(home_score) OR isnan(away_score))"
 
 
 def regular_season(schedules: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """The game table: one row per regular-season game with the statistics and form of both teams."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.form import DEFENSE_FORM_STATS, OFFENSE_FORM_STATS, form_columns, with_form
+from hashmark.operators.form import DEFENSE_FORM_STATS, FORM_NAME_PATTERN, OFFENSE_FORM_STATS, form_columns, with_form
 from hashmark.operators.games import SCHEDULE_COLUMNS, SCORES, regular_season
 from hashmark.operators.imputation import fill_with_season_means
 from hashmark.operators.situations import with_expected_pass
@@ -26,6 +28,11 @@ _DEFENSE_COLUMNS = {
 TEAM_FEATURES = tuple(f"{role}_{name}" for role in ROLES for name in (*_OFFENSE_COLUMNS, *_DEFENSE_COLUMNS))
 IMPUTED_COLUMNS = (*SCORES, *TEAM_FEATURES)
 
+# Form in the rates over expected is left out, because the expectations come from the whole season.
+KNOWN_BEFORE_KICKOFF = tuple(
+    name for name in TEAM_FEATURES if re.search(FORM_NAME_PATTERN, name) and not name.endswith(("_proe", "_rroe"))
+)
+
 
 def team_profiles(plays: DataFrame, expectations: DataFrame | None = None, min_plays: int = MIN_PLAYS) -> DataFrame:
     """One row per team and week with its offense and defense columns. A side with too few plays is null."""

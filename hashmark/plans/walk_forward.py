@@ -11,17 +11,23 @@ from hashmark.models.importance import MODEL_KEY, gain_importances
 from hashmark.models.params import POISSON_POINTS, WIN_CLASSIFIER, BoostingParams, Learner, points_learners
 from hashmark.models.scoring import predict
 from hashmark.models.store import save_models
-from hashmark.operators.folds import weekly_folds
+from hashmark.models.training_sets import FeatureLists, all_features
+from hashmark.operators.fold_selection import features_by_fold, rank_features_by_fold
+from hashmark.operators.folds import groups_of, weekly_training_sets
 from hashmark.operators.forecasts import POINTS, finished, with_margin_and_price, with_skellam
 from hashmark.operators.games import HAS_RESULT, SCORES, with_outcome
+from hashmark.operators.matchups import KNOWN_BEFORE_KICKOFF
 from hashmark.operators.pregame import EFFECTS, PREGAME_FEATURES, RATING_FEATURES
 from hashmark.plans.report import write_evaluation
 from hashmark.plans.workspace import Workspace
-from hashmark.settings import COLD_START
+from hashmark.settings import COLD_START, MAX_FEATURES
 from hashmark.sources.formats import write_csv, write_parquet
 from hashmark.toolkit.scratch import materialize
 
 WEEK = ("season", "week")
+CLASSIFIER_STAGE = "walk-forward"
+RATINGS_STAGE = "adjusted-ratings"
+BLIND_STAGE = "blind-backtest"
 CLASSIFIER_NAME = "logistic_wp"
 RATINGS_NAME = "adjusted_ratings"
 
@@ -29,15 +35,19 @@ RATINGS_NAME = "adjusted_ratings"
 def backtest_classifier(
     workspace: Workspace,
     games: DataFrame,
-    features: Sequence[str],
+    features: FeatureLists,
     use_prior_seasons: bool = False,
     params: BoostingParams = WIN_CLASSIFIER,
 ) -> DataFrame:
-    """Predict every game's win probability, and save each season's last model with its feature importances."""
-    games = materialize(with_outcome(games).selectExpr("game_id", *WEEK, "home_win", *features), "games")
-    training = _training_sets(games, use_prior_seasons)
-    models = materialize(fit_models(training, WEEK, features, [Learner("wp", params)]), "models")
-    _save_last_models(workspace, models, CLASSIFIER_NAME, "walk_forward")
+    """Predict every game's win probability, and publish each season's last model with its feature importances.
+
+    The features may be listed by season and week, as `choose_weekly_features` ranks them.
+    """
+    games = materialize(with_outcome(games).selectExpr("game_id", *WEEK, "home_win", *all_features(features)), "games")
+    progress_dir = workspace.releases(CLASSIFIER_STAGE).progress_folder()
+    models = _fit_weeks(games, features, [Learner("wp", params)], "true", use_prior_seasons, progress_dir)
+    with workspace.publishing(CLASSIFIER_STAGE) as draft:
+        _save_last_models(draft, models, CLASSIFIER_NAME, "walk_forward")
     predicted = _predict_weeks(games, models, keep=["game_id", "home_win"])
     return predicted.selectExpr("game_id", *WEEK, "home_win", "n_train", "pred_home_wp")
 
@@ -45,8 +55,7 @@ def backtest_classifier(
 def backtest_pregame_points(edges: DataFrame, params: BoostingParams = POISSON_POINTS) -> DataFrame:
     """Predict points and win probability from `matchup_edges`, so from nothing that is unknown before kickoff."""
     games = materialize(edges, "edges")
-    training = _training_sets(games).where(HAS_RESULT)
-    models = materialize(fit_models(training, WEEK, PREGAME_FEATURES, points_learners(params)), "models")
+    models = _fit_weeks(games, PREGAME_FEATURES, points_learners(params))
     predicted = with_skellam(_predict_weeks(games, models, keep=["game_id"]))
     return predicted.selectExpr("game_id", *WEEK, "n_train", *POINTS, "pred_home_wp_skellam")
 
@@ -64,24 +73,55 @@ def backtest_ratings(
     """
     games = materialize(with_outcome(edges), "edges")
     learners = [*points_learners(points), Learner("wp", win)]
-    models = materialize(fit_models(_training_sets(games).where(HAS_RESULT), WEEK, RATING_FEATURES, learners), "models")
+    progress_dir = workspace.releases(RATINGS_STAGE).progress_folder()
+    models = _fit_weeks(games, RATING_FEATURES, learners, progress_dir=progress_dir)
     predicted = with_skellam(with_margin_and_price(_predict_weeks(games, models, keep=["game_id", *SCORES, *EFFECTS])))
     predicted = materialize(predicted, "predictions")
     ordered = predicted.selectExpr(
         "game_id", *WEEK, "n_train", *EFFECTS, *POINTS, "pred_margin_home", "pred_home_wp", "pred_home_wp_skellam"
     ).orderBy(*WEEK, "game_id")
-    forecasts, *_ = workspace.write_together(
-        lambda: write_parquet(ordered, workspace.predictions(f"{RATINGS_NAME}.parquet")),
-        lambda: write_evaluation(workspace, finished(predicted).withColumn("model", F.lit(RATINGS_NAME))),
-        lambda: _save_last_models(workspace, models, RATINGS_NAME, RATINGS_NAME),
-    )
+    with workspace.publishing(RATINGS_STAGE) as draft:
+        forecasts, *_ = draft.write_together(
+            lambda: write_parquet(ordered, draft.predictions(f"{RATINGS_NAME}.parquet")),
+            lambda: write_evaluation(draft, finished(predicted).withColumn("model", F.lit(RATINGS_NAME))),
+            lambda: _save_last_models(draft, models, RATINGS_NAME, RATINGS_NAME),
+        )
     return forecasts
 
 
+def choose_weekly_features(
+    games: DataFrame,
+    candidates: Sequence[str] = KNOWN_BEFORE_KICKOFF,
+    max_features: int = MAX_FEATURES,
+    use_prior_seasons: bool = False,
+) -> DataFrame:
+    """Rank the candidates for each season and week, on the played games that its models may learn from."""
+    folds = weekly_training_sets(groups_of(games, *WEEK), use_prior_seasons)
+    return rank_features_by_fold(games.where(HAS_RESULT), candidates, folds, WEEK, max_features=max_features)
+
+
+def backtest_blind(
+    workspace: Workspace, matchups: DataFrame, use_prior_seasons: bool = False, params: BoostingParams = POISSON_POINTS
+) -> DataFrame:
+    """Predict points with features that each week chooses for itself from the unimputed game table.
+
+    Neither the choice nor the fit sees the week itself or a later one. Publishes the choices and the forecasts.
+    """
+    games = materialize(matchups.selectExpr("game_id", *WEEK, *SCORES, *KNOWN_BEFORE_KICKOFF), "games")
+    progress_dir = workspace.releases(BLIND_STAGE).progress_folder()
+    with workspace.publishing(BLIND_STAGE) as draft:
+        ranking = choose_weekly_features(games, use_prior_seasons=use_prior_seasons)
+        features = features_by_fold(write_parquet(ranking, draft.features("weekly_features.parquet")), WEEK)
+        models = _fit_weeks(games, features, points_learners(params), HAS_RESULT, use_prior_seasons, progress_dir)
+        predicted = with_skellam(_predict_weeks(games, models, keep=["game_id"]))
+        forecasts = predicted.selectExpr("game_id", *WEEK, "n_train", *POINTS, "pred_home_wp_skellam")
+        return write_parquet(forecasts, draft.predictions("blind.parquet"))
+
+
 def backtest_joint_scores(edges: DataFrame, max_correlation: float = MAX_CORRELATION) -> DataFrame:
     """Predict both scores together from `matchup_edges`, with a bivariate Poisson regression per week."""
     games = materialize(edges, "edges")
-    regressions = fit_regressions(_training_sets(games).where(HAS_RESULT), WEEK, max_correlation)
+    regressions = fit_regressions(weekly_training_sets(games).where(HAS_RESULT), WEEK, max_correlation)
     return forecast_jointly(games, regressions, WEEK, max_correlation).drop(*PREGAME_FEATURES)
 
 
@@ -92,10 +132,18 @@ def _save_last_models(workspace: Workspace, models: DataFrame, config: str, name
     write_csv(importances, workspace.reports(f"{name}_importances.csv"))
 
 
-def _training_sets(games: DataFrame, use_prior_seasons: bool = False) -> DataFrame:
-    """The training games, listed under the `season` and `week` that learns from them."""
-    training = weekly_folds(games, use_prior_seasons).where("fold_role = 'train'")
-    return training.drop(*WEEK).withColumnsRenamed({"fold_season": "season", "fold_week": "week"})
+def _fit_weeks(
+    games: DataFrame,
+    features: FeatureLists,
+    learners: Sequence[Learner],
+    learn_from: str = HAS_RESULT,
+    use_prior_seasons: bool = False,
+    progress_dir: str | None = None,
+) -> DataFrame:
+    """The models of every week that has games, fitted on the earlier ones for which `learn_from` holds."""
+    folds = weekly_training_sets(groups_of(games, *WEEK), use_prior_seasons)
+    models = fit_models(games.where(learn_from), WEEK, features, learners, folds=folds, progress_dir=progress_dir)
+    return materialize(models, "models")
 
 
 def _predict_weeks(games: DataFrame, models: DataFrame, keep: Sequence[str]) -> DataFrame:
