@@ -5,11 +5,11 @@ import logging
 from collections.abc import Sequence
 
 from hashmark import settings
+from hashmark.plans import report
 from hashmark.plans.build import run_all
 from hashmark.plans.features import build_features
 from hashmark.plans.ingest import ingest, sources_in
-from hashmark.plans.report import REPORT, write_report
-from hashmark.plans.suite import run_suite
+from hashmark.plans.suite import report_on_suite, run_suite
 from hashmark.plans.workspace import Workspace
 from hashmark.session import build_session
 
@@ -35,6 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("evaluate", parents=[output], help="write the performance report")
     whole = commands.add_parser("build-all", parents=[source, features, output], help="run all four stages")
     whole.add_argument("--start-over", action="store_true", help="do not resume a run that stopped early")
+    commands.add_parser("superseded", parents=[output], help="list the folders that later runs have replaced")
     return parser
 
 
@@ -58,8 +59,10 @@ def _run(workspace: Workspace, args: argparse.Namespace) -> str:
             return f"Wrote the features of {build_features(workspace, **options).count()} games."
         case "predict":
             return f"Wrote {run_suite(workspace).where('held_out').count()} predictions."
+        case "superseded":
+            return "\n".join(workspace.superseded())
         case "evaluate":
-            write_report(workspace)
+            report_on_suite(workspace)
         case "build-all":
             run_all(workspace, sources_in(args.data), args.seasons, start_over=args.start_over, **options)
-    return f"Wrote {workspace.reports(REPORT)}."
+    return f"Wrote {workspace.published(report.STAGE).reports(report.REPORT)}."

@@ -9,6 +9,8 @@ from hashmark.plans.workspace import Workspace
 from hashmark.sources.formats import write_csv, write_parquet
 from hashmark.toolkit.numbering import number_rows
 
+STAGE = "export"
+
 _DETAILS = ("forecast_id", "season", "week", "game_id", "stadium", *SCORES, *PREDICTIONS)
 _ORDER = ("season", "week", "game_id", "forecast_id")
 
@@ -21,9 +23,10 @@ def export_forecasts(workspace: Workspace, forecasts: DataFrame, schedules: Data
     detailed = with_games(forecasts, schedules, "stadium").withColumn("stadium", F.expr("nullif(stadium, '')"))
     numbered = number_rows(detailed.selectExpr("model", *_DETAILS), ["model"], _ORDER)
     rows = numbered.selectExpr("model", "row_no", *_DETAILS).sortWithinPartitions("model", "row_no")
-    _, exported = workspace.write_together(
-        lambda: write_parquet(rows, workspace.predictions("forecasts.parquet"), partition_by=["model"]),
-        lambda: write_csv(rows, workspace.predictions("forecasts.csv"), partition_by=["model"]),
-    )
+    with workspace.publishing(STAGE) as draft:
+        _, exported = draft.write_together(
+            lambda: write_parquet(rows, draft.predictions("forecasts.parquet"), partition_by=["model"]),
+            lambda: write_csv(rows, draft.predictions("forecasts.csv"), partition_by=["model"]),
+        )
     # A folder name cannot tell empty text from null, and a model's name is never null.
     return exported.fillna({"model": ""})

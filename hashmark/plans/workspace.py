@@ -1,14 +1,16 @@
 """Where the jobs keep their files, and how one job finds another's."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from hashmark.sources.keyed_table import KeyedTable
+from hashmark.sources.releases import Release, Releases
 from hashmark.sources.tables import table_path
 from hashmark.toolkit import files
 from hashmark.toolkit.scratch import scratch_path
@@ -16,7 +18,7 @@ from hashmark.toolkit.scratch import scratch_path
 
 @dataclass(frozen=True)
 class Workspace:
-    """An output folder. Jobs replace their own tables inside it and leave everything else alone."""
+    """An output folder. Each stage publishes its tables there together, as a release that is a workspace itself."""
 
     spark: SparkSession
     root: str
@@ -26,6 +28,29 @@ class Workspace:
         """The workspace in `root`, or a new one in the cluster's shared folder."""
         return cls(spark, root or scratch_path(spark, "output"))
 
+    def releases(self, stage: str) -> Releases:
+        return Releases(self.spark, f"{self.root}/{stage}")
+
+    @contextmanager
+    def publishing(self, stage: str, **details: object) -> Iterator["Workspace"]:
+        """An empty workspace whose tables replace all the stage's earlier ones, unless the block ends in an error."""
+        with self.releases(stage).drafting(**details) as folder:
+            yield Workspace(self.spark, folder)
+
+    def release(self, stage: str) -> Release:
+        """What the last complete run of a stage left."""
+        if current := self.releases(stage).current():
+            return current
+        raise FileNotFoundError(f"{self.root} holds no complete output of the stage '{stage}'. Run that stage first.")
+
+    def published(self, stage: str) -> "Workspace":
+        """The tables of a stage's `release`. They stay as they are, whatever is published later."""
+        return Workspace(self.spark, self.release(stage).folder)
+
+    def superseded(self) -> list[str]:
+        """The folders of all stages that later releases have replaced."""
+        return [path for stage in files.list_names(self.spark, self.root) for path in self.releases(stage).superseded()]
+
     def raw(self, name: str) -> str:
         return table_path(f"{self.root}/raw", name)
 
@@ -51,12 +76,6 @@ class Workspace:
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return KeyedTable(self.spark, self.tables(name), keys, columns, cluster_by)
 
-    def read(self, path: str, written_by: str) -> DataFrame:
-        """Read a Parquet table that an earlier stage must have written in full."""
-        if not files.is_complete(self.spark, path):
-            raise FileNotFoundError(f"{path} is missing or incomplete. Run the stage '{written_by}' first.")
-        return self.spark.read.parquet(path)
-
     def write_together(self, *writes: Callable[[], object]) -> list:
         """Run independent writes as concurrent Spark jobs, so that small ones do not leave the cluster idle."""
         with ThreadPoolExecutor(len(writes)) as pool:

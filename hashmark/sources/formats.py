@@ -1,8 +1,8 @@
-"""Parquet and CSV outputs. Each write replaces the table's earlier contents and returns the table as stored."""
+"""Parquet and CSV outputs. Each write makes a new folder, or fails, and returns the table as stored."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # RFC 4180 quoting with nothing trimmed, so that any text reads back as written. Null is an empty field.
@@ -18,18 +18,13 @@ CSV_OPTIONS = {
 _READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\0", "multiLine": True, "mode": "FAILFAST"}
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a whole table, also in a session that is set to replace only some partitions."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-
-
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    replacing(rows).parquet(path, partitionBy=list(partition_by))
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    replacing(rows).save(path, "csv", partitionBy=list(partition_by), **CSV_OPTIONS)
+    rows.write.save(path, "csv", partitionBy=list(partition_by), **CSV_OPTIONS)
     return _in_order(read_csv(rows.sparkSession, path, rows.schema), rows.columns)
 
 

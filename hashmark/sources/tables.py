@@ -56,11 +56,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read a provider's deliveries with every column that any of them has. It is null in those that lack it."""
-    return spark.read.parquet(path, mergeSchema=True)
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream in which every new file is a delivery."""
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -86,7 +86,8 @@ def test_the_holdout_backtest_predicts_only_held_out_games(spark, medium_dir, re
     for side in ("home", "away"):
         actual, predicted = later[f"{side}_score"], later[f"pred_{side}_points"]
         assert ((actual - predicted) ** 2).mean() <= 0.8 * actual.var(ddof=0)
-    assert load_models(spark, outputs.models("holdout.parquet")).count() == 3 * games.season.nunique()
+    saved = load_models(spark, outputs.published("holdout").models("holdout.parquet"))
+    assert saved.count() == 3 * games.season.nunique()
 
 
 def test_the_walk_forward_backtest_learns_as_the_season_goes(result_of, outputs):
@@ -94,7 +95,7 @@ def test_the_walk_forward_backtest_learns_as_the_season_goes(result_of, outputs)
     assert (games.n_train == games.groupby("season").week.rank(method="min") - 1).all()
     assert set(games[games.n_train == 0].pred_home_wp) == {0.53}
     assert games.eval("0 < pred_home_wp < 1").all() and brier(games[games.week >= 5]) <= 0.2
-    importances = read_csv_folder(outputs.reports("walk_forward_importances.csv"))
+    importances = read_csv_folder(outputs.published("walk-forward").reports("walk_forward_importances.csv"))
     assert list(importances.groupby("season").importance.sum()) == pytest.approx([1] * games.season.nunique())
 
 
@@ -180,6 +181,7 @@ def test_the_ratings_forecast_rates_on_earlier_weeks_and_writes_its_outputs(spar
         for role, side in product(("home", "away"), ("off_effect", "def_effect")):
             expected = rated[f"{role}_team"].map(effects[side]).fillna(0)
             assert len(rated) and np.allclose(rated[f"{role}_{side}"], expected, rtol=0, atol=1e-7)
+    outputs = outputs.published("adjusted-ratings")
     written = pd.read_parquet(outputs.predictions("adjusted_ratings.parquet"))
     assert written.equals(written.sort_values(["season", "week", "game_id"])) and len(written) == len(games)
     metrics = read_csv_folder(outputs.predictions("evaluation_seasons.csv/model=adjusted_ratings"))
