@@ -1,5 +1,6 @@
 """Apply saved tree ensembles to a block of games: predictions and exact Shapley values."""
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -7,8 +8,12 @@ import numpy as np
 import pyarrow as pa
 
 from hashmark.kernels.objectives import predicted_mean
+from hashmark.kernels.shapley import Forest
 
+# Games, nodes and pairs of the two that are worked on at a time, so that they fit the processor's cache.
 _GAMES_PER_STEP = 256
+_NODES_PER_STEP = 512
+_CELLS_PER_STEP = 1 << 16
 
 
 class Ensemble(NamedTuple):
@@ -47,7 +52,9 @@ def predict_blocks(
             model, predictions = row[output], pa.nulls(len(games), pa.float64())
             if model.is_valid:
                 ensemble = _load(model)
-                sums = [_sum_of_leaves(ensemble, part) for part in _parts(model, values, features)]
+                steps = range(_GAMES_PER_STEP, len(games), _GAMES_PER_STEP)
+                parts = np.split(_own_features(model, values, features), steps, axis=1)
+                sums = [_sum_of_leaves(ensemble, part) for part in parts]
                 raw = model["base_margin"].as_py() + np.concatenate(sums)
                 predictions = pa.array(predicted_mean(model["objective"].as_py(), raw))
             games = games.append_column(output, predictions)
@@ -58,7 +65,7 @@ def explain_blocks(batches: Iterator[pa.RecordBatch], features: Sequence[str]) -
     """One row per game and feature of the block's `model`."""
     for row, games, values in _blocks(batches):
         model = row["model"]
-        expected_sum, shap_values = _shapley_values(_load(model), _parts(model, values, features))
+        expected_sum, shap_values = _shapley_values(_load(model), _own_features(model, values, features))
         expected_raw = pa.repeat(model["base_margin"].as_py() + expected_sum, len(games))
         for name, shap_value in zip(model["features"].values, shap_values):
             columns = {"feature": pa.repeat(name, len(games)), "shap_value": shap_value, "expected_raw": expected_raw}
@@ -74,10 +81,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Record
             yield row, labelled, np.frombuffer(row["matrix"].as_py()).reshape(-1, len(games))
 
 
-def _parts(model: pa.StructScalar, values: np.ndarray, features: Sequence[str]) -> list[np.ndarray]:
-    """The model's features, in its order, for as many games at a time as fit the processor's cache."""
-    own = values[[features.index(name) for name in model["features"].as_py()]]
-    return np.split(own, range(_GAMES_PER_STEP, own.shape[1], _GAMES_PER_STEP), axis=1)
+def _own_features(model: pa.StructScalar, values: np.ndarray, features: Sequence[str]) -> np.ndarray:
+    return values[[features.index(name) for name in model["features"].as_py()]]
 
 
 def _load(model: pa.StructScalar) -> Ensemble:
@@ -115,66 +120,15 @@ def _sum_of_leaves(ensemble: Ensemble, values: np.ndarray) -> np.ndarray:
     raise ValueError("A model's nodes form a cycle.")
 
 
-def _shapley_values(ensemble: Ensemble, parts: list[np.ndarray]) -> tuple[float, np.ndarray]:
-    """The trees' expected sum, and path-dependent Shapley values (Lundberg et al., 2020) by feature and game.
-
-    What a leaf contributes depends only on which of the turns on its path a game agrees with. Contributions are
-    tabulated for every such pattern (Yang, 2021), which leaves one lookup per game, leaf and turn.
-    """
-    leaves = np.flatnonzero(ensemble.is_leaf)
-    splits, children = _paths(ensemble, leaves)
-    is_padding = splits == children
-    shares = np.where(is_padding, 1, ensemble.cover[children] / ensemble.cover[splits])
-    expected_sum = float(ensemble.leaf_value[leaves] @ shares.prod(axis=0))
-    if not len(splits):
-        return expected_sum, np.zeros_like(np.hstack(parts))
-
-    features, n_patterns = ensemble.feature[splits], 2 ** len(splits)
-    table = np.zeros((len(leaves), n_patterns, len(parts[0])))
-    for turn_features, contributions in zip(features, _contributions(features, shares)):
-        table[np.arange(len(leaves)), :, turn_features] += contributions * ensemble.leaf_value[leaves, None]
-    table, first_rows = np.concatenate(table), n_patterns * np.arange(len(leaves))[:, None]
-
-    bits = (1 << np.arange(len(splits))).astype(np.min_scalar_type(n_patterns))[:, None, None]
-    shap_values = []
-    for values in parts:
-        goes_yes = _goes_yes(ensemble, np.arange(len(ensemble.feature))[:, None], values[ensemble.feature])
-        agrees = (goes_yes[splits] == (ensemble.yes[splits] == children)[..., None]) | is_padding[..., None]
-        patterns = (agrees * bits).sum(axis=0, dtype=bits.dtype)
-        shap_values.append(table.take(first_rows + patterns, axis=0).sum(axis=0))
-    return expected_sum, np.concatenate(shap_values).T
-
-
-def _paths(ensemble: Ensemble, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By turn and leaf, the split and the child that lead to it. Short paths are padded with the root as both."""
-    parent = np.arange(len(ensemble.is_leaf))
-    splits = np.flatnonzero(~ensemble.is_leaf)
-    parent[ensemble.yes[splits]] = parent[ensemble.no[splits]] = splits
-    steps = [leaves]
-    while (parent[steps[-1]] != steps[-1]).any():
-        if len(steps) > len(parent):
-            raise ValueError("A model's nodes form a cycle.")
-        steps.append(parent[steps[-1]])
-    return np.array(steps)[1:], np.array(steps)[:-1]
-
-
-def _contributions(features: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """By turn, leaf and pattern of agreement, the Shapley value that a leaf of value 1 gives the turn's feature.
-
-    A leaf's weight is a product with one factor per feature: `known` if the feature is given, else `unknown`.
-    Its Shapley value is the integral of the product's derivative along the line between the two (Owen, 1972),
-    a polynomial that Gaussian quadrature integrates exactly.
-    """
-    n_turns, n_leaves = features.shape
-    agrees = np.arange(2**n_turns) >> np.arange(n_turns)[:, None] & 1
-    unknown, known = np.ones((n_turns, n_leaves, 1)), np.ones((n_turns, n_leaves, 2**n_turns))
-    for turn in range(n_turns):
-        # Turns on the same feature act as one, booked on the first of them.
-        first = (features == features[turn]).argmax(axis=0), np.arange(n_leaves)
-        unknown[first] *= shares[turn, :, None]
-        known[first] *= agrees[turn]
-    integral = np.zeros_like(known)
-    for point, weight in zip(*np.polynomial.legendre.leggauss(n_turns // 2 + 1)):
-        factors = unknown + (point + 1) / 2 * (known - unknown)
-        integral += weight / 2 * factors.prod(axis=0) / factors
-    return (known - unknown) * integral
+def _shapley_values(ensemble: Ensemble, values: np.ndarray) -> tuple[float, np.ndarray]:
+    """The trees' expected sum, and path-dependent Shapley values (Lundberg et al., 2020) by feature and game."""
+    expected_sum, shap_values = 0.0, np.zeros(values.shape)
+    n_groups = max(min(len(ensemble.roots), math.ceil(len(ensemble.cover) / _NODES_PER_STEP)), 1)
+    for roots in np.array_split(ensemble.roots, n_groups):
+        forest = Forest(ensemble, roots, n_features=len(values))
+        expected_sum += forest.expected_sum
+        n_games = max(_CELLS_PER_STEP // max(len(forest.splits), 1), 1)
+        for start in range(0, values.shape[1], n_games) if forest.levels else ():
+            some = values[ensemble.feature[forest.splits], start : start + n_games]
+            shap_values[:, start : start + n_games] += forest.explain(_goes_yes(ensemble, forest.splits[:, None], some))
+    return expected_sum, shap_values

@@ -1,9 +1,11 @@
 import math
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from hashmark.kernels import ensembles
 from hashmark.models.importance import gain_importances
 from hashmark.models.scoring import explain, predict
 from hashmark.models.store import load_models, save_models
@@ -11,7 +13,7 @@ from hashmark.plans.suite import write_mean_importances
 from hashmark.queries import models as model_queries
 from hashmark.sources.tables import read_table
 from hashmark.toolkit import files
-from tests.support import frame, rows_of
+from tests.support import arrow_table, frame, rows_of
 
 FEATURES = ["c", "a", "b", "unused"]
 GAMES = "game_id string, season int, a double, b double, c double, unused double"
@@ -98,6 +100,52 @@ def test_shapley_values_equal_the_sum_over_all_subsets(spark, games, models):
         assert expected_raw == pytest.approx(expected_score(models[config], games[game_id], ()), abs=1e-13)
 
 
+def explained_here(model, games):
+    """The expected score and the Shapley values by game, and the most memory that they took."""
+    ensemble = ensembles._load(arrow_table("stored_models", [model]).to_struct_array()[0])
+    values = np.array([[game[name] for game in games] for name in model["features"]], dtype=float)
+    tracemalloc.start()
+    try:
+        expected_sum, shap_values = ensembles._shapley_values(ensemble, values)
+        return model["base_margin"] + expected_sum, shap_values.T, tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def deep_nodes(random, tree, features, depth, is_full):
+    """A full tree, or one in which only the no-children split again."""
+    nodes, open_nodes = [], [(0, 0, 1000.0)]
+    for node, level, cover in open_nodes:
+        nodes.append({"tree": tree, "node": node, "cover": cover})
+        if level == depth or (node % 2 and not is_full):
+            nodes[-1]["leaf_value"] = random.normal()
+            continue
+        yes, share = len(open_nodes), random.uniform(0.1, 0.9 if is_full else 0.2)
+        nodes[-1] |= {"feature": random.choice(features), "threshold": random.normal() - 2 * (not is_full)}
+        nodes[-1] |= {"yes_node": yes, "no_node": yes + 1, "missing_node": yes + 1}
+        open_nodes += [(yes, level + 1, cover * share), (yes + 1, level + 1, cover * (1 - share))]
+    return nodes
+
+
+def test_full_trees_of_depth_ten_are_explained_in_bounded_memory_and_add_up():
+    random, features = np.random.default_rng(14), [f"x{number}" for number in range(20)]
+    nodes = [node for tree in range(10) for node in deep_nodes(random, tree, features, 10, is_full=True)]
+    model = model_with(nodes, features=features)
+    games = [dict(zip(features, row)) for row in random.normal(size=(300, 20))]
+    expected, shap_values, peak_bytes = explained_here(model, games)
+    assert peak_bytes < 8 << 20 and expected == pytest.approx(expected_score(model, None, ()), abs=1e-12)
+    for game, values in list(zip(games, shap_values))[::20]:
+        assert expected + values.sum() == pytest.approx(expected_score(model, game, features), abs=1e-12)
+
+
+def test_a_path_of_sixty_turns_equals_the_sum_over_all_subsets():
+    random, features = np.random.default_rng(15), list("abcdefg")
+    model = model_with(deep_nodes(random, 0, features, 60, is_full=False), features=features)
+    games = [dict(zip(features, row)) for row in random.choice([-2.5, -1, 0, 1, 3, None], (6, 7))]
+    for game, values in zip(games, explained_here(model, games)[1]):
+        assert list(values) == pytest.approx([shapley_value(model, game, name) for name in features], abs=1e-12)
+
+
 def test_shapley_values_of_saved_models_add_up_to_their_predictions(spark, small_dir):
     explained = model_queries.shap_game_values(spark, small_dir).toPandas()
     scored = model_queries.score_games(spark, small_dir).toPandas()
