@@ -1,96 +1,102 @@
 """Apply the provider's corrections to the stored plays, and carry them into the stored weekly offense table.
 
-Both steps read only the ranges of the stored plays that a correction falls in and write only what changes,
-and both can be repeated or restarted at any point.
+The work of both steps grows with the corrections, not with the plays, and both can be repeated or restarted at
+any point.
 """
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hashmark.operators.plays import label_plays
-from hashmark.operators.team_weeks import TEAM_WEEK, offense_weeks
+from hashmark.operators.offense_totals import contributions, held_in, weeks_from
+from hashmark.operators.team_weeks import TEAM_WEEK
 from hashmark.plans.workspace import Workspace
+from hashmark.sources.bucketed import BucketedTable, default_buckets
 from hashmark.sources.tables import SCHEMAS
-from hashmark.toolkit.joins import MAX_BROADCAST_ROWS, join_on
-from hashmark.toolkit.pruning import covering
-from hashmark.toolkit.scratch import stored
+from hashmark.toolkit.scratch import materialize, scratch_scope
+
+STAGE = "load-plays"
 
 
 class PlayStore:
     """Each play once, as last corrected.
 
-    A withdrawn play stays as a hidden row, so that an older correction that arrives later cannot revive it.
-    Plays lie in order of week and id, so that a search by either skips most of them.
+    The plays as delivered lie in buckets by `play_id`, and are never shuffled or written again. Each play's winning
+    correction lies in a small table beside them, and takes its place when they are read. A withdrawal stays there
+    too, so that an older correction that arrives later cannot revive the play.
     """
 
     def __init__(self, workspace: Workspace) -> None:
-        order = ["season", "week", "play_id"]
-        self.table = workspace.keyed_table("plays", ["play_id"], SCHEMAS["play_corrections"], cluster_by=order)
+        self.workspace = workspace
+        self.winners = workspace.keyed_table("winning_corrections", ["play_id"], SCHEMAS["play_corrections"])
 
-    def load(self, plays: DataFrame) -> None:
+    def load(self, plays: DataFrame, n_buckets: int | None = None) -> None:
         """Fill a new store with the feed's plays. A store that is already filled stays as it is."""
-        if self.table.latest_version() is None:
-            each_once = plays.dropDuplicates(["play_id"])
-            self.table.upsert(each_once.selectExpr("*", "bigint(NULL) AS correction_id", "false AS withdrawn"), 0)
+        if self.workspace.releases(STAGE).current() is None:
+            n_buckets = n_buckets or default_buckets(self.workspace.spark)
+            with self.workspace.publishing(STAGE, n_buckets=n_buckets) as draft:
+                self._snapshot_in(draft.root, n_buckets).write(plays.dropDuplicates(["play_id"]))
+
+    def version(self) -> int:
+        """The number of merges so far."""
+        if self.workspace.releases(STAGE).current() is None:
+            raise FileNotFoundError(f"There are no plays in {self.workspace.root}. Load them first.")
+        return self.winners.latest_version() or 0
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply each play's latest correction, unless a later one has been applied before."""
-        version = self.table.latest_version()
-        if version is None:
-            raise FileNotFoundError(f"There are no plays in {self.table.path}. Load them before merging corrections.")
-        stamp = "struct(loaded_at, correction_id)"
-        winners = corrections.groupBy("play_id").agg(F.expr(f"max_by(struct(*), {stamp}) AS winner")).select("winner.*")
-        corrected = self.table.look_up(corrections).where("correction_id IS NOT NULL")
-        applied = corrected.selectExpr("play_id", f"{stamp} AS applied")
-        newer = winners.join(applied, "play_id", "left").where(f"applied IS NULL OR {stamp} > applied")
-        self.table.upsert(newer, version + 1)
-
-    def read(self, before: int | None = None) -> DataFrame:
+        version, stamp = self.version(), "struct(loaded_at, correction_id)"
+        latest = corrections.groupBy("play_id").agg(F.expr(f"max_by(struct(*), {stamp}) AS winner")).select("winner.*")
+        applied = self.winners.look_up(corrections).selectExpr("play_id", f"{stamp} AS applied")
+        newer = latest.join(applied, "play_id", "left").where(f"applied IS NULL OR {stamp} > applied")
+        self.winners.upsert(newer, version + 1)
+
+    def read(self) -> DataFrame:
         """The plays that are not withdrawn, each with the `correction_id` that last changed it, if any."""
-        return self.table.read(before).where("NOT withdrawn").drop("withdrawn")
+        winners = self.winners.read()
+        return _standing(self._snapshot().read().join(winners, "play_id", "anti"), winners)
+
+    def changes(self, since: int, until: int) -> tuple[DataFrame, DataFrame]:
+        """The plays that were corrected between two versions: as they stood at the first, and as at the second."""
+        corrected = reduce(DataFrame.union, map(self.winners.written_in, range(since + 1, until + 1)))
+        before, after = (self.winners.look_up(corrected, before=version + 1) for version in (since, until))
+        delivered = self._snapshot().look_up(corrected.join(before, "play_id", "anti"))
+        return _standing(delivered, before), _standing(delivered.limit(0), after)
+
+    def _snapshot(self) -> BucketedTable:
+        release = self.workspace.release(STAGE)
+        return self._snapshot_in(release.folder, release.details["n_buckets"])
+
+    def _snapshot_in(self, folder: str, n_buckets: int) -> BucketedTable:
+        schema = StructType.fromDDL(SCHEMAS["plays"])
+        return BucketedTable(self.workspace.spark, f"{folder}/plays.parquet", schema, "play_id", n_buckets)
+
+
+def _standing(delivered: DataFrame, winners: DataFrame) -> DataFrame:
+    return winners.where("NOT withdrawn").drop("withdrawn").unionByName(delivered, allowMissingColumns=True)
 
 
 def refresh_offense_weeks(workspace: Workspace) -> DataFrame:
     """Bring the stored weekly offense table up to date with the play store, and return it.
 
-    The first call builds the table. Later ones recompute only the team-weeks that a newly corrected play left
-    or entered, mark them as `touched`, and delete those that have no plays left.
+    The first call builds the table. Later ones take each newly corrected play out of the team-week that it left and
+    add it to the one that it entered, so no other play is needed. Those team-weeks are marked as `touched`, and
+    deleted if they have no plays left.
     """
     store = PlayStore(workspace)
-    latest = store.table.latest_version()
-    if latest is None:
-        raise FileNotFoundError(f"There are no plays in {store.table.path}. Load them first.")
-    plays = store.read()
-    all_weeks = _offense_weeks(plays, touched=False)
+    latest = store.version()
+    all_weeks = weeks_from(contributions(store.read())).withColumn("touched", F.lit(False))
     # The table's versions are those of the play store that it reflects.
     table = workspace.keyed_table("offense_weeks", TEAM_WEEK, all_weeks.schema)
     reflected = table.latest_version()
     if reflected is None:
         table.upsert(all_weeks, latest)
     elif reflected < latest:
-        with (
-            stored(_touched_team_weeks(store, reflected, latest), "touched") as touched,
-            stored(_recompute(plays.where(covering(touched, ["season", "week"])), touched), "weeks") as weeks,
-        ):
-            table.upsert(weeks, latest, deleted_keys=join_on(touched, weeks, TEAM_WEEK, "anti"))
-    return table.read()
-
-
-def _offense_weeks(plays: DataFrame, touched: bool) -> DataFrame:
-    return offense_weeks(label_plays(plays)).withColumn("touched", F.lit(touched))
-
-
-def _recompute(plays: DataFrame, touched: DataFrame) -> DataFrame:
-    """A few team-weeks are picked out of the plays as they are read. For many, aggregating first is cheaper."""
-    if touched.count() > MAX_BROADCAST_ROWS:
-        return join_on(_offense_weeks(plays, touched=True), touched, TEAM_WEEK, "semi")
-    wanted = F.broadcast(touched.withColumnRenamed("team", "posteam"))
-    return _offense_weeks(join_on(plays, wanted, wanted.columns, "semi"), touched=True)
-
-
-def _touched_team_weeks(store: PlayStore, reflected: int, latest: int) -> DataFrame:
-    changes = reduce(DataFrame.union, (store.table.written_in(version) for version in range(reflected + 1, latest + 1)))
-    left, entered = (store.table.look_up(changes, before=version + 1) for version in (reflected, latest))
-    return left.unionByName(entered).where("NOT withdrawn").selectExpr("season", "week", "posteam AS team").distinct()
+        with scratch_scope():
+            left, entered = store.changes(reflected, latest)
+            moves = materialize(contributions(left, sign=-1).union(contributions(entered)), "moves")
+            weeks = weeks_from(held_in(table.look_up(moves)).unionByName(moves)).withColumn("touched", F.lit(True))
+            table.upsert(weeks.where("plays > 0"), latest, deleted_keys=weeks.where("plays = 0"))
+    return table.read().drop("totals")
