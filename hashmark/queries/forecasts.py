@@ -7,7 +7,7 @@ from hashmark.operators import evaluation, forecasts
 from hashmark.operators.bootstrap import mean_intervals
 from hashmark.operators.forecasts import POINTS
 from hashmark.operators.games import OUTCOME_COLUMNS, with_outcome
-from hashmark.plans import report
+from hashmark.plans import outlook, report
 from hashmark.plans.export import export_forecasts
 from hashmark.plans.workspace import Workspace
 from hashmark.sources.metric_files import write_sparse_metric_files
@@ -75,19 +75,30 @@ def ensemble_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.blend(read_table(spark, data_dir, "forecasts"))
 
 
+def stack_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Blend the models' last pregame forecasts, trusting each as far as the season's earlier weeks warrant."""
+    return outlook.stack_models(Workspace.at(spark, out_dir), *_forecasts_and_schedules(spark, data_dir))
+
+
+def recalibrate_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Correct each model's win probabilities by its record in earlier seasons, and save the corrections."""
+    return outlook.recalibrate_models(Workspace.at(spark, out_dir), *_forecasts_and_schedules(spark, data_dir))
+
+
 def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each model's season metrics to a file of its own, and stack the files into one ordered table."""
-    workspace = Workspace.at(spark, out_dir)
-    path = workspace.predictions(report.SEASON_METRICS)
-    write_sparse_metric_files(evaluate_seasons(spark, data_dir), path, order=["season"])
-    return report.compare_models(workspace)
+    with Workspace.at(spark, out_dir).publishing("comparison") as draft:
+        path = draft.predictions(report.SEASON_METRICS)
+        write_sparse_metric_files(evaluate_seasons(spark, data_dir), path, order=["season"])
+        return report.compare_models(draft)
 
 
 def performance_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the metric files and the Markdown report, and return its comparison, season and week lines."""
     workspace = Workspace.at(spark, out_dir)
-    report.write_evaluation(workspace, _scored(spark, data_dir))
-    return report.write_report(workspace).where("section != 'calibration'")
+    with workspace.publishing("metrics") as metrics:
+        report.write_evaluation(metrics, _scored(spark, data_dir))
+    return report.write_report(workspace, metrics).where("section != 'calibration'")
 
 
 def export_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

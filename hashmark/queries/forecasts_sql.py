@@ -1,5 +1,6 @@
 """The results of `forecasts`, stated in DuckDB SQL over views of the input tables."""
 
+from hashmark.queries.games_sql import REGULAR_SEASON_GAMES
 from hashmark.queries.plays_sql import without_nan
 
 CLEAN_FORECASTS = f"""
@@ -136,3 +137,86 @@ SELECT model, row_number() OVER (PARTITION BY model ORDER BY season, week, game_
     pred_home_points, pred_away_points, pred_home_wp
 FROM ({CLEAN_FORECASTS}) JOIN schedules USING (game_id)
 """
+
+LAST_PREGAME_FORECASTS = f"""
+SELECT model, game_id, forecast_id, pred_home_points, pred_away_points, pred_home_wp
+FROM ({CLEAN_FORECASTS}) JOIN schedules USING (game_id) WHERE issued_at < kickoff
+QUALIFY row_number() OVER (PARTITION BY model, game_id ORDER BY issued_at DESC, forecast_id DESC) = 1
+"""
+
+# The normal equations are a table of cells (i, j), with the right side as column 0, solved by Gauss-Jordan steps.
+STACK_FORECASTS = f"""
+WITH RECURSIVE said AS (
+    SELECT game_id, season, week, model, unnest(['home', 'away', 'wp']) AS target,
+        unnest([
+            if(pred_home_points < 0, 0, pred_home_points), if(pred_away_points < 0, 0, pred_away_points),
+            if(pred_home_wp BETWEEN 0 AND 1, pred_home_wp, NULL)
+        ]) AS value,
+        unnest([home_score, away_score, home_win]) + 0 * actual_margin_home AS outcome
+    FROM ({LAST_PREGAME_FORECASTS}) JOIN ({REGULAR_SEASON_GAMES}) USING (game_id)
+), votes AS MATERIALIZED (
+    SELECT *, dense_rank() OVER (ORDER BY model) AS i, avg(value) OVER (PARTITION BY game_id, target) AS mean_pred,
+        value - mean_pred AS deviation, dense_rank() OVER (ORDER BY season, week, target) AS fit
+    FROM said WHERE value IS NOT NULL
+), history AS MATERIALIZED (
+    SELECT f.fit, game_id, i, deviation, outcome - mean_pred AS miss
+    FROM (SELECT DISTINCT fit, season, week, target FROM votes) f
+    JOIN votes v ON v.season = f.season AND v.target = f.target AND v.week < f.week AND outcome IS NOT NULL
+), cells AS (
+    SELECT fit, a.i, b.i AS j, a.deviation * b.deviation AS cell FROM history a JOIN history b USING (fit, game_id)
+    UNION ALL SELECT fit, i, 0, deviation * miss FROM history
+    UNION ALL SELECT fit, i, j, (i = j)::int
+    FROM (SELECT DISTINCT fit FROM votes), (SELECT DISTINCT i FROM votes), (SELECT i AS j FROM votes UNION SELECT 0)
+), steps AS (
+    SELECT 1 AS k, fit, i, j, sum(cell) AS cell FROM cells GROUP BY fit, i, j
+    UNION ALL
+    SELECT k + 1, fit, i, j, if(i = k, above / corner, cell - beside * above / corner)
+    FROM (
+        SELECT *, max(if(i = k, cell, NULL)) OVER (PARTITION BY fit, j) AS above,
+            max(if(j = k, cell, NULL)) OVER (PARTITION BY fit, i) AS beside,
+            max(if(i = k AND j = k, cell, NULL)) OVER (PARTITION BY fit) AS corner
+        FROM steps
+    )
+    WHERE corner IS NOT NULL
+)
+SELECT game_id, target, season, week, count(*) AS n_models, coalesce(max(n_train), 0) AS n_train,
+    max(mean_pred) AS mean_pred,
+    least(greatest(max(mean_pred) + sum(weight * deviation), 0), if(target = 'wp', 1, NULL)) AS stacked_pred
+FROM votes
+JOIN (SELECT fit, i, arg_max(cell, k) AS weight FROM steps WHERE j = 0 GROUP BY ALL) USING (fit, i)
+LEFT JOIN (SELECT fit, count(DISTINCT game_id) AS n_train FROM history GROUP BY ALL) USING (fit)
+GROUP BY game_id, target, season, week
+"""
+
+# An isotonic value is the greatest, over the stretches that start at or below it, of the least mean that reaches it.
+RECALIBRATE_FORECASTS = f"""
+WITH dated AS MATERIALIZED (
+    SELECT model, game_id, season, pred_home_wp AS p, (home_score > away_score)::int AS y
+    FROM ({LAST_PREGAME_FORECASTS}) JOIN schedules USING (game_id) WHERE pred_home_wp BETWEEN 0 AND 1
+), maps AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS map FROM (SELECT DISTINCT model, season FROM dated)
+), points AS MATERIALIZED (
+    SELECT map, p, count(*) AS n, sum(y)::bigint AS wins, (sum(count(*)) OVER rising)::bigint AS n_so_far,
+        (sum(sum(y)) OVER rising)::bigint AS wins_so_far
+    FROM maps m JOIN dated d ON d.model = m.model AND d.season < m.season AND y IS NOT NULL
+    GROUP BY map, p WINDOW rising AS (PARTITION BY map ORDER BY p)
+), knots AS MATERIALIZED (
+    SELECT map, p, max(least_mean) AS value
+    FROM (
+        SELECT map, b.p, min((b.wins_so_far - a.wins_so_far + a.wins) / (b.n_so_far - a.n_so_far + a.n))
+            OVER (PARTITION BY map, a.p ORDER BY b.p DESC) AS least_mean
+        FROM points a JOIN points b USING (map) WHERE a.p <= b.p
+    )
+    GROUP BY ALL
+)
+SELECT model, game_id, season, coalesce(n_train, 0) AS n_train, d.p AS pred_home_wp,
+    coalesce(
+        below.value + (above.value - below.value) * (d.p - below.p) / (above.p - below.p), below.value, above.value, d.p
+    ) AS calibrated_home_wp
+FROM (
+    FROM dated JOIN maps USING (model, season)
+    LEFT JOIN (SELECT map, max(n_so_far) AS n_train FROM points GROUP BY ALL) USING (map)
+) d
+ASOF LEFT JOIN knots below ON d.map = below.map AND d.p >= below.p
+ASOF LEFT JOIN knots above ON d.map = above.map AND d.p < above.p
+"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hashmark.models.binning import fold_bins
 from hashmark.operators import folds, matchups, profiles, selection
 from hashmark.operators.games import SCORES, regular_season, with_outcome
 from hashmark.operators.imputation import season_means
@@ -9,12 +10,16 @@ from hashmark.operators.pregame import matchup_edges
 from hashmark.operators.redundancy import pair_correlations
 from hashmark.operators.rest import rest_days
 from hashmark.plans.features import write_feature_tables
+from hashmark.plans.walk_forward import WEEK, choose_weekly_features
 from hashmark.plans.workspace import Workspace
 from hashmark.queries.plays import labelled_plays
 from hashmark.settings import MAX_FEATURES, MIN_CORRELATION
 from hashmark.sources.formats import write_parquet
 from hashmark.sources.tables import read_table
 from hashmark.toolkit.reshape import feature_name, stack_features
+from hashmark.toolkit.scratch import materialize
+
+BINNED_FEATURES = tuple(f"{role}_off_{stat}" for role in matchups.ROLES for stat in ("epa_per_play", "pass_rate"))
 
 
 def regular_season_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +106,8 @@ def games_and_top_features(spark: SparkSession, data_dir: str) -> tuple[DataFram
 def slim_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the selected features and the scores of every game, and list them one feature to a row."""
     games, features = games_and_top_features(spark, data_dir)
-    path = Workspace.at(spark, out_dir).features("game_features_slim.parquet")
-    write_parquet(games.selectExpr(*features, *SCORES), path)
+    with Workspace.at(spark, out_dir).publishing("slim-features") as draft:
+        write_parquet(games.selectExpr(*features, *SCORES), draft.features("game_features_slim.parquet"))
     return stack_features(games, features, keep=["game_id", *SCORES]).selectExpr(
         "game_id",
         "feature_idx + 1 AS feature_rank",
@@ -132,3 +137,16 @@ def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def prior_season_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weekly fold's training size and baseline, with and without the games of earlier seasons."""
     return folds.weekly_fold_sizes(regular_season_games(spark, data_dir))
+
+
+def walk_forward_bins(spark: SparkSession, data_dir: str, max_bins: int = 10) -> DataFrame:
+    """How each weekly fold bins offensive efficiency and pass rate, to see when in a season the edges settle."""
+    games = materialize(matchup_features(spark, data_dir).select(*WEEK, *BINNED_FEATURES), "games")
+    weeks = folds.weekly_training_sets(folds.groups_of(games, *WEEK))
+    return fold_bins(games, BINNED_FEATURES, weeks, WEEK, max_bins)
+
+
+def walk_forward_features(spark: SparkSession, data_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
+    """The pregame features that each week would have chosen, knowing only the season's earlier games."""
+    games = matchup_features(spark, data_dir).select(*WEEK, *SCORES, *matchups.KNOWN_BEFORE_KICKOFF)
+    return choose_weekly_features(materialize(games, "games"), max_features=max_features)

@@ -146,3 +146,39 @@ FROM (
     WHERE game_id IN (SELECT game_id FROM ({REGULAR_SEASON_GAMES}))
 )
 """
+
+_EARLIER_GAMES = f"""
+SELECT g.* REPLACE (f.week AS week)
+FROM ({MATCHUP_FEATURES}) g JOIN (SELECT DISTINCT season, week FROM ({_GAMES})) f
+    ON g.season = f.season AND g.week < f.week
+"""
+
+WALK_FORWARD_BINS = f"""
+WITH counted AS (
+    SELECT season, week, feature, value, count(*) AS n
+    FROM ({_EARLIER_GAMES}) UNPIVOT (value FOR feature IN (COLUMNS('^(?:home|away)_off_(?:epa_per_play|pass_rate)$')))
+    GROUP BY ALL
+), binned AS (
+    SELECT *, if(
+        count(*) OVER whole <= 10, value, floor((sum(n) OVER (whole ORDER BY value) - n / 2) / sum(n) OVER whole * 10)
+    ) AS bin
+    FROM counted WINDOW whole AS (PARTITION BY season, week, feature)
+)
+SELECT season, week, feature, (row_number() OVER (PARTITION BY season, week, feature ORDER BY bin))::int AS bin_no,
+    min(value) AS lower_edge
+FROM binned GROUP BY season, week, feature, bin
+"""
+
+WALK_FORWARD_FEATURES = f"""
+WITH correlations AS (
+    SELECT season, week, feature,
+        greatest(abs(nullif(corr(value, home_score), 'NaN')), abs(nullif(corr(value, away_score), 'NaN'))) AS max_corr
+    FROM ({_EARLIER_GAMES}) UNPIVOT (value FOR feature IN (COLUMNS('_(?:cume|roll3|ewm)_.*(?:epa|rate)')))
+    WHERE home_score >= 0 AND away_score >= 0
+    GROUP BY season, week, feature HAVING count(DISTINCT value) > 1
+)
+SELECT season, week,
+    (row_number() OVER (PARTITION BY season, week ORDER BY round(max_corr, 9) DESC, feature))::int AS feature_rank,
+    feature, max_corr
+FROM correlations WHERE max_corr IS NOT NULL QUALIFY feature_rank <= 6
+"""

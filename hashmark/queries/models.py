@@ -5,11 +5,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.models import bivariate, importance, scoring
-from hashmark.models.params import WIN_CLASSIFIER, Learner, points_learners
+from hashmark.models.boosting import fit_models
+from hashmark.models.params import DEEP_POINTS, WIN_CLASSIFIER, Learner, points_learners
 from hashmark.operators.forecasts import PREDICTIONS
 from hashmark.operators.games import SCORES
 from hashmark.operators.pregame import rating_edges
-from hashmark.plans import holdout, leakage, suite, walk_forward
+from hashmark.plans import holdout, leakage, outlook, suite, walk_forward
 from hashmark.plans.build import run_all
 from hashmark.plans.ingest import sources_in
 from hashmark.plans.report import COMPARED_METRICS, compare_models
@@ -22,8 +23,10 @@ from hashmark.queries.games import (
     pregame_features,
     regular_season_games,
 )
+from hashmark.queries.plays import labelled_plays
 from hashmark.settings import SEASONS
 from hashmark.sources.tables import read_table
+from hashmark.toolkit.scratch import materialize
 
 
 def fit_poisson_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,6 +96,20 @@ def adjusted_ratings_forecast(spark: SparkSession, data_dir: str, out_dir: str |
     return walk_forward.backtest_ratings(Workspace.at(spark, out_dir), edges)
 
 
+def blind_points_backtest(
+    spark: SparkSession, data_dir: str, use_prior_seasons: bool = False, out_dir: str | None = None
+) -> DataFrame:
+    """Forecast every game with the features of `walk_forward_features`, so that not even their choice sees ahead."""
+    games = matchup_features(spark, data_dir)
+    return walk_forward.backtest_blind(Workspace.at(spark, out_dir), games, use_prior_seasons)
+
+
+def project_season_wins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Before every week, publish the chances of all remaining games, and project each team's wins with an 80% range."""
+    plays, schedules = labelled_plays(spark, data_dir), read_table(spark, data_dir, "schedules")
+    return outlook.project_seasons(Workspace.at(spark, out_dir), plays, schedules)
+
+
 def tune_win_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -134,7 +151,8 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each configuration's importances, averaged over seasons, ranked and written as CSV."""
-    return suite.write_mean_importances(Workspace.at(spark, out_dir), read_table(spark, data_dir, "stored_models"))
+    with Workspace.at(spark, out_dir).publishing("importances") as draft:
+        return suite.write_mean_importances(draft, read_table(spark, data_dir, "stored_models"))
 
 
 def shap_game_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +165,14 @@ def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.mean_absolute_shap(_explained(spark, data_dir))
 
 
+def deep_shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`shap_summary` of points models ten splits deep, to see whether interactions change which features matter."""
+    games, features = games_and_top_features(spark, data_dir)
+    models = fit_models(games, ["season"], features, points_learners(DEEP_POINTS)).selectExpr("*", "'deep' AS config")
+    explained = scoring.explain(games, materialize(models, "models"), ["season"], ["game_id"], ["config", "predicts"])
+    return importance.mean_absolute_shap(explained)
+
+
 def _explained(spark: SparkSession, data_dir: str) -> DataFrame:
     games, models = game_features(spark, data_dir), read_table(spark, data_dir, "stored_models")
     return scoring.explain(games, models, on=["season"], keep=["game_id"], by=["config", "predicts"])

@@ -5,14 +5,17 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.functions.numeric import nan_to_null
-from hashmark.operators import profiles
+from hashmark.operators import profiles, reconciliation
 from hashmark.operators.plays import audit_exclusions, label_plays, normalize_plays, reconcile_with_schedule
 from hashmark.operators.situations import SITUATION, expected_pass, with_expected_pass
 from hashmark.plans.corrections import PlayStore, refresh_offense_weeks
 from hashmark.plans.ingest import ingest, sources_in, summarize_landing
 from hashmark.plans.workspace import Workspace
 from hashmark.settings import SEASONS
-from hashmark.sources.tables import read_feed, read_table, table_path
+from hashmark.sources.deliveries import read_feed
+from hashmark.sources.formats import write_parquet
+from hashmark.sources.tables import read_table, table_path
+from hashmark.toolkit.scratch import materialize
 
 
 def labelled_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +54,18 @@ def schedule_play_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_with_schedule(read_table(spark, data_dir, "plays"), read_table(spark, data_dir, "schedules"))
 
 
+def reconcile_play_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every disagreement of the two providers and every play that only one has, and sum them up by game."""
+    feeds = read_table(spark, data_dir, "plays"), normalize_play_schema(spark, data_dir)
+    compared = materialize(reconciliation.compare_plays(*feeds), "compared")
+    with Workspace.at(spark, out_dir).publishing("reconcile") as draft:
+        draft.write_together(
+            lambda: write_parquet(reconciliation.disagreements(compared), draft.reports("disagreements.parquet")),
+            lambda: write_parquet(reconciliation.unmatched_plays(compared), draft.reports("unmatched_plays.parquet")),
+        )
+    return reconciliation.summarize_games(compared)
+
+
 def expected_pass_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The league's expected pass probability by season, down, distance and field position."""
     return expected_pass(labelled_plays(spark, data_dir))

@@ -121,3 +121,32 @@ SELECT *, EXISTS (
 ) AS touched
 FROM weeks w
 """
+
+_RECONCILED_NUMBERS = ("yardline_100", "xpass", "special_teams_play", "timeout", "penalty", "qb_spike", "qb_kneel")
+_RECONCILED = ("season", "week", "season_type", "posteam", "defteam", "down", "play_type", *_RECONCILED_NUMBERS)
+_DIFFERING = ", ".join(
+    [
+        *(f"if(p.{name} IS DISTINCT FROM f.{name}, '{name}', NULL)" for name in _RECONCILED),
+        *(f"if((ifnull(p.{name}, 0) = 0) != (ifnull(f.{name}, 0) = 0), '{name}', NULL)" for name in ("pass", "rush")),
+    ]
+)
+
+RECONCILE_PLAY_FEEDS = f"""
+WITH compared AS (
+    SELECT game_id, p.play_id IS NOT NULL AS in_primary, f.play_id IS NOT NULL AS in_fallback,
+        if(in_primary AND in_fallback, list_distinct([{_DIFFERING}]), []) AS differing
+    FROM (SELECT DISTINCT * REPLACE ({without_nan(*_RECONCILED_NUMBERS, "pass", "rush")}) FROM plays) p
+    FULL JOIN (SELECT DISTINCT * FROM ({NORMALIZE_PLAY_SCHEMA})) f USING (play_id, game_id)
+), games AS (
+    SELECT game_id, count(*) FILTER (in_primary) AS n_primary, count(*) FILTER (in_fallback) AS n_fallback,
+        count(*) FILTER (in_primary AND in_fallback) AS n_matched, count(*) FILTER (len(differing) > 0) AS n_differing,
+        coalesce(array_to_string(list_sort(list_distinct(flatten(list(differing)))), ','), '') AS differing_columns
+    FROM compared GROUP BY game_id
+)
+SELECT game_id,
+    CASE WHEN n_fallback = 0 THEN 'primary_only' WHEN n_primary = 0 THEN 'fallback_only'
+        WHEN n_primary = n_matched AND n_fallback = n_matched AND n_differing = 0 THEN 'equal' ELSE 'different'
+    END AS status,
+    * EXCLUDE (game_id)
+FROM games
+"""

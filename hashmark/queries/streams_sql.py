@@ -30,8 +30,4 @@ STREAM_CALIBRATION = forecasts_sql.CALIBRATION_BINS
 
 STREAM_WEEK_METRICS = forecasts_sql.EVALUATE_WEEKS
 
-STREAM_LATEST_FORECASTS = f"""
-SELECT model, game_id, forecast_id, pred_home_points, pred_away_points, pred_home_wp
-FROM ({forecasts_sql.CLEAN_FORECASTS}) JOIN schedules USING (game_id) WHERE issued_at < kickoff
-QUALIFY row_number() OVER (PARTITION BY model, game_id ORDER BY issued_at DESC, forecast_id DESC) = 1
-"""
+STREAM_LATEST_FORECASTS = forecasts_sql.LAST_PREGAME_FORECASTS
