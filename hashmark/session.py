@@ -1,5 +1,6 @@
 """A Spark session configured for these jobs. Every job also runs on a session built elsewhere."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -29,7 +30,13 @@ SESSION_OPTIONS = {
 }
 
 
+# These sockets spare every Python task a pause of the TCP stack. Their paths have to be short, and on a cluster the
+# folders of containers often are not.
+LOCAL_OPTIONS = {"spark.python.unix.domain.socket.enabled": "true"}
+
+
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("hashmark").config(map={**SESSION_OPTIONS, **(options or {})})
+    local = LOCAL_OPTIONS if (master or "").partition("[")[0] == "local" and os.name == "posix" else {}
+    builder = SparkSession.builder.appName("hashmark").config(map={**SESSION_OPTIONS, **local, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
