@@ -20,6 +20,24 @@ def unpack_ints(packed: bytes) -> np.ndarray:
     return planes.T.ravel().view("<u4")
 
 
+def pack_longs(values: np.ndarray) -> bytes:
+    """64-bit integers, in as many byte planes as the largest needs. Each plane is compressed by its own statistics."""
+    values = np.ascontiguousarray(values).view("<u8")
+    width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
+    stream = zstandard.ZstdCompressor(1).compressobj(size=width * len(values))
+    planes = (plane.tobytes() for plane in values.view(np.uint8).reshape(-1, 8).T[:width])
+    blocks = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([bytes([width]), *blocks, stream.flush()])
+
+
+def unpack_longs(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), dtype=np.uint8).reshape(packed[0], -1)
+    values = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    for place, plane in enumerate(planes):
+        values[:, place] = plane
+    return values.ravel().view("<i8")
+
+
 def pack_words(words: Iterable[bytes]) -> bytes:
     """UTF-8 words. They compress best when sorted."""
     return zstandard.compress(_SEPARATOR.join([*words, b""]), 3)

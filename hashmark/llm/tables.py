@@ -1,25 +1,29 @@
 """Reading the corpus tables, and taking from a table just what an operator works on."""
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hashmark.sources.bucketed import default_buckets
 from hashmark.sources.tables import table_path
 from hashmark.toolkit import files
-from hashmark.toolkit.scratch import scratch_path
+from hashmark.toolkit.scratch import scratch_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 ROW_GROUP_BYTES = 128 << 20
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
-    """Read `<name>.parquet`. A lone file of one row group would be one task, so `spread_by` deals its rows out."""
+def read_corpus_table(
+    spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None, spread_bytes: int = ROW_GROUP_BYTES
+) -> DataFrame:
+    """Read `<name>.parquet`. A lone file of up to `spread_bytes` would be one task, so `spread_by` deals it out."""
     path = table_path(data_dir, name)
     rows = spark.read.parquet(path)
     file_system, location = files.locate(spark, path)
     status = file_system.getFileStatus(location)
-    if spread_by and status.isFile() and status.getLen() <= ROW_GROUP_BYTES:
+    if spread_by and status.isFile() and status.getLen() <= spread_bytes:
         return rows.repartition(spark.sparkContext.defaultParallelism, spread_by)
     return rows
 
@@ -37,6 +41,16 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
+def constant(value: object, ddl: str) -> Column:
+    """Nested lists and dicts as a single literal of the given type."""
+    return F.from_json(F.lit(json.dumps(value)), ddl)
+
+
 def may_be_among_lowest(hashed: Column, size: int, n_rows: int) -> Column:
     """Whether a 64-bit hash is low enough to have a real chance of being one of the `size` lowest of `n_rows`.
 
@@ -53,14 +67,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def materialize_bucketed(rows: DataFrame, label: str, key: str) -> DataFrame:
     """Compute `rows` once into Parquet that is bucketed by `key`, so that a join on it leaves them where they lie.
 
-    The catalog holds the table only until it has been opened. The new folder is removed when the application ends.
+    The catalog holds the table only until it has been opened. The files lie in a `scratch_folder`.
     """
-    spark = rows.sparkSession
-    path, name = scratch_path(spark, label), f"hashmark_{uuid.uuid4().hex}"
-    n_buckets = min(shuffle_partitions(rows), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=path)
-    file_system, location = files.locate(spark, path)
-    file_system.deleteOnExit(location)
+    spark, name = rows.sparkSession, f"hashmark_{uuid.uuid4().hex}"
+    path = files.qualified(spark, f"{scratch_folder(spark, label)}/buckets")
+    rows.write.bucketBy(default_buckets(spark), key).saveAsTable(name, "parquet", path=path)
     try:
         return spark.table(name).select("*")
     finally:

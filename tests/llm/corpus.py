@@ -1,6 +1,7 @@
 """Small corpora for the tests. Every text here, the garbled ones too, is made up."""
 
 import re
+import string
 from collections.abc import Iterable
 
 import numpy as np
@@ -13,7 +14,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their working columns.
 WORKING_NAMES = """
     block matches statistics row shard bucket group id root leader payload digest signature words ids prior votes
-    item rule weight count seed planned_source counts _right_source _right_doc_id
+    item rule weight count seed planned_source counts _right_source _right_doc_id meta.url trains word n part
+    facts failed text_hash rejected_id draw distances
 """.split()
 ODD_TEXTS = [
     None,
@@ -32,6 +34,10 @@ def split_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def lower(text: str | None) -> str:
+    return (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+
+
 def prose(seed: int, n_words: int, syllables: str = "ka lo mi ne su ta ri po") -> str:
     """Sentences of invented words, a few to a line."""
     random, parts = np.random.default_rng(seed), syllables.split()
@@ -46,4 +52,4 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("mine") for name in WORKING_NAMES})
+    return rows.withColumns({name: F.lit("mine") for name in WORKING_NAMES if name not in rows.columns})
