@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.llm.bpe import decode_documents, encode_documents
+from hashmark.llm.filter_audit import LABEL_LOSSES, STANDARD_FILTERS, audit_filters, filter_facts
 from hashmark.llm.language_id import identify_languages, page_evidence
 from hashmark.llm.language_model import fit_language_model
-from hashmark.llm.mixing import document_sizes, emit_mix, plan_mix
+from hashmark.llm.lm_scoring import score_documents
+from hashmark.llm.mixing import document_sizes, draw_copies, plan_mix
 from hashmark.llm.near_duplicates import near_duplicate_classes
 from hashmark.llm.quality import fit_quality_model, judge_quality, measure_documents
 from hashmark.llm.secret_scan import BASE_RULES, scan_secrets
+from hashmark.llm.spelling import count_words, group_variants, letter_runs
 from hashmark.llm.substrings import remove_repeated_passages
 from hashmark.llm.tables import read_corpus_table
 from hashmark.llm.token_counts import count_tokens
@@ -111,11 +114,13 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document by a mix that weighs the sources 1, 2, 3 and repeats none over 3 times."""
+    """The words taken from each document by a mix that weighs the sources 1, 2, 3 and repeats none over 3 times.
+
+    Every row of the table gets one of its own, even if it is repeated.
+    """
     sizes = document_sizes(read_documents(spark, data_dir))
-    mix = emit_mix(sizes, plan_mix(sizes), keep_unused=True)
-    taken = (F.col("size") * F.count("copy")).alias("taken")
-    return mix.groupBy("doc_id", "size", "source_size", "target").agg(taken, F.count("copy").alias("copies"))
+    drawn = draw_copies(sizes, plan_mix(sizes))
+    return drawn.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +131,19 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies, linked where 85% of their three-word shingles are shared."""
     return near_duplicate_classes(read_documents(spark, data_dir), shingle_words=3, similarity=0.85)
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a suffix tree of words, learned from nine tenths of the corpus."""
+    return score_documents(read_documents(spark, data_dir), trains=F.expr("crc32(string(doc_id)) % 10 != 0"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of five letters or more that occurs thrice, with the commoner spelling that it is a variant of."""
+    return group_variants(count_words(letter_runs(read_documents(spark, data_dir))))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source at every step of all 120 orders, and each filter's fair share."""
+    facts = filter_facts(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
+    return audit_filters(facts, STANDARD_FILTERS, F.col("source"), LABEL_LOSSES)

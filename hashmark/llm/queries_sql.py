@@ -82,3 +82,71 @@ NEAR_DEDUP = f"""
     FROM sizes JOIN reached USING (doc_id)
     GROUP BY doc_id, n
 """
+
+LETTER_RUNS = f"""
+    SELECT doc_id, unnest(regexp_extract_all(translate(text, {_LOWER}), '[a-z\u00c0-\u00ff]+')) AS word FROM documents
+"""
+
+
+def variants_of(runs: str) -> str:
+    """The spelling variants among a query's words. Near words are equal once a letter is cut from one or from both."""
+    return f"""
+    WITH RECURSIVE words AS MATERIALIZED (
+        SELECT word, count(*) AS n FROM ({runs}) WHERE length(word) >= 5 GROUP BY word HAVING n >= 3
+    ), cuts AS MATERIALIZED (
+        SELECT *, word[:place] || word[place + 2:] AS rest FROM (SELECT *, unnest(range(length(word))) place FROM words)
+    ), near AS (
+        SELECT a.word, b.word AS other, b.n FROM cuts a JOIN cuts b USING (place, rest) WHERE a.word != b.word
+        UNION SELECT a.word, b.word, b.n FROM cuts a JOIN words b ON a.rest = b.word
+        UNION SELECT b.word, a.word, a.n FROM cuts a JOIN words b ON a.rest = b.word
+    ), forms AS MATERIALIZED (
+        SELECT word, w.n, count(other) AS n_near, if(max(near.n) >= 2 * w.n, max(near.n), NULL) AS form_n,
+            if(form_n IS NULL, NULL, first(other ORDER BY near.n DESC, other)) AS form
+        FROM words w LEFT JOIN near USING (word) GROUP BY word, w.n
+    ), chains AS (
+        SELECT word, word AS root, form AS onward FROM forms
+        UNION ALL
+        SELECT c.word, f.word, f.form FROM chains c JOIN forms f ON c.onward = f.word
+    )
+    SELECT word, form, root, n, n_near, form_n FROM forms JOIN chains USING (word) WHERE onward IS NULL
+    """
+
+
+SPELLING_VARIANTS = variants_of(LETTER_RUNS)
+
+# Every order is run on every document.
+FILTER_AUDIT = f"""
+    WITH RECURSIVE orders (filter_order) AS (
+        SELECT ''
+        UNION ALL
+        SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters (letter)
+        WHERE NOT contains(filter_order, letter)
+    ), texts AS (
+        SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+               regexp_extract_all(body, {_WORD}) AS words
+        FROM documents
+    ), judged AS MATERIALIZED (
+        SELECT part,
+               doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+               doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+               if(len(words) < 200, 'A', '') || if(100 * len(list_distinct(words)) < 50 * len(words), 'B', '')
+               || if(100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body), 'C', '')
+               || if(regexp_matches(body, '[#$%&*|]'), 'D', '')
+               || if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '') AS fails
+        FROM texts
+    ), runs AS (
+        SELECT *, contains(fails, filter_order[step]) AS fails_here,
+               coalesce([place FOR place IN range(1, 6) IF contains(fails, filter_order[place])][1], 6) AS gone_at
+        FROM (SELECT *, count(*) AS n FROM judged GROUP BY ALL), orders, range(1, 6) AS steps (step)
+        WHERE length(filter_order) = 5
+    ), counts AS (
+        SELECT part, filter_order, step::INT AS step, sum(if(gone_at > step, n, 0))::BIGINT AS kept,
+               sum(if(gone_at = step, n, 0))::BIGINT AS removed,
+               sum(if(gone_at < step AND fails_here, n, 0))::BIGINT AS redundant,
+               sum(if(fails = filter_order[step], n, 0))::BIGINT AS unique_fails,
+               sum(if(gone_at = step AND good, n, 0))::BIGINT AS good_lost,
+               sum(if(gone_at = step AND toxic, n, 0))::BIGINT AS toxic_lost
+        FROM runs GROUP BY part, filter_order, step
+    )
+    SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM counts
+"""

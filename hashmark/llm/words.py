@@ -41,12 +41,16 @@ class Words:
         """The number of the text that each word is in."""
         return np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
 
+    @cached_property
+    def encoded(self) -> pa.DictionaryArray:
+        """The words as numbers into a list of the distinct ones."""
+        return binaries(self.data[self.in_word], offsets_of(self.ends - self.starts)).dictionary_encode()
+
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every batch."""
-        encoded = binaries(self.data[self.in_word], offsets_of(self.ends - self.starts)).dictionary_encode()
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, python_values(encoded.dictionary)), dtype=np.uint64)
-        return distinct[encoded.indices.to_numpy()]
+        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, python_values(self.encoded.dictionary)), dtype=np.uint64)
+        return distinct[self.encoded.indices.to_numpy()]
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which `width` consecutive words of one text begin."""

@@ -1,19 +1,6 @@
-from hashmark.llm import queries
+from tests.llm.test_queries import JOBS
 from tests.support import measured
 
-JOBS = (
-    queries.secret_scan,
-    queries.language_id,
-    queries.quality_rules,
-    queries.top_k_search,
-    queries.bpe_round_trip,
-    queries.token_counts,
-    queries.substring_dedup,
-    queries.source_mix,
-    queries.url_filter,
-    queries.near_dedup,
-)
-
 
 def lose_every_other_shuffle_output(spark):
     """What the loss of one executor in two does: some tasks of every stage run again, and the others do not."""

@@ -23,6 +23,9 @@ JOBS = (
     queries.source_mix,
     queries.url_filter,
     queries.near_dedup,
+    queries.lm_scoring,
+    queries.spelling_variants,
+    queries.filter_audit,
 )
 
 
