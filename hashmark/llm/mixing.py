@@ -1,7 +1,7 @@
 """Mix sources to target weights by repeating and thinning their documents.
 
-`mix_sources` runs the three steps `document_sizes`, `plan_mix` and `emit_mix`. Sources stay in tables throughout,
-so there may be any number of them.
+`mix_sources` runs the three steps `document_sizes`, `plan_mix` and `draw_copies`, and emits the copies. Sources
+stay in tables throughout, so there may be any number of them.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from hashmark.llm.batches import by_slices, limit_batch_bytes
 from hashmark.llm.tables import unused_name
 from hashmark.llm.words import Words
-from hashmark.toolkit.joins import broadcast_if_small, join_on
+from hashmark.toolkit.joins import hint_by_size
 from hashmark.toolkit.numbering import number_rows
 from hashmark.toolkit.scratch import materialize
 
 MAX_REPEATS = 3.0
-SEEDS = range(32)
-MIX_COLUMNS = ("source_size", "target", "copy")
+MIX_COLUMNS = ("source_size", "target", "copies", "copy")
 
 
 def word_count(text: Column | str) -> Column:
@@ -70,48 +69,36 @@ def plan_mix(
     weigh: Callable[[DataFrame], DataFrame] = cycling_weights,
     share: float = 1.0,
     max_repeats: float = MAX_REPEATS,
-    seeds: Sequence[int] = SEEDS,
 ) -> DataFrame:
-    """The `source_targets` of a table of document sizes, each with the `seed` for its documents' draws.
+    """The `source_targets` of a table of document sizes.
 
-    `weigh` adds a `weight` to the table of `source` and `source_size`, for instance by a join. A few long documents
-    can carry a small source far from its target, so each source gets the one of `seeds` that brings it nearest.
+    `weigh` adds a `weight` to the table of `source` and `source_size`, for instance by a join.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(weigh(sources), share, max_repeats)
-    taken = F.array(*(F.sum(F.col("size") * _copies(F.lit(seed))) for seed in seeds))
-    tried = join_on(sizes, broadcast_if_small(targets), ["source"]).groupBy(*targets.columns).agg(taken.alias("taken"))
-    misses = F.transform("taken", lambda words: F.abs(words - F.col("target")))
-    nearest = F.array_position(misses, F.array_min(misses)).cast("int")
-    return tried.select(*targets.columns, F.element_at(F.lit(list(seeds)), nearest).alias("seed"))
+    return source_targets(weigh(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))), share, max_repeats)
 
 
-def emit_mix(docs: DataFrame, plan: DataFrame, keep_unused: bool = False) -> DataFrame:
-    """Repeat each row at its source's rate, target over size, adding or replacing `MIX_COLUMNS`.
+def draw_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+    """Add or replace `source_size`, `target` and how many `copies` of the row the mix takes.
 
-    A row comes floor(rate) times, and once more with the fraction as its chance. The draw is a hash of the seed
-    and the doc_id, so reruns and retried tasks agree. `copy` counts from 1. With `keep_unused`, a row that the
-    mix leaves out comes once, with a null `copy`.
+    A source's rate is its target over its size. A row is taken floor(rate) times, and once more with the fraction as
+    its chance, whatever its length. The draw is a hash of the seed and the doc_id, so reruns and retried tasks agree.
     """
-    source, seed = unused_name(docs, "planned_source"), unused_name(docs, "seed")
-    rates = broadcast_if_small(plan.withColumnsRenamed({"source": source, "seed": seed}))
-    joined = docs.drop(*MIX_COLUMNS).join(rates, F.col("source").eqNullSafe(F.col(source)))
-    copies = _copies(F.col(seed))
-    numbers = F.when(copies > 0, F.sequence(F.lit(1), copies))
-    return joined.withColumn("copy", F.explode_outer(numbers) if keep_unused else F.explode(numbers)).drop(source, seed)
+    source = unused_name(docs, "planned_source")
+    rates = hint_by_size(plan.withColumnRenamed("source", source))
+    joined = docs.drop("source_size", "target").join(rates, F.col("source").eqNullSafe(F.col(source)))
+    rate = F.expr("coalesce(try_divide(target, source_size), 0)")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), F.col("doc_id").cast("long")), 11) / float(1 << 53)
+    return joined.withColumn("copies", F.floor(rate) + (draw < rate % 1).cast("long")).drop(source)
 
 
-def mix_sources(docs: DataFrame, **options) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
     """The rows of `docs`, repeated or left out so that each source nears its target. See `plan_mix` for options.
 
+    `copy` numbers a row's copies from 1. A target is met on average, and more closely the more documents it has.
+
     Null and empty texts have size 0 and follow their source's rate; a source without any word is left out. Texts
     of any length are counted and copied whole. A null source is a source. Repeated rows each count, and rows with
     the same doc_id, or none, share one draw. Other columns stay unless named in `MIX_COLUMNS`. No rows give none.
     """
-    return emit_mix(docs, plan_mix(document_sizes(docs), **options))
-
-
-def _copies(seed: Column) -> Column:
-    rate = F.expr("coalesce(try_divide(target, source_size), 0)")
-    draw = F.shiftrightunsigned(F.xxhash64(seed.cast("long"), F.col("doc_id").cast("long")), 11) / float(1 << 53)
-    return F.floor(rate).cast("int") + (draw < rate % 1).cast("int")
+    drawn = draw_copies(docs, plan_mix(document_sizes(docs), **options), seed)
+    return drawn.withColumn("copy", F.expr("explode(if(copies > 0, sequence(1, int(copies)), NULL))"))

@@ -1,9 +1,11 @@
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from hashmark.llm.mixing import MIX_COLUMNS, cycling_weights, document_sizes, mix_sources, source_targets, word_count
+from hashmark.llm.queries import source_mix
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, split_words, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import arrow_table, deliver, frame, rows_of
 
 SOURCES = "source string, source_size long, weight double"
 
@@ -30,25 +32,43 @@ def test_the_excess_is_shared_again_until_no_target_is_above_its_ceiling(spark):
 def test_each_source_comes_near_its_target_and_reruns_agree(spark):
     source = "CASE WHEN id % 10 < 6 THEN 'hot' WHEN id % 10 < 9 THEN 'middle' END"
     docs = spark.range(30_000).selectExpr("id AS doc_id", "repeat('w ', int(id % 7)) AS text", f"{source} AS source")
-    mixed = mix_sources(docs, seeds=[0]).withColumn("size", word_count("text"))
+    mixed = mix_sources(docs).withColumn("size", word_count("text"))
     by_source = mixed.groupBy("source").agg(F.sum("size") / F.max("target"), F.max("copy"), F.count_distinct("doc_id"))
     (_, *smallest), (_, *hot), (_, *middle) = rows_of(by_source)
     assert smallest == [1, 3, 3000] and middle == [pytest.approx(1, rel=0.02), 2, 9000]
     assert hot == [pytest.approx(1, rel=0.03), 1, pytest.approx(7000, rel=0.03)]
     drawn = rows_of(mixed, "doc_id", "copy")
-    assert rows_of(mix_sources(docs.repartition(3), seeds=[0]), "doc_id", "copy") == drawn
-    assert rows_of(mix_sources(docs, seeds=[1]), "doc_id", "copy") != drawn
-
-
-def test_a_choice_of_seeds_brings_small_sources_near_their_targets(spark):
-    text = "repeat('w ', int(pow(1 + id % 13, 2)))"
-    docs = spark.range(360).selectExpr("id AS doc_id", f"{text} AS text", "string(id % 9) AS source")
-
-    def worst_miss(**options):
-        taken = mix_sources(docs, **options).groupBy("source", "target").agg(F.sum(F.length("text") / 2))
-        return max(abs(words / target - 1) for _, target, words in taken.collect())
-
-    assert worst_miss() < 0.04 < 0.1 < worst_miss(seeds=[0])
+    assert rows_of(mix_sources(docs.repartition(3)), "doc_id", "copy") == drawn
+    assert rows_of(mix_sources(docs, seed=1), "doc_id", "copy") != drawn
+
+
+def test_long_and_short_documents_are_taken_at_the_same_rate(spark):
+    text = "repeat('w ', if(id % 21 = 0, 2000, 100))"
+    docs = spark.range(21 * 2000).selectExpr("id AS doc_id", f"{text} AS text", "string(id DIV 21) AS source")
+    mixed = mix_sources(docs, weigh=lambda sources: sources.withColumn("weight", F.lit(1)), share=0.2)
+    (_, n_short), (_, n_long) = rows_of(mixed.groupBy(F.length("text")).count())
+    assert (n_short, n_long) == (pytest.approx(8000, abs=3 * 80), pytest.approx(400, abs=3 * 18))
+
+
+def test_targets_and_copies_equal_plain_python_and_a_repeated_row_keeps_its_own(spark, tmp_path):
+    sources = ["hot"] * 200 + ["b"] * 3 + ["é"] * 60 + ["Z"] * 30 + [None] * 9
+    rows = [(n, "w " * (n * n % 50), None, source) for n, source in enumerate(sources)]
+    deliver(tmp_path, "documents", arrow_table(DOCUMENTS, rows := rows + rows[200:202]))
+    sizes = {name: sum(len(row[1]) // 2 for row in rows if row[3] == name) for name in ("Z", "b", "hot", "é", None)}
+    weights, targets = dict(zip(sizes, [1, 2, 3, 1, 2])), {}
+    while weights:
+        per_weight = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        full = {name: 3 * sizes[name] for name in weights if weights[name] * per_weight > 3 * sizes[name]}
+        targets |= full or {name: weight * per_weight for name, weight in weights.items()}
+        weights = {name: weight for name, weight in weights.items() if name not in targets}
+
+    def expected(doc_id, text, _, source):
+        draw = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), xxhash.xxh64_intdigest(bytes(8), 42)) / 2**64
+        whole, fraction = divmod(targets[source] / sizes[source], 1)
+        size, copies = len(text) // 2, whole + (draw < fraction)
+        return doc_id, size, sizes[source], pytest.approx(targets[source]), size * copies, copies
+
+    assert rows_of(source_mix(spark, str(tmp_path))) == [expected(*row) for row in sorted(rows)]
 
 
 def test_odd_rows_follow_their_source_and_other_columns_stay(spark):
