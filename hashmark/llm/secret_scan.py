@@ -34,15 +34,24 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+
+# A private key reaches to its END line, however its lines are indented, quoted or escaped. One that is cut short has
+# none, and reaches as far as headers and base64 follow. No search passes the next BEGIN, so scans stay linear.
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_UP_TO_END = rf"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_KEY_LABEL}"
+_LINE_BREAK = r"""(?:[\s"',>#]|\\++[nrt])++"""
+_BASE64 = r"(?:[A-Za-z0-9+/=]|\\/)"
+_KEY_LINE = rf"""[A-Z][\w-]*+: [^\r\n\\]*+|{_BASE64}{{16,}}+|{_BASE64}++(?=[\r\n\\"']|\Z)"""
+
 # The published formats of widely used credentials.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\r?\n[A-Za-z0-9+/=]+(?=\r?\n|\Z))*"),
+    Rule("private_key", rf"-----BEGIN {_KEY_LABEL}(?:{_UP_TO_END}|(?:{_LINE_BREAK}(?:{_KEY_LINE}))*+)"),
     Rule("github_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe_key", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
-    Rule("google_key", r"\bAIza[A-Za-z0-9_-]{35}"),
+    Rule("google_key", r"\bAIza[A-Za-z0-9_-]{35,}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    Rule("url_password", r"://[^\s:/@]{1,64}:[^\s/@]{3,128}@"),
+    Rule("url_password", r"://[^\s:/]*+:[^\s/]+@"),
 )
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 

@@ -1,6 +1,9 @@
 """All credentials in this file are made up for the tests."""
 
+import json
 import re
+import textwrap
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -99,6 +102,31 @@ def test_redaction_merges_overlaps_and_leaves_nothing_to_find(spark):
     assert not any(map(brute_force, texts))
 
 
+def test_nothing_is_left_of_long_passwords_or_of_private_keys_in_any_layout(spark):
+    body = "\n".join(textwrap.wrap("TWFkZSB1cA/+" * 40 + "==", 64))
+    key = f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----"
+    encrypted = key.replace("-\n", "-\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n", 1)
+    cut_short = encrypted.rpartition("\n")[0]
+    cases = {
+        f"db://{'u' * 500}:{'p@:s' * 250}@host/x": "db[REDACTED]host/x",
+        "redis://:x@host http://host:80/a@b": "redis[REDACTED]host http://host:80/a@b",
+        f"key: |\n{textwrap.indent(key, '    ')}\nnext: 1": "key: |\n    [REDACTED]\nnext: 1",
+        json.dumps({"key": key}).replace("/", "\\/"): '{"key": "[REDACTED]"}',
+        encrypted.replace("\n", "\r\n") + " after": "[REDACTED] after",
+        key.replace("PRIVATE KEY", "PGP PRIVATE KEY BLOCK").replace("\n", " "): "[REDACTED]",
+        f"{textwrap.indent(cut_short, '  ')}\nplain words stay. {key}": "  [REDACTED]\nplain words stay. [REDACTED]",
+        json.dumps([cut_short]): '["[REDACTED]"]',
+    }
+    assert rows_of(redact_secrets(documents(spark, cases)), "doc_id", "text") == list(enumerate(cases.values()))
+
+
+@pytest.mark.parametrize("bait", ["-----BEGIN PRIVATE KEY----- . ", "-----BEGIN A", "://a:b", "a:", "-", "eyJ"])
+def test_scanning_stays_linear_on_texts_full_of_false_starts(bait):
+    started = time.process_time()
+    brute_force("-----BEGIN PRIVATE KEY----- x://" + bait * 100_000)
+    assert time.process_time() - started < 5
+
+
 def test_repeated_and_null_ids_and_clashing_columns_are_kept_apart(spark):
     rows = [(7, ACCESS), (7, ACCESS), (7, "clean"), (None, ACCESS), (None, None)]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
