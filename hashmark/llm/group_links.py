@@ -47,6 +47,7 @@ def spanning_links(
     criterion: Criterion,
     block_members: int = BLOCK_MEMBERS,
     split: Callable[[DataFrame, int], DataFrame] | None = None,
+    crowded_blocks: int = CROWDED_BLOCKS,
 ) -> DataFrame:
     """Links (`id`, `root`) with the same components as all pairs within a group that meet the criterion.
 
@@ -54,7 +55,7 @@ def spanning_links(
     are bucketed by id, they are shuffled only to meet the leaders, whose hot keys Spark must be able to split.
 
     `split` takes members and the number of the turn, and lists each member under any number of `part`s of its group.
-    Two members that are linked must share a part, and each turn should split in another way.
+    A stray and a member that it is linked to must share a part in which one of the two is marked as a stray.
     """
 
     @F.arrow_udf("boolean")
@@ -76,7 +77,8 @@ def spanning_links(
     linked = sampled = materialize(link_tiles(tried, sample_only=True), "sampled")
     if not sampled.where("block > 0 AND stray").isEmpty():
         rest = _outside_the_bulk(sampled.where("block > 0"))
-        linked = sampled.unionByName(link_tiles(_split_crowds(rest, split) if split else rest, sample_only=False))
+        rest = _split_crowds(rest, split, crowded_blocks) if split else rest
+        linked = sampled.unionByName(link_tiles(rest, sample_only=False))
     to_leaders = tried.where("NOT stray").selectExpr("id", "leader AS root")
     return to_leaders.unionByName(linked.where("id != root").select("id", "root"))
 
@@ -125,12 +127,12 @@ def _outside_the_bulk(members: DataFrame) -> DataFrame:
     return join_on(members, groups, ["leader"]).selectExpr("leader", "id", "load", stray)
 
 
-def _split_crowds(members: DataFrame, split: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+def _split_crowds(members: DataFrame, split: Callable[[DataFrame, int], DataFrame], crowded_blocks: int) -> DataFrame:
     """Replace each crowded group by its parts, and those by theirs, wherever the parts take half the work or less."""
     members = materialize(members, "members")
     settled = members.limit(0)
     for turn in itertools.count(1):
-        crowds = _workloads(members, "leader").where(F.col("stray_blocks") > CROWDED_BLOCKS)
+        crowds = _workloads(members, "leader").where(F.col("stray_blocks") > crowded_blocks)
         if crowds.isEmpty():
             return settled.unionByName(members)
         parts = materialize(split(join_on(members, crowds, ["leader"], "left_semi"), turn), "parts")

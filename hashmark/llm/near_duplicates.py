@@ -7,8 +7,9 @@
 3. Signatures that share a key and lie within the radius are joined into neighbourhoods.
 4. Within a neighbourhood, links are confirmed on the full sets. Their components are the result.
 
-The principle holds for any division of the symbols into chunks. So a bucket or neighbourhood that is too large to
-compare is split by the keys of another division, which parts no pair within the radius.
+The principle holds for any division of the symbols into chunks. So a bucket that is too large to compare is split
+by the keys of another division, which parts no pair within the radius. A crowded neighbourhood is split by the
+rarest shingles of its members, which parts no pair that is similar enough.
 """
 
 from collections.abc import Iterator
@@ -25,10 +26,14 @@ from hashmark.llm.batches import binaries, limit_batch_bytes, python_values, tex
 from hashmark.llm.components import connected_components
 from hashmark.llm.group_links import BLOCK_MEMBERS, spanning_links
 from hashmark.llm.minhash import SYMBOL, SimilarSets, WithinRadius, hamming_radius, shingle_sets, signatures
-from hashmark.llm.tables import ids_and_texts, materialize_bucketed, shuffle_partitions
-from hashmark.toolkit.joins import broadcast_if_small, join_on
+from hashmark.llm.prefix_filter import split_by_prefixes
+from hashmark.llm.tables import column, ids_and_texts, materialize_bucketed, shuffle_partitions
+from hashmark.toolkit.joins import broadcast_if_small, hint_by_size, join_on
 from hashmark.toolkit.scratch import materialize
 
+# Full sets are large, so even a few blocks of them are filtered before they are compared.
+CROWDED_SET_BLOCKS = 2
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -65,8 +70,12 @@ def near_duplicate_classes(
     sets = materialize_bucketed(_full_sets(wanted, shingle_words), "shingle-sets", "id")
     criterion = SimilarSets(Fraction(similarity).limit_denominator(1_000_000))
     members = neighbours.selectExpr("root AS leader", "id")
-    split = partial(split_by_chunks, signed=signed, n_hashes=n_hashes, radius=radius)
-    components = connected_components(spanning_links(members, sets, criterion, block_members, split))
+
+    def split(crowds: DataFrame, _: int) -> DataFrame:
+        return split_by_prefixes(crowds, sets, criterion.similarity)
+
+    links = spanning_links(members, sets, criterion, block_members, split, CROWDED_SET_BLOCKS)
+    components = connected_components(links)
 
     classes = distinct_sets.join(components, "id", "left").select("digest", F.coalesce("root", "id").alias("root"))
     component_id = F.when(F.isnotnull("doc_id"), F.coalesce("root", "doc_id"))
@@ -75,13 +84,19 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """The rows that `near_duplicate_classes` keeps, with all their columns. Of a repeated doc_id, one row stays."""
+    """The rows that `near_duplicate_classes` keeps, with all their columns, whatever their names.
+
+    Of a repeated doc_id one row stays: that with the first text in code point order, null first, and among those the
+    first as JSON.
+    """
     classes = near_duplicate_classes(docs, shingle_words, similarity).where(F.isnotnull("doc_id"))
     by_id = classes.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n_rows"))
     copies = materialize(by_id.where("NOT kept OR n_rows > 1"), "copies")
-    single = docs.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
-    repeated = docs.join(broadcast_if_small(copies.where("kept").select("doc_id")), "doc_id", "left_semi")
-    return single.unionByName(repeated.dropDuplicates(["doc_id"])).select(*docs.columns)
+    single = docs.join(hint_by_size(copies.select("doc_id")), "doc_id", "left_anti")
+    repeated = docs.join(hint_by_size(copies.where("kept").select("doc_id")), "doc_id", "left_semi")
+    columns = [column(name) for name in docs.columns]
+    first = F.min_by(F.struct(*columns), F.struct("text", F.to_json(F.struct(*columns)))).alias("first")
+    return single.select(*columns).union(repeated.groupBy("doc_id").agg(first).select("first.*"))
 
 
 def hamming_links(signed: DataFrame, n_hashes: int, radius: int, block_members: int = BLOCK_MEMBERS) -> DataFrame:

@@ -12,7 +12,7 @@ from hashmark.llm.group_links import spanning_links
 from hashmark.llm.minhash import SYMBOL, WithinRadius, hamming_radius, shingle_sets, signatures
 from hashmark.llm.near_duplicates import drop_near_duplicates, hamming_links, near_duplicate_classes, split_by_chunks
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, split_words, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, measured, rows_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -68,6 +68,28 @@ def test_a_chain_of_edits_over_many_blocks_equals_brute_force(spark):
     assert rows_of(classes) == brute_force(texts, 3, 0.85)
 
 
+def template_pages(count, n_own=lambda page: 40):
+    template = " ".join(f"shared{n}" for n in range(240))
+    return [" ".join([template, *(f"{page}-{n}" for n in range(n_own(page)))]) for page in range(count)]
+
+
+@pytest.mark.parametrize("n_own", [lambda page: 40, lambda page: 32 + page % 45 if page else 8], ids=["even", "uneven"])
+def test_near_copies_among_pages_of_one_template_equal_brute_force(spark, n_own):
+    pages = template_pages(300, n_own)
+    texts = [*pages, *(edited(page, seed, 2 + seed % 6) for seed, page in enumerate(pages[::10]))]
+    texts = [texts[at] for at in np.random.default_rng(12).permutation(len(texts))]
+    assert rows_of(near_duplicate_classes(documents(spark, texts), block_members=8)) == brute_force(texts, 5, 0.8)
+
+
+def test_the_shuffle_grows_in_step_with_the_pages_of_one_template(spark):
+    shuffled = []
+    for count in (2_000, 8_000):
+        with measured(spark) as work:
+            assert near_duplicate_classes(documents(spark, template_pages(count))).where("kept").count() == count
+        shuffled.append(work["shuffled_bytes"])
+    assert shuffled[1] <= 2.3**2 * shuffled[0]
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     texts = [" ".join(f"{name}{n}" for n in range(size + 2)) for name, size in zip("aabb", (200, 170, 200, 169))]
     classes = near_duplicate_classes(documents(spark, texts), 3, 0.85)
@@ -185,6 +207,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(None,), (1,), (2,), (3,), (7,)]
 
 
+def test_of_a_repeated_id_the_first_text_stays_in_any_order_of_the_rows(spark):
+    rows = [(1, "b", "en"), (1, "a", "fr"), (1, "a", "de"), (2, "a b", "de"), (2, "c", "en"), (2, "a b", "fr")]
+    kept = drop_near_duplicates(frame(spark, DOCUMENTS, rows))
+    assert rows_of(kept, "doc_id", "text", "lang") == [(1, "a", "de"), (2, "a b", "de")]
+
+
 def test_rows_that_share_an_id_are_one_document_linked_through_any_of_its_texts(spark):
     text, other = prose(0, 100), prose(1, 100)
     docs = frame(spark, DOCUMENTS, [(1, text), (2, text + " more"), (2, other + " more"), (3, other)])
