@@ -22,6 +22,12 @@ class PivotTable:
         self.norms = squared_norms(vectors)
         self.largest_distance = distances.max(initial=0.0)
 
+    def best_possible(self, distances: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        """For each of many queries, a bound on all its scores here, from the range of distances to each pivot."""
+        lowest, highest = self.distances.min(axis=1), self.distances.max(axis=1)
+        apart = np.maximum(lowest - distances, distances - highest).max(axis=1, initial=0.0)
+        return score_bounds(apart, norms + self.norms.max(), self.largest_distance + distances.max(initial=0.0))
+
     def search(
         self, query_id: int, vector: np.ndarray, distances: np.ndarray, k: int, floor: int = NO_FLOOR
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,37 +1,34 @@
 """Exact search for the highest inner products, with candidates eliminated by a table of distances to pivots.
 
-1. Every vector is stored with its distances to the pivots. The nearest pivot names its *cell*.
-2. A query searches its own cell. The k-th best score there is its *floor*.
-3. It then visits only the cells whose ranges of distances leave room for a score at the floor or above.
+Every candidate is stored once with its distances to the pivots, and never moves again. The queries come to it, a
+bounded batch at a time. In each block of the table, a query's candidates are scored in the order of their bounds
+until none of the rest can win, and a task hands on only its best k.
 
-In each block that it visits, candidates are scored in the order of their bounds until none of the rest can win.
+The table's files are searched in *waves* that grow sixteenfold. Each wave is told the k-th best of those before, its
+*floor*. That lets it skip whole blocks, and keeps the rows that are shuffled per query from growing with the table.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hashmark.llm.batches import limit_batch_bytes, offsets_of
-from hashmark.llm.pivots import (
-    NO_FLOOR,
-    PivotTable,
-    farthest_first,
-    pivot_distances,
-    score_bounds,
-    squared_norms,
-    widened,
-)
+from hashmark.llm.batches import balanced_ranges, limit_batch_bytes
+from hashmark.llm.pivots import NO_FLOOR, PivotTable, farthest_first, pivot_distances, squared_norms, widened
 from hashmark.llm.tables import may_be_among_lowest
-from hashmark.toolkit.joins import join_on
-from hashmark.toolkit.scratch import materialize
+from hashmark.sources.appended_table import AppendedTable
+from hashmark.toolkit.scratch import materialize, scratch_folder, scratch_scope
 
 BLOCK_NUMBERS = 1 << 20
-_NUMBERS = "sum(size(vector) + size(distances) + 1) AS numbers"
+WAVE_GROWTH = 16
+_FOUND = "query_id long, vec_id long, score long"
+_RANKED = "query_id long, rank int, vec_id long, score long"
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -52,41 +49,39 @@ def exact_top_k(
     n_pivots: int = 32,
     pivot_sample: int = 2048,
     block_numbers: int = BLOCK_NUMBERS,
+    wave_growth: int = WAVE_GROWTH,
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if fewer: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both tables have a `vec_id` and an integer `vector`. A query does not meet the candidate with its own id, and
     ties go to the smaller vec_id. Pivots are chosen among `pivot_sample` candidates; they affect only the speed.
-    Cells of any size are cut into blocks of about `block_numbers` numbers, and a task searches one block for another.
+    A batch of queries and a block of candidates each hold about `block_numbers` numbers.
 
     Rows with a null id, vector or component take no part. A short or empty vector counts as padded with zeros.
     A repeated id appears once, with its best score. Other columns are ignored, and an empty table gives no rows.
     A vector so long that its scores might not fit 64 bits raises an error.
     """
-    limit_batch_bytes(candidates.sparkSession)
-    queries, candidates = _usable(queries), _usable(candidates)
+    spark = candidates.sparkSession
+    limit_batch_bytes(spark)
+    candidates = _usable(candidates)
     likely = candidates.where(may_be_among_lowest(F.xxhash64("vec_id"), pivot_sample, candidates.count()))
     sample = likely.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivot_sample).toArrow()
     pivots = farthest_first(_matrix(sample["vector"], np.float64), n_pivots)
-    queries, candidates = _pivot_table(queries, pivots), _pivot_table(candidates, pivots)
-    cells = _describe_cells(candidates, len(pivots))
-
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_block(asked, offered, k)
-
-    def found_by(visits: DataFrame) -> DataFrame:
-        n_blocks = _block_counts(cells, len(pivots), block_numbers)
-        visited = visits.groupBy("cell").agg(F.expr(_NUMBERS)).collect()
-        n_query_blocks = _block_counts(visited, len(pivots), block_numbers / 8)
-        asked = _in_tiles(visits, "query_block", n_query_blocks, "block", n_blocks)
-        offered = _in_tiles(candidates, "block", n_blocks, "query_block", n_query_blocks)
-        return asked.cogroup(offered).applyInArrow(search, "query_id long, vec_id long, score long")
-
-    at_home = materialize(_best(found_by(queries.withColumn("floor", F.lit(NO_FLOOR))), k), "nearest")
-    floors = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
-    floored = join_on(queries, floors, ["vec_id"], "left").withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
-    elsewhere = found_by(floored.withColumn("cell", F.explode(_cells_in_reach(cells))))
-    return _best(at_home.drop("rank").unionByName(elsewhere), k)
+    waves = list(_in_waves(_pivot_table(candidates, pivots), wave_growth))
+
+    # The draws are stored before they are used, so a retried task cannot move a query to another batch.
+    queries = materialize(_usable(queries).withColumn("draw", F.xxhash64(F.monotonically_increasing_id())), "queries")
+    n_numbers = queries.agg(F.count("*") * (F.max(F.size("vector")) + len(pivots) + 2 * k)).first()[0] or 0
+    n_batches = math.ceil(n_numbers / block_numbers) if waves else 0
+    results = AppendedTable(spark, scratch_folder(spark, "nearest"), StructType.fromDDL(_RANKED))
+    for number in range(n_batches):
+        batch = queries.where(F.pmod("draw", F.lit(n_batches)) == number).toArrow()
+        with scratch_scope():
+            best = results.read(before=0)
+            for wave in waves[:-1]:
+                best = materialize(_improved(best, batch, wave, pivots, k, block_numbers), "best")
+            results.append(_improved(best, batch, waves[-1], pivots, k, block_numbers), number)
+    return results.read(before=n_batches)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -95,53 +90,78 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _pivot_table(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Store the rows with their `distances` to the pivots, their `cell` and their squared `norm`."""
-
-    @F.arrow_udf("distances array<double>, cell int, norm double")
-    def place(lists: pa.Array) -> pa.Array:
-        vectors = _matrix(lists, np.float64)
-        table = pivot_distances(vectors, pivots)
-        distances = pa.ListArray.from_arrays(np.arange(len(table) + 1) * len(pivots), table.ravel())
-        columns = [distances, table.argmin(axis=1).astype(np.int32), squared_norms(vectors)]
-        return pa.StructArray.from_arrays(columns, ["distances", "cell", "norm"])
-
-    return materialize(rows.withColumn("place", place("vector")).select(*rows.columns, "place.*"), "pivot-table")
-
+    """Store the rows with their `distances` to the pivots. Within a file, those nearest to one pivot lie together."""
 
-def _describe_cells(candidates: DataFrame, n_pivots: int) -> list[Row]:
-    """At most a row per pivot: its cell's size, largest `norm`, and `lowest` and `highest` distance to each pivot."""
-    lowest, highest = (", ".join(f"{end}(distances[{pivot}])" for pivot in range(n_pivots)) for end in ("min", "max"))
-    figures = (_NUMBERS, "max(norm) AS norm", f"array({lowest}) AS lowest", f"array({highest}) AS highest")
-    return candidates.groupBy("cell").agg(*map(F.expr, figures)).collect()
+    @F.arrow_udf("array<double>")
+    def distances(lists: pa.Array) -> pa.Array:
+        table = pivot_distances(_matrix(lists, np.float64), pivots)
+        return pa.ListArray.from_arrays(np.arange(len(table) + 1) * len(pivots), table.ravel())
 
+    table = rows.withColumn("distances", distances("vector"))
+    return materialize(table.sortWithinPartitions(F.expr("array_position(distances, array_min(distances))")), "pivots")
 
-def _cells_in_reach(cells: Sequence[Row]) -> Column:
-    """The cells, other than a query's own, in which a candidate could reach its floor."""
-    numbers = np.array([cell.cell for cell in cells], dtype=np.int32)
 
-    @F.arrow_udf("array<int>")
-    def in_reach(lists: pa.Array, norms: pa.Array, floors: pa.Array, own: pa.Array) -> pa.Array:
-        distances, wanted = _matrix(lists, np.float64), own.to_numpy()[:, None] != numbers
-        for column, cell in enumerate(cells):
-            apart = np.maximum(cell.lowest - distances, distances - cell.highest).max(axis=1)
-            bounds = score_bounds(apart, norms.to_numpy() + cell.norm, max(cell.highest) + distances.max())
-            wanted[:, column] &= bounds >= floors.to_numpy()
-        return pa.ListArray.from_arrays(offsets_of(wanted.sum(axis=1)), numbers[np.nonzero(wanted)[1]])
+def _in_waves(table: DataFrame, growth: int) -> Iterator[DataFrame]:
+    """The files in random order, so that the first few set fair floors even if the table is sorted by topic."""
+    paths = np.random.default_rng(0).permutation(sorted(table.inputFiles())).tolist()
+    start, stop = 0, growth
+    while start < len(paths):
+        yield table.sparkSession.read.schema(table.schema).parquet(*map(unquote, paths[start:stop]))
+        start, stop = stop, stop * growth
 
-    return in_reach("distances", "norm", "floor", "cell")
 
-
-def _block_counts(cells: Sequence[Row], n_pivots: int, block_numbers: float) -> Column:
-    """How many blocks a row's cell fills; 0 if it is not among `cells`."""
-    counts = {cell.cell: math.ceil(cell.numbers / block_numbers) for cell in cells}
-    return F.expr(f"array({', '.join(str(counts.get(cell, 0)) for cell in range(n_pivots))})[cell]")
-
-
-def _in_tiles(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> GroupedData:
-    """Deal the rows of each cell into blocks, and repeat every block for each of the other side's."""
-    others = F.explode(F.when(n_other > 0, F.sequence(F.lit(0), n_other - 1)))
-    dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), n_own).cast("int")).withColumn(other, others)
-    return dealt.groupBy("cell", "query_block", "block")
+def _improved(
+    best: DataFrame, queries: pa.Table, wave: DataFrame, pivots: np.ndarray, k: int, block_numbers: int
+) -> DataFrame:
+    """The best k of a batch of queries once they have searched one more wave."""
+    last_places = best.where(F.col("rank") == k).toArrow()
+    floors = last_places.take(pc.index_in(queries["vec_id"], last_places["query_id"].combine_chunks()))
+    asked = wave.sparkSession.sparkContext.broadcast((queries, floors))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaders = _Leaders(*asked.value, pivots, k)
+        for batch in batches:
+            sizes = pc.list_value_length(batch["vector"]).to_numpy() + len(pivots)
+            for block in balanced_ranges(sizes, block_numbers):
+                leaders.search(batch[block])
+        yield leaders.found()
+
+    return _best(wave.mapInArrow(search, _FOUND).unionByName(best.drop("rank")), k)
+
+
+class _Leaders:
+    """For each query of a batch, the best k candidates so far of one task that beat the query's floor."""
+
+    def __init__(self, queries: pa.Table, floors: pa.Table, pivots: np.ndarray, k: int) -> None:
+        self.ids, self.vectors, self.k = queries["vec_id"].to_numpy(), _matrix(queries["vector"], np.int64), k
+        self.distances, self.norms = pivot_distances(self.vectors, pivots), squared_norms(self.vectors)
+        self.floors, self.floor_ids = np.stack([floors[name].fill_null(NO_FLOOR) for name in ("score", "vec_id")])
+        self.best = [np.zeros((2, 0), dtype=np.int64)] * len(self.ids)
+
+    def search(self, block: pa.RecordBatch) -> None:
+        ids, offered = block["vec_id"].to_numpy(), _matrix(block["vector"], np.int64)
+        width = max(self.vectors.shape[1], offered.shape[1])
+        table = PivotTable(ids, widened(offered, width), _matrix(block["distances"], np.float64))
+        vectors, wanted = widened(self.vectors, width), self.k + len(ids) - len(np.unique(ids))
+        for query in np.flatnonzero(table.best_possible(self.distances, self.norms) >= self.floors):
+            scored = table.search(self.ids[query], vectors[query], self.distances[query], wanted, self.floors[query])
+            self._admit(query, *scored, wanted)
+
+    def _admit(self, query: int, ids: np.ndarray, scores: np.ndarray, wanted: int) -> None:
+        wins = (scores > self.floors[query]) | ((scores == self.floors[query]) & (ids < self.floor_ids[query]))
+        if np.count_nonzero(wins) > wanted:
+            wins &= scores >= np.partition(scores, -wanted)[-wanted]
+        if wins.any():
+            rivals = np.hstack([self.best[query], [ids[wins], scores[wins]]])
+            rivals = rivals[:, np.lexsort((rivals[0], -rivals[1]))]
+            self.best[query] = rivals[:, np.sort(np.unique(rivals[0], return_index=True)[1])[: self.k]]
+            if self.best[query].shape[1] == self.k:
+                self.floor_ids[query], self.floors[query] = self.best[query][:, -1]
+
+    def found(self) -> pa.RecordBatch:
+        ids, scores = np.hstack([np.zeros((2, 0), dtype=np.int64), *self.best])
+        query_ids = self.ids.repeat([own.shape[1] for own in self.best])
+        return pa.record_batch({"query_id": query_ids, "vec_id": ids, "score": scores})
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -150,25 +170,6 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    asked, offered = _matrix(queries["vector"], np.int64), _matrix(candidates["vector"], np.int64)
-    width = max(asked.shape[1], offered.shape[1])
-    ids = candidates["vec_id"].to_numpy()
-    table = PivotTable(ids, widened(offered, width), _matrix(candidates["distances"], np.float64))
-    wanted = k + len(ids) - len(np.unique(ids))
-    found = [np.zeros((3, 0), dtype=np.int64)]
-    query_ids, floors = queries["vec_id"].to_numpy(), queries["floor"].to_numpy()
-    rows = zip(query_ids, floors, widened(asked, width), _matrix(queries["distances"], np.float64))
-    for query_id, floor, vector, distances in rows if len(ids) else ():
-        scored, scores = table.search(query_id, vector, distances, wanted, floor)
-        if len(scores) > wanted:
-            floor = max(floor, np.partition(scores, -wanted)[-wanted])
-        scored, scores = scored[scores >= floor], scores[scores >= floor]
-        best = np.lexsort((scored, -scores))[:wanted]
-        found.append(np.stack((np.full(len(best), query_id), scored[best], scores[best])))
-    return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
-
-
 def _matrix(lists: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     """Lists as the rows of a matrix, padded with zeros."""
     lengths = pc.list_value_length(lists).to_numpy()
