@@ -5,6 +5,8 @@
 The last two are learned from the pages themselves, by grouped sums of what their texts say. A host's prior is
 smoothed towards that of its domain, the domain's towards its suffix's, and the suffix's towards the corpus and the
 main language of its country.
+
+Languages that the text model does not know form one class, `und`, for which every witness can speak.
 """
 
 from collections.abc import Sequence
@@ -14,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.llm.language_model import LanguageModel, text_likelihoods
+from hashmark.llm.tables import column, constant
 from hashmark.toolkit.joins import broadcast_if_small, join_on
 from hashmark.toolkit.scratch import materialize
 
@@ -27,6 +30,7 @@ SUFFIX_LANGUAGES = {
     "tr": "tr", "tw": "zh", "ua": "uk", "uk": "en", "us": "en", "vn": "vi",
 }
 _LEVELS = ("suffix", "domain", "host")
+_ADDED = ("host", "declared", "text_lang", "lang", "confidence")
 _NOT_CONTENT = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer)[\s>].*?(?:</\1\s*>|\z)|[^<>]*+>)|&#?\w{1,10};"
 
 
@@ -50,16 +54,18 @@ def identify_languages(
     prior counts for `prior_pages` pages at the level below. Each level leaves out the pages that the next one
     holds, and a host leaves out the row itself, so no evidence counts twice.
 
-    A null witness, a text without letters and a declared language unknown to the model say nothing, and the others
-    decide; `text_lang` is then null. A text of any length is read whole. Ties go to the first language by name.
-    Repeated rows each count and each get a result. Other columns are ignored, and no rows give no rows.
+    A null or empty witness and a text without letters say nothing, and the others decide; `text_lang` is then null.
+    A declaration or a suffix that names a language unknown to the model speaks for `und`. A text of any length is read
+    whole. Ties go to the first language by name, `und` last. Repeated rows each count and each get a result. A kept
+    column that is named like one of the result's is replaced. Other columns are ignored, and no rows give no rows.
     """
     names = F.lit(list(model.languages))
     host = F.rtrim(F.col("host"), F.lit("."))
+    kept = (column(name) for name in keep if name.lower() not in _ADDED)
     evidence = materialize(
         items.select(
-            F.struct(*keep, "host", "declared").alias("item"),
-            F.coalesce(F.array_position(names, F.col("declared")), F.lit(0)).cast("int").alias("declared_no"),
+            F.struct(*kept, "host", "declared").alias("item"),
+            _class_number(names, F.col("declared")).alias("declared_no"),
             F.substring_index(host, ".", -1).alias("suffix"),
             F.substring_index(host, ".", -2).alias("domain"),
             host.alias("host"),
@@ -98,16 +104,22 @@ def identify_languages(
 
 
 def _constant(values: np.ndarray) -> Column:
-    return F.from_json(F.lit(str(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)
+    return constant(values.tolist(), "array<" * values.ndim + "double" + ">" * values.ndim)
+
+
+def _class_number(names: Column, language: Column) -> Column:
+    """A language's position from 1, that of `und` for an unknown one, and 0 for none."""
+    position = F.coalesce(F.nullif(F.array_position(names, language), F.lit(0)), F.size(names))
+    return F.when(language != "", position).otherwise(0).cast("int")
 
 
 def _suffix_prior(names: Column, corpus_votes: np.ndarray) -> Column:
     """The languages' shares of the corpus, with half moved to the main language of the suffix if it has one."""
     corpus = _constant((corpus_votes + 1) / (corpus_votes + 1).sum())
     by_suffix = F.map_from_arrays(F.lit([*SUFFIX_LANGUAGES]), F.lit([*SUFFIX_LANGUAGES.values()]))
-    main = F.try_element_at(by_suffix, "suffix")
-    leaning = F.zip_with(corpus, names, lambda share, name: (share + (name == main).cast("double")) / 2)
-    return F.when(F.array_contains(names, main), leaning).otherwise(corpus)
+    main = _class_number(names, F.try_element_at(by_suffix, "suffix"))
+    leaning = F.transform(corpus, lambda share, index: (share + (index + 1 == main).cast("double")) / 2)
+    return F.when(main > 0, leaning).otherwise(corpus)
 
 
 def _declared_likelihoods(votes: np.ndarray, prior_pages: float) -> np.ndarray:

@@ -27,17 +27,19 @@ _LETTERS = bytes(value if value >= 0x80 or chr(value).isalpha() else 0x20 for va
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log probability of each n-gram bucket in each language, a row per language."""
+    """The log probability of each n-gram bucket in each language, a row per language. The last is `und`."""
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
 
 
-def fit_language_model(docs: DataFrame) -> LanguageModel:
+def fit_language_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
     """Count the n-grams of every whole `text` by its `lang`. Rows that lack either are ignored.
 
-    Tasks add up their own counts first, and the totals have at most `MAX_LANGUAGES` times 2¹⁶ rows. Without any
-    labelled letters, the model knows the single language `und`.
+    One more class, `und`, stands for all other languages and finds every n-gram equally likely. A known language
+    beats it on its own texts and loses to it on foreign ones. Rows labelled `und` are not counted.
+
+    Tasks add up their own counts first, into 2¹⁶ totals per language. Over `max_languages` raise an error.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,17 +53,18 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
             yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "n": counts[seen]})
 
     limit_batch_bytes(docs.sparkSession)
-    partial = docs.select("lang", "text").dropna().mapInArrow(count, "lang string, bucket long, n long")
+    labelled = docs.select("lang", "text").dropna().where(F.col("lang") != UNDETERMINED)
+    partial = labelled.mapInArrow(count, "lang string, bucket long, n long")
     totals = materialize(partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")), "ngrams")
-    labels = collect_summary(totals.select("lang").distinct(), "languages", MAX_LANGUAGES)
+    labels = collect_summary(totals.select("lang").distinct(), "languages", max_languages)
     languages = sorted(row.lang for row in labels)
-    counts = np.full((max(len(languages), 1), 1 << BUCKET_BITS), SMOOTHING)
+    counts = np.full((len(languages) + 1, 1 << BUCKET_BITS), SMOOTHING)
     found = totals.toArrow()
     rows = pc.index_in(found["lang"], pa.array(languages, pa.string())).to_numpy()
     counts[rows, found["bucket"].to_numpy()] += found["n"].to_numpy()
     own = counts / counts.sum(axis=1, keepdims=True)
     mixed = (1 - FOREIGN_SHARE) * own + FOREIGN_SHARE * own.mean(axis=0)
-    return LanguageModel(tuple(languages) or (UNDETERMINED,), np.log(mixed).astype(np.float32))
+    return LanguageModel((*languages, UNDETERMINED), np.log(mixed).astype(np.float32))
 
 
 def text_likelihoods(spark: SparkSession, model: LanguageModel, text: Column | str) -> Column:

@@ -1,3 +1,8 @@
+import math
+import re
+from collections import Counter
+
+import numpy as np
 import pytest
 
 from hashmark.llm.language_id import identify_languages, page_evidence
@@ -53,17 +58,70 @@ def test_each_witness_decides_when_the_text_is_silent_and_a_clear_text_outweighs
 def test_the_host_prior_is_smoothed_level_by_level(spark, model):
     same_host, same_domain = [(written_in("fr"), None, "a.x.org")] * 3, [(written_in("de"), None, "b.x.org")] * 2
     items = [("", None, "a.x.org"), *same_host, *same_domain]
-    corpus = (3 + 1) / (5 + 3)
+    corpus = (3 + 1) / (5 + 4)
     domain = (0 + 5 * corpus) / (2 + 5)
     first = identified(spark, model, items).iloc[0]
     assert (first.lang, first.confidence) == ("fr", pytest.approx((3 + 5 * domain) / (3 + 5)))
 
 
+def test_languages_that_were_never_learned_are_undetermined_by_any_witness(spark, medium_dir):
+    russian, japanese = "Сегодня в городе тёплая погода, и дети играют в парке.", "今日は天気が良いので、公園で遊んでいます。"
+    items = [(russian, "ru", "a.ru"), (japanese, "ja", "b.jp"), (russian, None, None), (japanese, "en", "c.com")]
+    items += [("", "ko", None), ("", None, "d.cn")]
+    docs = read_documents(spark, medium_dir)
+    background = [(text, lang, "e.org") for text, lang in rows_of(docs.where("doc_id % 25 = 0"), "text", "lang")]
+    assert set(identified(spark, fit_language_model(docs), items + background).lang[: len(items)]) == {"und"}
+
+
+def plain_likelihoods(text):
+    """Naive Bayes on the texts that the `model` learned from, with `und` last."""
+
+    def buckets(text):
+        letters = re.sub(rb"[^a-z\x80-\xff]", b" ", f"   {text}   ".encode().lower())
+        grams = [letters[at : at + order] for order in (2, 4) for at in range(len(letters) - order + 1)]
+        return [int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 16 for gram in grams if gram.strip()]
+
+    seen = [Counter(b for n in range(100, 110) for b in buckets(written_in(lang, n, 300))) for lang in SYLLABLES]
+    logs = np.zeros(4)
+    for bucket in buckets(text):
+        own = np.array([(counts[bucket] + 0.5) / (counts.total() + 2**15) for counts in [*seen, Counter()]])
+        logs += [math.log(0.95 * chance + 0.05 * own.mean()) / 6 for chance in own]
+    return np.exp(logs) / np.exp(logs).sum()
+
+
+def test_posteriors_equal_bayes_rule_in_plain_python_where_the_witnesses_disagree(spark, model):
+    items = [("ei", "fr", "a.x.uk"), ("th", "de", "a.x.uk"), ("ou", "ru", "b.x.uk"), ("ée", "en", "y.uk")]
+    items += [("ea", None, "z.ru"), ("ж", "de", "w.de"), ("ber", "en", "w.de"), ("oi", "fr", "v.com")]
+    names, votes = ["de", "en", "fr", "und"], np.array([plain_likelihoods(text) for text, *_ in items])
+    means = {"de": "de", "en": "en", "uk": "en", "fr": "fr", "ru": "und"}
+    for number, result in identified(spark, model, items).iterrows():
+        _, declared, host = items[number]
+        prior = (votes.sum(axis=0) + 1) / (len(items) + 4)
+        if main := means.get(host.split(".")[-1]):
+            prior = (prior + np.equal(names, main)) / 2
+        circles = [[other.split(".")[-n:] == host.split(".")[-n:] for *_, other in items] for n in (1, 2, 9)]
+        for outer, inner in zip(circles, [*circles[1:], np.arange(len(items)) == number]):
+            prior = votes[np.greater(outer, inner)].sum(axis=0) + 5 * prior / prior.sum()
+        joint = votes[number] * prior
+        if declared:
+            agreeing = votes[[means.get(item[1]) == means[declared] for item in items]].sum(axis=0)
+            declaring = votes[[item[1] is not None for item in items]].sum(axis=0)
+            joint *= (agreeing + 5 * (0.9 * np.equal(names, means[declared]) + 0.025)) / (declaring + 5)
+        assert result.lang == names[joint.argmax()]
+        assert result.confidence == pytest.approx(joint.max() / joint.sum(), rel=1e-4)
+
+
+def test_a_kept_column_with_the_name_of_a_result_is_replaced(spark, model):
+    rows = with_clashing_columns(frame(spark, ITEMS, [(0, written_in("fr"))])).selectExpr("*", "'mine' AS lang")
+    result = identify_languages(rows, model, ["lang", "host", "meta.url"])
+    assert rows_of(result, "lang", "`meta.url`") == [("fr", "mine")]
+
+
 def test_odd_repeated_and_very_long_rows_each_get_a_result(spark, model):
     long = "1 " * 300_000 + written_in("fr", n_words=100_000)
     result = identified(spark, model, [(long, None, None)] * 2 + [(text, "", ".") for text in ODD_TEXTS])
     assert list(result.lang[:2]) == ["fr", "fr"] and len(result) == 2 + len(ODD_TEXTS)
-    assert result.confidence.between(1 / 3, 1).all()
+    assert result.confidence.between(1 / len(model.languages), 1).all()
 
 
 def test_a_tie_goes_to_the_first_language_and_no_training_gives_undetermined(spark, model):
