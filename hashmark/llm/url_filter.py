@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.toolkit.joins import MAX_BROADCAST_ROWS, join_on
+from hashmark.llm.tables import constant
+from hashmark.toolkit.joins import hint_by_size, join_on
 
 HASH_PREFIX_BYTES = 4
 MAX_RULE_SHAPES = 100_000
@@ -19,7 +20,9 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
     return spark.range(1, numPartitions=1).select(rule).selectExpr("rule[0] verdict", "rule[1] host", "rule[2] path")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", max_shapes: int = MAX_RULE_SHAPES
+) -> DataFrame:
     """Judge the `url` of each page: `page_id`, `host`, `path`, the winning `rule` and its `verdict`.
 
     A rule has a `host`, a `path` and a `verdict`. It fits its host and all subdomains if the URL's path starts
@@ -28,7 +31,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     Each URL is expanded into its host suffixes times its path prefixes. These meet the rules on the first bytes
     of their SHA-256 digests, and a hit stands if the whole digests agree. The rules are broadcast if they prove
-    few and shuffled otherwise, so a list may have any size.
+    few and shuffled otherwise, so a list may have any size. Only its shapes, the pairs of a host's labels and a
+    path's length, are listed in the plan; more than `max_shapes` of them raise an error.
 
     A null URL, or one without `://`, has an empty host and path. A URL of any length expands only into as many
     expressions as the rules have shapes. Repeated rows and null ids each keep their row, and other columns are
@@ -36,11 +40,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     No pages give no rows.
     """
     rules = _hashed_rules(rules)
-    shapes, n_rules = _shapes(rules)
+    shapes = _shapes(rules, max_shapes)
     urls = pages.select("page_id", _lower(_url_part(1)).alias("host"), _url_part(2).alias("path"))
     expressions = urls.withColumn("digest", F.explode(_expression_digests(shapes)))
     hits = expressions.join(
-        F.broadcast(rules) if n_rules <= MAX_BROADCAST_ROWS else rules,
+        hint_by_size(rules),
         # A plain equality would be made part of the join key. As both digests have 32 bytes, this one is the same.
         (_hash_prefix("digest") == _hash_prefix("rule_digest")) & F.startswith("digest", "rule_digest"),
     )
@@ -80,14 +84,13 @@ def _hashed_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def _shapes(rules: DataFrame) -> tuple[Column, int]:
-    """The label counts and path lengths that rules have, with 1 if all those paths end in `/`; and the rule count."""
-    summary = rules.groupBy("n_labels", "path_length").agg(F.bool_and("is_folder").cast("int"), F.count("*"))
-    rows = summary.take(MAX_RULE_SHAPES + 1)
-    if len(rows) > MAX_RULE_SHAPES:
-        raise ValueError(f"The rules have over {MAX_RULE_SHAPES} combinations of host depth and path length.")
-    shapes = F.from_json(F.lit(str([list(row[:3]) for row in rows])), "array<array<int>>")
-    return shapes, sum(row[3] for row in rows)
+def _shapes(rules: DataFrame, max_shapes: int) -> Column:
+    """The label counts and path lengths that rules have, with 1 if all those paths end in `/`."""
+    summary = rules.groupBy("n_labels", "path_length").agg(F.bool_and("is_folder").cast("int"))
+    rows = summary.take(max_shapes + 1)
+    if len(rows) > max_shapes:
+        raise ValueError(f"The rules have over {max_shapes} combinations of host depth and path length.")
+    return constant([list(row) for row in rows], "array<array<int>>")
 
 
 def _expression_digests(shapes: Column) -> Column:

@@ -22,11 +22,11 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return f"{folder or os.environ['TOKENIZER_DIR']}/{name}"
 
 
-def read_vocabulary(spark: SparkSession, path: str) -> bytes:
+def read_vocabulary(spark: SparkSession, path: str, max_bytes: int = MAX_VOCABULARY_BYTES) -> bytes:
     """A tokenizer file, checked to be small enough to broadcast. A path without a scheme is on this machine."""
     file_system, location = files.locate(spark, path if "://" in path else f"file://{os.path.abspath(path)}")
-    if file_system.getFileStatus(location).getLen() > MAX_VOCABULARY_BYTES:
-        raise ValueError(f"{path} has over {MAX_VOCABULARY_BYTES} bytes, too many for a tokenizer file.")
+    if file_system.getFileStatus(location).getLen() > max_bytes:
+        raise ValueError(f"{path} has over {max_bytes} bytes, too many for a tokenizer file.")
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes())

@@ -6,6 +6,7 @@ import pytest
 from hashmark.llm import url_filter
 from hashmark.llm.queries import URL_RULES
 from hashmark.llm.url_filter import judge_urls, rule_table
+from hashmark.toolkit.joins import BROADCAST_SETTING
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -32,11 +33,10 @@ def test_worked_cases(spark):
     assert [row[1:] for row in rows_of(judge_urls(pages, rule_table(spark, URL_RULES)))] == list(cases.values())
 
 
-@pytest.mark.parametrize("max_broadcast", [1000, 0], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("max_broadcast", ["1000000", "0"], ids=["broadcast", "shuffled"])
 def test_many_rules_with_colliding_hash_prefixes_equal_brute_force(spark, monkeypatch, set_conf, max_broadcast):
     monkeypatch.setattr(url_filter, "HASH_PREFIX_BYTES", 1)
-    monkeypatch.setattr(url_filter, "MAX_BROADCAST_ROWS", max_broadcast)
-    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: max_broadcast})
     hosts = [".".join(labels) for size in (1, 2, 3) for labels in itertools.product(["a", "ba"], repeat=size)]
     paths = ["", *("/" + "".join(parts) for size in range(4) for parts in itertools.product("x/é", repeat=size))]
     urls = list(itertools.product(hosts, paths))
