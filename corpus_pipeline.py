@@ -18,8 +18,14 @@ from hashmark.llm.queries import ENCODING_RANKS, read_documents, round_trip_dige
 from hashmark.llm.secret_scan import redact_secrets
 from hashmark.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from hashmark.llm.vocabularies import vocabulary_path
+from hashmark.plans.workspace import Workspace
 from hashmark.session import build_session
-from hashmark.toolkit.scratch import materialize
+from hashmark.sources.formats import write_parquet
+from hashmark.sources.tables import table_path
+from hashmark.toolkit import files
+from hashmark.toolkit.scratch import scratch_scope
+
+OUTPUT = "rows.parquet"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,8 +33,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and empty texts go. Length, nulls in other columns and being repeated are no reasons to.
     """
-    model = fit_quality_model(measure_documents(docs), read_corpus_table(spark, sf_dir, "labels"))
-    return drop_low_quality(docs.select(*DOCUMENT_COLUMNS), model)
+    measured = measure_documents(docs)
+    model = fit_quality_model(measured, read_corpus_table(spark, sf_dir, "labels"))
+    return drop_low_quality(docs.select(*DOCUMENT_COLUMNS), model, measured)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,21 +80,41 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Filter, deduplicate, redact, mix and tokenize the documents. Each stage reads the stored rows of the last."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Filter, deduplicate, redact, mix and tokenize the documents. Each stage reads the stored rows of the last.
+
+    Every stage is published in `out_dir`. A later run on the same input files goes on after the furthest stage that it
+    finds there. Once a stage is stored its working tables go, and so do the rows before it if this run wrote them.
+    """
+    workspace, inputs = Workspace.at(spark, out_dir), _describe_inputs(spark, sf_dir)
+    releases = [workspace.releases(name) for name, _ in STAGES]
+    docs, n_done = read_documents(spark, sf_dir), 0
+    for number, stored in enumerate(releases, start=1):
+        if (last := stored.current()) and last.details["inputs"] == inputs:
+            docs, n_done = spark.read.parquet(f"{last.folder}/{OUTPUT}"), number
+    for number, (_, stage) in enumerate(STAGES[n_done:], start=n_done):
+        with scratch_scope(), releases[number].drafting(inputs=inputs) as folder:
+            docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{OUTPUT}")
+        if number:
+            releases[number - 1].discard_last()
     return docs
 
 
+def _describe_inputs(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the names, sizes and times of the input files."""
+    documents, labels = (files.data_files(spark, table_path(sf_dir, name)) for name in ("documents", "labels"))
+    return documents.union(labels).selectExpr("string(sum(xxhash64(*)::decimal(20)))").first()[0]
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """The entry point for spark-submit."""
     parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
     parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("--out", required=True, help="new folder for the tokenized documents")
+    parser.add_argument("--out", required=True, help="folder for the stages; give the same again to resume")
     options = parser.parse_args(arguments)
-    run(build_session(), options.data).write.parquet(options.out)
+    spark = build_session()
+    run(spark, options.data, options.out)
+    print(f"{Workspace(spark, options.out).release(STAGES[-1][0]).folder}/{OUTPUT}")
 
 
 if __name__ == "__main__":

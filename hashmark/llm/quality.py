@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from hashmark.llm.batches import limit_batch_bytes
 from hashmark.llm.isolation_forest import IsolationForest
-from hashmark.llm.tables import may_be_among_lowest
+from hashmark.llm.tables import may_be_among_lowest, unused_name
 from hashmark.llm.text_statistics import STATISTICS, text_statistics
+from hashmark.toolkit.joins import broadcast_if_small
 from hashmark.toolkit.scratch import materialize
 
 MIN_WORDS = 10
@@ -33,12 +34,14 @@ class QualityModel:
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """`doc_id` and the `STATISTICS` of `text`, stored, so that fitting and judging share one pass over the texts.
+    """`doc_id`, `text_hash` and the `STATISTICS` of `text`, stored, so that all later steps share one pass over it.
 
     A null or empty text counts 0 of everything, and a text of any length is measured whole. Every row is measured,
     even with a null or repeated doc_id. Other columns are ignored, and no rows give no rows.
     """
-    return materialize(_measured(docs, F.col("doc_id")), "statistics")
+    limit_batch_bytes(docs.sparkSession)
+    counted = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text_statistics("text").alias("counts"))
+    return materialize(counted.select("doc_id", "text_hash", "counts.*"), "statistics")
 
 
 def fit_quality_model(
@@ -81,14 +84,16 @@ def judge_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= model.threshold))
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns. They are measured where they lie, not shuffled."""
-    return judge_quality(_measured(docs, F.struct("*").alias("row")), model).where("kept").select("row.*")
-
+def drop_low_quality(docs: DataFrame, model: QualityModel, measured: DataFrame | None = None) -> DataFrame:
+    """The rows that `judge_quality` keeps, with all their columns. Texts that are `measured` are not measured again.
 
-def _measured(docs: DataFrame, keep: Column) -> DataFrame:
-    limit_batch_bytes(docs.sparkSession)
-    return docs.select(keep, text_statistics("text").alias("counts")).select("*", "counts.*").drop("counts")
+    A row is known by its id and the hash of its text, so rows that share an id, or have none, each get their own fate.
+    """
+    judged = judge_quality(measure_documents(docs) if measured is None else measured, model)
+    doc_id, text_hash = unused_name(docs, "rejected_id"), unused_name(docs, "rejected_hash")
+    rejected = judged.where("NOT kept").select("doc_id", "text_hash").distinct().toDF(doc_id, text_hash)
+    is_rejected = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash))
+    return docs.join(broadcast_if_small(rejected), is_rejected, "anti")
 
 
 def _fails_base_rules() -> Column:

@@ -1,13 +1,14 @@
 import hashlib
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from hashmark.llm.queries import read_documents
 from hashmark.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
-from hashmark.toolkit.scratch import materialize
+from hashmark.toolkit.scratch import materialize, shared_folder
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import arrow_table, deliver, frame, rows_of
 
 LONG = prose(0, 200_000)
 # The password is made up for the test.
@@ -40,10 +41,38 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_dir,
     assert sorted(zip(encoded.doc_id, encoded.decoded_sha256)) == sorted(zip(mixed.doc_id, digests))
 
 
-def test_a_whole_run_from_the_command_line_repeats_its_stages(spark, medium_dir, stages, tmp_path):
-    corpus_pipeline.main(["--data", medium_dir, "--out", f"{tmp_path}/tokens"])
-    expected = sorted(zip(stages[-1].doc_id, stages[-1].ids_sha256))
-    assert rows_of(spark.read.parquet(f"{tmp_path}/tokens"), "doc_id", "ids_sha256") == expected
+def test_a_stopped_run_resumes_to_the_same_rows_and_leaves_no_working_tables(
+    spark, medium_dir, stages, tmp_path, monkeypatch, capsys
+):
+    def stop(*arguments):
+        raise KeyboardInterrupt
+
+    usual, command = list(corpus_pipeline.STAGES), ["--data", medium_dir, "--out", str(tmp_path)]
+    stopping, working_tables = [(name, stop) for name, _ in usual], set(Path(shared_folder(spark)).glob("hashmark-*"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", usual[:3] + stopping[3:])
+    with pytest.raises(KeyboardInterrupt):
+        corpus_pipeline.main(command)
+    assert [folder.parent.name for folder in tmp_path.glob("*/0*")] == ["secret_scan"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:3] + usual[3:])
+    corpus_pipeline.main(command)
+    tokens = spark.read.parquet(capsys.readouterr().out.strip())
+    assert rows_of(tokens, "doc_id", "ids_sha256") == sorted(zip(stages[-1].doc_id, stages[-1].ids_sha256))
+    assert set(Path(shared_folder(spark)).glob("hashmark-*")) == working_tables
+
+
+def test_stored_stages_are_used_only_for_the_input_files_that_they_were_made_from(spark, tmp_path, monkeypatch):
+    runs = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", lambda spark, docs, folder: runs.append(docs) or docs)])
+    deliver(tmp_path, "labels", arrow_table("doc_id long", []))
+    for n_deliveries in (1, 2):
+        deliver(tmp_path, "documents", arrow_table(DOCUMENTS, [(n_deliveries, "text")]))
+        for _ in range(2):
+            assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == len(runs) == n_deliveries
+
+
+def test_the_quality_stage_filters_without_measuring_the_texts_again(spark, small_dir, capsys):
+    corpus_pipeline.filter_quality(spark, read_documents(spark, small_dir), small_dir).explain()
+    assert "Python" not in capsys.readouterr().out
 
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, small_dir, pool):

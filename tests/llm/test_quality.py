@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hashmark.llm.isolation_forest import IsolationForest
+from hashmark.llm.isolation_forest import IsolationForest, average_path
 from hashmark.llm.quality import (
     DEFAULT_THRESHOLD,
     calibrated_threshold,
@@ -15,6 +15,7 @@ from hashmark.llm.quality import (
     judge_quality,
     measure_documents,
 )
+from hashmark.llm.queries import quality_rules
 from hashmark.llm.tables import read_corpus_table
 from hashmark.llm.text_statistics import count_statistics
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, split_words, with_clashing_columns
@@ -52,6 +53,33 @@ def test_the_forest_scores_outliers_highest():
     assert IsolationForest.fit(np.ones((9, 2))).scores(np.ones((1, 2))) == pytest.approx(0.5)
 
 
+def test_path_lengths_equal_those_found_by_replaying_the_splits_on_the_points():
+    points = np.random.default_rng(1).integers(4, size=(16, 3)).astype(float)
+    forest = IsolationForest.fit(points, n_trees=20, tree_size=16)
+
+    def path_length(tree, point):
+        node, companions = 1, list(points)
+        while node < 16 and (threshold := forest.thresholds[tree, node]) < np.inf:
+            feature = forest.features[tree, node]
+            companions = [other for other in companions if (other[feature] > threshold) == (point[feature] > threshold)]
+            node = 2 * node + int(point[feature] > threshold)
+        return node.bit_length() - 1 + average_path(len(companions))
+
+    asked = np.r_[points, [[9, -9, 1.5]]]
+    lengths = [np.mean([path_length(tree, point) for tree in range(20)]) for point in asked]
+    assert list(forest.scores(asked)) == pytest.approx([2 ** (-length / average_path(16)) for length in lengths])
+
+
+def test_the_job_equals_brute_force_and_keeps_the_lowest_scores(spark, medium_dir):
+    judged = quality_rules(spark, medium_dir).toPandas().set_index("doc_id")
+    for doc_id, text in rows_of(read_corpus_table(spark, medium_dir, "documents"), "doc_id", "text"):
+        counts = brute_force(text)
+        counts["base_failed"] = counts["n_words"] < 10 or 100 * counts["n_repeat_words"] > 20 * counts["n_words"]
+        assert all(judged[name][doc_id] == value for name, value in counts.items() if name in judged)
+    passing = judged[~judged.base_failed].groupby("kept").anomaly_score
+    assert not judged.kept[judged.base_failed].any() and passing.max()[True] < passing.min()[False]
+
+
 def test_the_threshold_lies_in_the_middle_of_the_gap_and_favours_good_documents():
     good, bad = np.zeros((2, 11))
     good[[3, 5]], bad[[8, 10]] = 10, 1
