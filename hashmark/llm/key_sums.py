@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.llm.batches import offsets_of, release_memory, run_starts
-from hashmark.llm.packing import pack_longs, unpack_longs
+from hashmark.llm.packing import pack_keys, pack_longs, unpack_keys, unpack_longs
 
 FAN_OUT = 1024
-_REQUESTS = "sender long, receiver long, keys binary, tallies array<binary>"
-_REPLIES = "receiver long, sender long, answers binary"
+_REQUESTS = "sender long, receiver long, keys array<binary>, tallies array<binary>"
+_REPLIES = "receiver long, sender long, answers array<binary>"
 
 # Distinct keys in rising order, and one row of integers for each thing that is summed under them.
 Tally = tuple[np.ndarray, np.ndarray]
@@ -44,7 +44,7 @@ class _Route(NamedTuple):
         columns = {
             "sender": np.full(len(ranges), sender),
             "receiver": address * self.base % self.base**self.n_hops + digits[firsts],
-            "keys": [pack_longs(np.diff(keys[own], prepend=np.uint64(0))) for own in ranges],
+            "keys": [pack_keys(keys[own]) for own in ranges],
             "tallies": [[pack_longs(row[own]) for row in values] for own in ranges],
         }
         return pa.table(columns)
@@ -55,7 +55,7 @@ class _Inbox:
 
     def __init__(self, requests: pa.Table) -> None:
         self.address, self.senders = requests["receiver"][0].as_py(), requests["sender"]
-        keys = [np.cumsum(unpack_longs(packed).view(np.uint64)) for packed in requests["keys"].to_pylist()]
+        keys = [unpack_keys(packed) for packed in requests["keys"].to_pylist()]
         self.offsets = offsets_of([len(own) for own in keys])
         self.keys, self.numbers = number_keys(np.concatenate(keys))
         columns = list(zip(*requests["tallies"].to_pylist()))
@@ -64,7 +64,8 @@ class _Inbox:
             np.add.at(sums, self.numbers, np.concatenate([unpack_longs(packed) for packed in column]))
 
     def replies(self, answers: np.ndarray) -> pa.Table:
-        packed = [pack_longs(own) for own in np.split(answers.take(self.numbers), self.offsets[1:-1])]
+        by_sender = np.split(answers.take(self.numbers, axis=1), self.offsets[1:-1], axis=1)
+        packed = [[pack_longs(row) for row in own] for own in by_sender]
         return pa.table({"receiver": self.senders, "sender": np.full(len(packed), self.address), "answers": packed})
 
 
@@ -72,12 +73,14 @@ def sum_by_key(
     blocks: DataFrame,
     n_blocks: int,
     tally: Callable[[dict], Tally],
-    conclude: Callable[[np.ndarray, np.ndarray], np.ndarray] = lambda keys, sums: sums[0],
+    conclude: Callable[[np.ndarray, np.ndarray], np.ndarray] = lambda keys, sums: sums,
+    numbered: bool = False,
     fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """For each `block` that tallies anything, the packed `answers` to its keys, which `unpack_answers` opens.
 
-    `tally` is given a block's row. `conclude` turns keys and their sums over all blocks into one integer each.
+    `tally` is given a block's row. `conclude` turns keys and their sums over all blocks into rows of answers. If
+    `numbered`, one more row gives every key a number of its own, which is small where the first sum is large.
     """
     n_hops = next(hops for hops in itertools.count(1) if fan_out**hops >= n_blocks)
     route = _Route(max(math.ceil(n_blocks ** (1 / n_hops)), 1), n_hops)
@@ -90,7 +93,10 @@ def sum_by_key(
 
     def reply(requests: pa.Table) -> pa.Table:
         inbox = _Inbox(requests)
-        return inbox.replies(conclude(inbox.keys, inbox.sums))
+        answers = [conclude(inbox.keys, inbox.sums)]
+        if numbered:
+            answers.append(np.argsort(np.argsort(-inbox.sums[0], kind="stable")) * route.base**n_hops + inbox.address)
+        return inbox.replies(np.vstack(answers))
 
     def relay(requests: pa.Table, replies: pa.Table) -> pa.Table:
         return _Inbox(requests).replies(unpack_answers(replies.sort_by("sender")["answers"].to_pylist()))
@@ -110,15 +116,15 @@ def sum_by_key(
     return by_block.agg(F.expr("sort_array(collect_list(struct(sender, answers))).answers AS answers"))
 
 
-def unpack_answers(packed: Sequence[bytes] | None) -> np.ndarray:
-    """A block's answers, in the order of the keys that it tallied."""
-    return np.concatenate([np.zeros(0, dtype=np.int64), *map(unpack_longs, packed or ())])
+def unpack_answers(packed: Sequence[list[bytes]] | None) -> np.ndarray:
+    """A block's rows of answers, in the order of the keys that it tallied."""
+    return np.hstack([[*map(unpack_longs, rows)] for rows in packed]) if packed else np.zeros((1, 0), dtype=np.int64)
 
 
 def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes in rising order, and the number of each given one among them."""
+    """The distinct keys in rising order, and the number of each given one among them."""
     # Sorting values is several times faster than sorting positions, so the positions ride in the low bits. That
-    # leaves only the rare hashes that agree in all other bits for the second sort to put right.
+    # leaves only the keys that agree in all other bits for the second sort to put right.
     low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
     order = (np.sort(keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)) & low_bits).view(np.int64)
     ordered = keys.take(order)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from hashmark.llm.batches import SLICE_BYTES, limit_batch_bytes, release_memory, text_slices
 from hashmark.llm.key_sums import FAN_OUT, sum_by_key
-from hashmark.llm.suffix_tree import BLOCKS, SCORES, Block, pack_block, retained_followers, tokenize
-from hashmark.llm.tables import materialize_bucketed
+from hashmark.llm.suffix_tree import BLOCKS, SCORES, Block, Corpus, pack_block, retained_followers, tokenize
+from hashmark.llm.tables import materialize_bucketed, release_shuffles
 
 BLOCK_TOKENS = 1_400_000
 
@@ -57,15 +57,17 @@ def score_documents(
     blocks = texts.mapInArrow(partial(_in_blocks, block_tokens=block_tokens), BLOCKS)
     blocks = materialize_bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks", "block")
     n_blocks, n_train = blocks.agg(F.count("*"), F.expr("coalesce(sum(n_train), 0)")).first()
-    opened = partial(Block, n_train=n_train, min_count=min_count)
+    corpus = Corpus(n_blocks, n_train, min_count, tokens_per_cluster=block_tokens // 16 + 1)
+    opened = partial(Block, corpus=corpus)
 
-    blocks = blocks.withColumn("counts", F.array().cast("array<array<binary>>"))
-    for _ in range(max_depth + 1):
-        counts = sum_by_key(blocks, n_blocks, lambda row: opened(row).ngram_tally(), fan_out=fan_out)
-        blocks = blocks.join(materialize_bucketed(counts, "ngram-counts", "block").hint("merge"), "block", "left")
+    blocks = blocks.withColumn("counts", F.array().cast("array<array<array<binary>>>"))
+    for depth in range(max_depth + 1):
+        sums = sum_by_key(blocks, n_blocks, lambda row: opened(row).ngram_tally(), numbered=not depth, fan_out=fan_out)
+        blocks = blocks.join(materialize_bucketed(sums, "ngram-counts", "block").hint("merge"), "block", "left")
         blocks = blocks.withColumn("counts", F.array_append("counts", F.col("answers"))).drop("answers")
-    retain = partial(retained_followers, min_divergence=min_divergence)
-    states = sum_by_key(blocks, n_blocks, lambda row: opened(row).context_tally(), retain, fan_out)
+        release_shuffles(docs.sparkSession)
+    retain = partial(retained_followers, corpus=corpus, min_divergence=min_divergence)
+    states = sum_by_key(blocks, n_blocks, lambda row: opened(row).context_tally(), retain, fan_out=fan_out)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):

@@ -38,6 +38,19 @@ def unpack_longs(packed: bytes) -> np.ndarray:
     return values.ravel().view("<i8")
 
 
+def pack_keys(keys: np.ndarray) -> list[bytes]:
+    """Mostly rising 64-bit keys as their gaps. Leaps between clusters are kept apart from the steps within them."""
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    is_step = (gaps > 0) & (gaps < 1 << 32)
+    return [pack_longs(gaps * is_step), pack_longs(gaps[~is_step])]
+
+
+def unpack_keys(packed: list[bytes]) -> np.ndarray:
+    gaps, leaps = map(unpack_longs, packed)
+    gaps[gaps == 0] = leaps
+    return np.cumsum(gaps.view(np.uint64))
+
+
 def pack_words(words: Iterable[bytes]) -> bytes:
     """UTF-8 words. They compress best when sorted."""
     return zstandard.compress(_SEPARATOR.join([*words, b""]), 3)

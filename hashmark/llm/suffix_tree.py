@@ -3,6 +3,9 @@
 A *context* is a run of up to a few tokens, known by its hash. It is a candidate if it occurs often enough in
 training, and then so are its prefixes and suffixes. So the candidates of one depth are found among the n-grams
 counted at the depth before, and rare contexts are never counted.
+
+The key of an n-gram is a hash of its context plus the number of its last word, so the keys of one context lie close
+together and pack tightly. A frequent context has several such clusters, so that no task gets all of it.
 """
 
 import itertools
@@ -16,10 +19,12 @@ import xxhash
 
 from hashmark.llm.batches import offsets_of, run_sums
 from hashmark.llm.key_sums import Tally, number_keys, unpack_answers
-from hashmark.llm.packing import pack_longs, unpack_longs
+from hashmark.llm.packing import pack_keys, pack_longs, unpack_keys, unpack_longs
 from hashmark.llm.words import Words
 
-BLOCKS = "doc_ids array<long>, trains array<boolean>, lengths binary, words binary, positions binary, n_train long"
+BLOCKS = """
+    doc_ids array<long>, trains array<boolean>, lengths binary, words array<binary>, positions binary, n_train long
+"""
 SCORES = """
     doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, mean_depth double
 """
@@ -32,9 +37,22 @@ _END = np.uint64(xxhash.xxh3_64_intdigest(b""))
 _ROOT = np.uint64(0)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# Sums that cross blocks are whole multiples of these, so that they do not depend on the order of the blocks.
+# Divergences are counted in these parts of a nat, so that their sums do not depend on the order of the tokens.
 _NAT = 1 << 10
-_FOLLOWER = 1 << 28
+
+
+class Corpus(NamedTuple):
+    """What all blocks have to agree on."""
+
+    n_blocks: int
+    n_train: int
+    min_count: int
+    tokens_per_cluster: int
+
+    @property
+    def follower(self) -> int:
+        """Blocks share out each distinct follower in this many parts, enough to keep their rounding harmless."""
+        return 2 * self.n_blocks
 
 
 class _Level(NamedTuple):
@@ -62,30 +80,32 @@ def pack_block(docs: pa.RecordBatch, tokens: np.ndarray, lengths: np.ndarray) ->
         "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
         "trains": pa.ListArray.from_arrays([0, len(docs)], docs["trains"]),
         "lengths": [pack_longs(lengths)],
-        "words": [words.take(order).tobytes()],
+        "words": [pack_keys(words.take(order))],
         "positions": [pack_longs(np.argsort(order).take(positions))],
         "n_train": [int(lengths @ docs["trains"].to_numpy(zero_copy_only=False))],
     }
     return pa.record_batch(block)
 
 
-def retained_followers(contexts: np.ndarray, sums: np.ndarray, min_divergence: float) -> np.ndarray:
+def retained_followers(contexts: np.ndarray, sums: np.ndarray, corpus: Corpus, min_divergence: float) -> np.ndarray:
     """From the sums of `Block.context_tally`, the distinct followers of each context that is a state, and else 0."""
     followers, divergence = sums
     is_state = (divergence >= min_divergence * _NAT) | (contexts == _ROOT)
-    return np.where(is_state, (followers + _FOLLOWER // 2) // _FOLLOWER, 0)
+    return np.where(is_state, (followers + corpus.follower // 2) // corpus.follower, 0)
 
 
 class Block:
     """A row of `BLOCKS`, with the corpus-wide `counts` of its n-grams for as many depths as have been summed."""
 
-    def __init__(self, row: dict, n_train: int, min_count: int) -> None:
-        self.row, self.n_train, self.min_count = row, n_train, min_count
+    def __init__(self, row: dict, corpus: Corpus) -> None:
+        self.row, self.corpus = row, corpus
         self.lengths = unpack_longs(row["lengths"])
-        self.words, numbers = number_keys(np.frombuffer(row["words"], dtype=np.uint64))
+        self.words, numbers = number_keys(unpack_keys(row["words"]))
         self.tokens = numbers.take(unpack_longs(row["positions"]))
         self.trains = np.repeat(row["trains"], self.lengths)
-        self.counts = [unpack_answers(packed) for packed in row["counts"]]
+        answers = [unpack_answers(packed) for packed in row["counts"]]
+        self.counts = [rows[0] for rows in answers]
+        self.word_numbers = answers[0][1].view(np.uint64) if answers else None
 
     def ngram_tally(self) -> Tally:
         """The n-grams of the next depth, with how often the block's training texts have each."""
@@ -101,7 +121,7 @@ class Block:
         from all the others, and both predictions are smoothed alike, by an even mix with the frequency of the token.
         """
         contexts, followers, divergences = [], [], []
-        overall, predictions = self.counts[0] / max(self.n_train, 1), np.zeros(len(self.tokens))
+        overall, predictions = self.counts[0] / max(self.corpus.n_train, 1), np.zeros(len(self.tokens))
         for totals, level in zip(self.counts, self._levels()):
             trains = self.trains.take(level.places)
             places, context_of = level.places[trains], level.context_of[trains]
@@ -110,13 +130,13 @@ class Block:
             by_chance = overall.take(self.tokens.take(places))
             gains = np.rint(np.log((by_context + by_chance) / (by_suffix + by_chance)) * _NAT)
             contexts.append(level.contexts)
-            followers.append(np.rint(np.bincount(context_of, _FOLLOWER / counts, len(level.contexts))))
+            followers.append(np.rint(np.bincount(context_of, self.corpus.follower / counts, len(level.contexts))))
             divergences.append(np.bincount(context_of, gains, len(level.contexts)))
         keys, numbers = number_keys(np.concatenate(contexts))
         sums = [np.bincount(numbers, np.concatenate(parts)) for parts in (followers, divergences)]
         return keys, np.array(sums).astype(np.int64)
 
-    def scores(self, states: Sequence[bytes], discount: float) -> pa.RecordBatch:
+    def scores(self, states: Sequence[list[bytes]], discount: float) -> pa.RecordBatch:
         """The rows of `SCORES`, given the answers to `context_tally`."""
         levels = list(itertools.islice(self._levels(), len(self.counts)))
         _, numbers = number_keys(np.concatenate([level.contexts for level in levels]))
@@ -131,7 +151,7 @@ class Block:
             chances[places], depths[places] = (own + handed_down) / level.context_counts.take(context_of), depth
 
         counts, offsets = self.counts[0].take(self.tokens), offsets_of(self.lengths)
-        base_chances = (counts + BASE_PSEUDO_COUNT) / (self.n_train + BASE_PSEUDO_COUNT * n_symbols)
+        base_chances = (counts + BASE_PSEUDO_COUNT) / (self.corpus.n_train + BASE_PSEUDO_COUNT * n_symbols)
         columns = {
             "doc_id": pa.array(self.row["doc_ids"], pa.int64()),
             "held_out": np.logical_not(self.row["trains"]),
@@ -146,19 +166,21 @@ class Block:
     def _levels(self) -> Iterator[_Level]:
         """From the root to one depth beyond the known counts. An n-gram is the context of the position after it."""
         places = np.arange(len(self.tokens), dtype=np.int32)
-        root = np.array([_ROOT]), np.array([self.n_train])
+        root = np.array([_ROOT]), np.array([self.corpus.n_train])
         yield (level := _Level(places, np.zeros_like(places), *root, self.words, self.tokens))
         is_end = self.words == _END
         for depth, totals in enumerate(self.counts):
-            is_candidate = totals >= self.min_count
+            is_candidate = totals >= self.corpus.min_count
             goes_on = is_candidate.take(level.ngram_of)
             if depth:
                 goes_on &= ~is_end.take(self.tokens.take(level.places))
             places = (level.places[goes_on] + 1) % len(self.tokens)
             context_of = (np.cumsum(is_candidate, dtype=np.int32) - 1).take(level.ngram_of[goes_on])
-            contexts = level.ngrams[is_candidate]
-            keys = _scrambled(_scrambled(contexts).take(context_of) + self.words.take(self.tokens.take(places)))
-            yield (level := _Level(places, context_of, contexts, totals[is_candidate], *number_keys(keys)))
+            contexts, counts, tokens = level.ngrams[is_candidate], totals[is_candidate], self.tokens.take(places)
+            n_clusters = (counts // self.corpus.tokens_per_cluster + 1).view(np.uint64)
+            keys = _scrambled(contexts).take(context_of) + self.words.take(tokens) % n_clusters.take(context_of)
+            keys = _scrambled(keys) + self.word_numbers.take(tokens)
+            yield (level := _Level(places, context_of, contexts, counts, *number_keys(keys)))
 
 
 def _scrambled(hashes: np.ndarray) -> np.ndarray:

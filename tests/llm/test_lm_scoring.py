@@ -101,7 +101,8 @@ def test_messages_grow_with_the_blocks_and_not_with_their_square(spark):
     tallies, totals = {block: tally({"block": block})[0].tolist() for block in range(256)}, Counter()
     for block, keys in tallies.items():
         totals.update(dict.fromkeys(keys, block - 100))
-    assert all(list(unpack_answers(answers[block])) == [totals[key] for key in keys] for block, keys in tallies.items())
+    for block, keys in tallies.items():
+        assert unpack_answers(answers[block]).tolist() == [[totals[key] for key in keys]]
     assert messages["shuffled"] <= 5 * 16 * 256
 
 
