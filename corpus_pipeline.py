@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.llm.bpe import decode_documents, encode_documents
+from hashmark.llm.bpe import encode_and_decode
 from hashmark.llm.mixing import mix_sources
 from hashmark.llm.near_duplicates import drop_near_duplicates
 from hashmark.llm.quality import drop_low_quality, fit_quality_model, measure_documents
@@ -67,8 +67,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no ids.
     """
-    ranks = vocabulary_path(ENCODING_RANKS)
-    return decode_documents(encode_documents(docs, ranks), ranks).select("doc_id", *round_trip_digests(), "ids")
+    return encode_and_decode(docs, vocabulary_path(ENCODING_RANKS)).select("doc_id", *round_trip_digests(), "ids")
 
 
 STAGES = [

@@ -48,6 +48,7 @@ _WORDS_PER_PROBE = 256
 _BLOCKS_PER_PART = 16
 _PIECE_LENGTH = 1 << 16
 _POSITIONS_AT_ONCE = 1 << 18
+_ENCODED = "doc_id long, ids array<int>"
 _BLOCKS = "doc_ids array<long>, n_positions binary, positions binary, n_words int, words binary, probes array<long>"
 
 
@@ -62,6 +63,25 @@ def encode_documents(
     `block_bytes` simply makes a larger block. Every row gets its own result, even with a null or repeated
     doc_id. Other columns are ignored, and no rows give no rows.
     """
+    return _encoded_blocks(docs, ranks_path, block_bytes, bucket_words).mapInArrow(_reassemble, _ENCODED)
+
+
+def encode_and_decode(
+    docs: DataFrame, ranks_path: str, block_bytes: int = BLOCK_BYTES, bucket_words: int = BUCKET_WORDS
+) -> DataFrame:
+    """`decode_documents` of `encode_documents`. Chained, the two would take two Python workers for every task."""
+    tokens = docs.sparkSession.sparkContext.broadcast(token_bytes(docs.sparkSession, ranks_path))
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _reassemble(batches):
+            yield batch.append_column("decoded", _decoded(batch["ids"], tokens.value))
+
+    blocks = _encoded_blocks(docs, ranks_path, block_bytes, bucket_words)
+    return blocks.mapInArrow(both_ways, f"{_ENCODED}, decoded binary")
+
+
+def _encoded_blocks(docs: DataFrame, ranks_path: str, block_bytes: int, bucket_words: int) -> DataFrame:
+    """Each block's documents and positions, with the ids of its words."""
     spark = docs.sparkSession
     limit_batch_bytes(spark)
     splitter, ranks = _splitter(), parse_ranks(read_vocabulary(spark, ranks_path))
@@ -101,8 +121,7 @@ def encode_documents(
     )
     by_part = encoded.groupBy(_part_of("owner").alias("part")).agg(F.collect_list(F.struct("*")).alias("encoded"))
     own = F.filter("encoded", lambda words: words["owner"] == F.col("block")).alias("encoded")
-    joined = blocks.join(by_part, "part", "left").select("doc_ids", "n_positions", "positions", own)
-    return joined.mapInArrow(_reassemble, "doc_id long, ids array<int>")
+    return blocks.join(by_part, "part", "left").select("doc_ids", "n_positions", "positions", own)
 
 
 def token_bytes(spark: SparkSession, ranks_path: str) -> pa.Table:
@@ -124,15 +143,19 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
-        matches = pc.index_in(ids.flatten(), tokens.value["id"])
-        if matches.null_count:
-            raise ValueError(f"{ranks_path} has no token {ids.flatten().filter(matches.is_null())[0]}.")
-        data, offsets = raw_bytes(tokens.value["bytes"].take(matches))
-        return binaries(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+        return _decoded(ids, tokens.value)
 
     return encoded.withColumn("decoded", decoded(F.col("ids").cast("array<int>")))
 
 
+def _decoded(ids: pa.ListArray, tokens: pa.Table) -> pa.Array:
+    matches = pc.index_in(ids.flatten(), tokens["id"])
+    if matches.null_count:
+        raise ValueError(f"The rank file has no token {ids.flatten().filter(matches.is_null())[0]}.")
+    data, offsets = raw_bytes(tokens["bytes"].take(matches))
+    return binaries(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+
+
 def _part_of(block: str) -> Column:
     return F.expr(f"{block} DIV {_BLOCKS_PER_PART}")
 
