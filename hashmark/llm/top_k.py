@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from hashmark.llm.batches import balanced_ranges, limit_batch_bytes
 from hashmark.llm.pivots import NO_FLOOR, PivotTable, farthest_first, pivot_distances, squared_norms, widened
 from hashmark.llm.tables import may_be_among_lowest
-from hashmark.sources.appended_table import AppendedTable
+from hashmark.toolkit.joins import local_table
 from hashmark.toolkit.scratch import materialize, scratch_folder, scratch_scope
 
 BLOCK_NUMBERS = 1 << 20
@@ -73,15 +73,15 @@ def exact_top_k(
     queries = materialize(_usable(queries).withColumn("draw", F.xxhash64(F.monotonically_increasing_id())), "queries")
     n_numbers = queries.agg(F.count("*") * (F.max(F.size("vector")) + len(pivots) + 2 * k)).first()[0] or 0
     n_batches = math.ceil(n_numbers / block_numbers) if waves else 0
-    results = AppendedTable(spark, scratch_folder(spark, "nearest"), StructType.fromDDL(_RANKED))
+    results, schema = scratch_folder(spark, "nearest"), StructType.fromDDL(_RANKED)
     for number in range(n_batches):
         batch = queries.where(F.pmod("draw", F.lit(n_batches)) == number).toArrow()
         with scratch_scope():
-            best = results.read(before=0)
+            best = local_table(spark, [], schema)
             for wave in waves[:-1]:
                 best = materialize(_improved(best, batch, wave, pivots, k, block_numbers), "best")
-            results.append(_improved(best, batch, waves[-1], pivots, k, block_numbers), number)
-    return results.read(before=n_batches)
+            _improved(best, batch, waves[-1], pivots, k, block_numbers).write.parquet(results, mode="append")
+    return spark.read.schema(schema).parquet(results)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
