@@ -74,7 +74,7 @@ def build_all(
     """Run ingest, feature building, the model suite and the report, and return the report's model comparison."""
     workspace = Workspace.at(spark, out_dir)
     run_all(workspace, sources_in(data_dir), seasons)
-    return compare_models(workspace).selectExpr("model", "season", "n_games", *COMPARED_METRICS)
+    return compare_models(workspace.published(suite.STAGE)).selectExpr("model", "season", "n_games", *COMPARED_METRICS)
 
 
 def walk_forward_backtest(
