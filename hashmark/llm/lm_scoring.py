@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.llm.batches import SLICE_BYTES, limit_batch_bytes, release_memory, text_slices
-from hashmark.llm.key_sums import FAN_OUT, sum_by_key
-from hashmark.llm.suffix_tree import BLOCKS, SCORES, Block, Corpus, pack_block, retained_followers, tokenize
+from hashmark.llm.key_sums import FAN_OUT, Tally, sum_by_key
+from hashmark.llm.suffix_tree import BLOCKS, SCORES, Block, Corpus, n_turns, pack_block, retained_followers, tokenize
 from hashmark.llm.tables import materialize_bucketed, release_shuffles
 
 BLOCK_TOKENS = 1_400_000
@@ -58,20 +58,16 @@ def score_documents(
     blocks = materialize_bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks", "block")
     n_blocks, n_train = blocks.agg(F.count("*"), F.expr("coalesce(sum(n_train), 0)")).first()
     corpus = Corpus(n_blocks, n_train, min_count, tokens_per_cluster=block_tokens // 16 + 1)
-    opened = partial(Block, corpus=corpus)
 
     blocks = blocks.withColumn("counts", F.array().cast("array<array<array<binary>>>"))
     for depth in range(max_depth + 1):
-        sums = sum_by_key(blocks, n_blocks, lambda row: opened(row).ngram_tally(), numbered=not depth, fan_out=fan_out)
-        blocks = blocks.join(materialize_bucketed(sums, "ngram-counts", "block").hint("merge"), "block", "left")
-        blocks = blocks.withColumn("counts", F.array_append("counts", F.col("answers"))).drop("answers")
-        release_shuffles(docs.sparkSession)
+        blocks = _with_counts(blocks, corpus, depth, fan_out)
     retain = partial(retained_followers, corpus=corpus, min_divergence=min_divergence)
-    states = sum_by_key(blocks, n_blocks, lambda row: opened(row).context_tally(), retain, fan_out=fan_out)
+    states = sum_by_key(blocks, n_blocks, lambda row: Block(row, corpus).context_tally(), retain, fan_out=fan_out)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            yield opened(row).scores(row["answers"], discount)
+            yield Block(row, corpus).scores(row["answers"], discount)
         release_memory()
 
     scored = blocks.join(states.hint("merge"), "block").mapInArrow(score, SCORES)
@@ -79,6 +75,22 @@ def score_documents(
     return scored.selectExpr(*counted, "base_score", "score", "mean_depth")
 
 
+def _with_counts(blocks: DataFrame, corpus: Corpus, depth: int, fan_out: int) -> DataFrame:
+    """Append to every block's `counts` the corpus-wide totals of its n-grams of one more depth."""
+
+    def tally(row: dict, turn: int) -> Tally:
+        return Block(row, corpus).ngram_tally(turn)
+
+    names, answered = [f"turn_{turn}" for turn in range(n_turns(depth))], blocks
+    for turn, name in enumerate(names):
+        sums = sum_by_key(blocks, corpus.n_blocks, partial(tally, turn=turn), numbered=not depth, fan_out=fan_out)
+        stored = materialize_bucketed(sums, "ngram-counts", "block").withColumnRenamed("answers", name)
+        answered = answered.join(stored.hint("merge"), "block", "left")
+        release_shuffles(blocks.sparkSession)
+    answers = F.flatten(F.array_compact(F.array(*names)))
+    return answered.withColumn("counts", F.array_append("counts", answers)).drop(*names)
+
+
 def _in_blocks(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterator[pa.RecordBatch]:
     def packed(slices: list[tuple]) -> pa.RecordBatch:
         docs, tokens, lengths = zip(*slices)

@@ -66,6 +66,11 @@ class _Level(NamedTuple):
     ngram_of: np.ndarray
 
 
+def n_turns(depth: int) -> int:
+    """Words and their pairs are most of what is shuffled. Counting them in two turns halves the files held at once."""
+    return 2 if depth < 2 else 1
+
+
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all texts' words, with A-Z lower-cased and an end after each text, and how many each text has."""
     words = Words(pc.ascii_lower(texts))
@@ -105,13 +110,16 @@ class Block:
         self.trains = np.repeat(row["trains"], self.lengths)
         answers = [unpack_answers(packed) for packed in row["counts"]]
         self.counts = [rows[0] for rows in answers]
-        self.word_numbers = answers[0][1].view(np.uint64) if answers else None
+        if answers:
+            # Each turn has numbered its own words.
+            self.word_numbers = answers[0][1].view(np.uint64) * n_turns(0) + _turn_of(self.words, 0)
 
-    def ngram_tally(self) -> Tally:
-        """The n-grams of the next depth, with how often the block's training texts have each."""
+    def ngram_tally(self, turn: int) -> Tally:
+        """One turn's n-grams of the next depth, with how often the block's training texts have each."""
         level = next(itertools.islice(self._levels(), len(self.counts), None))
         in_training = level.ngram_of[self.trains.take(level.places)]
-        return level.ngrams, np.bincount(in_training, minlength=len(level.ngrams))[None]
+        is_due = _turn_of(level.ngrams, len(self.counts)) == turn
+        return level.ngrams[is_due], np.bincount(in_training, minlength=len(level.ngrams))[None, is_due]
 
     def context_tally(self) -> Tally:
         """The candidates of all depths, with the block's share of their distinct followers and of their divergence.
@@ -176,12 +184,18 @@ class Block:
                 goes_on &= ~is_end.take(self.tokens.take(level.places))
             places = (level.places[goes_on] + 1) % len(self.tokens)
             context_of = (np.cumsum(is_candidate, dtype=np.int32) - 1).take(level.ngram_of[goes_on])
-            contexts, counts, tokens = level.ngrams[is_candidate], totals[is_candidate], self.tokens.take(places)
+            # As contexts, words too get keys that lie close together.
+            names = level.ngrams if depth else _scrambled(~(self.word_numbers >> 8)) + self.word_numbers
+            contexts, counts, tokens = names[is_candidate], totals[is_candidate], self.tokens.take(places)
             n_clusters = (counts // self.corpus.tokens_per_cluster + 1).view(np.uint64)
             keys = _scrambled(contexts).take(context_of) + self.words.take(tokens) % n_clusters.take(context_of)
             keys = _scrambled(keys) + self.word_numbers.take(tokens)
             yield (level := _Level(places, context_of, contexts, counts, *number_keys(keys)))
 
 
+def _turn_of(keys: np.ndarray, depth: int) -> np.ndarray:
+    return (keys >> 32) * n_turns(depth) >> 32
+
+
 def _scrambled(hashes: np.ndarray) -> np.ndarray:
     return (hashes ^ hashes >> np.uint64(32)) * _MULTIPLIER
