@@ -51,7 +51,7 @@ def spanning_links(
 ) -> DataFrame:
     """Links (`id`, `root`) with the same components as all pairs within a group that meet the criterion.
 
-    `members` has a row for each `id` in the group of a `leader`, and `payloads` has `id` and `payload`. If those
+    The stored `members` list each `id` in the group of a `leader`, and `payloads` has `id` and `payload`. If those
     are bucketed by id, they are shuffled only to meet the leaders, whose hot keys Spark must be able to split.
 
     `split` takes members and the number of the turn, and lists each member under any number of `part`s of its group.
@@ -69,7 +69,8 @@ def spanning_links(
         tiles = _tiles(rows, sample_only).join(payloads, "id")
         return tiles.groupBy("leader", "left", "right").applyInArrow(link, _LINKED)
 
-    pairs = join_on(members.join(payloads, "id"), payloads.toDF("leader", "leader_payload"), ["leader"])
+    leaders = payloads.join(members.selectExpr("leader AS id").distinct(), "id", "left_semi")
+    pairs = join_on(members.join(payloads, "id"), leaders.toDF("leader", "leader_payload"), ["leader"])
     load = F.greatest(F.octet_length("payload"), F.lit(BLOCK_BYTES // block_members)).cast("long").alias("load")
     stray = (~holds("leader_payload", "payload")).alias("stray")
     tried = materialize(pairs.select("leader", "id", load, stray), "tried")

@@ -104,7 +104,7 @@ def hamming_links(signed: DataFrame, n_hashes: int, radius: int, block_members:
     # Near copies share most of their keys. Merging the buckets of one leader has them compared once, not once per key.
     members = _buckets(signed, n_hashes, radius).where("id != lowest").selectExpr("lowest AS leader", "id").distinct()
     split = partial(split_by_chunks, signed=signed, n_hashes=n_hashes, radius=radius)
-    return spanning_links(members, signed, WithinRadius(radius), block_members, split)
+    return spanning_links(materialize(members, "bucket-members"), signed, WithinRadius(radius), block_members, split)
 
 
 def split_by_chunks(members: DataFrame, turn: int, signed: DataFrame, n_hashes: int, radius: int) -> DataFrame:
