@@ -7,13 +7,12 @@ to the whole windows around them, and those decide.
 
 Documents are dealt into shards once. A shard puts two questions to the rest of the corpus, each by a shuffle of
 fingerprints into buckets: which of my anchors does another shard have, and which of my extended windows does an
-earlier document have? It asks about each fingerprint once, so a passage in any share of the documents weighs no
-more than one entry per shard, and no pairs of documents are ever formed.
+earlier document have? It asks about each fingerprint once, and in a large corpus relays merge the questions of many
+shards. So a passage in any share of the documents makes no bucket hot, and no pairs of documents are ever formed.
 """
 
 import itertools
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,15 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.llm.batches import binaries, limit_batch_bytes, offsets_of, raw_bytes, run_starts, run_sums
+from hashmark.llm.batches import binaries, limit_batch_bytes, offsets_of, run_starts, run_sums
+from hashmark.llm.fingerprints import FAN_OUT, QUESTIONS, Comparison, Route, answer, unpack_flags
 from hashmark.llm.tables import ids_and_texts, shuffle_partitions
 from hashmark.llm.words import Words
 
 SHARD_BYTES = 6 << 20
-_MESSAGES = "shard int, bucket int, entries binary"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 # The bucket number carries further bits of each fingerprint. A false anchor costs time only; a window has over 96 bits.
-_ANCHOR = np.dtype(np.uint32)
+_ANCHOR = np.dtype([("key", np.uint32)])
 _WINDOW = np.dtype([("key", np.uint32), ("check", np.uint64), ("doc_id", np.int64)])
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -42,13 +41,14 @@ def difference_cover(period: int) -> tuple[int, ...]:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, period: int = 7, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, window: int = 13, period: int = 7, shard_bytes: int = SHARD_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Cut from each text every word in a run of `window` words that a document with a smaller doc_id has too.
 
     The result has `doc_id`, the `text` that is left, `n_words` and `n_removed`, and `removed`, the ranges of word
     numbers that were cut (from 0, end exclusive). A word goes with the space after it; all other spacing stays.
     Windows are judged on the input. A longer `period` hashes fewer and shorter anchors and gives the same result.
+    `shard_bytes` and `fan_out`, the most messages that a shard sends at a time, only spread the work.
 
     A null text counts as empty, a text shorter than the window stays, and a text of any length is read whole.
     Repeats within one doc_id are not cut, so repeated rows each get the same result. A null doc_id comes after all
@@ -56,21 +56,24 @@ def remove_repeated_passages(
     """
     if not 1 <= period <= min(window, 31):
         raise ValueError("The period must be from 1 to 31, and no longer than the window.")
+    if fan_out < 2:
+        raise ValueError("The fan-out must be 2 or more.")
     limit_batch_bytes(docs.sparkSession)
     texts = ids_and_texts(docs)
     total_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + 16)).first()[0] or 0
     n_shards = max(math.ceil(total_bytes / shard_bytes), shuffle_partitions(docs))
-    layout = _Layout(window, period, difference_cover(period), n_shards)
+    route = Route.between(n_shards, fan_out)
+    layout = _Layout(window, period, difference_cover(period), route.n_buckets)
     # All three passes group the same rows in the same way, so Spark shuffles the texts once.
     shards = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).cast("int"))
 
     def ask_about_anchors(rows: pa.Table) -> pa.Table:
         keys = _Shard(rows, layout).anchor_keys
-        return _questions(rows, keys, keys.astype(_ANCHOR))
+        return route.questions(rows["shard"][0].as_py(), keys, keys.astype(np.uint32).view(_ANCHOR))
 
     def ask_about_windows(rows: pa.Table, answers: pa.Table) -> pa.Table:
         windows = _Shard(rows, layout).extend(_flags(answers, "anchors"))
-        return _questions(rows, windows.keys, windows.entries)
+        return route.questions(rows["shard"][0].as_py(), windows.keys, windows.entries)
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
         shard = _Shard(rows, layout)
@@ -79,10 +82,10 @@ def remove_repeated_passages(
     def given(answers: DataFrame):
         return shards.groupBy("shard").cogroup(answers.groupBy("asker"))
 
-    anchors = shards.groupBy("shard").applyInArrow(ask_about_anchors, _MESSAGES)
-    shared = _answers(anchors, "anchors", _ANCHOR, _asked_twice)
-    windows = given(shared).applyInArrow(ask_about_windows, _MESSAGES)
-    preceded = _answers(windows, "windows", _WINDOW, _seen_earlier)
+    anchors = shards.groupBy("shard").applyInArrow(ask_about_anchors, QUESTIONS)
+    shared = answer(anchors, route, _ANCHOR, _asked_twice).withColumn("topic", F.lit("anchors"))
+    windows = given(shared).applyInArrow(ask_about_windows, QUESTIONS)
+    preceded = answer(windows, route, _WINDOW, _seen_earlier).withColumn("topic", F.lit("windows"))
     return given(shared.unionByName(preceded)).applyInArrow(cut, _RESULT)
 
 
@@ -175,44 +178,22 @@ class _Shard:
         )
 
 
-def _questions(rows: pa.Table, keys: np.ndarray, entries: np.ndarray) -> pa.Table:
-    """One message to each bucket, with the entries whose sorted keys fall into it."""
-    buckets = (keys >> np.uint64(32)).astype(np.int32)
-    firsts = np.flatnonzero(run_starts(buckets))
-    shard = np.full(len(firsts), rows["shard"][0].as_py(), dtype=np.int32)
-    packed = binaries(entries, np.append(firsts, len(keys)))
-    return pa.table({"shard": shard, "bucket": buckets[firsts], "entries": packed})
-
-
-def _answers(
-    questions: DataFrame, topic: str, entry: np.dtype, decide: Callable[[np.ndarray], np.ndarray]
-) -> DataFrame:
-    """Decide on all entries of each bucket together, and answer every message with a flag for each of its entries."""
-
-    def answer(messages: pa.Table) -> pa.Table:
-        data, offsets = raw_bytes(messages["entries"])
-        flags = binaries(decide(data.view(entry)), offsets // entry.itemsize)
-        return pa.table({"asker": messages["shard"], "answerer": messages["bucket"], "flags": flags})
-
-    answers = questions.groupBy("bucket").applyInArrow(answer, "asker int, answerer int, flags binary")
-    return answers.withColumn("topic", F.lit(topic))
-
-
 def _flags(answers: pa.Table, topic: str) -> np.ndarray:
     """A shard's answers on one topic, in the order of its questions."""
-    return raw_bytes(answers.filter(pc.equal(answers["topic"], topic)).sort_by("answerer")["flags"])[0].view(bool)
+    return unpack_flags(answers.filter(pc.equal(answers["topic"], topic)))
 
 
-def _asked_twice(anchors: np.ndarray) -> np.ndarray:
-    _, numbers, counts = np.unique(anchors, return_inverse=True, return_counts=True)
-    return counts[numbers] > 1
+def _asked_twice(keys: np.ndarray, anchors: np.ndarray) -> Comparison:
+    _, firsts, numbers, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    return Comparison(firsts, numbers, counts[numbers] > 1)
 
 
-def _seen_earlier(windows: np.ndarray) -> np.ndarray:
-    order = np.lexsort((windows["check"], windows["key"]))
-    ordered = windows[order]
-    first = run_starts(ordered["key"], ordered["check"])
-    earliest = np.minimum.reduceat(ordered["doc_id"], np.flatnonzero(first))
-    flags = np.empty(len(windows), dtype=bool)
-    flags[order] = ordered["doc_id"] > earliest[np.cumsum(first) - 1]
-    return flags
+def _seen_earlier(keys: np.ndarray, windows: np.ndarray) -> Comparison:
+    """A window's earliest entry stands for it."""
+    order = np.lexsort((windows["check"], keys))
+    first, doc_ids = run_starts(keys[order], windows["check"][order]), windows["doc_id"][order]
+    runs, numbers = np.cumsum(first) - 1, np.empty(len(windows), dtype=np.int64)
+    numbers[order] = runs
+    earliest = np.minimum.reduceat(doc_ids, np.flatnonzero(first))
+    leading = np.flatnonzero(doc_ids == earliest[runs])
+    return Comparison(order[leading[run_starts(runs[leading])]], numbers, windows["doc_id"] > earliest[numbers])

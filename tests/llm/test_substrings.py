@@ -1,11 +1,13 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from hashmark.llm.fingerprints import Route
 from hashmark.llm.substrings import difference_cover, remove_repeated_passages
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, split_words, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, measured, rows_of
 
 
 def brute_force(rows, window):
@@ -67,6 +69,34 @@ def test_odd_long_and_repeated_rows_and_a_passage_in_most_documents(spark):
     assert_equals_brute_force(spark, rows, shard_bytes=50_000)
 
 
+@pytest.mark.parametrize("fan_out", [6, 3], ids=["two hops", "three hops"])
+def test_relays_give_the_result_of_brute_force(spark, set_conf, fan_out):
+    set_conf({"spark.sql.shuffle.partitions": "3"})
+    random = np.random.default_rng(fan_out)
+    rows = [(int(n) - 20, " ".join(random.choice(["a", "A"], 45))) for n in random.permutation(90)]
+    rows += [rows[0], (rows[1][0], rows[1][1] + " a"), (None, rows[2][1]), (100, None), (101, "a")]
+    assert_equals_brute_force(spark, rows, shard_bytes=400, fan_out=fan_out)
+
+
+def test_messages_grow_with_the_shards_and_not_with_their_square(spark):
+    texts, fan_out = [prose(n, 300) for n in range(256)], 8
+    shard_bytes = sum(len(text.encode()) + 16 for text in texts) // fan_out**2 + 1
+    with measured(spark) as rows:
+        cleaned = remove_repeated_passages(documents(spark, texts), shard_bytes=shard_bytes, fan_out=fan_out)
+        assert rows_of(cleaned, "doc_id", "n_removed") == [(n, 0) for n in range(256)]
+    assert rows["shuffled"] <= 6 * fan_out**3
+
+
+@pytest.mark.parametrize(("n_shards", "fan_out"), [(1, 2), (8, 8), (9, 8), (125, 5), (700, 4)])
+def test_a_fingerprint_of_every_shard_crowds_no_receiver_on_the_way_to_its_bucket(n_shards, fan_out):
+    route, senders = Route.between(n_shards, fan_out), range(n_shards)
+    keys = np.array([route.n_buckets // 2 << 32], dtype=np.uint64)
+    for hop in range(1, route.n_hops + 1):
+        senders = Counter(route.questions(sender, keys, keys, hop)["receiver"][0].as_py() for sender in senders)
+        assert max(senders.values()) <= fan_out
+    assert list(senders) == [route.n_buckets // 2] and route.n_buckets >= n_shards
+
+
 def test_spacing_survives_and_the_cut_ranges_are_listed(spark):
     cleaned = remove_repeated_passages(documents(spark, ["a b c", " x\n\na b  c\ty  z\na b c\n"]), window=3, period=3)
     ranges = [{"start": 1, "end": 4}, {"start": 6, "end": 9}]
