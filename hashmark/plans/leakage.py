@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hashmark.models.boosting import fit_models
 from hashmark.models.scoring import predict, with_cold_start
 from hashmark.operators.evaluation import evaluate
-from hashmark.operators.folds import holdout_split
+from hashmark.operators.folds import groups_of, holdout_split
 from hashmark.operators.games import HAS_RESULT, SCORES, with_outcome
 from hashmark.operators.imputation import fill_with_season_means
 from hashmark.operators.matchups import IMPUTED_COLUMNS, TEAM_FEATURES
@@ -26,7 +26,8 @@ def predict_three_ways(matchups: DataFrame, config: Config = PRIMARY) -> DataFra
       played training games alone, so no held-out score can reach them.
     - 'none' is the cold-start priors.
 
-    The first two are trained in the same passes, with their features lined up by rank.
+    The first two are trained in the same passes, with their features lined up by rank. Each stores a game once,
+    however many seasons learn from it.
     """
     games = materialize(matchups, "matchups")
     split = holdout_split(games).selectExpr(*games.columns, "held_out", f"({HAS_RESULT}) IS TRUE AS played")
@@ -46,8 +47,10 @@ def predict_three_ways(matchups: DataFrame, config: Config = PRIMARY) -> DataFra
     rows = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), lined_up), "feature-sets")
 
     keys = ["feature_set", "season"]
-    training = training_sets(rows.where("feature_set != 'none'"), [config])
-    models = materialize(fit_models(training, ["use_prior_seasons", *keys], slots, config.learners()), "models")
+    learning = rows.where("feature_set != 'none'")
+    folds = training_sets(groups_of(learning, *keys, "held_out"), [config])
+    fitted = fit_models(learning, ["use_prior_seasons", *keys], slots, config.learners(), folds=folds)
+    models = materialize(fitted, "models")
     predicted = predict(rows.where("held_out"), models, on=keys, keep=["game_id", "week"], how="left")
     predicted = predicted.fillna(COLD_START).withColumn("config", F.lit(config.name))
     return with_cold_start(predicted, starts_cold([config])).join(usual.select("game_id", *SCORES, "played"), "game_id")

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from hashmark.models.params import POISSON_POINTS, WIN_CLASSIFIER
 from hashmark.models.store import load_models
+from hashmark.operators.imputation import fill_with_season_means
+from hashmark.operators.matchups import IMPUTED_COLUMNS
+from hashmark.operators.selection import rank_features, score_correlations, selected_names
 from hashmark.plans import holdout, leakage, suite, walk_forward
 from hashmark.plans.workspace import Workspace
 from hashmark.queries import games as game_queries
 from hashmark.queries import models
-from tests.support import frame, read_csv_folder, rows_of
+from hashmark.toolkit.scratch import materialize
+from tests.support import assert_same_rows, frame, read_csv_folder, rows_of
 from tests.test_ridge import exact_effects, usable
 
 GAMES = "game_id string, season int, week int, home_score double, away_score double, x double"
@@ -137,6 +141,18 @@ def test_the_audits_usual_arm_is_the_holdout_backtest(result_of):
     assert audit.n_games["played"].sum() < audit.n_games["all"].sum()
 
 
+def test_the_audit_learns_from_earlier_seasons_as_the_holdout_backtest_does(spark, small_dir):
+    config = holdout.Config("quick", replace(POISSON_POINTS, n_trees=3), QUICK_CLASSIFIER, use_prior_seasons=True)
+    matchups = materialize(game_queries.matchup_features(spark, small_dir), "matchups")
+    games = materialize(fill_with_season_means(matchups, IMPUTED_COLUMNS), "games")
+    features = selected_names(rank_features(score_correlations(games)))
+    split = holdout.split_games(games, features)
+    expected = holdout.predict_held_out(split, holdout.train_configs(split, features, [config]), [config])
+    audited = leakage.predict_three_ways(matchups, config).where("feature_set = 'selected'")
+    columns = ("game_id", "pred_home_points", "pred_away_points", "pred_home_wp")
+    assert_same_rows(audited.select(*columns), expected.select(*columns))
+
+
 def test_no_held_out_score_reaches_a_pregame_prediction(spark, medium_dir):
     config = holdout.Config("quick", replace(POISSON_POINTS, n_trees=2), replace(QUICK_CLASSIFIER, n_trees=2))
     games = game_queries.matchup_features(spark, medium_dir)
