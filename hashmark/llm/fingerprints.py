@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 
 from hashmark.llm.batches import binaries, raw_bytes, run_starts
 
-FAN_OUT = 1024
+# A hop shuffles the entries once more, which pays only once a message would hold just a few dozen of them.
+FAN_OUT = 16_384
 QUESTIONS = "sender int, receiver int, buckets binary, entries binary"
 _ANSWERS = "asker int, answerer int, flags binary"
 
