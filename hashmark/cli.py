@@ -17,7 +17,8 @@ _FEATURE_OPTIONS = ("min_plays", "valid_plays_only", "min_correlation", "max_fea
 
 
 def build_parser() -> argparse.ArgumentParser:
-    output, source, features = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    output, source, features, stage = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stage.add_argument("stage", choices=("ingest", "build-features", "predict", "evaluate"))
     output.add_argument("--out", required=True, help="the folder in which the stages keep their files")
     source.add_argument("--data", required=True, help="the folder of the input tables")
     source.add_argument("--seasons", type=int, nargs="+", default=settings.SEASONS)
@@ -36,6 +37,9 @@ def build_parser() -> argparse.ArgumentParser:
     whole = commands.add_parser("build-all", parents=[source, features, output], help="run all four stages")
     whole.add_argument("--start-over", action="store_true", help="do not resume a run that stopped early")
     commands.add_parser("superseded", parents=[output], help="list the folders that later runs have replaced")
+    commands.add_parser("releases", parents=[stage, output], help="list a stage's releases; the last is current")
+    restore = commands.add_parser("restore", parents=[stage, output], help="make an earlier release current again")
+    restore.add_argument("release", type=int, help="its number")
     return parser
 
 
@@ -61,6 +65,10 @@ def _run(workspace: Workspace, args: argparse.Namespace) -> str:
             return f"Wrote {run_suite(workspace).where('held_out').count()} predictions."
         case "superseded":
             return "\n".join(workspace.superseded())
+        case "releases":
+            return "\n".join(f"{number} {folder}" for number, folder, _ in workspace.releases(args.stage).history())
+        case "restore":
+            return f"The current tables are in {workspace.releases(args.stage).restore(args.release).folder}."
         case "evaluate":
             report_on_suite(workspace)
         case "build-all":

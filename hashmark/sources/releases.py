@@ -2,7 +2,8 @@
 
 Every run of a job writes into a new, numbered folder, and last of all adds a small manifest to it. Readers take the
 highest folder that has one. So they see all of a run's tables or none, a run that fails at any point changes nothing,
-and a query that is still reading the release before is not disturbed.
+and a query that is still reading the release before is not disturbed. A run that finished but was wrong is undone by
+one more release, whose manifest points at the tables of an earlier one.
 """
 
 import json
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 from hashmark.toolkit import files
 
 MANIFEST = "_RELEASE.json"
+_TABLES_IN = "_tables_in"
 
 
 class Release(NamedTuple):
@@ -26,6 +28,11 @@ class Release(NamedTuple):
     folder: str
     details: dict
 
+    @property
+    def name(self) -> str:
+        """What identifies its tables, also after they were restored or the whole output folder was moved."""
+        return self.folder.rpartition("/")[2]
+
 
 class Releases:
     """The releases of one job. Of two runs that overlap and both finish, one counts, with all of its tables."""
@@ -37,10 +44,24 @@ class Releases:
 
     def current(self) -> Release | None:
         """The newest release that was written to its end."""
-        for number, folder in reversed(self._numbered_folders()):
-            if files.exists(self.spark, f"{folder}/{MANIFEST}"):
-                return Release(number, folder, json.loads(files.read_bytes(self.spark, f"{folder}/{MANIFEST}")))
-        return None
+        return next((release for _, release in self._finished()), None)
+
+    def history(self) -> list[Release]:
+        """The finished releases that are still there, oldest first; of overlapping runs, the one that counted."""
+        return list({release.number: release for _, release in reversed([*self._finished()])}.values())
+
+    def restore(self, number: int) -> Release:
+        """Publish an earlier release's tables again. Nothing is copied or removed, so this can be undone in turn."""
+        earlier = next((release for release in self.history() if release.number == number), None)
+        if earlier is None or not files.exists(self.spark, f"{earlier.folder}/{MANIFEST}"):
+            raise FileNotFoundError(f"{self.folder} does not hold the tables of a finished release {number}.")
+        self.record(**earlier.details, **{_TABLES_IN: earlier.name})
+        return self.current()
+
+    def record(self, **details: object) -> None:
+        """Publish a release that has no tables of its own."""
+        with self.drafting(**details):
+            pass
 
     @contextmanager
     def drafting(self, **details: object) -> Iterator[str]:
@@ -66,11 +87,20 @@ class Releases:
         return self._next("progress")
 
     def superseded(self) -> list[str]:
-        """The folders that nothing will open again. They may be removed once the queries that read them have ended."""
-        if (current := self.current()) is None:
+        """The folders that only `restore` would open again. They may be removed once no query is reading them."""
+        manifest_folder, current = next(self._finished(), (None, None))
+        if current is None:
             return []
-        folders = self._numbered_folders()
-        return [folder for number, folder in folders if number <= current.number and folder != current.folder]
+        folders, in_use = self._numbered_folders(), (manifest_folder, current.folder)
+        return [folder for number, folder in folders if number <= current.number and folder not in in_use]
+
+    def _finished(self) -> Iterator[tuple[str, Release]]:
+        """Each folder that has a manifest, with the release that it describes, newest first."""
+        for number, folder in reversed(self._numbered_folders()):
+            if files.exists(self.spark, f"{folder}/{MANIFEST}"):
+                details = json.loads(files.read_bytes(self.spark, f"{folder}/{MANIFEST}"))
+                restored = details.pop(_TABLES_IN, None)
+                yield folder, Release(number, f"{self.folder}/{restored}" if restored else folder, details)
 
     def _next(self, suffix: str) -> str:
         current = self.current()

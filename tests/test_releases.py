@@ -1,11 +1,13 @@
 """A stage's tables appear together or not at all."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
 from hashmark import cli
-from hashmark.plans import features
+from hashmark.plans import build, features
+from hashmark.plans.workspace import Workspace
 from hashmark.sources.formats import write_parquet
 from hashmark.sources.tables import read_table
 from tests.support import rows_of
@@ -60,3 +62,64 @@ def test_only_the_maker_of_a_release_can_discard_it(workspace):
     assert maker.current().folder == folder
     maker.discard_last()
     assert maker.current() is None and not Path(folder).exists()
+
+
+def publish_rows(workspace, n_rows):
+    with workspace.publishing("predict", n_rows=n_rows) as release:
+        write_parquet(workspace.spark.range(n_rows), release.predictions("table"))
+    return release.root
+
+
+def published_rows(workspace):
+    return workspace.spark.read.parquet(workspace.published("predict").predictions("table")).count()
+
+
+def test_a_restored_release_is_current_again_without_any_file_changing(workspace, capsys):
+    good, bad = publish_rows(workspace, 1), publish_rows(workspace, 2)
+    before = contents(workspace.root)
+    cli.main(["restore", "predict", "1", "--out", workspace.root])
+    assert good in capsys.readouterr().out and before.items() <= contents(workspace.root).items()
+    assert workspace.release("predict") == (3, good, {"n_rows": 1}) and published_rows(workspace) == 1
+    assert workspace.superseded() == [bad]
+    cli.main(["releases", "predict", "--out", workspace.root])
+    assert capsys.readouterr().out.splitlines() == [f"1 {good}", f"2 {bad}", f"3 {good}"]
+
+
+def test_a_restoration_can_be_undone_repeated_and_followed_by_a_new_run(workspace):
+    first, second = publish_rows(workspace, 1), publish_rows(workspace, 2)
+    assert [workspace.releases("predict").restore(number).folder for number in (1, 2, 3)] == [first, second, first]
+    publish_rows(workspace, 3)
+    assert published_rows(workspace) == 3 and len(workspace.superseded()) == 5
+
+
+def test_a_copy_without_the_superseded_folders_works_but_cannot_restore_them(spark, workspace, tmp_path):
+    for n_rows in (1, 2):
+        publish_rows(workspace, n_rows)
+    for number in (2, 1):
+        workspace.releases("predict").restore(number)
+    left_out = shutil.ignore_patterns(*(Path(folder).name for folder in workspace.superseded()))
+    copy = Workspace(spark, str(shutil.copytree(workspace.root, tmp_path / "copy", ignore=left_out)))
+    for number in (2, 3, 9):
+        with pytest.raises(FileNotFoundError, match=f"finished release {number}"):
+            copy.releases("predict").restore(number)
+    assert copy.published("predict").root.startswith(copy.root) and published_rows(copy) == 1
+
+
+@pytest.mark.parametrize(("is_restored", "repeated"), [(False, ["build-features"]), (True, [])])
+def test_a_resumed_build_does_not_train_on_features_from_another_run(workspace, monkeypatch, is_restored, repeated):
+    def publisher(stage):
+        return lambda *arguments: workspace.releases(stage).record()
+
+    def stop(*arguments):
+        raise KeyboardInterrupt
+
+    for job, stage in {"ingest": "ingest", "build_features": "build-features", "report_on_suite": "evaluate"}.items():
+        monkeypatch.setattr(build, job, publisher(stage))
+    monkeypatch.setattr(build, "run_suite", stop)
+    with pytest.raises(KeyboardInterrupt):
+        build.run_all(workspace, [])
+    workspace.releases("build-features").record(by="hand")
+    if is_restored:
+        workspace.releases("build-features").restore(1)
+    monkeypatch.setattr(build, "run_suite", publisher("predict"))
+    assert build.run_all(workspace, []) == [*repeated, "predict", "evaluate"]
