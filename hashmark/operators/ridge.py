@@ -10,13 +10,16 @@ of every effect.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.opponents import OTHER_SIDE, from_both_sides, histories, meetings
+from hashmark.operators.cutoffs import cutoff_batches
+from hashmark.operators.opponents import OTHER_SIDE, from_both_sides, meetings
 from hashmark.toolkit.joins import broadcast_if_small, join_on
 from hashmark.toolkit.linear_systems import solve_sparse
+from hashmark.toolkit.nested_systems import solve_nested
 from hashmark.toolkit.scratch import materialize
 
 PENALTY = 100.0
@@ -33,7 +36,11 @@ def weekly_effects(plays: DataFrame, penalty: float = PENALTY, weeks: DataFrame
 
     The weeks are those that occur in `weeks`, by default those that have plays.
     """
-    return team_effects(histories(materialize(meetings(plays), "meetings"), weeks=weeks), ["season", "week"], penalty)
+    _check_penalty(penalty)
+    met = materialize(meetings(plays), "meetings")
+    calendar = broadcast_if_small((met if weeks is None else weeks).select("season", "week").distinct())
+    effects = reduce(DataFrame.union, (_effects_before(met, some, penalty) for some in cutoff_batches(calendar)))
+    return effects.join(calendar, ["season", "week"], "semi")
 
 
 def team_effects(met: DataFrame, keys: Sequence[str], penalty: float = PENALTY) -> DataFrame:
@@ -41,8 +48,7 @@ def team_effects(met: DataFrame, keys: Sequence[str], penalty: float = PENALTY)
 
     Opponents from outside the leagues tie all teams of a season together, so a regression cannot be solved in parts.
     """
-    if not penalty > 0:
-        raise ValueError("The ridge penalty must be positive.")
+    _check_penalty(penalty)
     keys = list(keys)
     leagues = broadcast_if_small(met.groupBy(*keys).agg(F.expr("sum(total_epa) / sum(plays) AS league_epa")))
     sides = from_both_sides(met)
@@ -62,6 +68,48 @@ def team_effects(met: DataFrame, keys: Sequence[str], penalty: float = PENALTY)
     )
 
 
+def _check_penalty(penalty: float) -> None:
+    if not penalty > 0:
+        raise ValueError("The ridge penalty must be positive.")
+
+
+def _effects_before(met: DataFrame, cutoffs: list[int], penalty: float) -> DataFrame:
+    """One regression per season and cutoff week. A meeting is listed once, for all the weeks that come after it."""
+    met = met.where(f"week < {cutoffs[-1]}")
+    teams = _teams_before(met, cutoffs, penalty)
+    for column, unit in (("posteam", "x_unit"), ("defteam", "y_unit")):
+        met = join_on(met, teams.selectExpr("season", f"team AS {column}", f"unit AS {unit}"), ["season", column])
+    first = " + ".join(f"int(week >= {week})" for week in cutoffs)
+    links = materialize(met.selectExpr("x_unit", "y_unit", "plays AS strength", f"{first} AS first_system"), "links")
+    solved = solve_nested(teams, links, ["season"], len(cutoffs), max_residual=TOLERANCE * penalty)
+    weekly = solved.withColumn("week", F.lit(cutoffs)).selectExpr(
+        "season", "team", "inline(arrays_zip(week, off_plays, def_plays, league_epa, x, y))"
+    )
+    return weekly.where("off_plays + def_plays > 0").selectExpr(
+        "season", "week", "team", "off_plays", "def_plays", "league_epa", "x AS off_effect", "y AS def_effect"
+    )
+
+
+def _teams_before(met: DataFrame, cutoffs: list[int], penalty: float) -> DataFrame:
+    """A row per season and team, with arrays by cutoff week. Its offense is the unknown x, and its defense y."""
+
+    def before(column: str, condition: str = "true") -> str:
+        return f"array({', '.join(f'sum(if(week < {week} AND {condition}, {column}, 0))' for week in cutoffs)})"
+
+    means = f"zip_with({before('total_epa')}, {before('plays')}, (total, n) -> try_divide(total, n)) AS league_epa"
+    leagues = broadcast_if_small(met.groupBy("season").agg(F.expr(means)))
+    sums, equations = [], []
+    for side, name, unknown in (("side = 'offense'", "off", "x"), ("side = 'defense'", "def", "y")):
+        sums += [f"{before('plays', side)} AS {name}_plays", f"{before('total_epa', side)} AS {name}_epa"]
+        equations += [
+            f"transform({name}_plays, n -> n + {float(penalty)!r}d) AS {unknown}_weight",
+            f"transform({name}_plays, (n, k) -> {name}_epa[k] - n * coalesce(league_epa[k], 0)) AS {unknown}_target",
+        ]
+    totals = from_both_sides(met).groupBy("season", "team").agg(*map(F.expr, sums)).join(leagues, "season")
+    teams = totals.selectExpr("* EXCEPT (off_epa, def_epa)", *equations, "monotonically_increasing_id() AS unit")
+    return materialize(teams, "units")
+
+
 def _units(sides: DataFrame, keys: list[str], penalty: float) -> DataFrame:
     totals = sides.groupBy(*keys, "side", "team").agg(
         F.expr("sum(plays) AS plays"),
