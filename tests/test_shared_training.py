@@ -90,6 +90,17 @@ def test_below_the_root_only_one_child_of_each_split_is_summed(spark, passes):
         assert sorted(histograms[:, 1, 0].sum(axis=1)) == sorted(lighter)
 
 
+def test_a_large_fit_fetches_only_its_splits_and_grows_the_same_trees(spark, passes, monkeypatch):
+    games = spark.createDataFrame(some_games(800, n_weeks=3))
+    fetched = rows_of(fit_models(games, WEEK, FEATURES, LEARNERS, folds=weekly(games)))
+    passes.clear()
+    monkeypatch.setattr(boosting, "MAX_FETCHED_CELLS", 1)
+    assert rows_of(fit_models(games, WEEK, FEATURES, LEARNERS, folds=weekly(games))) == fetched
+    for requests, sums in passes:
+        for learner, by_model in sums.items():
+            assert max(map(len, by_model.values())) <= 8 * 2 ** requests[learner].level.depth
+
+
 def test_a_run_stopped_at_tree_30_goes_on_from_there_to_the_same_models(spark, passes, tmp_path, monkeypatch):
     monkeypatch.setattr(boosting, "PASSES_PER_REFRESH", 10)
     stumps, deep = replace(POINTS, max_depth=1, n_trees=33), replace(POINTS, max_depth=4, n_trees=8)
