@@ -1,7 +1,7 @@
 """Streams that handle each id once, however much later its copies come: raw plays and pricing requests.
 
-The stored table itself remembers what has been seen. That needs no state store that grows for ever, and lets
-each batch drop its own copies on the map side, so a flood of one id does not land on one task.
+The stored table itself remembers what has been seen. That needs no state store that grows for ever. A batch of
+plays is dealt out by its size before it drops its own copies, so a backlog makes more tasks and not larger ones.
 """
 
 from collections.abc import Iterable
@@ -15,6 +15,7 @@ from hashmark.plans.workspace import Workspace
 from hashmark.settings import SEASONS
 from hashmark.sources.appended_table import AppendedTable
 from hashmark.streaming.job import StreamJob
+from hashmark.toolkit.partitions import spread_by
 
 
 def land_plays(workspace: Workspace, plays: DataFrame, seasons: Iterable[int] = SEASONS) -> StreamJob:
@@ -22,7 +23,8 @@ def land_plays(workspace: Workspace, plays: DataFrame, seasons: Iterable[int] =
     table = AppendedTable(workspace.spark, workspace.raw("live_plays"), plays.schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table.append(table.unseen(batch, "play_id", batch_id).distinct(), batch_id)
+        unseen = spread_by(table.unseen(batch, "play_id", batch_id), "play_id", "game_id", sized_as=batch)
+        table.append(unseen.distinct(), batch_id)
 
     return StreamJob(workspace, "land_plays", plays.where(F.col("season").isin(list(seasons))), apply_batch, table.read)
 
