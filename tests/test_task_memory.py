@@ -52,6 +52,12 @@ def largest_file(folder):
     return max(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
 
 
+def test_games_are_predicted_in_the_worker_that_packs_them(games, models, plan_of):
+    predicted = scoring.predict(games, models, ["season"], ["game_id"], ["config"])
+    assert python_steps(plan_of(predicted)) == 1
+    assert rows_of(predicted.where("config = 'other'"), "game_id", "pred_home_points") == [("0", 21), ("1", 22)]
+
+
 def test_a_backlog_of_plays_is_landed_by_many_small_tasks(spark, tmp_path, set_conf):
     set_conf(SMALL_TASKS)
     deliver(tmp_path, "plays", arrow_table("plays", PLAYS))
