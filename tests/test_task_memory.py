@@ -58,6 +58,14 @@ def test_games_are_predicted_in_the_worker_that_packs_them(games, models, plan_o
     assert rows_of(predicted.where("config = 'other'"), "game_id", "pred_home_points") == [("0", 21), ("1", 22)]
 
 
+def test_broadcast_models_need_no_join_and_match_games_as_joined_ones_do(games, models, plan_of, monkeypatch):
+    arguments = (games, models, ["season"], ["game_id"], ["config"], "left")
+    broadcast = scoring.predict(*arguments)
+    assert "Join" not in plan_of(broadcast) and broadcast.count() == 6
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", 0)
+    assert_same_rows(broadcast, scoring.predict(*arguments))
+
+
 def test_a_backlog_of_plays_is_landed_by_many_small_tasks(spark, tmp_path, set_conf):
     set_conf(SMALL_TASKS)
     deliver(tmp_path, "plays", arrow_table("plays", PLAYS))
