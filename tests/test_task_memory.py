@@ -66,6 +66,13 @@ def test_broadcast_models_need_no_join_and_match_games_as_joined_ones_do(games,
     assert_same_rows(broadcast, scoring.predict(*arguments))
 
 
+def test_held_out_games_pass_through_one_python_worker_at_a_time(games, models, plan_of, monkeypatch):
+    plans, store = [], holdout.materialize
+    monkeypatch.setattr(holdout, "materialize", lambda rows, label: plans.append(plan_of(rows)) or store(rows, label))
+    assert holdout.predict_held_out(games, models, [holdout.PRIMARY]).count() == 4
+    assert max(map(python_steps, plans)) == 1
+
+
 def test_a_backlog_of_plays_is_landed_by_many_small_tasks(spark, tmp_path, set_conf):
     set_conf(SMALL_TASKS)
     deliver(tmp_path, "plays", arrow_table("plays", PLAYS))
