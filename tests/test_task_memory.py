@@ -73,6 +73,14 @@ def test_held_out_games_pass_through_one_python_worker_at_a_time(games, models,
     assert max(map(python_steps, plans)) == 1
 
 
+def test_valid_plays_are_dealt_out_by_size_before_copies_are_dropped(spark, plan_of, set_conf):
+    set_conf(SMALL_TASKS)
+    weeks = clean_side_weeks(label_plays(frame(spark, "plays", PLAYS)))
+    first_shuffle = plan_of(weeks).rpartition("Exchange ")[2]
+    assert "Aggregate" not in first_shuffle and int(re.search(r", (\d+)\), ", first_shuffle)[1]) > 25
+    assert rows_of(weeks, "plays") == [(1000,)] * 6
+
+
 def test_a_backlog_of_plays_is_landed_by_many_small_tasks(spark, tmp_path, set_conf):
     set_conf(SMALL_TASKS)
     deliver(tmp_path, "plays", arrow_table("plays", PLAYS))
