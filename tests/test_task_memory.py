@@ -81,6 +81,12 @@ def test_valid_plays_are_dealt_out_by_size_before_copies_are_dropped(spark, plan
     assert rows_of(weeks, "plays") == [(1000,)] * 6
 
 
+def test_explained_games_are_not_copied_for_each_model(games, models, plan_of):
+    explained = scoring.explain(games, models, ["season"], ["game_id"], ["config"])
+    assert "Join" not in plan_of(explained)
+    assert rows_of(explained, "game_id", "shap_value") == [("0", -0.5)] * 2 + [("1", 0.5)] * 2
+
+
 def test_a_backlog_of_plays_is_landed_by_many_small_tasks(spark, tmp_path, set_conf):
     set_conf(SMALL_TASKS)
     deliver(tmp_path, "plays", arrow_table("plays", PLAYS))
