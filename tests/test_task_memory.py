@@ -87,6 +87,12 @@ def test_explained_games_are_not_copied_for_each_model(games, models, plan_of):
     assert rows_of(explained, "game_id", "shap_value") == [("0", -0.5)] * 2 + [("1", 0.5)] * 2
 
 
+def test_a_shapley_summary_needs_one_python_worker_per_task(games, models, plan_of):
+    explained = scoring.explain(games, models, ["season"], ["game_id"], ["config", "predicts"])
+    summary = importance.mean_absolute_shap(explained)
+    assert python_steps(plan_of(summary)) == 1 and summary.count() == 2
+
+
 def test_a_backlog_of_plays_is_landed_by_many_small_tasks(spark, tmp_path, set_conf):
     set_conf(SMALL_TASKS)
     deliver(tmp_path, "plays", arrow_table("plays", PLAYS))
