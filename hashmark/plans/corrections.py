@@ -15,6 +15,7 @@ from hashmark.operators.team_weeks import TEAM_WEEK
 from hashmark.plans.workspace import Workspace
 from hashmark.sources.bucketed import BucketedTable, default_buckets
 from hashmark.sources.tables import SCHEMAS
+from hashmark.toolkit.partitions import partitions_for
 from hashmark.toolkit.scratch import materialize, scratch_scope
 
 STAGE = "load-plays"
@@ -35,9 +36,9 @@ class PlayStore:
     def load(self, plays: DataFrame, n_buckets: int | None = None) -> None:
         """Fill a new store with the feed's plays. A store that is already filled stays as it is."""
         if self.workspace.releases(STAGE).current() is None:
-            n_buckets = n_buckets or default_buckets(self.workspace.spark)
+            n_buckets = n_buckets or default_buckets(self.workspace.spark, at_least=partitions_for(plays))
             with self.workspace.publishing(STAGE, n_buckets=n_buckets) as draft:
-                self._snapshot_in(draft.root, n_buckets).write(plays.dropDuplicates(["play_id"]))
+                self._snapshot_in(draft.root, n_buckets).write(plays)
 
     def version(self) -> int:
         """The number of merges so far."""

@@ -98,3 +98,10 @@ def test_a_backlog_of_plays_is_landed_by_many_small_tasks(spark, tmp_path, set_c
     deliver(tmp_path, "plays", arrow_table("plays", PLAYS))
     assert stream_land_plays(spark, str(tmp_path), str(tmp_path / "out")).count() == 3000
     assert largest_file(tmp_path / "out") < 100
+
+
+def test_the_play_store_has_as_many_buckets_as_its_size_calls_for(spark, workspace, set_conf):
+    set_conf(SMALL_TASKS)
+    store = corrections.PlayStore(workspace)
+    store.load(frame(spark, "plays", PLAYS))
+    assert store.read().count() == 3000 and largest_file(workspace.root) < 100
