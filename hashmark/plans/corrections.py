@@ -15,7 +15,7 @@ from hashmark.operators.team_weeks import TEAM_WEEK
 from hashmark.plans.workspace import Workspace
 from hashmark.sources.bucketed import BucketedTable, default_buckets
 from hashmark.sources.tables import SCHEMAS
-from hashmark.toolkit.partitions import partitions_for
+from hashmark.toolkit.partitions import partitions_for, spread_by
 from hashmark.toolkit.scratch import materialize, scratch_scope
 
 STAGE = "load-plays"
@@ -88,12 +88,14 @@ def refresh_offense_weeks(workspace: Workspace) -> DataFrame:
     """
     store = PlayStore(workspace)
     latest = store.version()
-    all_weeks = weeks_from(contributions(store.read())).withColumn("touched", F.lit(False))
+    all_plays = contributions(store.read())
+    schema = weeks_from(all_plays).withColumn("touched", F.lit(False)).schema
     # The table's versions are those of the play store that it reflects.
-    table = workspace.keyed_table("offense_weeks", TEAM_WEEK, all_weeks.schema)
+    table = workspace.keyed_table("offense_weeks", TEAM_WEEK, schema)
     reflected = table.latest_version()
     if reflected is None:
-        table.upsert(all_weeks, latest)
+        # The buckets scatter a team-week's plays over all files.
+        table.upsert(weeks_from(spread_by(all_plays, *TEAM_WEEK)).withColumn("touched", F.lit(False)), latest)
     elif reflected < latest:
         with scratch_scope():
             left, entered = store.changes(reflected, latest)

@@ -105,3 +105,11 @@ def test_the_play_store_has_as_many_buckets_as_its_size_calls_for(spark, workspa
     store = corrections.PlayStore(workspace)
     store.load(frame(spark, "plays", PLAYS))
     assert store.read().count() == 3000 and largest_file(workspace.root) < 100
+
+
+def test_the_first_team_weeks_are_dealt_out_before_they_are_summed(spark, workspace, plan_of, monkeypatch):
+    plans, weeks_from = [], corrections.weeks_from
+    monkeypatch.setattr(corrections, "weeks_from", lambda rows: plans.append(plan_of(rows)) or weeks_from(rows))
+    corrections.PlayStore(workspace).load(frame(spark, "plays", PLAYS))
+    assert rows_of(corrections.refresh_offense_weeks(workspace), "plays") == [(1000,)] * 3
+    assert "Exchange hashpartitioning(season" in plans[-1]
