@@ -4,11 +4,13 @@ Teams are compared `within` a season, or within any finer division of its plays.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.plays import is_turnover
+from hashmark.operators.cutoffs import cutoff_batches
 from hashmark.operators.team_weeks import by_side
 from hashmark.toolkit.joins import broadcast_if_small, join_on
 from hashmark.toolkit.scratch import materialize
@@ -28,14 +30,6 @@ def from_both_sides(met: DataFrame) -> DataFrame:
     return by_side(met).withColumn("opponent", F.expr("if(side = 'offense', defteam, posteam)"))
 
 
-def histories(met: DataFrame, within: Sequence[str] = ("season",), weeks: DataFrame | None = None) -> DataFrame:
-    """List each meeting under every later `week`, so that a week's rows are what preceded it.
-
-    The weeks are those that occur in `weeks`, by default those that have any meeting.
-    """
-    return _under_later_weeks(met, _calendar(met if weeks is None else weeks, within), within)
-
-
 def adjust_for_opponents(plays: DataFrame, within: Sequence[str] = ("season",)) -> DataFrame:
     """Each team's EPA gained and allowed before each week it plays, corrected by how its opponents fared.
 
@@ -66,10 +60,15 @@ def adjust_rates(plays: DataFrame) -> DataFrame:
             F.count_if(is_turnover()).cast("double").alias("lost"),
         )
     )
-    metrics = "stack(3, 'proe', judged, surplus, 'rroe', judged, -surplus, 'turnover', snaps, lost)"
+    metrics = "stack(2, 'proe', judged, surplus, 'turnover', snaps, lost)"
     stacked = met.selectExpr("season", *_MEETING, f"{metrics} AS (metric, plays, total)")
-    keys = ("season", "week", "team", "metric")
-    return _adjusted(stacked, ("metric", "season"), "rate").selectExpr(*keys, f"* EXCEPT ({', '.join(keys)})")
+    adjusted = _adjusted(stacked, ("metric", "season"), "rate")
+    # The adjustment is linear and a play's 'rroe' is the opposite of its 'proe', so one pass gives both.
+    both = F.expr("explode(if(metric = 'proe', array('proe', 'rroe'), array(metric)))")
+    rates = [name for name in adjusted.columns if name.endswith("_rate")]
+    return adjusted.withColumn("metric", both).selectExpr(
+        "season", "week", "team", "metric", *(f"if(metric = 'rroe', 0 - {name}, {name}) AS {name}" for name in rates)
+    )
 
 
 def _adjusted(met: DataFrame, within: Sequence[str], unit: str) -> DataFrame:
@@ -78,15 +77,8 @@ def _adjusted(met: DataFrame, within: Sequence[str], unit: str) -> DataFrame:
     met = materialize(met, "meetings")
     calendar = _calendar(met, within)
     standings = materialize(_standings(met, calendar, within), "standings")
-    opponents = standings.selectExpr(*week, "team AS opponent", "gained", "allowed")
-    faced = (
-        join_on(from_both_sides(_under_later_weeks(met, calendar, within)), opponents, [*week, "opponent"])
-        .groupBy(*team_week)
-        .agg(
-            F.expr(f"try_divide({_on('offense', 'plays * allowed')}, {_on('offense', 'plays')}) AS defenses"),
-            F.expr(f"try_divide({_on('defense', 'plays * gained')}, {_on('defense', 'plays')}) AS offenses"),
-        )
-    )
+    batches = cutoff_batches(calendar, "later_week")
+    faced = reduce(DataFrame.union, (_faced(met, standings, within, cutoffs) for cutoffs in batches))
     league = met.groupBy(*week).agg(F.expr("sum(plays) AS plays"), F.expr("sum(total) AS total"))
     league = broadcast_if_small(league.selectExpr(*week, f"{_mean_before('total', 'plays', within)} AS league"))
     rows = standings.where("is_playing").join(faced, team_week, "left").join(league, week)
@@ -102,6 +94,37 @@ def _adjusted(met: DataFrame, within: Sequence[str], unit: str) -> DataFrame:
     )
 
 
+def _faced(met: DataFrame, standings: DataFrame, within: Sequence[str], cutoffs: list[int]) -> DataFrame:
+    """The mean standing of the `defenses` and `offenses` that each team had met before each cutoff week.
+
+    An opponent's standings of all those weeks lie in one row, so a meeting is joined once, and not once per later week.
+    """
+
+    def by_week(name: str) -> str:
+        return f"array({', '.join(f'max(if(week = {week}, {name}, NULL))' for week in cutoffs)}) AS {name}"
+
+    opponents = standings.groupBy(*within, F.expr("team AS opponent")).agg(
+        F.expr(by_week("gained")), F.expr(by_week("allowed"))
+    )
+    means = ", ".join(
+        f"try_divide(sum(if(week < {week}, plays * standing[{k}], NULL)), sum(if(week < {week}, plays, 0)))"
+        for k, week in enumerate(cutoffs)
+    )
+    return (
+        join_on(from_both_sides(met), opponents, [*within, "opponent"])
+        .withColumn("standing", F.expr("if(side = 'offense', allowed, gained)"))
+        .groupBy(*within, "team", "side")
+        .agg(F.expr(f"array({means}) AS means"))
+        .groupBy(*within, "team")
+        .agg(
+            F.expr("any_value(means) FILTER (WHERE side = 'offense') AS defenses"),
+            F.expr("any_value(means) FILTER (WHERE side = 'defense') AS offenses"),
+        )
+        .select("*", F.posexplode(F.lit(cutoffs)).alias("k", "week"))
+        .selectExpr(*within, "week", "team", "defenses[k] AS defenses", "offenses[k] AS offenses")
+    )
+
+
 def _standings(met: DataFrame, calendar: DataFrame, within: Sequence[str]) -> DataFrame:
     """What every team had `gained` and `allowed` per play before every week, from running sums."""
     sides, series = by_side(met), [*within, "team"]
@@ -125,11 +148,6 @@ def _calendar(rows: DataFrame, within: Sequence[str]) -> DataFrame:
     return broadcast_if_small(rows.selectExpr(*within, "week AS later_week").distinct())
 
 
-def _under_later_weeks(met: DataFrame, calendar: DataFrame, within: Sequence[str]) -> DataFrame:
-    earlier = met.join(calendar, list(within)).where("week < later_week")
-    return earlier.drop("week").withColumnRenamed("later_week", "week")
-
-
 def _mean_before(total: str, plays: str, series: Sequence[str]) -> str:
     earlier = f"OVER (PARTITION BY {', '.join(series)} ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return f"try_divide(sum({total}) {earlier}, sum({plays}) {earlier})"
