@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from hashmark.llm.batches import SLICE_BYTES, limit_batch_bytes, release_memory, text_slices
 from hashmark.llm.key_sums import FAN_OUT, Tally, sum_by_key
 from hashmark.llm.suffix_tree import BLOCKS, SCORES, Block, Corpus, n_turns, pack_block, retained_followers, tokenize
-from hashmark.llm.tables import materialize_bucketed, release_shuffles
+from hashmark.llm.tables import materialize_bucketed
+from hashmark.toolkit.scratch import release_shuffles
 
 BLOCK_TOKENS = 1_400_000
 

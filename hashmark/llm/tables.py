@@ -64,11 +64,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark remove the files of shuffles that nothing refers to any more, as it would within half an hour."""
-    spark._jvm.System.gc()
-
-
 def materialize_bucketed(rows: DataFrame, label: str, key: str) -> DataFrame:
     """Compute `rows` once into Parquet that is bucketed by `key`, so that a join on it leaves them where they lie.
 

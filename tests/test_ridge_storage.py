@@ -1,11 +1,14 @@
 """What the weekly ridge ratings keep on disk, and calendars too long for one batch."""
 
+import os
+import time
+
 import pandas as pd
 import pyarrow.parquet as pq
 
 from hashmark.operators import cutoffs
 from hashmark.operators.ridge import weekly_effects
-from hashmark.toolkit import scratch
+from hashmark.toolkit import nested_systems, scratch
 from tests.odd_rows import play
 from tests.support import frame
 from tests.test_ridge import assert_close, exact_effects
@@ -20,6 +23,29 @@ def test_meetings_are_not_stored_by_week_and_the_solvers_steps_are_removed(spark
     assert not list(tmp_path.glob("*-vectors-*"))
 
 
+def shuffle_files(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {name for top in folders for _, _, names in os.walk(top) for name in names if name.startswith("shuffle_")}
+
+
+def test_a_solver_steps_shuffle_files_are_removed_before_the_next_step(spark, monkeypatch):
+    store, by_step = scratch.materialize, [set()]
+
+    def store_once_cleared(rows, label):
+        # Spark removes the files in a thread of its own.
+        deadline = time.monotonic() + 20
+        while by_step[-1] & (before := shuffle_files(spark)) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        assert not by_step[-1] & before
+        table = store(rows, label)
+        by_step.append(shuffle_files(spark) - before)
+        return table
+
+    monkeypatch.setattr(scratch, "materialize", store_once_cleared)
+    assert weekly_effects(frame(spark, "plays", round_robins(n_weeks=5)[::3])).count() == 4 * 8
+    assert sum(map(bool, by_step)) > 2
+
+
 def test_seasons_with_different_weeks_are_rated_in_batches(spark, monkeypatch):
     monkeypatch.setattr(cutoffs, "CUTOFFS_PER_BATCH", 3)
     rows = [*round_robins(n_weeks=4, n_teams=3), *(play(1, season=2022, week=week) for week in (1, 9))]
