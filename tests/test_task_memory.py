@@ -87,6 +87,15 @@ def test_explained_games_are_not_copied_for_each_model(games, models, plan_of):
     assert rows_of(explained, "game_id", "shap_value") == [("0", -0.5)] * 2 + [("1", 0.5)] * 2
 
 
+def test_models_too_large_to_broadcast_are_not_explained_in_the_task_that_packs(games, models, plan_of, monkeypatch):
+    arguments = (games, models, ["season"], ["game_id"], ["config"])
+    expected = scoring.explain(*arguments)
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", 0)
+    explained = scoring.explain(*arguments)
+    assert max(map(python_steps, plan_of(explained).split("Exchange hashpartitioning"))) == 1
+    assert_same_rows(explained, expected)
+
+
 def test_a_shapley_summary_needs_one_python_worker_per_task(games, models, plan_of):
     explained = scoring.explain(games, models, ["season"], ["game_id"], ["config", "predicts"])
     summary = importance.mean_absolute_shap(explained)
