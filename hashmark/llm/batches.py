@@ -5,20 +5,10 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
-
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
-SLICE_BYTES = 1 << 20
 
+from hashmark.toolkit.batches import limit_batch_bytes as limit_batch_bytes
 
-def limit_batch_bytes(spark: SparkSession) -> None:
-    """Have Spark hand Python a few megabytes at a time, unless the session has chosen a limit of its own.
-
-    By default a batch holds 10,000 rows, which for documents is held several times over outside the heap.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+SLICE_BYTES = 1 << 20
 
 
 def release_memory() -> None:

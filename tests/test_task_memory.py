@@ -102,6 +102,24 @@ def test_a_shapley_summary_needs_one_python_worker_per_task(games, models, plan_
     assert python_steps(plan_of(summary)) == 1 and summary.count() == 2
 
 
+def test_blocks_joined_to_many_models_reach_python_a_few_at_a_time(spark, models, monkeypatch):
+    explain_blocks = scoring.ensembles.explain_blocks
+
+    def explain_small_batches(batches, features):
+        for batch in batches:
+            if batch.nbytes > 6 << 20:
+                raise MemoryError(f"A batch has {batch.nbytes} bytes.")
+            yield from explain_blocks([batch], features)
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(scoring.ensembles, "explain_blocks", explain_small_batches)
+    games = spark.range(0, 5000, 1, 1).selectExpr("lpad(id, 60, '0') AS game_id", "2021 AS season", "id % 2 AS x")
+    many = models.where("config = 'other'").drop("config").crossJoin(spark.range(40).selectExpr("string(id) AS config"))
+    explained = scoring.explain(games, many, ["season"], ["game_id"], ["config", "predicts"])
+    assert rows_of(importance.mean_absolute_shap(explained), "n_games", "mean_abs_shap") == [(5000, 0.5)] * 40
+
+
 def test_a_backlog_of_plays_is_landed_by_many_small_tasks(spark, tmp_path, set_conf):
     set_conf(SMALL_TASKS)
     deliver(tmp_path, "plays", arrow_table("plays", PLAYS))
