merge_play_corrections: read the plays in one task per bucket

Symptom: Loading the play store spills to disk once it has over 200 buckets and the feed comes in large splits.
Evidence: Above 200 partitions a task keeps its whole split in memory to shuffle it, and splits are sized by compressed bytes, though a play takes over 20 times as much as a row. At ten times sf0.1, 14 tasks dealt out the plays for 27 buckets.
Fix: While the store is written, the feed is cut into as many splits as there are buckets, a number that follows the size of the rows. The session's setting is put back afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1426 -> 1158 s, shuffle 4.84 -> 4.84 GB, spill 3.93 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 1510 -> 109 MB; at 6 GB of input CPU 8334 -> 6380 s, shuffle 30.06 -> 30.54 GB, spill 28.87 -> 0.00 GB, read 17.83 -> 17.83 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 1174 -> 233 MB; with hot keys, at 1 GB of input CPU 1583 -> 1143 s, shuffle 4.97 -> 4.98 GB, spill 4.04 -> 0.00 GB, read 2.75 -> 2.75 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 1510 -> 109 MB.

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from hashmark.toolkit import files
 from hashmark.toolkit.joins import collect_summary
+from hashmark.toolkit.partitions import scanning_in
 
 ROWS_PER_PAGE = 1_000
 MAX_PAGE_LOOKUPS = 500
@@ -39,11 +40,14 @@ class BucketedTable:
     n_buckets: int
 
     def write(self, rows: DataFrame) -> None:
-        """Store one row per key. Copies are dropped within each bucket, so the rows are shuffled only once."""
+        """Store one row per key. Copies are dropped within each bucket, so the rows are shuffled only once.
+
+        The rows are read by as many tasks as there are buckets, so each task has about a bucket's worth to deal out.
+        """
         dealt = rows.to(self.schema).repartition(self.n_buckets, self.key)
         marked = dealt.dropDuplicates([self.key]).selectExpr("*", self._bucket())
         options = {"path": files.qualified(self.spark, self.path), "parquet.page.row.count.limit": ROWS_PER_PAGE}
-        with self._listed() as name:
+        with self._listed() as name, scanning_in(self.spark, self.n_buckets):
             marked.write.bucketBy(self.n_buckets, self.key).sortBy(self.key).saveAsTable(name, "parquet", **options)
 
     def read(self, where: str = "true") -> DataFrame:

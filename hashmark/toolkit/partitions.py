@@ -1,14 +1,19 @@
-"""Shuffles into as many partitions as the size of a table calls for, so that what one task holds does not grow."""
+"""As many partitions as the size of a table calls for, so that what one task holds does not grow."""
 
 import math
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.toolkit.sizes import bytes_in_memory
 
 PARTITION_SETTING = "spark.hashmark.partitionBytes"
 PARTITION_BYTES = 64 << 20
 
+_settings_lock = threading.RLock()
+
 
 def partitions_for(rows: DataFrame) -> int:
     """How many partitions of `PARTITION_SETTING` bytes the rows fill in memory. They should be cheap to read again."""
@@ -23,3 +28,29 @@ def spread_by(rows: DataFrame, *keys: str, sized_as: DataFrame | None = None) ->
     """
     n_partitions = partitions_for(rows if sized_as is None else sized_as)
     return rows.repartition(max(n_partitions, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+@contextmanager
+def scanning_in(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    """Have the jobs that run within the block cut the files of each table into about `n_partitions` splits, or more.
+
+    Spark sizes splits by compressed bytes. A task that sorts its split, as it must to shuffle into over 200
+    partitions, holds many times that in memory. A split is never smaller than a Parquet row group.
+    """
+    setting = "spark.sql.files.minPartitionNum"
+    usual = int(spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism)
+    with _overriding(spark, {setting: max(n_partitions, usual)}):
+        yield
+
+
+@contextmanager
+def _overriding(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
+    """Change session settings for a block. Threads take turns, or one would restore the values of another."""
+    with _settings_lock, ExitStack() as restore:
+        for name, value in settings.items():
+            if (earlier := spark.conf.get(name, None)) is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, earlier)
+            spark.conf.set(name, value)
+        yield

@@ -64,6 +64,25 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
             rows.update(shuffled_bytes=metrics.shuffleWriteBytes())
 
 
+@contextmanager
+def largest_task(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block ends, the most rows that any one of its tasks `sent` to a shuffle, and `received` from one."""
+    context, most, group = spark.sparkContext, Counter(), uuid.uuid4().hex
+    context.setJobGroup(group, "largest task")
+    try:
+        yield most
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        if info := tracker.getStageInfo(stage):
+            tasks = context._jsc.sc().statusStore().taskList(stage, info.currentAttemptId, info.numTasks)
+            for task in (tasks.apply(index).taskMetrics().get() for index in range(tasks.size())):
+                sent, received = task.shuffleWriteMetrics().recordsWritten(), task.shuffleReadMetrics().recordsRead()
+                most |= Counter(sent=sent, received=received)
+
+
 def deliver(data_dir: Path, name: str, rows: pa.Table) -> None:
     """Add one more file to a table's folder."""
     folder = data_dir / f"{name}.parquet"

@@ -11,11 +11,15 @@ from hashmark.operators.plays import label_plays
 from hashmark.operators.team_weeks import clean_side_weeks
 from hashmark.plans import corrections, holdout
 from hashmark.queries.streams import stream_land_plays
+from hashmark.sources.tables import read_table
+from hashmark.toolkit.partitions import scanning_in
 from tests.odd_rows import play
-from tests.support import arrow_table, assert_same_rows, deliver, frame, rows_of
+from tests.support import arrow_table, assert_same_rows, deliver, frame, largest_task, rows_of
 
 PLAYS = [play(number % 3000, week=number % 3) for number in range(4000)]
 SMALL_TASKS = {"spark.hashmark.partitionBytes": "10000"}
+# Left to these settings, Spark reads all files of a small table in one task.
+ONE_SPLIT = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1"}
 
 
 @pytest.fixture
@@ -134,6 +138,24 @@ def test_the_play_store_has_as_many_buckets_as_its_size_calls_for(spark, workspa
     assert store.read().count() == 3000 and largest_file(workspace.root) < 100
 
 
+def test_plays_are_dealt_to_their_buckets_by_many_small_tasks(spark, workspace, tmp_path, set_conf):
+    set_conf(SMALL_TASKS | ONE_SPLIT)
+    pq.write_table(arrow_table("plays", PLAYS), tmp_path / "plays.parquet", row_group_size=100)
+    store = corrections.PlayStore(workspace)
+    with largest_task(spark) as most:
+        store.load(read_table(spark, str(tmp_path), "plays"))
+    assert 0 < most["sent"] <= 200 and store.read().count() == 3000
+
+
+@pytest.mark.parametrize("settings", [{}, ONE_SPLIT], ids=["unset", "set"])
+def test_a_sized_scan_leaves_the_session_as_it_was_even_if_it_fails(spark, set_conf, settings):
+    set_conf(settings)
+    before = spark.conf.getAll
+    with pytest.raises(ZeroDivisionError), scanning_in(spark, 500):
+        raise ZeroDivisionError
+    assert spark.conf.getAll == before
+
+
 def test_the_first_team_weeks_are_dealt_out_before_they_are_summed(spark, workspace, plan_of, monkeypatch):
     plans, weeks_from = [], corrections.weeks_from
     monkeypatch.setattr(corrections, "weeks_from", lambda rows: plans.append(plan_of(rows)) or weeks_from(rows))
