refresh_team_weeks: sort each bucket of plays once when storing it

Symptom: Storing the plays takes most of the job's memory and CPU. A task holds its bucket twice, so it is the next to spill now that the feed is read in small splits.
Evidence: The plan sorted a bucket to drop copies, passed all its columns through two sort aggregates, and sorted it again for the bucketed write. That stage took 185 MB in a task and 88 CPU seconds; no other stage came close.
Fix: One sorted pass keeps the first row of each play and writes it straight to the bucket's file. The setting that spares the second sort applies to that write alone. The files have the same layout, and merge_play_corrections shares the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1861 -> 1471 s, shuffle 6.90 -> 6.91 GB, spill 3.93 -> 0.00 GB, read 2.92 -> 2.92 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 1510 -> 109 MB; at 6 GB of input CPU 8864 -> 5540 s, shuffle 44.52 -> 45.00 GB, spill 28.87 -> 0.00 GB, read 19.66 -> 19.66 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 1208 -> 336 MB; with hot keys, at 1 GB of input CPU 1784 -> 1609 s, shuffle 6.97 -> 6.98 GB, spill 4.04 -> 0.00 GB, read 3.00 -> 3.00 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 1510 -> 109 MB.

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from hashmark.toolkit import files
 from hashmark.toolkit.joins import collect_summary
 from hashmark.toolkit.partitions import scanning_in
+from hashmark.toolkit.sessions import with_settings
 
 ROWS_PER_PAGE = 1_000
 MAX_PAGE_LOOKUPS = 500
@@ -21,6 +22,9 @@ MAX_PAGE_LOOKUPS = 500
 # Spark hands a list of at most this many values to Parquet one by one, which lets it skip the pages between them.
 _EXACT_LIST_LENGTH = 10
 
+# Spark sorts a task's rows by bucket before it writes them, unless the task may keep several files open.
+_NO_BUCKET_SORT = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 def default_buckets(spark: SparkSession, at_least: int = 1) -> int:
     """As many buckets as the session gives a shuffle partitions, or `at_least` so many, within Spark's limit."""
@@ -43,12 +47,16 @@ class BucketedTable:
         """Store one row per key. Copies are dropped within each bucket, so the rows are shuffled only once.
 
         The rows are read by as many tasks as there are buckets, so each task has about a bucket's worth to deal out.
+        A task that writes has one bucket, and the sort that finds its copies also puts its file in order. With
+        `sortBy`, Spark would sort the bucket again, and hold it twice.
         """
         dealt = rows.to(self.schema).repartition(self.n_buckets, self.key)
-        marked = dealt.dropDuplicates([self.key]).selectExpr("*", self._bucket())
+        numbered = dealt.selectExpr("*", f"row_number() OVER (PARTITION BY {self.key} ORDER BY {self.key}) AS _copy")
+        marked = numbered.where("_copy = 1").drop("_copy").selectExpr("*", self._bucket())
+        ordered = with_settings(marked.sortWithinPartitions(self.key), _NO_BUCKET_SORT)
         options = {"path": files.qualified(self.spark, self.path), "parquet.page.row.count.limit": ROWS_PER_PAGE}
         with self._listed() as name, scanning_in(self.spark, self.n_buckets):
-            marked.write.bucketBy(self.n_buckets, self.key).sortBy(self.key).saveAsTable(name, "parquet", **options)
+            ordered.write.bucketBy(self.n_buckets, self.key).saveAsTable(name, "parquet", **options)
 
     def read(self, where: str = "true") -> DataFrame:
         with self._listed() as name:

@@ -56,6 +56,13 @@ def largest_file(folder):
     return max(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
 
 
+def last_write_plan(spark):
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (executions.apply(index).physicalPlanDescription() for index in reversed(range(executions.size())))
+    return next(plan for plan in plans if "WriteFiles" in plan).partition("== Initial Plan ==")[0]
+
+
 def test_games_are_predicted_in_the_worker_that_packs_them(games, models, plan_of):
     predicted = scoring.predict(games, models, ["season"], ["game_id"], ["config"])
     assert python_steps(plan_of(predicted)) == 1
@@ -156,6 +163,15 @@ def test_a_sized_scan_leaves_the_session_as_it_was_even_if_it_fails(spark, set_c
     assert spark.conf.getAll == before
 
 
+def test_a_bucket_is_sorted_once_and_lies_in_one_ordered_file(spark, workspace):
+    settings = spark.conf.getAll
+    corrections.PlayStore(workspace).load(frame(spark, "plays", PLAYS[::-1]), n_buckets=5)
+    assert len(re.findall(r"\bSort \(", last_write_plan(spark))) == 1 and spark.conf.getAll == settings
+    buckets = [pq.read_table(path).to_pydict() for path in Path(workspace.root).rglob("part-*.parquet")]
+    assert sorted(min(bucket["_bucket"]) for bucket in buckets) == [0, 1, 2, 3, 4]
+    assert all(bucket["play_id"] == sorted(set(bucket["play_id"])) for bucket in buckets)
+
+
 def test_the_first_team_weeks_are_dealt_out_before_they_are_summed(spark, workspace, plan_of, monkeypatch):
     plans, weeks_from = [], corrections.weeks_from
     monkeypatch.setattr(corrections, "weeks_from", lambda rows: plans.append(plan_of(rows)) or weeks_from(rows))
