@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.plays import STANDARD_TYPES, normalize_plays
+from hashmark.toolkit.partitions import partitions_for, scanning_in, shuffled_into
+from hashmark.toolkit.scratch import materialize
 
 FEEDS = ("primary", "fallback")
 
@@ -32,6 +34,16 @@ def compare_plays(primary: DataFrame, fallback: DataFrame) -> DataFrame:
     return paired.withColumns(columns).select("game_id", "play_id", *columns)
 
 
+def store_comparison(primary: DataFrame, fallback: DataFrame) -> DataFrame:
+    """Compute `compare_plays` once, in as many tasks as the size of the feeds calls for.
+
+    Its aggregate sorts all the plays that a task gets, both before the shuffle and after it.
+    """
+    n_partitions = partitions_for(normalize_plays(primary).union(normalize_plays(fallback)))
+    with scanning_in(primary.sparkSession, n_partitions):
+        return materialize(shuffled_into(compare_plays(primary, fallback), n_partitions), "compared")
+
+
 def _difference(column: str) -> Column:
     values = [F.col(f"{name}_play")[column] for name in FEEDS]
     one, other = [F.coalesce(value, F.lit(0)) != 0 for value in values] if column in _FLAGS else values

@@ -1,3 +1,5 @@
+import pytest
+
 from hashmark.queries.plays import reconcile_play_feeds
 from tests.odd_rows import play
 from tests.support import NAN, arrow_table, deliver, rows_of
@@ -21,3 +23,22 @@ def test_every_disagreement_and_every_lone_play_is_published(spark, workspace, t
     )
     assert differing == [("odd", 2, "down", "1", None), ("odd", 2, "posteam", "AAA", "AAA ")]
     assert lone == [("moved", 4, "primary"), ("odd", 3, "primary"), ("odd", 4, "fallback"), ("theirs", 5, "fallback")]
+
+
+@pytest.mark.parametrize(
+    ("primary", "fallback", "expected"),
+    [
+        ([], [], []),
+        ([], [play(1), play(1)], [("odd", "fallback_only", 0, 1, 0, 0, "")]),
+        (
+            [play(None), play(None), play(1, game_id=None, posteam=None)],
+            [play(None), play(1, game_id=None)],
+            [(None, "different", 1, 1, 1, 1, "posteam"), ("odd", "equal", 1, 1, 1, 0, "")],
+        ),
+    ],
+    ids=["no plays", "one feed", "null keys"],
+)
+def test_empty_feeds_and_null_keys_are_compared_too(spark, workspace, tmp_path, primary, fallback, expected):
+    for name, rows in (("plays", primary), ("plays_fallback", fallback)):
+        deliver(tmp_path, name, arrow_table("plays", rows))
+    assert rows_of(reconcile_play_feeds(spark, str(tmp_path), workspace.root)) == expected

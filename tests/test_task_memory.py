@@ -10,6 +10,7 @@ from hashmark.models import importance, scoring
 from hashmark.operators.plays import label_plays
 from hashmark.operators.team_weeks import clean_side_weeks
 from hashmark.plans import corrections, holdout
+from hashmark.queries.plays import reconcile_play_feeds
 from hashmark.queries.streams import stream_land_plays
 from hashmark.sources.tables import read_table
 from hashmark.toolkit.partitions import scanning_in
@@ -172,6 +173,17 @@ def test_a_bucket_is_sorted_once_and_lies_in_one_ordered_file(spark, workspace):
     assert all(bucket["play_id"] == sorted(set(bucket["play_id"])) for bucket in buckets)
 
 
+@pytest.mark.parametrize("n_copies", [0, 1000], ids=["even", "one play many times"])
+def test_feeds_are_compared_by_many_small_tasks(spark, tmp_path, set_conf, n_copies):
+    set_conf(SMALL_TASKS | ONE_SPLIT)
+    for name, rows in (("plays", PLAYS + [PLAYS[0]] * n_copies), ("plays_fallback", PLAYS[:500])):
+        pq.write_table(arrow_table("plays", rows), tmp_path / f"{name}.parquet", row_group_size=100)
+    with largest_task(spark) as most:
+        games = reconcile_play_feeds(spark, str(tmp_path), str(tmp_path / "out"))
+    assert 0 < most["sent"] <= 200 and 0 < most["received"] <= 200
+    assert rows_of(games) == [("odd", "different", 3000, 500, 500, 0, "")]
+
+
 def test_the_first_team_weeks_are_dealt_out_before_they_are_summed(spark, workspace, plan_of, monkeypatch):
     plans, weeks_from = [], corrections.weeks_from
     monkeypatch.setattr(corrections, "weeks_from", lambda rows: plans.append(plan_of(rows)) or weeks_from(rows))
